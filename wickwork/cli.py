@@ -50,6 +50,7 @@ def _targets(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         spark,
         arguments.source,
         arguments.target,
+        from_files=arguments.from_files,
         symbols=arguments.symbols,
         interval=arguments.interval,
         dataset_name=arguments.dataset,
@@ -100,7 +101,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("targets", help="build the forward returns of the days that lack them")
     command.set_defaults(run=_targets)
-    command.add_argument("source", help="a table of raw candles, or a folder of symbol=/interval=/date= files")
+    command.add_argument("source", help="a table of raw candles")
+    command.add_argument("--from-files", action="store_true", help="the source is a folder of daily files instead")
     command.add_argument("target", help="the folder that holds the target datasets")
     command.add_argument("--symbols", nargs="+", help="default: all")
     command.add_argument("--interval", help="default: all")

@@ -24,6 +24,8 @@ _MIN_SPREAD = {
     "off_candle": 0.0005,
     "close_jump": 0.0005,
 }
+# These are ratios of prices, which mean the same for every pair.
+_PRICE_SIGNALS = ("wide_range", "off_candle", "close_jump")
 # In a normal distribution the 90th percentile lies this many standard deviations above the median.
 _NORMAL_P90 = 1.2816
 
@@ -34,15 +36,17 @@ def unusual_minutes(prices: DataFrame, trades: DataFrame, threshold: float = 6.0
     Three signals point to manipulation: the number of trades, the turnover, and the net flow in
     one direction. Three point to feed faults: the range of trade prices, their distance from the
     candle, and the jump of the close. A signal's score is its distance above the pair's median in
-    robust standard deviations, so the outliers being looked for cannot mask themselves. A signal
-    with fewer than ``min_minutes`` values for a pair is not scored.
+    robust standard deviations, so the outliers being looked for cannot mask themselves. A pair with
+    fewer than ``min_minutes`` values of a price signal is measured against the typical pair; its
+    other signals depend on its size and are not scored.
     """
     minutes = checkpoint(_signals(prices, trades))
     normal = [
         F.when(F.count(name) >= min_minutes, F.percentile_approx(name, [0.5, 0.9], 2_000)).alias(f"{name}_normal")
         for name in _MIN_SPREAD
     ]
-    profiled = join_summary(minutes, minutes.groupBy("symbol").agg(*normal), ["symbol"], spread_by="open_time")
+    profiles = _with_typical_price_profile(checkpoint(minutes.groupBy("symbol").agg(*normal)))
+    profiled = join_summary(minutes, profiles, ["symbol"], spread_by="open_time")
     scored = profiled.withColumns({name: _deviation(name) for name in _MIN_SPREAD})
     strongest = _strongest(_MIN_SPREAD)
     return scored.select(
@@ -80,6 +84,13 @@ def _signals(prices: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
+def _with_typical_price_profile(profiles: DataFrame) -> DataFrame:
+    names = [f"{signal}_normal" for signal in _PRICE_SIGNALS]
+    medians = [F.array(*(F.percentile_approx(F.col(name)[level], 0.5) for level in (0, 1))).alias(name) for name in names]
+    typical = profiles.agg(F.struct(*medians)).scalar()
+    return profiles.withColumns({name: F.coalesce(name, typical[name]) for name in names})
+
+
 def _deviation(signal: str) -> Column:
     median, p90 = F.col(f"{signal}_normal")[0], F.col(f"{signal}_normal")[1]
     return (F.col(signal) - median) / F.greatest((p90 - median) / _NORMAL_P90, F.lit(_MIN_SPREAD[signal]))

@@ -44,8 +44,8 @@ def targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def targets_job_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset built from a folder of daily candle files, of which bad ones are rejected whole."""
-    run = targets.run_targets(spark, land_kline_files(spark, data_dir), scratch_folder(spark, "targets"))
-    return targets.read_returns(run.dataset)
+    source, target = land_kline_files(spark, data_dir), scratch_folder(spark, "targets")
+    return targets.read_returns(targets.run_targets(spark, source, target, from_files=True).dataset)
 
 
 def targets_range_rebuild(
