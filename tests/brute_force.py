@@ -54,7 +54,11 @@ def judge_kline_file(object_key: str, file_bytes: bytes) -> tuple[tuple, list[tu
     for row in table.to_pylist():
         closes.setdefault(_number(row["open_time"]), _number(row["close"]))
     closes.pop(None, None)
-    faults = {"fractional": lambda t: t % 1 != 0, "off_minute": lambda t: t % MINUTE, "wrong_date": lambda t: not _in_day(t, day)}
+    faults = {
+        "fractional": lambda time: time % 1 != 0,
+        "off_minute": lambda time: time % MINUTE,
+        "wrong_date": lambda time: not _in_day(time, day),
+    }
     for status, applies in faults.items():
         if any(map(applies, closes)):
             return (status, None, len(table)), []
@@ -72,14 +76,16 @@ def stored_returns(candles: list[tuple]) -> list[tuple]:
             return float(np.float32(change)) if math.isfinite(change) else 0.0
 
     return [
-        (symbol, interval, day, time, [one(close, closes.get((symbol, interval, time + h * MINUTE))) for h in range(1, 121)])
-        for symbol, interval, day, time, close in candles
+        (*series, day, time, [one(close, closes.get((*series, time + h * MINUTE))) for h in range(1, 121)])
+        for *series, day, time, close in candles
     ]
 
 
 def _judge_line(line: str, day: date) -> tuple[str, tuple | None]:
     fields = [field.strip(" ") for field in line.split(",")]
-    if len(fields) not in (7, 8) or not re.fullmatch(r"[+-]?[0-9]+", fields[5]) or not -(2**63) <= int(fields[5]) < 2**63:
+    if len(fields) not in (7, 8):
+        return "bad_line", None
+    if not re.fullmatch(r"[+-]?[0-9]+", fields[5]) or not -(2**63) <= int(fields[5]) < 2**63:
         return "bad_line", None
     if any(text and _number(text) is None for text in fields[1:3]) or fields[6].lower() not in ("true", "false"):
         return "bad_line", None

@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -110,17 +111,32 @@ def put(path: Path, content: bytes) -> None:
     path.write_bytes(content)
 
 
-def data_files(root: Path | str) -> dict[str, list[Path]]:
-    """The Parquet files of each ``symbol=`` partition folder. A rewritten file has a new name."""
-    found: dict[str, list[Path]] = {}
+class StoredFile(NamedTuple):
+    """A file as it is now. It compares unequal once it is rewritten, even with the same content."""
+
+    path: Path
+    inode: int
+    modified_ns: int
+
+
+def data_files(root: Path | str) -> dict[str, list[StoredFile]]:
+    """The Parquet files of each ``symbol=`` partition folder."""
+    found: dict[str, list[StoredFile]] = {}
     for path in sorted(Path(root).glob("symbol=*/**/*.parquet")):
-        found.setdefault(str(path.parent.relative_to(root)), []).append(path)
+        stored = StoredFile(path, path.stat().st_ino, path.stat().st_mtime_ns)
+        found.setdefault(str(path.parent.relative_to(root)), []).append(stored)
     return found
 
 
-def read_file(paths: list[Path]) -> pa.Table:
-    """The content of a partition, which must be exactly one zstd-compressed file."""
-    (path,) = paths
+def rewritten(before: dict[str, list[StoredFile]], after: dict[str, list[StoredFile]]) -> list[str]:
+    """The partition folders that were added or written again between two calls of :func:`data_files`."""
+    return [name for name in after if after[name] != before.get(name)]
+
+
+def read_file(stored: list[StoredFile]) -> pa.Table:
+    """The content of a partition, which must be exactly one zstd-compressed ``data.parquet``."""
+    ((path, _, _),) = stored
+    assert path.name == "data.parquet"
     file = pq.ParquetFile(path)
     assert all(file.metadata.row_group(i).column(0).compression == "ZSTD" for i in range(file.num_row_groups))
     return file.read()

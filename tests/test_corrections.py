@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from tests.building import DAY, MINUTE, at, data_files, day_of, frame, kline, read_file, trade, trade_line
+from tests.building import DAY, MINUTE, at, data_files, day_of, frame, kline, read_file, rewritten, trade, trade_line
 from tests.comparing import rows
 from wickwork.operators.candles import clean_candles
 from wickwork.plans.corrections import apply_candle_fixes, compact_trades, merge_trade_lines
@@ -17,12 +17,13 @@ def last_quarantine(spark, root):
 
 
 def changed_dates(before, after):
-    return [name[-10:] for name in after if after[name] != before.get(name)]
+    return [name[-10:] for name in rewritten(before, after)]
 
 
 def test_compaction_sorts_each_day_into_one_file_and_gives_reasons(spark, tmp_path):
     good = [trade(number, START + (number * 7) % 5) for number in range(200, 0, -1)]
-    bad = [trade(201, START, 0.0), trade(202, START, is_buyer_maker=None), trade(203, START - 1, file_date=day_of(START))]
+    misfiled = trade(203, START - 1, file_date=day_of(START))
+    bad = [trade(201, START, 0.0), trade(202, START, is_buyer_maker=None), misfiled]
     raw = frame(spark, "agg_trades", [*good, *good, *bad]).repartition(4)
     quarantine = compact_trades(Dataset(spark, str(tmp_path), TRADES), raw)
 
@@ -36,7 +37,8 @@ def test_candle_fixes_rewrite_only_changed_days(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path), CANDLES)
     dataset.replace(clean_candles(frame(spark, "klines", [kline(START + t, 1.0) for t in (0, MINUTE, DAY, 2 * DAY)])))
     before = data_files(tmp_path)
-    fixes = [kline(START + t, close, received_at=datetime(2024, 2, 1)) for t, close in [(0, 2.0), (DAY, 1.0), (2 * DAY, None)]]
+    closes = {START: 2.0, START + DAY: 1.0, START + 2 * DAY: None}
+    fixes = [kline(time, close, received_at=datetime(2024, 2, 1)) for time, close in closes.items()]
 
     changes = apply_candle_fixes(dataset, frame(spark, "kline_fixes", fixes))
     after = data_files(tmp_path)

@@ -1,5 +1,7 @@
 """Sketch-based results stay within their stated errors of the exact ones."""
 
+from datetime import timedelta
+
 import numpy as np
 
 from tests import brute_force
@@ -38,7 +40,7 @@ def test_price_levels(spark, lake):
     assert {row[:2]: row.trade_count for row in estimated} == {day: len(prices) for day, prices in days.items()}
     for row in estimated:
         for estimate, span in ((row.day_levels, 1), (row.week_levels, 7)):
-            seen = [p for (symbol, day), p in days.items() if symbol == row.symbol and 0 <= (row.file_date - day).days < span]
+            seen = [days.get((row.symbol, row.file_date - timedelta(back)), ()) for back in range(span)]
             levels = len(set().union(*seen))
             assert estimate >= 1 and abs(estimate - levels) <= 2 + 0.05 * levels
 

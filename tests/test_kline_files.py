@@ -13,7 +13,8 @@ def judged(lake):
 
 
 def test_each_file_gets_its_first_fault(spark, lake, judged):
-    assert rows(candles.check_kline_files(spark, lake)) == sorted((key, *verdict) for key, (verdict, _) in judged.items())
+    expected = sorted((key, *verdict) for key, (verdict, _) in judged.items())
+    assert rows(candles.check_kline_files(spark, lake)) == expected
 
 
 def test_good_files_are_read_whatever_their_types(spark, lake, judged):

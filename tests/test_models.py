@@ -168,8 +168,10 @@ def test_planted_faults_are_flagged_and_normal_minutes_are_not(spark):
             for _ in range(120 if fault == 40 else chance.randint(pace, 2 * pace)):
                 price = level * (1.1 if fault == 120 else chance.gauss(1, 0.0002))
                 quantity = chance.uniform(1, 3) * (0.02 if fault == 40 else 5_000 if fault == 80 else 1)
-                trades.append(trade(len(trades), time, price, symbol, quantity=quantity, is_buyer_maker=len(trades) % 2 == 0))
-    scored = unusual_minutes(minute_prices(frame(spark, "klines", klines)), distinct_trades(frame(spark, "agg_trades", trades)))
+                number = len(trades)
+                trades.append(trade(number, time, price, symbol, quantity=quantity, is_buyer_maker=number % 2 == 0))
+    prices = minute_prices(frame(spark, "klines", klines))
+    scored = unusual_minutes(prices, distinct_trades(frame(spark, "agg_trades", trades)))
     planted = {40: "trade_burst", 80: "turnover_surge", 120: "off_candle", 160: "close_jump"}
     flagged = rows(scored.where("is_unusual"), "symbol", "open_time", "reason")
     assert flagged == [("QUIET", BORDER + minute * MINUTE, reason) for minute, reason in planted.items()]

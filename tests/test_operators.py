@@ -9,12 +9,14 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from tests.building import frame, trade
 from tests.comparing import assert_same_table, defined, rows
 from wickwork.analytics.comovement import correlated_peers, correlation_groups
 from wickwork.operators.components import component_roots
 from wickwork.operators.medians import exact_median
 from wickwork.operators.neighbours import nearest_neighbours
 from wickwork.operators.shaping import join_summary, prune_to_days
+from wickwork.operators.trades import without_replays
 from wickwork.queries.shared import read_prices
 
 
@@ -27,6 +29,15 @@ def test_a_summary_joins_alike_whether_broadcast_or_salted(spark, max_broadcast_
     assert rows(joined, "id", "label") == [(1, "cold"), *((n, "hot") for n in range(3, 300))]
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
+def test_replays_go_whether_or_not_their_stretches_can_be_broadcast(spark, max_broadcast_bytes):
+    numbers = [*range(-130, 400), -(2**63), 2**63 - 1]
+    once = [trade(number, 0, 1.0, symbol) for symbol in ("AAAUSDT", "BBBUSDT") for number in numbers]
+    replays = [trade(number, 0, 1.0) for number in [-65, -64, 63, 2**63 - 1, *[300] * 600]]
+    trades = frame(spark, "agg_trades", [*once, *replays]).repartition(5)
+    assert_same_table(without_replays(trades, max_broadcast_bytes), frame(spark, "agg_trades", once))
+
+
 @pytest.mark.parametrize(("max_listed", "kept"), [(2, 2), (1, 4)])
 def test_pruning_keeps_at_least_the_wanted_days(spark, max_listed, kept):
     days = [(symbol, date(2024, 1, 1) + timedelta(n)) for n in range(3) for symbol in "AB"]
@@ -35,13 +46,16 @@ def test_pruning_keeps_at_least_the_wanted_days(spark, max_listed, kept):
     assert set(days[1:3]) <= set(pruned) and len(pruned) == kept
 
 
-def test_bracketed_medians_are_exact(spark):
+@pytest.mark.parametrize("accuracy", [50, 1_000])
+def test_bracketed_medians_are_exact(spark, accuracy):
     chance = random.Random(2)
-    groups = {f"spread {size}": [chance.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 49, 50, 51, 4000, 4001)}
-    groups |= {"equal": [7.0] * 500, "two values": [1.0] * 300 + [9.0] * 300, "hot value": [2.0] * 900 + groups["spread 51"]}
+    sizes = (1, 2, 49, 50, 51, 99, 100, 101, 4000, 4001)
+    groups = {f"spread {size}": [chance.lognormvariate(0, 3) for _ in range(size)] for size in sizes}
+    groups |= {"equal": [7.0] * 500, "two values": [1.0] * 300 + [9.0] * 300}
+    groups |= {"hot value": [2.0] * 900 + groups["spread 51"]}
     values = [(name, n, value) for name, group in groups.items() for n, value in enumerate(group)]
     table = spark.createDataFrame(values, "name string, n int, value double").repartition(5)
-    medians = exact_median(table, ["name"], "value", spread_by="n", accuracy=50)
+    medians = exact_median(table, ["name"], "value", spread_by="n", accuracy=accuracy)
     assert dict(rows(medians)) == {name: statistics.median(group) for name, group in groups.items()}
 
 
@@ -65,6 +79,7 @@ def test_neighbours_are_exact_with_many_cells_and_a_crowded_one(spark, count):
     held[: count // 3] = 0
     candidates = spark.createDataFrame(list(enumerate(held.tolist())), "match int, vector array<double>")
     queries = spark.createDataFrame(list(enumerate(asking.tolist())), "query int, vector array<double>")
-    found = rows(nearest_neighbours(queries, candidates, "vector", 5, cell_size=20, shard_size=50), "query", "place", "distance")
+    matches = nearest_neighbours(queries, candidates, "vector", 5, cell_size=20, shard_size=50)
+    found = rows(matches, "query", "place", "distance")
     nearest = np.sort(np.linalg.norm(asking[:, None] - held, axis=2))[:, :5]
     assert_allclose([distance for *_, distance in found], nearest.ravel())

@@ -88,7 +88,8 @@ def test_the_export_keeps_order_and_awkward_names(spark, tmp_path):
 
 
 def test_a_missing_rank_counts_as_an_observation(spark, tmp_path):
-    pages = frame(spark, "snapshot_pages", [page(WEEK, [*(coin("AAA", r) for r in (3, 10, 11, 25, None)), coin("aaa", 1)])])
+    coins = [coin("AAA", rank) for rank in (3, 10, 11, 25, None)]
+    pages = frame(spark, "snapshot_pages", [page(WEEK, [*coins, coin("aaa", 1)])])
     assert rows(run_coin_summary(pages, str(tmp_path), "AAA")) == [("AAA", 5, 3, 25, 10.5, 40.0, 60.0)]
     assert [row["rank"] for row in read_export(tmp_path / "coin")] == ["3", "10", "11", "25", ""]
 

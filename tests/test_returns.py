@@ -21,7 +21,8 @@ MIDNIGHT = at("2024-01-02")
 
 def non_zero_returns(spark, klines, **options):
     returns = forward_returns(clean_candles(frame(spark, "klines", klines)), **options)
-    return {time: {h: r for h, r in enumerate(values, 1) if r} for time, values in rows(returns, "open_time", "horizon_returns")}
+    by_time = rows(returns, "open_time", "horizon_returns")
+    return {time: {h: r for h, r in enumerate(values, 1) if r} for time, values in by_time}
 
 
 def test_returns_use_exact_times_across_gaps_and_midnight(spark):
@@ -36,7 +37,9 @@ def test_returns_use_exact_times_across_gaps_and_midnight(spark):
         120: (200, {}),
     }
     actual = non_zero_returns(spark, [kline(MIDNIGHT + m * MINUTE, close) for m, (close, _) in cases.items()])
-    assert actual == {MIDNIGHT + m * MINUTE: {h: np.float32(r) for h, r in moves.items()} for m, (_, moves) in cases.items()}
+    assert actual == {
+        MIDNIGHT + m * MINUTE: {h: np.float32(r) for h, r in moves.items()} for m, (_, moves) in cases.items()
+    }
 
 
 def test_numeric_edges_agree_between_the_wide_and_the_single_return(spark):

@@ -12,12 +12,12 @@ from tests.building import MINUTE, archive, at, data_files, day_of, kline, raw_t
 from tests.comparing import assert_same_table, defined, rows
 from wickwork.plans.targets import read_returns
 from wickwork.sources.datasets import Dataset
-from wickwork.sources.layouts import TARGETS, TRADES
+from wickwork.sources.layouts import TARGETS
 from wickwork.sources.tables import SCHEMAS, table_path
 from wickwork.streaming import batches, ingest, trades
 
 NOON = at("2024-01-01T12:00")
-SHORT_BLOCKS = {"block_ms": 30 * MINUTE}
+HALF_HOURS = {"block_ms": 30 * MINUTE}
 
 # Each query's streaming job, its source tables and the reader of the table that it maintains.
 JOBS = {
@@ -26,11 +26,11 @@ JOBS = {
         ["klines"],
         lambda spark, root: read_returns(Dataset(spark, root, TARGETS)),
     ),
-    "stream_trade_ingest": (ingest.start_trade_ingest, ["trade_lines"], lambda spark, root: Dataset(spark, root, TRADES).read()),
+    "stream_trade_ingest": (ingest.start_trade_ingest, ["trade_lines"], ingest.read_ingested_trades),
     "stream_latest_listing": (ingest.start_latest_listings, ["snapshot_pages"], ingest.read_latest_listings),
-    "stream_minute_bars": (partial(trades.start_minute_bars, **SHORT_BLOCKS), ["agg_trades"], trades.read_minute_bars),
-    "stream_sliding_flow": (partial(trades.start_sliding_flow, **SHORT_BLOCKS), ["agg_trades"], trades.read_sliding_flow),
-    "stream_trade_bursts": (partial(trades.start_bursts, **SHORT_BLOCKS), ["agg_trades"], trades.read_bursts),
+    "stream_minute_bars": (partial(trades.start_minute_bars, **HALF_HOURS), ["agg_trades"], trades.read_minute_bars),
+    "stream_sliding_flow": (partial(trades.start_sliding_flow, **HALF_HOURS), ["agg_trades"], trades.read_sliding_flow),
+    "stream_trade_bursts": (partial(trades.start_bursts, **HALF_HOURS), ["agg_trades"], trades.read_bursts),
     "stream_trades_outside_candle": (trades.start_range_alerts, ["agg_trades", "klines"], trades.read_range_alerts),
 }
 

@@ -5,11 +5,24 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from tests.building import DAY, MINUTE, at, data_files, frame, kline, parquet_bytes, put, raw_table, read_file
+from pyspark.errors import PythonException
+
+from tests.building import (
+    DAY,
+    MINUTE,
+    at,
+    data_files,
+    frame,
+    kline,
+    parquet_bytes,
+    put,
+    raw_table,
+    read_file,
+    rewritten,
+)
 from tests.comparing import assert_same_table, rows
 from wickwork.operators.candles import clean_candles
-from wickwork.operators.returns import forward_returns
+from wickwork.operators.returns import forward_returns, stored_day
 from wickwork.plans.targets import add_late_days, read_returns, refresh_after_fixes, run_targets, run_totals
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import TARGETS
@@ -51,7 +64,8 @@ def test_a_run_writes_one_sorted_file_per_day_and_the_next_run_skips_them(spark,
 
     files = data_files(tmp_path / "labels")
     tables = {name: read_file(paths) for name, paths in files.items()}
-    assert {name: len(table) for name, table in tables.items()} == {folder(DAYS[0]): 2, folder(DAYS[2]): 0, folder(DAYS[3]): 1}
+    row_counts = {name: len(table) for name, table in tables.items()}
+    assert row_counts == {folder(DAYS[0]): 2, folder(DAYS[2]): 0, folder(DAYS[3]): 1}
     assert all([(field.name, field.type) for field in table.schema] == STORED_SCHEMA for table in tables.values())
     assert tables[folder(DAYS[0])]["return_1m"].to_pylist() == [1.0, 0.5]
 
@@ -64,20 +78,38 @@ def test_a_range_rebuild_replaces_only_its_days(spark, source, tmp_path):
     run = run_targets(spark, source, str(tmp_path))
     before, content = data_files(run.dataset.root), read_returns(run.dataset).toArrow()
     run_targets(spark, source, str(tmp_path), symbols=["AAAUSDT"], end_date=DAYS[0], skip_existing=False)
-    assert [name for name, paths in data_files(run.dataset.root).items() if paths != before[name]] == [folder(DAYS[0])]
+    assert rewritten(before, data_files(run.dataset.root)) == [folder(DAYS[0])]
     assert_same_table(read_returns(run.dataset), content)
 
 
 def test_leftovers_of_a_stopped_run_are_neither_read_nor_taken_as_finished(spark, source, tmp_path):
     root = tmp_path / "forward_returns"
     # Made-up stand-ins for files that were being written when a run stopped.
-    for leftover in (".spark-staging-1/{}/part-0.parquet", "_temporary/0/{}/part-0.parquet", "{}/.1.tmp", "{}/data.parquet.tmp"):
+    in_staging = [".spark-staging-1/{}/part-0.parquet", "_temporary/0/{}/part-0.parquet", "_copy/{}/data.parquet"]
+    for leftover in [*in_staging, "{}/.1.tmp", "{}/data.parquet.tmp"]:
         put(root / leftover.format(folder(DAYS[0])), b"PAR1 cut off")
     run = run_targets(spark, source, str(tmp_path))
     assert rows(run_totals(run.report)) == [(4, 3, 0, 1, 3)]
     assert run.dataset.read().count() == 3
 
 
+def test_a_run_that_dies_keeps_its_finished_days_for_the_next(spark, source, tmp_path, monkeypatch):
+    def die_on_the_last_day(context):
+        if context["file_date"].to_pylist()[:1] == [DAYS[3]]:
+            raise RuntimeError("stopped in the middle of a file")
+        return stored_day(context)
+
+    with monkeypatch.context() as patched, pytest.raises(PythonException, match="stopped in the middle"):
+        patched.setattr("wickwork.plans.targets.stored_day", die_on_the_last_day)
+        patched.setattr("wickwork.sources.datasets.task_count", lambda spark: 1)
+        run_targets(spark, source, str(tmp_path))
+    finished = data_files(tmp_path / "forward_returns")
+    assert list(finished) == [folder(DAYS[0]), folder(DAYS[2])]
+
+    assert run_targets(spark, source, str(tmp_path)).totals == (4, 1, 2, 1, 1)
+    assert rewritten(finished, data_files(tmp_path / "forward_returns")) == [folder(DAYS[3])]
+
+
 def test_impossible_runs_fail_before_writing(spark, source, tmp_path):
     target = str(tmp_path / "out")
     with pytest.raises(ValueError, match="after the end date"):
@@ -102,13 +134,14 @@ def test_a_folder_source_rejects_bad_files_and_ignores_strays(spark, tmp_path):
     for key, content in files.items():
         put(tmp_path / "raw files" / key, content)
 
-    def run():
-        return run_targets(spark, str(tmp_path / "raw files"), str(tmp_path), from_files=True)
+    def run(**options):
+        return run_targets(spark, str(tmp_path / "raw files"), str(tmp_path), from_files=True, **options)
 
     first = run()
     assert rows(first.quarantine, "file_date", "status", "missing") == [(DAYS[1], "missing_columns", "close")]
     assert rows(run_totals(first.report)) == [(3, 2, 0, 1, 1)]
     assert rows(run_totals(run().report)) == [(3, 0, 2, 1, 0)]
+    assert run(symbols=["AAAUSDT", "ABSENT", "*"]).totals == (3, 0, 2, 1, 0)
 
 
 def test_late_days_repair_only_the_day_before_them(spark, tmp_path):
@@ -120,7 +153,7 @@ def test_late_days_repair_only_the_day_before_them(spark, tmp_path):
     changes = add_late_days(dataset, frame(spark, "klines", klines))
     after = data_files(tmp_path)
     assert rows(changes) == [("AAAUSDT", "1m", MIDNIGHT - MINUTE, 1, 120, 0.5)]
-    assert [name for name in after if after[name] != before.get(name)] == [folder(DAYS[0]), folder(DAYS[1])]
+    assert rewritten(before, after) == [folder(DAYS[0]), folder(DAYS[1])]
     assert_same_table(read_returns(dataset), forward_returns(clean_candles(frame(spark, "klines", klines))))
 
     assert add_late_days(dataset, frame(spark, "klines", klines)).isEmpty()

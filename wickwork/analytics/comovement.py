@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.numbers import pearson, varies
+from wickwork.functions.numbers import pearson, slope
 from wickwork.functions.times import MINUTE_MS
 from wickwork.operators.components import component_roots
 from wickwork.operators.correlation import GROUP_SIZE, Tile, map_correlation_tiles
@@ -30,18 +30,20 @@ def lead_lag(prices: DataFrame, leader: str = MAIN_PAIR, max_lag: int = 5, min_p
     beforehand, so the other symbols are joined once rather than once per lag.
     """
     is_leader = F.col("symbol") == leader
-    shifted = observed_returns(prices.where(is_leader), [1]).withColumn("lag_minutes", each_of(range(-max_lag, max_lag + 1)))
-    leading = shifted.groupBy((F.col("open_time") + F.col("lag_minutes") * MINUTE_MS).alias("open_time")).agg(
-        F.collect_list(F.struct("lag_minutes", F.col("forward_return").alias("x"))).alias("lags")
+    leading = (
+        observed_returns(prices.where(is_leader), [1])
+        .withColumn("lag_minutes", each_of(range(-max_lag, max_lag + 1)))
+        .groupBy((F.col("open_time") + F.col("lag_minutes") * MINUTE_MS).alias("open_time"))
+        .agg(F.collect_list(F.struct("lag_minutes", F.col("forward_return").alias("x"))).alias("lags"))
     )
-    following = observed_returns(prices.where(~is_leader), [1])
-    pairs = following.join(leading, "open_time").select("symbol", F.col("forward_return").alias("y"), F.inline("lags"))
-    fits = pairs.groupBy("symbol", "lag_minutes").agg(
-        F.count("*").alias("observations"),
-        pearson("x", "y").alias("correlation"),
-        F.when(varies("x"), F.try_divide(F.covar_pop("x", "y"), F.var_pop("x"))).alias("beta"),
+    return (
+        observed_returns(prices.where(~is_leader), [1])
+        .join(leading, "open_time")
+        .select("symbol", F.col("forward_return").alias("y"), F.inline("lags"))
+        .groupBy("symbol", "lag_minutes")
+        .agg(F.count("*").alias("observations"), pearson("x", "y").alias("correlation"), slope("x", "y").alias("beta"))
+        .where(F.col("observations") >= min_pairs)
     )
-    return fits.where(F.col("observations") >= min_pairs)
 
 
 def correlated_peers(prices: DataFrame, places: int = 3, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -63,7 +65,8 @@ def correlated_peers(prices: DataFrame, places: int = 3, group_size: int = GROUP
         )
 
     schema = "symbol string, peer string, observations bigint, correlation double, score double"
-    contenders = map_correlation_tiles(_quarter_hour_returns(prices), best_of_tile, schema, _MIN_COMMON_TIMES, group_size)
+    returns = _quarter_hour_returns(prices)
+    contenders = map_correlation_tiles(returns, best_of_tile, schema, _MIN_COMMON_TIMES, group_size)
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("score"), "peer"))
     ranked = contenders.select("symbol", place.alias("place"), "peer", "observations", "correlation")
     return ranked.where(F.col("place") <= places)
@@ -88,16 +91,16 @@ def correlation_groups(prices: DataFrame, threshold: float = 0.6, group_size: in
         )
 
     schema = "symbol string, reaches string, links bigint"
-    tiles = map_correlation_tiles(_quarter_hour_returns(prices), links_of_tile, schema, _MIN_COMMON_TIMES, group_size)
-    tiles = checkpoint(tiles)
-    members = (
+    returns = _quarter_hour_returns(prices)
+    tiles = checkpoint(map_correlation_tiles(returns, links_of_tile, schema, _MIN_COMMON_TIMES, group_size))
+    members = checkpoint(
         prices.select("symbol")
         .distinct()
         .join(component_roots(tiles, "symbol", "reaches").toDF("symbol", "root"), "symbol", "left")
         .join(tiles.groupBy("symbol").agg(F.sum("links").alias("links")), "symbol", "left")
-        .select("symbol", F.coalesce("root", "symbol").alias("group_symbol"), F.coalesce("links", F.lit(0)).alias("links"))
+        .select("symbol", F.coalesce("root", "symbol").alias("group_symbol"), "links")
+        .fillna({"links": 0})
     )
-    members = checkpoint(members)
     sizes = members.groupBy("group_symbol").agg(F.count("*").alias("group_size"))
     sized = join_summary(members, sizes, ["group_symbol"], spread_by="symbol")
     return sized.select("symbol", "group_symbol", "group_size", "links")
@@ -105,7 +108,7 @@ def correlation_groups(prices: DataFrame, threshold: float = 0.6, group_size: in
 
 def similar_paths(prices: DataFrame, symbol: str = MAIN_PAIR, matches: int = 5) -> DataFrame:
     """For each two-hour return path of ``symbol``, the closest paths of other symbols at any time."""
-    paths = checkpoint(return_paths(prices.where(F.col("open_time") % (5 * MINUTE_MS) == 0)))
+    paths = checkpoint(return_paths(prices))
     own = paths.where(F.col("symbol") == symbol).drop("symbol")
     others = paths.where(F.col("symbol") != symbol).toDF("match_symbol", "match_time", "path")
     nearest = nearest_neighbours(own, others, "path", matches)

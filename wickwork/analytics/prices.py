@@ -1,19 +1,20 @@
-"""Series derived from one-minute prices: other grids, trailing features and drawdowns."""
+"""Series derived from one-minute prices: other grids, moving windows and drawdowns."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickwork.functions.keys import SYMBOL_DAY
 from wickwork.functions.numbers import finite_or_null, simple_return
-from wickwork.functions.times import DAY_MS, MINUTE_MS, floor_time, whole_minutes
-from wickwork.operators.sequences import find_gaps, with_running_max
+from wickwork.functions.times import DAY_MS, MINUTE_MS, floor_time, utc_date, whole_minutes
+from wickwork.operators.sequences import find_gaps, with_running_maxima
 from wickwork.operators.smoothing import daily_values, running_averages, with_opening_averages
-from wickwork.operators.timeline import day_context, in_own_block
+from wickwork.operators.timeline import day_context, in_own_day
 from wickwork.session import checkpoint
 
 RESAMPLED_MINUTES = {"15m": 15, "4h": 240}
@@ -54,25 +55,35 @@ def fill_gaps(prices: DataFrame, max_age_minutes: int = 120) -> DataFrame:
     return prices.withColumn("age_minutes", F.lit(0)).unionByName(carried)
 
 
-def trailing_features(prices: DataFrame, window_minutes: int = 60) -> DataFrame:
+def trailing_features(prices: DataFrame, window_minutes: int = 60, lags: Sequence[int] = (5, 60)) -> DataFrame:
     """Past returns, mean close and realized volatility, from nothing later than each minute."""
-    by_minute = Window.partitionBy("symbol", "block").orderBy("slot")
-    window = by_minute.rangeBetween(1 - window_minutes, 0)
-
-    def past_return(minutes: int) -> Column:
-        return simple_return(F.first("close").over(by_minute.rangeBetween(-minutes, -minutes)), "close")
-
-    # The window's oldest return looks back one minute further than the window itself.
-    context = day_context(prices, before=max(window_minutes, 60)).withColumn("step", past_return(1))
+    window = _by_minute().rangeBetween(1 - window_minutes, 0)
     features = {
-        "past_return_5m": past_return(5),
-        "past_return_60m": past_return(60),
+        **{f"past_return_{lag}m": _past_return(lag) for lag in lags},
         "window_minutes": F.count("*").over(window).cast("int"),
         "mean_close": F.avg("close").over(window),
-        "volatility": F.sqrt(F.sum(F.col("step") * F.col("step")).over(window)),
+        "volatility": F.sqrt(F.sum("squared_step").over(window)),
     }
-    own_rows = context.withColumns(features).where(in_own_block("open_time", DAY_MS))
-    return own_rows.select("symbol", "open_time", *features)
+    # The window's oldest return looks back one minute further than the window itself.
+    margin = max([window_minutes, *lags])
+    context = _with_squared_steps(day_context(prices, before=margin))
+    return context.withColumns(features).where(in_own_day(margin)).select("symbol", "open_time", *features)
+
+
+def forward_volatility(prices: DataFrame, horizons: Sequence[int] = (15, 60, 120)) -> DataFrame:
+    """The realized volatility of the minutes after each price: how far it moves, in either direction.
+
+    It is the root of the summed squares of the one-minute returns within a horizon. A missing
+    minute would understate it, so it is null unless all of them were observed.
+    """
+
+    def realized(horizon: int) -> Column:
+        ahead = _by_minute().rangeBetween(1, horizon)
+        return F.when(F.count("squared_step").over(ahead) == horizon, F.sqrt(F.sum("squared_step").over(ahead)))
+
+    labels = {f"volatility_{horizon}m": realized(horizon) for horizon in horizons}
+    context = _with_squared_steps(day_context(prices, after=max(horizons)))
+    return context.withColumns(labels).where(in_own_day()).select("symbol", "open_time", *labels)
 
 
 def smoothed_close(prices: DataFrame, fast_span: int = 12, slow_span: int = 120) -> DataFrame:
@@ -88,8 +99,9 @@ def smoothed_close(prices: DataFrame, fast_span: int = 12, slow_span: int = 120)
         averages = pa.StructArray.from_arrays(list(np.hstack(days)), names=["ema_fast", "ema_slow"])
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, values)]), averages)
 
-    first_close = F.first("first_value").over(Window.partitionBy("symbol").orderBy("block"))
-    days = with_opening_averages(checkpoint(daily_values(prices, F.col("close"))), decays, seed=first_close)
+    first_close = F.first("first_value").over(Window.partitionBy("symbol").orderBy("file_date"))
+    days = checkpoint(daily_values(prices.withColumn("file_date", utc_date("open_time")), F.col("close")))
+    days = with_opening_averages(days, decays, seed=first_close)
     minutes = F.arrays_zip(
         F.col("times").alias("open_time"), F.col("values").alias("close"), smooth("values", "opening").alias("averages")
     )
@@ -100,9 +112,10 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier high, and when that high was reached again."""
     # Negated times make the greatest struct the earliest of equal highs, or of equal falls.
     earliness = (-F.col("open_time")).alias("earliness")
-    highs = prices.withColumns({"block": floor_time("open_time", DAY_MS), "high": F.struct("close", earliness)})
-    peaked = with_running_max(highs, ["symbol"], ["open_time"], "high", "peak")
+    blocks = prices.withColumn("block", floor_time("open_time", DAY_MS))
+    peaked = with_running_maxima(blocks, ["symbol"], ["open_time"], peak=F.struct("close", earliness))
 
+    # A fall has recovered at the next close that is a peak itself, on the same day or a later one.
     at_peak = F.when(F.col("close") == F.col("peak.close"), F.col("open_time"))
     later_today = Window.partitionBy("symbol", "block").orderBy(F.desc("open_time"))
     fall = F.struct(
@@ -123,3 +136,15 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
         (-deepest["earliness"]).alias("trough_time"),
         F.max_by("recovery", "fall").alias("recovery_time"),
     )
+
+
+def _by_minute() -> WindowSpec:
+    return Window.partitionBy(*SYMBOL_DAY).orderBy("slot")
+
+
+def _past_return(minutes: int) -> Column:
+    return simple_return(F.first("close").over(_by_minute().rangeBetween(-minutes, -minutes)), "close")
+
+
+def _with_squared_steps(context: DataFrame) -> DataFrame:
+    return context.withColumn("squared_step", F.pow(_past_return(1), 2))

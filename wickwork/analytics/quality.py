@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.keys import SERIES, SERIES_DAY, SYMBOL_DAY
 from wickwork.functions.numbers import (
     fails,
     finite_or_null,
+    first_broken,
     is_finite,
     is_positive,
     nan_to_null,
@@ -26,12 +27,12 @@ from wickwork.functions.times import (
     is_within_day,
     utc_date,
 )
-from wickwork.operators.candles import has_valid_time
+from wickwork.operators.candles import CANDLE, CANDLE_VALUES, fix_fault, has_valid_time
 from wickwork.operators.returns import HORIZONS, MAX_HORIZON, each_of
 from wickwork.operators.sequences import block_sessions, find_gaps, stitch_sessions
 from wickwork.operators.shaping import evaluate_once
 from wickwork.operators.timeline import close_at, with_nearby_closes
-from wickwork.operators.trades import TRADE, TRADE_ORDER
+from wickwork.operators.trades import TRADE, TRADE_ORDER, TRADE_VALUES
 
 COARSE_INTERVAL_MINUTES = {"5m": 5, "15m": 15, "1h": 60, "1d": 1440}
 _TRADE_ID_BLOCK_BITS = 18
@@ -63,6 +64,44 @@ def kline_day_quality(klines: DataFrame) -> DataFrame:
     )
 
 
+def shape_violations(candles: DataFrame) -> DataFrame:
+    """The clean candles whose values cannot all be true, each with the first ``reason`` that applies.
+
+    ``candles`` needs all of :data:`CANDLE_VALUES`. A close outside its own candle's range is the
+    surest sign of a corrupt close, and every return that starts or ends there is wrong.
+    """
+    low, high, volume = F.col("low"), F.col("high"), F.col("volume")
+    rules = {
+        "bad_price": is_positive("open") & is_positive(high) & is_positive(low) & is_positive("close"),
+        "low_above_high": low <= high,
+        "close_outside_range": F.col("close").between(low, high),
+        "open_outside_range": F.col("open").between(low, high),
+        "bad_volume": is_finite(volume) & (volume >= 0),
+        "bad_taker_volume": F.col("taker_buy_volume").between(0, volume),
+    }
+    judged = candles.select(*SERIES, "open_time", first_broken(rules).alias("reason"), *CANDLE_VALUES)
+    return judged.where(F.col("reason").isNotNull())
+
+
+def fix_delays(candles: DataFrame, fixes: DataFrame) -> DataFrame:
+    """How many days after a candle's own day its fixes arrive, and how many of them matter.
+
+    A fix is effective if it adds the candle or differs from the stored close. ``settled_share`` is
+    the share of all effective fixes that has arrived by the end of that day, which tells how long
+    to wait before treating a day's returns as final. The windows run over one row per delay.
+    """
+    usable = fixes.where(fix_fault().isNull()).distinct()
+    compared = usable.join(candles.select(*CANDLE, F.col("close").alias("stored_close")), CANDLE, "left")
+    days_late = F.datediff(F.col("received_at").cast("date"), utc_date("open_time")).alias("days_late")
+    delays = compared.groupBy("bar_interval", days_late).agg(
+        F.count("*").alias("fixes"),
+        F.count_if(~F.col("close").eqNullSafe(F.col("stored_close"))).alias("effective_fixes"),
+    )
+    interval, effective = Window.partitionBy("bar_interval"), F.sum("effective_fixes")
+    settled = F.try_divide(effective.over(interval.orderBy("days_late")), effective.over(interval))
+    return delays.withColumn("settled_share", settled)
+
+
 def candle_gaps(candles: DataFrame) -> DataFrame:
     """Each run of absent minutes between two one-minute candles of a symbol."""
     minutes = candles.select("symbol", "open_time")
@@ -86,8 +125,10 @@ def frozen_price_runs(prices: DataFrame, min_minutes: int = 10) -> DataFrame:
 def price_spikes(prices: DataFrame, reach: int = 5, min_neighbours: int = 4, threshold: float = 0.03) -> DataFrame:
     """Closes that deviate from the median of the other closes within ``reach`` minutes."""
     closes = [close_at(offset) for offset in range(-reach, reach + 1) if offset]
+    # The median lies between the extremes, so most closes are cleared without sorting anything.
+    spread = simple_return(F.least("close", *closes), F.greatest("close", *closes))
     around = evaluate_once(
-        with_nearby_closes(prices, before=reach, after=reach),
+        with_nearby_closes(prices, before=reach, after=reach).where(spread > threshold / 2),
         descending=F.sort_array(F.array(*closes), asc=False),
         neighbours=sum(close.isNotNull().cast("int") for close in closes),
     )
@@ -159,7 +200,9 @@ def reconcile_intervals(candles: DataFrame) -> DataFrame:
     coarse = candles.where(interval.isin(*COARSE_INTERVAL_MINUTES)).select(
         *SERIES, "open_time", close.alias("close"), (F.col("open_time") + (length - 1) * MINUTE_MS).alias("minute")
     )
-    fine = candles.where(interval == "1m").select("symbol", F.col("open_time").alias("minute"), close.alias("minute_close"))
+    fine = candles.where(interval == "1m").select(
+        "symbol", F.col("open_time").alias("minute"), close.alias("minute_close")
+    )
     agree = F.col("close") == F.col("minute_close")
     status = F.when(agree, "match").when(~agree, "mismatch").otherwise("unknown")
     return coarse.join(fine, ["symbol", "minute"], "left").drop("minute").withColumn("status", status)
@@ -196,3 +239,23 @@ def repair_prices(prices: DataFrame, trades: DataFrame) -> DataFrame:
     return closes_beside_last_trades(prices, trades).select(
         "symbol", "open_time", F.coalesce("close", "last_price").alias("close"), origin.alias("origin")
     )
+
+
+def reconcile_archived_trades(archived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per day, how the trades of its archive and its stored trades differ as multisets.
+
+    Trades are compared by all of :data:`TRADE_VALUES`, so a restated one counts on both sides. Equal
+    trades are counted rather than paired, so repeats cost nothing.
+    """
+    columns = [*SYMBOL_DAY, *TRADE_VALUES]
+    both = archived.select(*columns, F.lit(True).alias("is_archived")).union(stored.select(*columns, F.lit(False)))
+    counts = both.groupBy(columns).agg(
+        F.count_if("is_archived").alias("archived"), F.count_if(~F.col("is_archived")).alias("stored")
+    )
+    surplus = F.col("archived") - F.col("stored")
+    return counts.groupBy(SYMBOL_DAY).agg(
+        F.sum("archived").alias("archived_trades"),
+        F.sum("stored").alias("stored_trades"),
+        sum_where(surplus > 0, surplus).alias("only_archived"),
+        sum_where(surplus < 0, -surplus).alias("only_stored"),
+    )

@@ -47,7 +47,7 @@ def rank_summary(listings: DataFrame, top_ranks: Sequence[int] = TOP_RANKS) -> D
     """
     counts = listings.where(F.col("symbol").isNotNull()).groupBy("symbol", "rank").count()
     observations = F.sum("count")
-    shares = [(sum_where(F.col("rank") <= top, "count") / observations * 100).alias(f"top{top}_share") for top in top_ranks]
+    shares = {top: sum_where(F.col("rank") <= top, "count") / observations * 100 for top in top_ranks}
     return (
         with_positions(counts, ["symbol"], "rank")
         .groupBy("symbol")
@@ -56,7 +56,7 @@ def rank_summary(listings: DataFrame, top_ranks: Sequence[int] = TOP_RANKS) -> D
             F.min("rank").alias("best_rank"),
             F.max("rank").alias("worst_rank"),
             counted_median("rank").alias("median_rank"),
-            *shares,
+            *(share.alias(f"top{top}_share") for top, share in shares.items()),
         )
     )
 
@@ -175,12 +175,10 @@ def returns_by_band(prices: DataFrame, listings: DataFrame, horizon: int = 60, m
     ranks = listings.groupBy("snapshot_date", "symbol").agg(F.min("rank").alias("rank")).dropna()
     published = parse_compact_date("snapshot_date")
     known = ranks.withColumn("file_date", F.explode(F.sequence(published + 1, published + max_age_days)))
-    bands = known.groupBy(F.concat("symbol", F.lit(QUOTE_CURRENCY)).alias("symbol"), "file_date").agg(
-        rank_band(F.max_by("rank", "snapshot_date")).alias("band")
-    )
+    bands = known.groupBy(_pair_symbol(), "file_date").agg(rank_band(F.max_by("rank", "snapshot_date")).alias("band"))
     days = (
         observed_returns(prices, [horizon])
-        .groupBy("symbol", utc_date("open_time").alias("file_date"))
+        .groupBy(SYMBOL_DAY)
         .agg(
             F.count("*").alias("returns"),
             F.sum("forward_return").alias("net"),
@@ -201,6 +199,42 @@ def returns_by_band(prices: DataFrame, listings: DataFrame, horizon: int = 60, m
     )
 
 
+def rank_coverage(listings: DataFrame) -> DataFrame:
+    """Per snapshot, the ranks up to the worst one that nobody holds or that several listings share.
+
+    Missing ranks betray a page or coin that was lost without any fetch having failed.
+    """
+    rank = F.when(F.col("rank") >= 1, F.col("rank")).alias("rank")
+    holders = listings.groupBy("snapshot_date", rank).count()
+    return holders.groupBy("snapshot_date").agg(
+        F.sum("count").alias("listings"),
+        sum_where(F.col("rank").isNull(), "count").alias("unranked"),
+        F.max("rank").alias("worst_rank"),
+        (F.coalesce(F.max("rank"), F.lit(0)) - F.count("rank")).alias("missing_ranks"),
+        F.count_if(F.col("rank").isNotNull() & (F.col("count") > 1)).alias("shared_ranks"),
+    )
+
+
+def reconcile_quotes(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each standing's quoted price against the range of its pair's closes on the snapshot's day.
+
+    ``deviation`` is 0 inside the range, else the relative distance from its nearer end. A large one
+    suggests that the ticker means another coin in the ranking than on the exchange.
+    """
+    ranges = prices.groupBy("symbol", utc_date("open_time").alias("file_date")).agg(
+        F.min("close").alias("lowest_close"), F.max("close").alias("highest_close")
+    )
+    published = parse_compact_date("snapshot_date").alias("file_date")
+    quotes = standings(listings).where(is_positive("price")).select(_pair_symbol(), published, "rank", "price")
+    nearest = F.least(F.greatest("price", "lowest_close"), "highest_close")
+    return quotes.join(ranges, SYMBOL_DAY).withColumn("deviation", simple_return(nearest, "price"))
+
+
+def _pair_symbol() -> Column:
+    """The exchange's symbol for the row's coin."""
+    return F.concat("symbol", F.lit(QUOTE_CURRENCY)).alias("symbol")
+
+
 def _weeks_on(value: Column, weeks: int) -> Column:
     """``value`` in the symbol's standing exactly ``weeks`` later; no other week stands in."""
     days = weeks * _WEEK_DAYS

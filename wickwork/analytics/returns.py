@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.numbers import simple_return
-from wickwork.functions.times import minute_of_day, utc_date
+from wickwork.functions.keys import SYMBOL_DAY
+from wickwork.functions.numbers import simple_return, sketch_quantiles
+from wickwork.functions.times import minute_of_day
 from wickwork.operators.returns import HORIZONS, MAX_HORIZON, observed_returns
 from wickwork.operators.shaping import evaluate_once
 from wickwork.operators.timeline import closes_ahead, with_nearby_closes
@@ -44,8 +45,8 @@ def return_quantiles(prices: DataFrame) -> DataFrame:
         .groupBy("horizon")
         .agg(F.kll_sketch_agg_double("forward_return", _SKETCH_SIZE).alias("sketch"))
     )
-    estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in RETURN_QUANTILES.items()]
-    return sketches.select("horizon", F.kll_sketch_get_n_double("sketch").alias("observations"), *estimates)
+    observations = F.kll_sketch_get_n_double("sketch").alias("observations")
+    return sketches.select("horizon", observations, *sketch_quantiles("sketch", RETURN_QUANTILES))
 
 
 def forward_extremes(prices: DataFrame, minutes: int = MAX_HORIZON) -> DataFrame:
@@ -63,12 +64,27 @@ def forward_extremes(prices: DataFrame, minutes: int = MAX_HORIZON) -> DataFrame
     )
 
 
+def barrier_touches(prices: DataFrame, barrier: float = 0.01, minutes: int = MAX_HORIZON) -> DataFrame:
+    """For each price, the first close within ``minutes`` that lies at least ``barrier`` above or below it.
+
+    This is where a position with a stop and a profit target would end, which a return at a fixed
+    horizon cannot tell. A price that stays between both barriers gives no row.
+    """
+    return (
+        observed_returns(prices, range(1, minutes + 1))
+        .where(F.abs("forward_return") >= barrier)
+        .groupBy(*SYMBOL_DAY, "open_time")
+        .agg(F.min("horizon").alias("minutes_to_touch"), F.min_by("forward_return", "horizon").alias("touch_return"))
+        .withColumn("side", F.when(F.col("touch_return") > 0, "upper").otherwise("lower"))
+    )
+
+
 def top_moves(prices: DataFrame, horizon: int = 60, places: int = 10) -> DataFrame:
     """Per day, the symbols with the largest move in either direction, one move per symbol."""
-    returns = observed_returns(prices, [horizon]).withColumn("file_date", utc_date("open_time"))
     size = F.abs("forward_return")
     largest = F.max_by(F.struct("open_time", "forward_return"), F.struct(size, -F.col("open_time")))
-    moves = returns.groupBy("file_date", "symbol").agg(largest.alias("move")).select("file_date", "symbol", "move.*")
+    moves = observed_returns(prices, [horizon]).groupBy(SYMBOL_DAY).agg(largest.alias("move"))
+    moves = moves.select(*SYMBOL_DAY, "move.*")
     place = F.row_number().over(Window.partitionBy("file_date").orderBy(size.desc(), "symbol"))
     ranked = moves.select("file_date", place.alias("place"), "symbol", "open_time", "forward_return")
     return ranked.where(F.col("place") <= places)

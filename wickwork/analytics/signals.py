@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.analytics.trades import activity, trade_minute
-from wickwork.functions.numbers import pearson, safe_return
-from wickwork.functions.times import utc_date
+from wickwork.functions.keys import SYMBOL_DAY
+from wickwork.functions.numbers import pearson, safe_return, simple_return, slope
 from wickwork.operators.returns import FEATURE_HORIZONS, HORIZONS, MAX_HORIZON, return_column, with_each_return
 from wickwork.operators.timeline import close_at, with_nearby_closes
+from wickwork.operators.trades import is_buy, notional
 
 
 def features_with_targets(candles: DataFrame, trades: DataFrame) -> DataFrame:
     """Each one-minute candle's trade activity beside its returns, as a model would train on them."""
     nearby = with_nearby_closes(_with_activity(candles, trades), after=max(FEATURE_HORIZONS))
     return nearby.select(
-        "symbol",
-        utc_date("open_time").alias("file_date"),
+        *SYMBOL_DAY,
         "open_time",
         F.coalesce("trade_count", F.lit(0)).alias("trade_count"),
         F.coalesce("volume", F.lit(0)).alias("volume"),
@@ -39,6 +39,28 @@ def signal_decay(prices: DataFrame, trades: DataFrame, min_pairs: int = 30) -> D
     return decay.where(F.col("observations") >= min_pairs)
 
 
+def price_impact(prices: DataFrame, trades: DataFrame, min_minutes: int = 30) -> DataFrame:
+    """Per symbol and day, how far a minute's net buying moves the close within that same minute.
+
+    ``impact_per_million`` is the fitted return for a million of net buying in the quote currency
+    (Kyle's lambda). The thinner the market, the higher it is.
+    """
+    net_buying = F.sum(F.when(is_buy(), notional()).otherwise(-notional())) / 1e6
+    flows = trades.groupBy("symbol", trade_minute()).agg(net_buying.alias("flow"))
+    move = simple_return(close_at(-1), "close").alias("move")
+    moves = with_nearby_closes(prices, before=1).select(*SYMBOL_DAY, "open_time", move).dropna()
+    return (
+        moves.join(flows, ["symbol", "open_time"])
+        .groupBy(SYMBOL_DAY)
+        .agg(
+            F.count("*").alias("minutes"),
+            slope("flow", "move").alias("impact_per_million"),
+            pearson("flow", "move").alias("correlation"),
+        )
+        .where(F.col("minutes") >= min_minutes)
+    )
+
+
 def _with_activity(candles: DataFrame, trades: DataFrame) -> DataFrame:
     minutes = trades.groupBy("symbol", trade_minute()).agg(*activity())
     return candles.join(minutes, ["symbol", "open_time"], "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.keys import SYMBOL_DAY
+from wickwork.functions.numbers import sketch_quantiles
 from wickwork.operators.trades import notional
 
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,8 +27,8 @@ def daily_size_summaries(trades: DataFrame) -> DataFrame:
 def size_quantiles(summaries: DataFrame) -> DataFrame:
     """Each symbol's trade count and size quantiles over whichever daily summaries are passed."""
     merged = summaries.groupBy("symbol").agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
-    estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in SIZE_QUANTILES.items()]
-    return merged.select("symbol", F.kll_sketch_get_n_double("sketch").alias("trade_count"), *estimates)
+    trade_count = F.kll_sketch_get_n_double("sketch").alias("trade_count")
+    return merged.select("symbol", trade_count, *sketch_quantiles("sketch", SIZE_QUANTILES))
 
 
 def price_levels(trades: DataFrame, trailing_days: int = 7) -> DataFrame:

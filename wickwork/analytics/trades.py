@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.keys import SYMBOL_DAY
 from wickwork.functions.numbers import simple_return, sum_where
-from wickwork.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time
+from wickwork.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time, minute_of_day
 from wickwork.operators.medians import exact_median
-from wickwork.operators.sequences import with_running_sum
+from wickwork.operators.sequences import with_running_sums
 from wickwork.operators.shaping import join_summary
 from wickwork.operators.timeline import in_own_block, with_margins
 from wickwork.operators.trades import TRADE, TRADE_ORDER, is_buy, notional
-from wickwork.session import scratch_folder, store
 
 MARKOUT_DELAYS_MS = {"markout_1s": SECOND_MS, "markout_1m": MINUTE_MS, "markout_15m": 15 * MINUTE_MS}
 
@@ -29,9 +28,12 @@ def trade_minute() -> Column:
     return floor_time("transact_time", MINUTE_MS).alias("open_time")
 
 
-def bar_prices() -> list[Column]:
-    """Aggregates ``open``, ``high``, ``low`` and ``close``, by trade order rather than arrival."""
-    order = F.struct(*TRADE_ORDER)
+def bar_prices(position: str | None = None) -> list[Column]:
+    """Aggregates ``open``, ``high``, ``low`` and ``close``, by trade order rather than arrival.
+
+    If the trades are already numbered in that order, naming their ``position`` saves a sort.
+    """
+    order = F.struct(*TRADE_ORDER) if position is None else F.col(position)
     return [
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
@@ -56,12 +58,13 @@ def minute_features(trades: DataFrame) -> DataFrame:
     in_minute = Window.partitionBy("symbol", "open_time").orderBy(*TRADE_ORDER)
     steps = trades.select("*", trade_minute()).withColumns(
         {
+            "position": F.row_number().over(in_minute),
             "changed": F.col("price") != F.lag("price").over(in_minute),
             "pause": F.col("transact_time") - F.lag("transact_time").over(in_minute),
         }
     )
     return steps.groupBy("symbol", "open_time").agg(
-        *bar_prices(),
+        *bar_prices("position"),
         *activity(),
         (F.max("quantity") / F.sum("quantity")).alias("largest_share"),
         F.count_if("changed").alias("price_changes"),
@@ -71,18 +74,18 @@ def minute_features(trades: DataFrame) -> DataFrame:
 
 def daily_summary(trades: DataFrame) -> DataFrame:
     """Each symbol's daily turnover, exact median trade size and share of the day's market."""
-    sized = trades.select(*SYMBOL_DAY, trade_minute(), "quantity", "is_buyer_maker", notional().alias("notional"))
-    sized = store(sized, scratch_folder(trades.sparkSession, "trade-sizes"))
     turnover = F.sum("notional")
-    days = sized.groupBy(SYMBOL_DAY).agg(
+    totals = [
         F.count("*").alias("trade_count"),
-        F.count_distinct("open_time").alias("active_minutes"),
+        F.bitmap_count(F.bitmap_construct_agg(minute_of_day("transact_time"))).alias("active_minutes"),
         turnover.alias("notional"),
         (turnover / F.sum("quantity")).alias("vwap"),
         F.try_divide(sum_where(is_buy(), "notional"), turnover).alias("buy_share"),
-    )
+    ]
+    sized = trades.withColumn("notional", notional())
+    days = exact_median(sized, SYMBOL_DAY, "notional", spread_by="agg_trade_id", beside=totals)
     market = F.sum("notional").over(Window.partitionBy("file_date"))
-    return days.join(exact_median(sized, SYMBOL_DAY, "notional", spread_by="open_time"), SYMBOL_DAY).select(
+    return days.select(
         *SYMBOL_DAY,
         "trade_count",
         "active_minutes",
@@ -154,12 +157,29 @@ def notional_bars(trades: DataFrame, bar_units: int = 50_000, block_ms: int = 15
     Turnover is counted in whole units, so the running total is exact in any order of summation.
     """
     counted = trades.withColumns({"block": floor_time("transact_time", block_ms), "units": F.floor(notional())})
-    running = with_running_sum(counted, ["symbol"], TRADE_ORDER, "units", "units_so_far")
+    running = with_running_sums(counted, ["symbol"], TRADE_ORDER, units_so_far=F.col("units"), position=F.lit(1))
     bar_no = F.call_function("div", F.col("units_so_far") - F.col("units"), F.lit(bar_units))
     return running.groupBy("symbol", bar_no.alias("bar_no")).agg(
         F.min("transact_time").alias("start_time"),
         F.max("transact_time").alias("end_time"),
-        *bar_prices(),
+        *bar_prices("position"),
         F.count("*").alias("trade_count"),
         F.sum("units").alias("units"),
     )
+
+
+def sweeps(trades: DataFrame) -> DataFrame:
+    """Orders that ate through the book: same-side trades of one millisecond at several prices.
+
+    ``slippage`` is how much worse the mean price was for the taker than the best one, as a fraction.
+    """
+    orders = trades.groupBy("symbol", "transact_time", "is_buyer_maker").agg(
+        F.count("*").alias("trade_count"),
+        F.sum("quantity").alias("volume"),
+        F.sum(notional()).alias("notional"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+    )
+    vwap = F.col("notional") / F.col("volume")
+    slippage = F.when(is_buy(), simple_return("low", vwap)).otherwise(-simple_return("high", vwap))
+    return orders.where(F.col("low") < F.col("high")).withColumn("slippage", slippage)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import product
 
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.analytics.rankings import MAIN_COIN
 from wickwork.functions.keys import ARCHIVE_BASE_URL
 from wickwork.operators.pages import Calendar
-from wickwork.plans import backfill, rankings, targets
+from wickwork.plans import backfill, corrections, rankings, targets
 from wickwork.queries import all_queries
 from wickwork.session import session_builder, store
 from wickwork.sources.archives import scan_archives
 from wickwork.sources.datasets import Dataset
-from wickwork.sources.layouts import RAW_TRADES
-from wickwork.sources.tables import SCHEMAS
+from wickwork.sources.layouts import RAW_TRADES, TRADES
+from wickwork.sources.tables import SCHEMAS, read_kline_table
 from wickwork.streaming import ingest, trades
 
 # Each streaming job, and the raw tables whose schemas its source folders have.
@@ -38,6 +38,10 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its summary."""
     arguments = _parser().parse_args(argv)
+    if arguments.run is None:
+        for name, query in all_queries().items():
+            print(f"{name:32}{query.__doc__}")
+        return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wickwork").setLevel(logging.INFO)
     summary = arguments.run(session_builder().getOrCreate(), arguments)
@@ -61,6 +65,11 @@ def _targets(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return targets.run_totals(run.report)
 
 
+def _late_days(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    dataset = targets.open_targets(spark, arguments.target, arguments.dataset)
+    return targets.add_late_days(dataset, read_kline_table(spark, arguments.source))
+
+
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     requests = backfill.request_table(spark, product(arguments.symbols, arguments.days))
     archives = scan_archives(spark, arguments.landing)
@@ -71,6 +80,16 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return backfill.run_backfill(requests, archives, arguments.target, **options).report
 
 
+def _compact_trades(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    raw_trades = spark.read.schema(SCHEMAS["agg_trades"]).parquet(arguments.source)
+    return corrections.compact_trades(Dataset(spark, arguments.target, TRADES), raw_trades).groupBy("reason").count()
+
+
+def _merge_lines(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    lines = spark.read.schema(SCHEMAS["trade_lines"]).parquet(arguments.source)
+    return corrections.merge_trade_lines(Dataset(spark, arguments.target, TRADES), lines).groupBy("change").count()
+
+
 def _rankings(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     pages = spark.read.schema(SCHEMAS["snapshot_pages"]).parquet(arguments.pages)
     run = rankings.run_rankings(pages, arguments.output, Calendar(arguments.start, arguments.end))
@@ -96,50 +115,65 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickwork", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="command")
     day = date.fromisoformat
 
-    command = commands.add_parser("targets", help="build the forward returns of the days that lack them")
-    command.set_defaults(run=_targets)
+    def add_command(name: str, run: Callable | None, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.set_defaults(run=run)
+        return added
+
+    command = add_command("targets", _targets, "build the forward returns of the days that lack them")
     command.add_argument("source", help="a table of raw candles")
     command.add_argument("--from-files", action="store_true", help="the source is a folder of daily files instead")
     command.add_argument("target", help="the folder that holds the target datasets")
+    command.add_argument("--dataset", default=targets.DEFAULT_DATASET)
     command.add_argument("--symbols", nargs="+", help="default: all")
     command.add_argument("--interval", help="default: all")
-    command.add_argument("--dataset", default=targets.DEFAULT_DATASET)
-    command.add_argument("--start", type=day)
-    command.add_argument("--end", type=day)
+    command.add_argument("--start", type=day, help="the first day to write")
+    command.add_argument("--end", type=day, help="the last day to write")
     command.add_argument("--skip-existing", action=argparse.BooleanOptionalAction, default=True)
 
-    command = commands.add_parser("backfill", help="load trade days from a folder of zipped CSV archives")
-    command.set_defaults(run=_backfill)
+    command = add_command("late-days", _late_days, "add new days and repair the last two hours before each")
+    command.add_argument("source", help="a table of raw candles")
+    command.add_argument("target", help="the folder that holds the target datasets")
+    command.add_argument("--dataset", default=targets.DEFAULT_DATASET)
+
+    command = add_command("backfill", _backfill, "load trade days from a folder of zipped CSV archives")
     command.add_argument("landing", help="the folder that holds the archives")
-    command.add_argument("target", help="the root of the trade dataset")
+    command.add_argument("target", help="the root of the raw trade dataset")
     command.add_argument("--symbols", nargs="+", required=True)
     command.add_argument("--days", nargs="+", type=day, required=True)
     command.add_argument("--force", action="store_true", help="also replace days that are stored already")
     command.add_argument("--dry-run", action="store_true", help="only show the plan")
     command.add_argument("--base-url", default=ARCHIVE_BASE_URL, help="where the plan says to download from")
 
-    command = commands.add_parser("rankings", help="export the coin ranking and summarize one coin")
-    command.set_defaults(run=_rankings)
+    command = add_command("compact-trades", _compact_trades, "store trades as sorted day files without replays")
+    command.add_argument("source", help="a table of unchecked trades")
+    command.add_argument("target", help="the root of the clean trade dataset")
+
+    command = add_command("merge-lines", _merge_lines, "merge captured lines into the clean trades by number")
+    command.add_argument("source", help="a table of captured lines")
+    command.add_argument("target", help="the root of the clean trade dataset")
+
+    command = add_command("rankings", _rankings, "export the coin ranking and summarize one coin")
     command.add_argument("pages", help="a table of fetched pages")
     command.add_argument("output", help="a folder without an earlier export")
     command.add_argument("--coin", default=MAIN_COIN)
-    command.add_argument("--start", type=day, default=Calendar.start)
-    command.add_argument("--end", type=day, default=Calendar.end)
+    command.add_argument("--start", type=day, default=Calendar.start, help="the first snapshot date")
+    command.add_argument("--end", type=day, default=Calendar.end, help="no snapshot date is later than this")
 
-    command = commands.add_parser("stream", help="keep a table up to date from folders of arriving Parquet files")
-    command.set_defaults(run=_stream)
+    command = add_command("stream", _stream, "keep a table up to date from folders of arriving Parquet files")
     command.add_argument("job", choices=_STREAMS)
-    command.add_argument("sources", nargs="+")
+    command.add_argument("sources", nargs="+", help="the folder of each of the job's input tables")
     command.add_argument("target", help="the root of the table")
     command.add_argument("--every", help='keep running with this trigger, such as "1 minute"')
     command.add_argument("--files-per-batch", type=int, default=1_000)
 
-    command = commands.add_parser("query", help="run a ready-made query over a folder of raw tables")
-    command.set_defaults(run=_query)
-    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
-    command.add_argument("data_dir")
+    add_command("queries", None, "list the ready-made queries")
+
+    command = add_command("query", _query, "run a ready-made query over a folder of raw tables")
+    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help='see "wickwork queries"')
+    command.add_argument("data_dir", help="the folder that holds klines.parquet and the other raw tables")
     command.add_argument("--output", help="store the whole result as Parquet in this new folder")
     return parser

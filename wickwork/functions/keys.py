@@ -13,10 +13,11 @@ SERIES = ["symbol", "bar_interval"]
 SERIES_DAY = [*SERIES, "file_date"]
 SYMBOL_DAY = ["symbol", "file_date"]
 
-# Where each dataset lies in the bucket.
+# Where each dataset lies in the bucket, and the name of the one file in a day's folder.
 KLINES_PREFIX = "raw/klines"
 TRADES_PREFIX = "raw/aggTrades"
 TARGETS_PREFIX = "targets/forward_returns"
+DATA_FILE = "data.parquet"
 
 # Placeholder hosts; pass the real ones to the functions that build addresses.
 ARCHIVE_BASE_URL = "https://archive.example/aggTrades"
@@ -29,7 +30,12 @@ def day_key(prefix: str, *, with_interval: bool = True) -> Column:
     if with_interval:
         folders.append(F.concat(F.lit("interval="), "bar_interval"))
     folders.append(F.concat(F.lit("date="), F.col("file_date").cast("string")))
-    return F.concat_ws("/", F.lit(prefix.strip("/")), *folders, F.lit("data.parquet"))
+    return F.concat_ws("/", F.lit(prefix.strip("/")), *folders, F.lit(DATA_FILE))
+
+
+def trade_day_key() -> Column:
+    """The object key of the row's day of trades."""
+    return day_key(TRADES_PREFIX, with_interval=False)
 
 
 def key_below(key: ColumnOrName, prefix: str) -> Column:
@@ -55,14 +61,14 @@ def percent_decode(text: ColumnOrName) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def archive_name(symbol: ColumnOrName = "symbol") -> Column:
-    """File name of the row's daily trade archive."""
-    return F.concat(symbol, F.lit("-aggTrades-"), F.col("file_date").cast("string"), F.lit(".zip"))
+def archive_stem(symbol: ColumnOrName = "symbol") -> Column:
+    """File name of the row's daily trade archive, without its extension."""
+    return F.concat(symbol, F.lit("-aggTrades-"), F.col("file_date").cast("string"))
 
 
 def archive_url(base_url: str = ARCHIVE_BASE_URL) -> Column:
     """Address of the row's daily trade archive."""
-    return F.concat_ws("/", F.lit(base_url.rstrip("/")), "symbol", archive_name())
+    return F.concat_ws("/", F.lit(base_url.rstrip("/")), "symbol", F.concat(archive_stem(), F.lit(".zip")))
 
 
 def snapshot_url(base_url: str = RANKINGS_BASE_URL) -> Column:

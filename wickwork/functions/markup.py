@@ -8,13 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickwork.functions import ColumnOrName
-from wickwork.functions.numbers import parse_decimal, parse_integer
+from wickwork.functions.numbers import is_decimal, parse_integer
 
 # Every repetition is possessive or over single characters, so long pages cannot overflow the stack.
 _ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _REST_OF_TAG = rf"(?:{_ATTRIBUTE})*+[\s/]*+(?:>|\z)"
 _SCRIPT_START = r"<(?i:script)(?=[\s/>])"
 _SCRIPT_END = r"(?:</(?i:script)[\s/>]|\z)"
+_SCRIPT_TEXT = rf"(?:[^<]++|(?!{_SCRIPT_END})<)*+"
 _COMMENT = r"<!--.*?(?:-->|\z)"
 
 
@@ -27,10 +28,10 @@ def script_text(html: ColumnOrName, element_id: str) -> Column:
     name = re.escape(element_id)
     has_id = rf"""[\s/]*+(?i:id)\s*+=\s*+(?:"{name}"|'{name}'|{name}(?=[\s>]))"""
     wanted = rf"{_SCRIPT_START}(?:(?!{has_id}){_ATTRIBUTE})*+{has_id}{_REST_OF_TAG}"
-    other_script = rf"{_SCRIPT_START}{_REST_OF_TAG}.*?{_SCRIPT_END}"
+    other_script = rf"{_SCRIPT_START}{_REST_OF_TAG}{_SCRIPT_TEXT}{_SCRIPT_END}"
     other_tag = rf"<[A-Za-z][^\s/>]*+{_REST_OF_TAG}"
     skipped = rf"[^<]++|(?!{wanted})(?:{_COMMENT}|{other_script}|{other_tag}|<)"
-    pattern = rf"(?s)\A(?:{skipped})*+{wanted}(.*?){_SCRIPT_END}"
+    pattern = rf"(?s)\A(?:{skipped})*+{wanted}({_SCRIPT_TEXT})"
     return F.get(F.regexp_extract_all(html, F.lit(pattern), 1), 0)
 
 
@@ -47,28 +48,39 @@ def parse_whole_json(text: ColumnOrName) -> Column:
 
 
 def json_field(value: ColumnOrName, path: str) -> Column:
-    """The variant at a dotted ``path``: null if it is missing, a variant null for JSON ``null``."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    """The variant at a JSON ``path``: null if it is missing, a variant null for JSON ``null``."""
+    return F.try_variant_get(value, path, "variant")
 
 
-def is_json_object(value: Column) -> Column:
-    """Whether a variant holds an object; never null."""
-    return value.try_cast("map<string, variant>").isNotNull()
+def is_json_object(value: ColumnOrName, path: str = "$") -> Column:
+    """Whether there is an object at ``path``; never null."""
+    return F.try_variant_get(value, path, "struct<>").isNotNull()
 
 
-def is_json_string(value: Column) -> Column:
-    """Whether a variant holds a string; never null."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+def is_json_array(value: ColumnOrName, path: str = "$") -> Column:
+    """Whether there is an array at ``path``, whatever its elements are; never null."""
+    return F.try_variant_get(value, path, "array<struct<>>").isNotNull()
 
 
-def json_number(value: Column) -> Column:
-    """The double in a variant that holds a number or decimal text, else null."""
-    beyond_range = F.when(F.schema_of_variant(value) == "DOUBLE", value.try_cast("double"))
-    return F.coalesce(parse_decimal(value.try_cast("string")), beyond_range)
+def is_json_string(value: ColumnOrName, path: str = "$") -> Column:
+    """Whether there is a string at ``path``; never null."""
+    return F.schema_of_variant(json_field(value, path)).eqNullSafe("STRING")
 
 
-def json_integer(value: Column) -> Column:
-    """The 64-bit integer in a variant that holds a whole number, also as text, else null."""
-    number = json_number(value)
+def json_text(value: ColumnOrName, path: str) -> Column:
+    """The string at ``path``, or the JSON text of any other value but ``null``."""
+    return F.try_variant_get(value, path, "string")
+
+
+def json_number(value: ColumnOrName, path: str) -> Column:
+    """The double at ``path`` if that holds a number or decimal text, else null."""
+    # A number beyond the range of a double has become infinity, which is not decimal as text.
+    is_number = is_decimal(json_text(value, path)) | (F.schema_of_variant(json_field(value, path)) == "DOUBLE")
+    return F.when(is_number, F.try_variant_get(value, path, "double"))
+
+
+def json_integer(value: ColumnOrName, path: str) -> Column:
+    """The 64-bit integer at ``path`` if that holds a whole number, also as text, else null."""
+    number = json_number(value, path)
     whole = F.when(number % 1 == 0, number.try_cast("bigint"))
-    return F.coalesce(parse_integer(value.try_cast("string")), whole)
+    return F.coalesce(parse_integer(json_text(value, path)), whole)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +15,14 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 
 
+def is_decimal(text: ColumnOrName) -> Column:
+    """Whether ``text`` spells a decimal number, with optional sign, exponent and outer spaces."""
+    return F.trim(text).rlike(_DECIMAL)
+
+
 def parse_decimal(text: ColumnOrName) -> Column:
-    """The double that ``text`` spells with optional sign, exponent and outer spaces, else null."""
-    text = F.trim(text)
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    """The double that ``text`` spells as a decimal number, else null."""
+    return F.when(is_decimal(text), F.trim(text).try_cast("double"))
 
 
 def parse_integer(text: ColumnOrName) -> Column:
@@ -42,6 +47,11 @@ def fails(test: Column) -> Column:
     return ~test.eqNullSafe(True)
 
 
+def first_broken(rules: Mapping[str, Column]) -> Column:
+    """The name of the first rule that is false or null; null if all hold."""
+    return F.coalesce(*(F.when(fails(rule), name) for name, rule in rules.items()))
+
+
 def finite_or_null(value: ColumnOrName) -> Column:
     """``value`` with NaN and infinities turned into null."""
     return F.when(is_finite(value), as_column(value))
@@ -82,3 +92,13 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate: the correlation of two columns without nulls; null if either is constant."""
     spread = F.stddev_pop(x) * F.stddev_pop(y)
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
+
+
+def slope(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Aggregate: the least-squares slope of ``y`` on ``x``, both without nulls; null if ``x`` is constant."""
+    return F.when(varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+
+
+def sketch_quantiles(sketch: ColumnOrName, levels: Mapping[str, float]) -> list[Column]:
+    """One named column per level, estimated from a KLL sketch of doubles."""
+    return [F.kll_sketch_get_quantile_double(sketch, F.lit(level)).alias(name) for name, level in levels.items()]

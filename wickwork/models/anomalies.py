@@ -61,7 +61,8 @@ def unusual_minutes(prices: DataFrame, trades: DataFrame, threshold: float = 6.0
 
 
 def _signals(prices: DataFrame, trades: DataFrame) -> DataFrame:
-    candles = with_nearby_closes(prices, before=1).select("symbol", "open_time", "close", close_at(-1).alias("previous"))
+    previous = close_at(-1).alias("previous")
+    candles = with_nearby_closes(prices, before=1).select("symbol", "open_time", "close", previous)
     traded = trades.groupBy("symbol", trade_minute()).agg(
         F.count("*").alias("trade_count"),
         F.sum(notional()).alias("notional"),
@@ -86,8 +87,8 @@ def _signals(prices: DataFrame, trades: DataFrame) -> DataFrame:
 
 def _with_typical_price_profile(profiles: DataFrame) -> DataFrame:
     names = [f"{signal}_normal" for signal in _PRICE_SIGNALS]
-    medians = [F.array(*(F.percentile_approx(F.col(name)[level], 0.5) for level in (0, 1))).alias(name) for name in names]
-    typical = profiles.agg(F.struct(*medians)).scalar()
+    medians = {name: F.array(*(F.percentile_approx(F.col(name)[level], 0.5) for level in (0, 1))) for name in names}
+    typical = profiles.agg(F.struct(*(median.alias(name) for name, median in medians.items()))).scalar()
     return profiles.withColumns({name: F.coalesce(name, typical[name]) for name in names})
 
 

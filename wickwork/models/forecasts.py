@@ -67,7 +67,7 @@ def walk_forward_regression(prices: DataFrame, horizon: int = 15) -> DataFrame:
     Samples are summed per day once. Each day's training sums are a running total of those few rows.
     """
     days = samples(prices, [horizon]).groupBy(
-        "symbol", utc_date("open_time").alias("tested_on"), F.date_add(utc_date("end_time"), 1).alias("known_from")
+        "symbol", F.col("file_date").alias("tested_on"), F.date_add(utc_date("end_time"), 1).alias("known_from")
     )
     roles = F.posexplode(F.array("known_from", "tested_on")).alias("role", "file_date")
     per_day = (

@@ -29,11 +29,12 @@ MAX_PERSISTENCE = 0.999
 MIN_OBSERVATIONS = 200
 
 # Beta and w are searched by their log-odds, which resolves values near 0 and near 1 equally well.
+# A candidate is a "rung", which is a position in this ladder of betas, and the log-"odds" of w.
 _BETAS = np.concatenate([[0.0], 1 / (1 + np.exp(-np.linspace(-9.0, 6.9, 322)))])
 _COARSE_RUNGS = range(0, len(_BETAS), 7)
 
 _SCORES_SCHEMA = (
-    "symbol string, block bigint, base_variance double, steps bigint, scores array<struct<"
+    "symbol string, file_date date, base_variance double, steps bigint, scores array<struct<"
     "rung: bigint, odds: double, alpha: double, beta: double, loss: double, next_variance: double>>"
 )
 
@@ -63,11 +64,11 @@ def fit_garch(prices: DataFrame) -> DataFrame:
     days = with_opening_averages(days, _BETAS, seed=base_variance.otherwise(0.0)).where(F.col("seed") > 0)
     days = checkpoint(days.repartition(task_count(prices.sparkSession)))
 
-    coarse = F.transform(F.lit(np.array(_COARSE_RUNGS)), lambda rung: F.struct(rung.alias("rung"), F.lit(0.0).alias("odds")))
-    best = _search(days.withColumn("centres", coarse), _PASSES[0])
+    coarse = [F.struct(F.lit(rung).alias("rung"), F.lit(0.0).alias("odds")) for rung in _COARSE_RUNGS]
+    best = _search(days.withColumn("centres", F.array(*coarse)), _PASSES[0])
     for closer in _PASSES[1:]:
         centres = best.groupBy("symbol").agg(F.collect_list(F.struct("rung", "odds")).alias("centres"))
-        best = _search(join_summary(days, centres, ["symbol"], spread_by="block"), closer)
+        best = _search(join_summary(days, centres, ["symbol"], spread_by="file_date"), closer)
     return best.select("symbol", "observations", "base_variance", "alpha", "beta", "loss", "next_variance")
 
 
@@ -85,7 +86,7 @@ def _search(days: DataFrame, step: _Pass) -> DataFrame:
         F.max("beta").alias("beta"),
         F.sum("steps").alias("observations"),
         (F.sum("loss") / F.sum("steps")).alias("loss"),
-        F.max_by("next_variance", "block").alias("next_variance"),
+        F.max_by("next_variance", "file_date").alias("next_variance"),
     )
     # A symbol has a fixed number of candidates, so these windows are small.
     for_beta = F.row_number().over(Window.partitionBy("symbol", "rung").orderBy("loss", "odds"))
@@ -111,12 +112,20 @@ def _score_day(day: pa.RecordBatch, step: _Pass) -> pa.RecordBatch:
         losses[row] = (np.log(variances[:, :-1]) + squared / variances[:, :-1]).sum(axis=1)
         closing[row] = variances[:, -1]
 
-    fields = {"rung": rungs[:, None], "odds": odds, "alpha": alphas, "beta": betas, "loss": losses, "next_variance": closing}
-    scores = pa.StructArray.from_arrays([np.broadcast_to(f, odds.shape).ravel() for f in fields.values()], list(fields))
+    fields = {
+        "rung": rungs[:, None],
+        "odds": odds,
+        "alpha": alphas,
+        "beta": betas,
+        "loss": losses,
+        "next_variance": closing,
+    }
+    columns = [np.broadcast_to(field, odds.shape).ravel() for field in fields.values()]
+    scores = pa.StructArray.from_arrays(columns, names=list(fields))
     return pa.record_batch(
         {
             "symbol": day["symbol"],
-            "block": day["block"],
+            "file_date": day["file_date"],
             "base_variance": day["seed"],
             "steps": [len(squared)],
             "scores": pa.ListArray.from_arrays([0, len(scores)], scores),

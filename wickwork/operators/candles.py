@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.keys import SERIES, SERIES_DAY
-from wickwork.functions.numbers import fails, is_finite, is_positive, nan_to_null
+from wickwork.functions.numbers import first_broken, is_finite, is_positive, nan_to_null
 from wickwork.functions.times import MINUTE_MS, is_calendar_time, is_whole_minute, is_within_day, utc_date
 
 CANDLE = [*SERIES, "open_time"]
+CANDLE_VALUES = ["open", "high", "low", "close", "volume", "taker_buy_volume"]
 
 
 def has_valid_time() -> Column:
@@ -31,8 +32,10 @@ def keep_first(rows: DataFrame, values: Sequence[str] = ("close",)) -> DataFrame
 
 def clean_candles(klines: DataFrame, values: Sequence[str] = ("close",)) -> DataFrame:
     """One row per series and valid minute, with NaN ``values`` as null. Gaps are not filled."""
-    valid = klines.where(has_valid_time()).withColumns({name: nan_to_null(name) for name in values})
-    return keep_first(valid, values)
+    # A later join would add this test to one of its sides only, and the two could not share a shuffle.
+    in_series = F.col("symbol").isNotNull() & F.col("bar_interval").isNotNull()
+    valid = klines.where(in_series & has_valid_time())
+    return keep_first(valid.withColumns({name: nan_to_null(name) for name in values}), values)
 
 
 def minute_candles(klines: DataFrame, values: Sequence[str] = ("close",)) -> DataFrame:
@@ -64,11 +67,12 @@ def time_violations(klines: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def fix_fault() -> Column:
     """Why a candle fix cannot be applied; null for a usable one."""
-    return (
-        F.when(fails(is_calendar_time("open_time")), "bad_time")
-        .when(~is_whole_minute("open_time"), "off_minute")
-        .when(fails(is_finite("close")), "bad_close")
-    )
+    rules = {
+        "bad_time": is_calendar_time("open_time"),
+        "off_minute": is_whole_minute("open_time"),
+        "bad_close": is_finite("close"),
+    }
+    return first_broken(rules)
 
 
 def latest_fixes(fixes: DataFrame) -> DataFrame:

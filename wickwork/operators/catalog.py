@@ -13,6 +13,7 @@ from wickwork.functions.keys import (
     KLINES_PREFIX,
     SERIES,
     SERIES_DAY,
+    SYMBOL_DAY,
     TARGETS_PREFIX,
     TRADES_PREFIX,
     day_key,
@@ -74,6 +75,25 @@ def with_membership(rows: DataFrame, others: DataFrame, keys: Sequence[str], nam
     return rows.join(members, list(keys), "left").select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
+def series_coverage(catalog: DataFrame) -> DataFrame:
+    """Per stored series: its first and last day, the share of the days between that it has, and its size."""
+    first, last = F.min("file_date"), F.max("file_date")
+    return catalog.groupBy("dataset", *SERIES).agg(
+        first.alias("first_day"),
+        last.alias("last_day"),
+        F.count("*").alias("stored_days"),
+        (F.count("*") / (F.datediff(last, first) + 1)).alias("coverage"),
+        F.sum("size_bytes").alias("size_bytes"),
+    )
+
+
+def candle_days_without_trades(catalog: DataFrame) -> DataFrame:
+    """The days on which a symbol has candles of any interval, so it was traded, but no trade file."""
+    has = {dataset: F.bool_or(F.col("dataset") == dataset) for dataset in ("klines", "trades")}
+    days = catalog.groupBy(SYMBOL_DAY).agg((has["klines"] & ~has["trades"]).alias("is_missing"))
+    return days.where("is_missing").select(SYMBOL_DAY)
+
+
 def missing_ranges(catalog: DataFrame) -> DataFrame:
     """Each run of days without a file between two stored days. A series has one row per day."""
     following = F.lead("file_date").over(Window.partitionBy("dataset", *SERIES).orderBy("file_date"))

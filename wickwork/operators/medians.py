@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.operators.shaping import join_summary
+from wickwork.session import checkpoint
 
 _ACCURACY = 10_000
+_MIN_BRACKETED_ROWS = 100
 
 
 def with_positions(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -23,27 +24,46 @@ def with_positions(counts: DataFrame, keys: Sequence[str], value: str) -> DataFr
 
 def counted_median(value: str) -> Column:
     """Aggregate over :func:`with_positions`: the mean of the one or two middle values."""
-    in_middle = (2 * F.col("up_to") >= F.col("total")) & (2 * (F.col("up_to") - F.col("count")) <= F.col("total"))
+    up_to, total = F.col("up_to"), F.col("total")
+    in_middle = (2 * up_to >= total) & (2 * (up_to - F.col("count")) <= total)
     return F.avg(F.when(in_middle, F.col(value)))
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, spread_by: str, accuracy: int = _ACCURACY
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    spread_by: str,
+    beside: Sequence[Column] = (),
+    accuracy: int = _ACCURACY,
 ) -> DataFrame:
-    """The exact ``median`` of a double column per group, in two passes that both pre-aggregate.
+    """The exact ``median`` of a column without nulls per group, in two passes that both pre-aggregate.
 
-    The first pass brackets the median between two approximate quantiles, whose rank error is at
-    most ``1 / accuracy``. The second only counts what lies outside the bracket, so of a large
-    group just a few rows in ``accuracy`` are shuffled and sorted, whatever the distribution.
+    The first pass brackets the median between two approximate quantiles, and computes any other
+    aggregates that are wanted ``beside`` it. The second moves every value outside the bracket onto
+    its nearer end, which leaves the median where it is. So of a large group just a few values in
+    ``accuracy`` are shuffled and sorted, whatever the distribution.
     """
-    slack = 3 / accuracy
-    bracket = F.percentile_approx(value, [0.5 - slack, 0.5 + slack], accuracy)
-    # In a small group the slack is less than a row, so it gets no bracket and is sorted whole.
-    brackets = rows.groupBy(*keys).agg(F.when(F.count(value) >= accuracy, bracket).alias("bracket"))
-    clamped = (
-        F.when(F.col(value) < F.col("bracket")[0], -math.inf)
-        .when(F.col(value) > F.col("bracket")[1], math.inf)
-        .otherwise(F.col(value))
+    groups = checkpoint(rows.groupBy(*keys).agg(*beside, _median_bracket(value, accuracy).alias("bracket")))
+    clamped = F.least(F.greatest(value, F.col("bracket")[0]), F.col("bracket")[1])
+    medians = (
+        join_summary(rows, groups.select(*keys, "bracket"), keys, spread_by)
+        .groupBy(*keys, clamped.alias(value))
+        .count()
+        .transform(with_positions, keys, value)
+        .groupBy(*keys)
+        .agg(counted_median(value).alias("median"))
     )
-    counts = join_summary(rows, brackets, keys, spread_by).groupBy(*keys, clamped.alias(value)).count()
-    return with_positions(counts, keys, value).groupBy(*keys).agg(counted_median(value).alias("median"))
+    return groups.drop("bracket").join(medians, list(keys))
+
+
+def _median_bracket(value: str, accuracy: int) -> Column:
+    """Aggregate: two values that are sure to enclose the median; null for a handful of rows.
+
+    An approximate quantile is off by at most one row plus one in ``accuracy``. So in a group of at
+    least ``n`` rows, with ``n`` up to ``accuracy``, the quantiles at ``0.5 - 3/n`` and ``0.5 + 3/n`` will do.
+    """
+    small = min(_MIN_BRACKETED_ROWS, accuracy)
+    levels = [0.5 + side * 3 / rows for rows in (accuracy, small) for side in (-1, 1)]
+    quantiles, size = F.percentile_approx(value, levels, accuracy), F.count(value)
+    return F.when(size >= accuracy, F.slice(quantiles, 1, 2)).when(size >= small, F.slice(quantiles, 3, 2))

@@ -2,13 +2,15 @@
 
 Candidates are assigned to their nearest pivot. A query first searches the closest cells, which
 bounds the distance of its k-th neighbour. The triangle inequality then tells which other cells
-reach inside that bound, and only those are searched too. A crowded cell is split into shards.
+reach inside that bound, and only those are searched too. A crowded cell is split into shards and
+the queries into batches, so a group stays bounded however many vectors are alike.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,95 +41,117 @@ def nearest_neighbours(
     Both tables have the array column ``vector``. Their other columns name a row and must not clash.
     They are scanned more than once, so pass stored or checkpointed tables.
     """
-    query_keys = [name for name in queries.columns if name != vector]
-    match_keys = [name for name in candidates.columns if name != vector]
-    schema = StructType(
-        [*queries.select(query_keys).schema, *candidates.select(match_keys).schema, StructField("distance", DoubleType())]
-    )
+    query_keys, match_keys = queries.drop(vector).columns, candidates.drop(vector).columns
+    distance = StructField("distance", DoubleType())
+    schema = StructType([*queries.drop(vector).schema, *candidates.drop(vector).schema, distance])
 
     def best(matches: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*query_keys).orderBy("distance", *match_keys))
         return matches.withColumn("place", place).where(F.col("place") <= k)
 
-    cells = min(_MAX_PIVOTS, math.ceil(candidates.count() / cell_size))
-    if cells == 0:
+    pivots = _choose_pivots(candidates, vector, cell_size)
+    if not len(pivots):
         return best(queries.sparkSession.createDataFrame([], schema))
-    sample = candidates.orderBy(F.xxhash64(*match_keys)).limit(cells).select(vector).collect()
-    pivots = np.unique([row[0] for row in sample], axis=0)
-
-    placed = checkpoint(candidates.withColumn("cell", _nearest_pivot(pivots)(vector)))
-    sizes = np.zeros(len(pivots), dtype=np.int64)
-    for cell, size in placed.groupBy("cell").count().collect():
-        sizes[cell] = size
-    shards = F.get(F.lit(np.maximum(1, -(-sizes // shard_size))), F.col("cell"))
-    placed = placed.withColumn("shard", F.pmod(F.xxhash64(*match_keys), shards))
-
-    def search_shard(asking: pa.Table, held: pa.Table) -> pa.Table:
-        rows, columns, distances = _closest(asking[vector], held[vector], k)
-        sides = [*asking.select(query_keys).take(rows).columns, *held.select(match_keys).take(columns).columns]
-        return pa.table([*sides, distances], names=[*query_keys, *match_keys, "distance"])
-
-    def search(asking: DataFrame, radius: Column) -> DataFrame:
-        visits = asking.select(*queries.columns, F.explode(_cells_to_visit(pivots, sizes, k)(vector, radius)).alias("cell"))
-        visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        return visits.groupBy("cell", "shard").cogroup(placed.groupBy("cell", "shard")).applyInArrow(search_shard, schema)
-
-    nearby = checkpoint(best(search(queries, F.lit(None).cast("double"))).drop("place"))
+    placed = checkpoint(candidates.withColumn("cell", _nearest_pivot(pivots, vector)))
+    cells = _Cells.of(placed, pivots)
+
+    # A group pairs one shard of a cell with one batch of the queries that visit it.
+    group = ["cell", "shard", "batch"]
+    shards = F.get(F.lit(np.maximum(1, np.ceil(cells.sizes / shard_size)).astype(np.int32)), F.col("cell"))
+    batches = F.lit(max(1, math.ceil(queries.count() / shard_size)))
+    held = placed.withColumns({"shard": _one_of(shards, match_keys), "batch": _each_of(batches)})
+
+    def search_group(asking: pa.Table, shard: pa.Table) -> pa.Table:
+        rows, columns, distances = _closest(asking[vector], shard[vector], k)
+        sides = [*asking.select(query_keys).take(rows).columns, *shard.select(match_keys).take(columns).columns]
+        return pa.table([*sides, distances], names=schema.names)
+
+    def search(asking: DataFrame) -> DataFrame:
+        visits = asking.withColumn("cell", F.explode(cells.to_visit(vector, "radius", k)))
+        visits = visits.withColumns({"shard": _each_of(shards), "batch": _one_of(batches, query_keys)})
+        return visits.groupBy(group).cogroup(held.groupBy(group)).applyInArrow(search_group, schema)
+
+    nearby = checkpoint(best(search(queries.withColumn("radius", F.lit(None).cast("double")))).drop("place"))
     radii = nearby.groupBy(query_keys).agg(F.max("distance").alias("radius"))
-    return best(nearby.unionByName(search(queries.join(radii, query_keys), F.col("radius"))))
+    return best(nearby.unionByName(search(queries.join(radii, query_keys))))
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Summed from differences, because expanding the square loses small distances to rounding."""
-    total = np.zeros((len(points), len(others)))
-    for ours, theirs in zip(points.T, np.ascontiguousarray(others.T)):
-        total += np.subtract.outer(ours, theirs) ** 2
-    return total
+@dataclass(frozen=True)
+class _Cells:
+    """The pivots, of which there are at most a few thousand, and how many candidates each has."""
 
+    pivots: np.ndarray
+    sizes: np.ndarray
 
-def _slices(rows: int, width: int) -> Sequence[slice]:
-    step = max(1, _DISTANCES_AT_ONCE // width)
-    return [slice(start, start + step) for start in range(0, rows, step)]
+    @classmethod
+    def of(cls, placed: DataFrame, pivots: np.ndarray) -> _Cells:
+        counted = dict(placed.groupBy("cell").count().collect())
+        return cls(pivots, np.array([counted.get(cell, 0) for cell in range(len(pivots))]))
 
+    def to_visit(self, vector: str, radius: str, k: int) -> Column:
+        """Without a radius, the closest cells that hold ``k`` candidates; with one, the others in reach."""
+
+        @F.arrow_udf("array<int>")
+        def cells_to_visit(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            queries = zip(lists_to_matrix(vectors), radii.to_pylist())
+            return pa.array([self._around(point, reach, k) for point, reach in queries]).cast(pa.list_(pa.int32()))
+
+        return cells_to_visit(vector, radius)
+
+    def _around(self, point: np.ndarray, radius: float | None, k: int) -> np.ndarray:
+        squared = ((self.pivots - point) ** 2).sum(axis=1)
+        by_distance = np.argsort(squared, kind="stable")
+        closest, others = np.split(by_distance, [np.searchsorted(np.cumsum(self.sizes[by_distance]), k) + 1])
+        if radius is None:
+            return closest
+        # A cell lies wholly beyond the plane halfway between its pivot and the query's own.
+        own = closest[0]
+        apart = np.linalg.norm(self.pivots[others] - self.pivots[own], axis=1)
+        return others[squared[others] * (1 - _ROUNDING_SLACK) - squared[own] <= 2 * radius * apart]
+
+
+def _one_of(count: Column, keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*keys), count)
 
-def _closest(asking: pa.ChunkedArray, held: pa.ChunkedArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions in both columns and distances of each asking vector's ``k`` closest held ones."""
-    if not len(asking) or not len(held):
-        return np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
-    points, others, k = lists_to_matrix(asking), lists_to_matrix(held), min(k, len(held))
-    columns = np.empty((len(points), k), dtype=int)
-    for part in _slices(len(points), len(others)):
-        columns[part] = np.argpartition(_squared_distances(points[part], others), k - 1)[:, :k]
-    rows, columns = np.repeat(np.arange(len(points)), k), columns.ravel()
-    return rows, columns, np.linalg.norm(points[rows] - others[columns], axis=1)
 
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
-def _nearest_pivot(pivots: np.ndarray) -> Callable[..., Column]:
+
+def _choose_pivots(candidates: DataFrame, vector: str, cell_size: int) -> np.ndarray:
+    """Arbitrary candidates. The choice decides how much work is saved, never what is found."""
+    count = min(_MAX_PIVOTS, math.ceil(candidates.count() / cell_size))
+    chosen = candidates.orderBy(F.xxhash64(*candidates.columns)).limit(count).select(vector).collect()
+    return np.unique([row[0] for row in chosen], axis=0)
+
+
+def _nearest_pivot(pivots: np.ndarray, vector: str) -> Column:
     @F.arrow_udf("int")
     def nearest_pivot(vectors: pa.Array) -> pa.Array:
-        points = lists_to_matrix(vectors)
-        cells = [_squared_distances(points[part], pivots).argmin(axis=1) for part in _slices(len(points), len(pivots))]
+        cells = [squared.argmin(axis=1) for squared in _squared_distances(lists_to_matrix(vectors), pivots)]
         return pa.array(np.concatenate(cells), pa.int32())
 
-    return nearest_pivot
+    return nearest_pivot(vector)
 
 
-def _cells_to_visit(pivots: np.ndarray, sizes: np.ndarray, k: int) -> Callable[..., Column]:
-    """Without a radius, the closest cells that hold ``k`` candidates; with one, the others in reach."""
+def _closest(asking: pa.ChunkedArray, held: pa.ChunkedArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions in both columns and distances of each asking vector's ``k`` closest held ones."""
+    if not len(asking) or not len(held):
+        return np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
+    points, others, k = lists_to_matrix(asking), lists_to_matrix(held), min(k, len(held))
+    nearest = [np.argpartition(squared, k - 1)[:, :k] for squared in _squared_distances(points, others)]
+    rows, columns = np.repeat(np.arange(len(points)), k), np.concatenate(nearest).ravel()
+    return rows, columns, np.linalg.norm(points[rows] - others[columns], axis=1)
 
-    def cells_for(point: np.ndarray, radius: float | None) -> np.ndarray:
-        squared = ((pivots - point) ** 2).sum(axis=1)
-        by_distance = np.argsort(squared, kind="stable")
-        closest, others = np.split(by_distance, [np.searchsorted(np.cumsum(sizes[by_distance]), k) + 1])
-        if radius is None:
-            return closest
-        # A cell lies wholly beyond the plane halfway between its pivot and the query's own.
-        own = closest[0]
-        apart = np.linalg.norm(pivots[others] - pivots[own], axis=1)
-        return others[squared[others] * (1 - _ROUNDING_SLACK) - squared[own] <= 2 * radius * apart]
 
-    @F.arrow_udf("array<int>")
-    def cells_to_visit(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        return pa.array(list(map(cells_for, lists_to_matrix(vectors), radii.to_pylist()))).cast(pa.list_(pa.int32()))
+def _squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+    """From a bounded number of ``points`` at a time to all ``others``, as a matrix product.
 
-    return cells_to_visit
+    Both are moved next to the origin first, so that expanding the square loses little to rounding.
+    """
+    centre = np.median(others, axis=0)
+    others = others - centre
+    lengths, step = (others**2).sum(axis=1), max(1, _DISTANCES_AT_ONCE // len(others))
+    for start in range(0, len(points), step):
+        part = points[start : start + step] - centre
+        yield (part**2).sum(axis=1)[:, None] - 2 * part @ others.T + lengths

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.keys import RANKINGS_BASE_URL, snapshot_url
 from wickwork.functions.markup import (
+    is_json_array,
     is_json_object,
     is_json_string,
     json_field,
     json_integer,
     json_number,
+    json_text,
     parse_whole_json,
     script_text,
 )
@@ -26,20 +28,20 @@ LISTING_ORDER = ["snapshot_date", "page_no", "pos"]
 
 # Where a page keeps its listing: a script holds JSON, in which a string holds more JSON.
 SCRIPT_ID = "__NEXT_DATA__"
-STATE_PATH = "props.initialState"
-LISTING_PATH = "cryptocurrency.listingHistorical.data"
+STATE_PATH = "$.props.initialState"
+LISTING_PATH = "$.cryptocurrency.listingHistorical.data"
 
-# The listing's columns, with their types and their places in a coin's JSON object.
+# The listing's columns: how each is read, and its place in a coin's JSON object.
 COIN_FIELDS = {
-    "rank": ("bigint", "cmcRank"),
-    "name": ("string", "name"),
-    "symbol": ("string", "symbol"),
-    "market_cap": ("double", "quote.USD.marketCap"),
-    "price": ("double", "quote.USD.price"),
-    "volume24h": ("double", "quote.USD.volume24h"),
-    "percent_change_24h": ("double", "quote.USD.percentChange24h"),
-    "percent_change_7d": ("double", "quote.USD.percentChange7d"),
-    "circulating_supply": ("double", "circulatingSupply"),
+    "rank": (json_integer, "$.cmcRank"),
+    "name": (json_text, "$.name"),
+    "symbol": (json_text, "$.symbol"),
+    "market_cap": (json_number, "$.quote.USD.marketCap"),
+    "price": (json_number, "$.quote.USD.price"),
+    "volume24h": (json_number, "$.quote.USD.volume24h"),
+    "percent_change_24h": (json_number, "$.quote.USD.percentChange24h"),
+    "percent_change_7d": (json_number, "$.quote.USD.percentChange7d"),
+    "circulating_supply": (json_number, "$.circulatingSupply"),
 }
 
 
@@ -64,22 +66,29 @@ class Calendar:
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
-    """Give each page a ``status`` and, if that is ``ok``, its ``coins`` and their number.
+    """Give each page a ``status`` and, if that is ``ok``, its ``listing`` and the coins ``collected``.
 
-    Coins without a USD quote are dropped, but ``pos`` counts them. A bad page or coin affects no
-    other. This is one narrow stage, so the HTML is never shuffled. It switches on the session's
-    tolerance of repeated JSON keys, which are legal (the last wins) and have no per-call option.
+    A bad page affects no other. This is one narrow stage, so the HTML is never shuffled. It switches
+    on the session's tolerance of repeated JSON keys, which are legal (the last wins) and have no
+    per-call option.
     """
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    fetched = F.when(F.col("status_code") == 200, F.col("html"))
-    decoded = evaluate_once(pages, script=script_text(fetched, SCRIPT_ID)).drop("html")
-    decoded = evaluate_once(decoded, document=parse_whole_json("script"))
-    decoded = evaluate_once(decoded, state_text=json_field("document", STATE_PATH).try_cast("string"))
-    decoded = evaluate_once(decoded, state=parse_whole_json("state_text"))
-    decoded = evaluate_once(decoded, status=_page_status())
-    coins = F.when(F.col("status") == "ok", _quoted_coins(json_field("state", LISTING_PATH)))
-    decoded = evaluate_once(decoded, coins=coins)
-    return decoded.select(*PAGE, "status", F.array_size("coins").cast("bigint").alias("collected"), "coins")
+    is_ok = F.col("status") == "ok"
+    quotes = F.try_variant_get("state", LISTING_PATH, "array<struct<quote: struct<USD: struct<>>>>")["quote"]["USD"]
+    quoted_coins = F.coalesce(F.array_size(F.array_compact(quotes)), F.lit(0))
+    return (
+        pages.transform(evaluate_once, script=script_text("html", SCRIPT_ID))
+        .transform(evaluate_once, document=parse_whole_json("script"))
+        .transform(evaluate_once, state_text=json_text("document", STATE_PATH))
+        .transform(evaluate_once, state=parse_whole_json("state_text"))
+        .transform(evaluate_once, status=_page_status())
+        .select(
+            *PAGE,
+            "status",
+            F.when(is_ok, quoted_coins).cast("bigint").alias("collected"),
+            F.when(is_ok, json_field("state", LISTING_PATH)).alias("listing"),
+        )
+    )
 
 
 def current_pages(pages: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
@@ -90,13 +99,17 @@ def current_pages(pages: DataFrame, calendar: Calendar = Calendar()) -> DataFram
 
 
 def explode_listings(decoded: DataFrame) -> DataFrame:
-    """One row per coin of the decoded pages. Nothing is deduplicated."""
-    return decoded.select(*PAGE, F.inline("coins"))
+    """One row per coin of the decoded pages. Nothing is deduplicated.
 
+    Elements without a USD quote are dropped, but ``pos`` counts them. A field is only read from the
+    JSON if a later step uses it.
+    """
+    elements = F.posexplode(F.col("listing").try_cast("array<variant>")).alias("pos", "coin")
+    coins = decoded.select(*PAGE, elements).where(is_json_object("coin", "$.quote.USD"))
+    return coins.select(*PAGE, "pos", *(read("coin", path).alias(name) for name, (read, path) in COIN_FIELDS.items()))
 
-def fetch_manifest(
-    current: DataFrame, calendar: Calendar = Calendar(), base_url: str = RANKINGS_BASE_URL
-) -> DataFrame:
+
+def fetch_manifest(current: DataFrame, calendar: Calendar = Calendar(), base_url: str = RANKINGS_BASE_URL) -> DataFrame:
     """Each calendar date with its address, what was collected, and whether to fetch it again."""
     collected = current.groupBy("snapshot_date").agg(
         F.count("*").alias("page_count"),
@@ -109,29 +122,23 @@ def fetch_manifest(
 
 
 def _page_status() -> Column:
-    document, props = F.col("document"), json_field("document", "props")
-    is_text, text = is_json_string(json_field("document", STATE_PATH)), F.col("state_text")
-    is_empty = text.isNull() | F.when(is_text, text == "").otherwise(text.rlike(r"\A(false|-?0(\.0)?|\[]|\{})\z"))
-    listing = json_field("state", LISTING_PATH)
-    has_listing = listing.try_cast("array<variant>").isNotNull() | is_json_object(listing) | is_json_string(listing)
+    has_bad_props = json_field("document", "$.props").isNotNull() & ~is_json_object("document", "$.props")
+    state_is_text, state_text = is_json_string("document", STATE_PATH), F.col("state_text")
+    is_falsy = state_text.rlike(r"\A(false|-?0(\.0)?|\[]|\{})\z")
+    state_is_empty = state_text.isNull() | F.when(state_is_text, state_text == "").otherwise(is_falsy)
+    # An object or a string in the listing's place is a listing without coins.
+    has_listing = (
+        is_json_array("state", LISTING_PATH)
+        | is_json_object("state", LISTING_PATH)
+        | is_json_string("state", LISTING_PATH)
+    )
     return (
         F.when(F.col("status_code").isNull(), "not_fetched")
         .when(F.col("status_code") != 200, "http_error")
         .when(F.col("script").isNull(), "no_script")
-        .when(~is_json_object(document) | (props.isNotNull() & ~is_json_object(props)), "bad_json")
-        .when(is_empty, "empty_state")
-        .when(~is_text | F.col("state").isNull(), "bad_state")
+        .when(~is_json_object("document") | has_bad_props, "bad_json")
+        .when(state_is_empty, "empty_state")
+        .when(~state_is_text | F.col("state").isNull(), "bad_state")
         .when(~has_listing, "no_listing")
         .otherwise("ok")
     )
-
-
-def _quoted_coins(listing: Column) -> Column:
-    readers = {"bigint": json_integer, "double": json_number, "string": lambda value: value.try_cast("string")}
-
-    def project(element: Column, pos: Column) -> Column:
-        fields = [readers[kind](json_field(element, path)).alias(name) for name, (kind, path) in COIN_FIELDS.items()]
-        return F.when(is_json_object(json_field(element, "quote.USD")), F.struct(pos.alias("pos"), *fields))
-
-    elements = F.coalesce(listing.try_cast("array<variant>"), F.array().cast("array<variant>"))
-    return F.array_compact(F.transform(elements, project))

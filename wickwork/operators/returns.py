@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.arrow import matrix_to_lists
 from wickwork.functions.keys import SERIES, SERIES_DAY
 from wickwork.functions.numbers import simple_return
-from wickwork.functions.times import DAY_MINUTES, MINUTE_MS, utc_date
+from wickwork.functions.times import DAY_MINUTES, MINUTE_MS
 from wickwork.operators.timeline import close_at, day_context, with_nearby_closes
 from wickwork.session import task_count
 
@@ -22,9 +23,7 @@ FEATURE_HORIZONS = (1, 5, 15, 60, 120)
 QUARTER_HOUR_MS = 15 * MINUTE_MS
 
 _BACKBONE = [*SERIES_DAY, "open_time"]
-_RETURNS_SCHEMA = (
-    "symbol string, bar_interval string, file_date date, open_time bigint, horizon_returns array<float>"
-)
+_RETURNS_SCHEMA = "symbol string, bar_interval string, file_date date, open_time bigint, horizon_returns array<float>"
 
 
 def return_column(horizon: int) -> str:
@@ -38,36 +37,48 @@ def each_of(minutes: Sequence[int]) -> Column:
 
 
 def forward_context(candles: DataFrame, max_horizon: int = MAX_HORIZON) -> DataFrame:
-    """Each candle once per day whose returns depend on it, with that day as ``file_date``."""
-    return day_context(candles, after=max_horizon).withColumn("file_date", utc_date("block")).drop("block")
+    """Each candle's close once per day whose returns depend on it.
+
+    That day is its ``file_date``, and ``slot`` counts the minutes since that day began.
+    """
+    return day_context(candles, after=max_horizon).select(*_BACKBONE, "slot", "close")
 
 
-def forward_returns(candles: DataFrame, days: DataFrame | None = None, max_horizon: int = MAX_HORIZON) -> DataFrame:
+def forward_returns(candles: DataFrame, max_horizon: int = MAX_HORIZON) -> DataFrame:
     """For each clean candle, ``horizon_returns``: its returns 1 to ``max_horizon`` minutes ahead.
 
-    An undefined return is 0. ``days`` limits the series days that are returned, not those that
-    serve as look-ahead. Only closes are shuffled; the wide rows come out of the last stage with
-    each day in one task, ready to be written. They are one NumPy division per day, which takes a
-    fraction of the time of evaluating an expression per horizon.
+    An undefined return is 0. Only closes are shuffled, in groups of one series day and its
+    look-ahead. A day's returns are one NumPy division, which takes a fraction of the time of
+    evaluating an expression per horizon.
     """
-    context = forward_context(candles.select(*SERIES, "open_time", "close"), max_horizon)
-    context = context.repartition(task_count(candles.sparkSession), *SERIES_DAY)
-    if days is not None:
-        context = context.join(days.select(SERIES_DAY).distinct(), SERIES_DAY)
-
-    def day_returns(day: pa.Table) -> pa.Table:
-        slots = day["slot"].to_numpy()
-        closes = np.full(DAY_MINUTES + max_horizon, np.nan)
-        closes[slots] = day["close"].to_numpy()
-        own_rows = np.argsort(slots)[: np.count_nonzero(slots < DAY_MINUTES)]
-        paths = np.lib.stride_tricks.sliding_window_view(closes, max_horizon + 1)[slots[own_rows]]
-        with np.errstate(all="ignore"):
-            returns = (paths[:, 1:] - paths[:, :1]) / paths[:, :1]
-            returns[~np.isfinite(returns)] = 0.0
-            stored = matrix_to_lists(returns.astype(np.float32))
-        return day.select(_BACKBONE).take(own_rows).append_column("horizon_returns", stored)
-
-    return context.groupBy(SERIES_DAY).applyInArrow(day_returns, _RETURNS_SCHEMA)
+
+    def with_returns(context: pa.Table) -> pa.Table:
+        day, returns = _day_returns(context, max_horizon)
+        return day.select(_BACKBONE).append_column("horizon_returns", matrix_to_lists(returns))
+
+    days = forward_context(candles, max_horizon).repartition(task_count(candles.sparkSession), *SERIES_DAY)
+    return days.groupBy(SERIES_DAY).applyInArrow(with_returns, _RETURNS_SCHEMA)
+
+
+def stored_day(context: pa.Table) -> pa.Table:
+    """The content of a day's file, from that day's rows of :func:`forward_context` in time order."""
+    day, returns = _day_returns(context, MAX_HORIZON)
+    names = ["open_time", *map(return_column, HORIZONS)]
+    return pa.table([day["open_time"], *np.ascontiguousarray(returns.T)], names=names)
+
+
+def _day_returns(context: pa.Table, max_horizon: int) -> tuple[pa.Table, np.ndarray]:
+    """The day's own candles and their returns, with one matrix column per horizon."""
+    slots = context["slot"].to_numpy()
+    closes = np.full(DAY_MINUTES + max_horizon, np.nan)
+    closes[slots] = context["close"].to_numpy()
+    is_own = slots < DAY_MINUTES
+    paths = np.lib.stride_tricks.sliding_window_view(closes, max_horizon + 1)[slots[is_own]]
+    current, later = paths[:, :1], paths[:, 1:]
+    with np.errstate(all="ignore"):
+        returns = (later - current) / current
+        returns[~np.isfinite(returns)] = 0.0
+        return context.filter(is_own), returns.astype(np.float32)
 
 
 def to_return_columns(returns: DataFrame) -> DataFrame:
@@ -107,7 +118,10 @@ def observed_returns(prices: DataFrame, horizons: Sequence[int]) -> DataFrame:
 
 def return_paths(prices: DataFrame, horizons: Sequence[int] = range(10, MAX_HORIZON + 1, 10)) -> DataFrame:
     """The ``path`` of returns at ``horizons`` for each price on a quarter hour that has them all."""
-    starts = with_nearby_closes(prices, after=max(horizons)).where(F.col("open_time") % QUARTER_HOUR_MS == 0)
+    # No path touches a minute off this grid, and the filter reaches the scan.
+    grid_ms = math.gcd(QUARTER_HOUR_MS, *(horizon * MINUTE_MS for horizon in horizons))
+    nearby = with_nearby_closes(prices.where(F.col("open_time") % grid_ms == 0), after=max(horizons))
+    starts = nearby.where(F.col("open_time") % QUARTER_HOUR_MS == 0)
     steps = [simple_return("close", close_at(h)).alias(return_column(h)) for h in horizons]
     complete = starts.select("symbol", "open_time", *steps).dropna()
     return complete.select("symbol", "open_time", F.array(*map(return_column, horizons)).alias("path"))

@@ -11,29 +11,41 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Aggregate = Callable[[str], Column]
+from wickwork.functions import ColumnOrName
 
+Aggregate = Callable[[ColumnOrName], Column]
 
-def with_running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` up to and including each row. ``block`` must ascend with ``order``."""
-    rows, earlier, within = _running_parts(rows, keys, order, value, F.sum)
-    return rows.withColumn(name, F.coalesce(earlier, F.lit(0)) + within).drop("earlier_blocks")
 
+def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Add the sum of each value up to and including each row. ``block`` must ascend with ``order``."""
+    return _with_running(rows, keys, order, values, F.sum, lambda earlier, own: F.coalesce(earlier + own, own))
 
-def with_running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the greatest ``value`` up to and including each row. ``block`` must ascend with ``order``."""
-    rows, earlier, within = _running_parts(rows, keys, order, value, F.max)
-    return rows.withColumn(name, F.greatest(earlier, within)).drop("earlier_blocks")
 
+def with_running_maxima(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: Column) -> DataFrame:
+    """Add the maximum of each value up to and including each row. ``block`` must ascend with ``order``."""
+    return _with_running(rows, keys, order, values, F.max, F.greatest)
+
+
+def _with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    aggregate: Aggregate,
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """``combine`` what the key's earlier blocks add up to with the running value of the row's own."""
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*keys, "block").agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    carried = F.struct(*(aggregate(name).over(earlier_blocks).alias(name) for name in values))
 
-def _running_parts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, aggregate: Aggregate
-) -> tuple[DataFrame, Column, Column]:
-    before = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = rows.groupBy(*keys, "block").agg(aggregate(value).alias("total"))
-    carried = totals.select(*keys, "block", aggregate("total").over(before).alias("earlier_blocks"))
-    return rows.join(carried, [*keys, "block"]), F.col("earlier_blocks"), aggregate(value).over(so_far)
+    return (
+        rows.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+        .join(totals.select(*keys, "block", carried.alias("carried")), [*keys, "block"])
+        .withColumns({name: combine(F.col("carried")[name], F.col(name)) for name in values})
+        .drop("carried")
+    )
 
 
 def find_gaps(points: DataFrame, keys: Sequence[str], position: str, step: int, block: Column) -> DataFrame:
@@ -52,6 +64,7 @@ def find_gaps(points: DataFrame, keys: Sequence[str], position: str, step: int,
         F.lag(position).over(in_block).isNull().alias("is_first"),
     )
     is_gap = F.col("after")[position] - step > F.col("before")[position]
+    # The first and last points of all blocks meet per key; gaps inside a block stay with the block.
     at_edge = F.col("is_first") | F.col("after").isNull()
     among_edges = Window.partitionBy(*keys, F.when(~at_edge, F.col("block"))).orderBy(F.col("before")[position])
     following = F.coalesce("after", F.lead("before").over(among_edges))

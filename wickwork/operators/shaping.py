@@ -16,9 +16,9 @@ _MAX_LISTED_DAYS = 20_000
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; a large one is left unshuffled."""
+    """Even out a scan that is small enough for one wave of tasks; a larger one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -31,6 +31,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The measured size of ``rows`` as JSON text, which is a generous figure for a broadcast."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -44,8 +49,7 @@ def join_summary(
     is salted with ``spread_by``, a column of ``rows`` that takes many values within a key.
     """
     summary = checkpoint(summary)
-    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if size_in_bytes(summary) <= max_broadcast_bytes:
         return rows.join(F.broadcast(summary), list(keys))
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
@@ -67,11 +71,17 @@ def prune_to_days(rows: DataFrame, days: DataFrame, max_listed: int = _MAX_LISTE
     they are read. It names the dates, and up to ``max_listed`` days it also names each day's hash.
     """
     day_hash = f"xxhash64({', '.join(days.columns)})"
-    listed = days.selectExpr("file_date", day_hash).distinct().take(max_listed + 1)
-    if len(listed) > max_listed:
-        return rows.where(F.col("file_date").isin(distinct_values(days, "file_date")))
+    listed = days.selectExpr("file_date", f"{day_hash} AS day_hash").distinct().take(max_listed + 1)
     if not listed:
         return rows.limit(0)
-    dates, hashes = zip(*listed)
-    on_dates = rows.where(F.col("file_date").isin(sorted(set(dates))))
-    return on_dates.where(f"{day_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+    if len(listed) > max_listed:
+        dates = distinct_values(days, "file_date")
+    else:
+        dates = sorted({day.file_date for day in listed})
+        rows = rows.where(_is_among(day_hash, [f"{day.day_hash}L" for day in listed]))
+    return rows.where(_is_among("file_date", [f"DATE '{date}'" for date in dates]))
+
+
+def _is_among(expression: str, literals: Sequence[str]) -> Column:
+    """``Column.isin`` for long lists, which it would hand to the JVM one value at a time."""
+    return F.expr(f"{expression} IN ({', '.join(literals)})")

@@ -15,23 +15,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.arrow import lists_to_matrix, matrix_to_lists
-from wickwork.functions.times import DAY_MINUTES, DAY_MS, floor_time
+from wickwork.functions.keys import SYMBOL_DAY
+from wickwork.functions.times import DAY_MINUTES
 from wickwork.session import task_count
 
 
 def daily_values(rows: DataFrame, value: Column) -> DataFrame:
-    """Pack minute rows into one row per symbol and day (``block``), with ``times`` and ``values``."""
-    days = rows.withColumn("block", floor_time("open_time", DAY_MS))
-    days = days.repartition(task_count(rows.sparkSession), "symbol", "block").groupBy("symbol", "block")
-    packed = days.agg(F.sort_array(F.collect_list(F.struct("open_time", value.alias("value")))).alias("day"))
-    return packed.select("symbol", "block", F.col("day.open_time").alias("times"), F.col("day.value").alias("values"))
+    """Pack minute rows into one row per ``symbol`` and ``file_date``, with ``times`` and ``values``."""
+    return (
+        rows.repartition(task_count(rows.sparkSession), *SYMBOL_DAY)
+        .groupBy(SYMBOL_DAY)
+        .agg(F.sort_array(F.collect_list(F.struct("open_time", value.alias("value")))).alias("day"))
+        .select(*SYMBOL_DAY, F.col("day.open_time").alias("times"), F.col("day.value").alias("values"))
+    )
 
 
 def with_opening_averages(days: DataFrame, decays: Sequence[float], seed: Column) -> DataFrame:
     """Add to :func:`daily_values` each decay's average before the day's first value, ``opening``.
 
     A symbol's averages start at its ``seed``, which is added as well. It is a window expression
-    over the symbol's days that may use ``block``, ``steps``, ``first_value`` and ``value_sum``.
+    over the symbol's days that may use ``file_date``, ``steps``, ``first_value`` and ``value_sum``.
     """
     decays = np.asarray(decays, dtype=float)
 
@@ -41,27 +44,26 @@ def with_opening_averages(days: DataFrame, decays: Sequence[float], seed: Column
         return matrix_to_lists(np.stack([day.values.to_numpy() @ weights[-len(day) :] for day in values]))
 
     def scan_days(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by("block")
+        summaries = summaries.sort_by("file_date")
         gains = lists_to_matrix(summaries["gain"])
         openings = np.full(gains.shape, summaries["seed"][0].as_py())
         for day, steps in enumerate(summaries["steps"].to_numpy()[:-1]):
             openings[day + 1] = openings[day] * decays**steps + gains[day]
-        return summaries.select(["symbol", "block", "seed"]).append_column("opening", matrix_to_lists(openings))
+        return summaries.select([*SYMBOL_DAY, "seed"]).append_column("opening", matrix_to_lists(openings))
 
     summaries = days.select(
-        "symbol",
-        "block",
+        *SYMBOL_DAY,
         F.size("values").alias("steps"),
         F.get("values", 0).alias("first_value"),
         F.aggregate("values", F.lit(0.0), lambda total, value: total + value).alias("value_sum"),
         average_from_zero("values").alias("gain"),
     )
     openings = (
-        summaries.select("symbol", "block", "steps", "gain", seed.alias("seed"))
+        summaries.select(*SYMBOL_DAY, "steps", "gain", seed.alias("seed"))
         .groupBy("symbol")
-        .applyInArrow(scan_days, "symbol string, block bigint, seed double, opening array<double>")
+        .applyInArrow(scan_days, "symbol string, file_date date, seed double, opening array<double>")
     )
-    return days.join(openings, ["symbol", "block"])
+    return days.join(openings, SYMBOL_DAY)
 
 
 def running_averages(values: np.ndarray, decays: np.ndarray, opening: np.ndarray) -> np.ndarray:

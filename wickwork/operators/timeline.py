@@ -7,12 +7,11 @@ however long or dominant the series is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import DAY_MINUTES, DAY_MS, MINUTE_MS, floor_time, whole_minutes
+from wickwork.functions.keys import SYMBOL_DAY
+from wickwork.functions.times import DAY_MINUTES, DAY_MS, MINUTE_MS, floor_time, utc_date, whole_minutes
 from wickwork.session import task_count
 
 
@@ -31,37 +30,43 @@ def in_own_block(time: str, block_ms: int) -> Column:
 def day_context(candles: DataFrame, *, before: int = 0, after: int = 0) -> DataFrame:
     """Each UTC day's candles with those up to ``before`` and ``after`` minutes around the day.
 
-    ``slot`` numbers the minutes of a block from the start of its leading margin.
+    ``file_date`` is the day that a row serves, and ``slot`` numbers the minutes from the start of
+    that day's leading margin.
     """
     blocks = with_margins(candles, "open_time", DAY_MS, before_ms=before * MINUTE_MS, after_ms=after * MINUTE_MS)
-    return blocks.withColumn("slot", whole_minutes(F.col("open_time") - F.col("block") + before * MINUTE_MS))
+    slot = whole_minutes(F.col("open_time") - F.col("block") + before * MINUTE_MS)
+    return blocks.withColumns({"file_date": utc_date("block"), "slot": slot}).drop("block")
+
+
+def in_own_day(before: int = 0) -> Column:
+    """Whether a row of :func:`day_context` is the original rather than a margin copy."""
+    return F.col("slot").between(before, before + DAY_MINUTES - 1)
 
 
-def with_nearby_closes(
-    candles: DataFrame, *, before: int = 0, after: int = 0, keys: Sequence[str] = ("symbol",)
-) -> DataFrame:
-    """Prepare clean candles for any number of :func:`close_at` lookups, with one shuffle.
+def with_nearby_closes(candles: DataFrame, *, before: int = 0, after: int = 0) -> DataFrame:
+    """Prepare clean one-minute candles for any number of :func:`close_at` lookups, with one shuffle.
 
-    Each block's closes are laid out in an array with one entry per minute, null in the gaps, so a
+    Each day's closes are laid out in an array with one entry per minute, null in the gaps, so a
     lookup is an index and can never hit a neighbouring minute. Generated code passes that array by
-    reference; select the lookups before any further shuffle.
+    reference; select the lookups before any further shuffle. The rows come partitioned by
+    ``symbol`` and ``file_date``, so a step that groups by both needs none.
     """
-    values = [name for name in candles.columns if name not in keys]
-    blocks = (
-        day_context(candles, before=before, after=after)
-        .repartition(task_count(candles.sparkSession), *keys, "block")
-        .groupBy(*keys, "block")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", *values))).alias("minutes"))
-    )
+    values = [name for name in candles.columns if name not in SYMBOL_DAY]
 
     def gap_then_close(minute: Column, index: Column) -> Column:
         previous_slot = F.coalesce(F.get("minutes", index - 1)["slot"], F.lit(-1))
         gap = F.array_repeat(F.lit(None).cast("double"), minute["slot"] - previous_slot - 1)
         return F.concat(gap, F.array(minute["close"]))
 
-    dense = blocks.withColumn("closes", F.flatten(F.transform("minutes", gap_then_close)))
-    rows = dense.select(*keys, "closes", F.inline("minutes"))
-    return rows.where(F.col("slot").between(before, before + DAY_MINUTES - 1))
+    return (
+        day_context(candles, before=before, after=after)
+        .repartition(task_count(candles.sparkSession), *SYMBOL_DAY)
+        .groupBy(SYMBOL_DAY)
+        .agg(F.sort_array(F.collect_list(F.struct("slot", *values))).alias("minutes"))
+        .withColumn("closes", F.flatten(F.transform("minutes", gap_then_close)))
+        .select(*SYMBOL_DAY, "closes", F.inline("minutes"))
+        .where(in_own_day(before))
+    )
 
 
 def close_at(offset: int | Column) -> Column:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.numbers import fails, is_positive, parse_decimal, parse_integer
+from wickwork.functions.numbers import fails, first_broken, is_positive, parse_decimal, parse_integer
 from wickwork.functions.times import is_within_day
-from wickwork.operators.shaping import evaluate_once
+from wickwork.operators.shaping import MAX_BROADCAST_BYTES, evaluate_once, size_in_bytes
+from wickwork.session import checkpoint
 
 TRADE = ["symbol", "agg_trade_id"]
-TRADE_COLUMNS = [*TRADE, "file_date", "transact_time", "price", "quantity", "is_buyer_maker"]
+TRADE_VALUES = ["transact_time", "price", "quantity", "is_buyer_maker"]
+TRADE_COLUMNS = [*TRADE, "file_date", *TRADE_VALUES]
 TRADE_ORDER = ["transact_time", "agg_trade_id"]
 
 # The fields of a headerless trade line, in order. The last one may be left out.
@@ -80,13 +82,13 @@ def _trade_rules() -> dict[str, Column]:
         "bad_price": is_positive("price"),
         "bad_quantity": is_positive("quantity"),
         "null_side": F.col("is_buyer_maker").isNotNull(),
-        "null_id": F.col("agg_trade_id").isNotNull(),
+        "null_id": F.col("symbol").isNotNull() & F.col("agg_trade_id").isNotNull(),
     }
 
 
 def trade_fault() -> Column:
     """The first rule that a trade breaks; null for a usable one."""
-    return F.coalesce(*(F.when(fails(rule), fault) for fault, rule in _trade_rules().items()))
+    return first_broken(_trade_rules())
 
 
 def usable_trades(trades: DataFrame) -> DataFrame:
@@ -97,5 +99,25 @@ def usable_trades(trades: DataFrame) -> DataFrame:
 
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
-    """The usable trades without replays, which are equal in every column."""
-    return usable_trades(trades).distinct()
+    """The usable trades, each once."""
+    return without_replays(usable_trades(trades))
+
+
+def without_replays(trades: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``trades.distinct()`` without shuffling the largest table of the lake for a few repeated rows.
+
+    A first pass, which runs right away, cuts each symbol's running numbers into stretches of 64 and
+    marks the numbers seen in one word of bits. Only a stretch with more rows than bits can hold a
+    replay, and only those stretches are shuffled. All other trades stay next to their neighbours,
+    so later aggregations shrink them before their own shuffle. If the list of such stretches is too
+    large to broadcast, all trades are shuffled after all.
+    """
+    numbered = trades.withColumn("stretch", F.xxhash64("symbol", F.shiftright("agg_trade_id", 6)))
+    numbers_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(agg_trade_id & 63))")))
+    stretches = numbered.groupBy("stretch").agg((F.count("*") > numbers_seen).alias("has_repeats"))
+    suspects = checkpoint(stretches.where("has_repeats").select("stretch"))
+    if size_in_bytes(suspects) > max_broadcast_bytes:
+        return trades.distinct()
+    unique = numbered.join(F.broadcast(suspects), "stretch", "left_anti")
+    deduplicated = numbered.join(F.broadcast(suspects), "stretch", "left_semi").distinct()
+    return unique.union(deduplicated).drop("stretch")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
@@ -9,14 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.keys import ARCHIVE_BASE_URL, SYMBOL_DAY, TRADES_PREFIX, archive_url, day_key
-from wickwork.operators.catalog import with_membership
+from wickwork.analytics.quality import reconcile_archived_trades
+from wickwork.functions.keys import ARCHIVE_BASE_URL, SYMBOL_DAY, archive_url, trade_day_key
+from wickwork.operators.catalog import candle_days_without_trades, with_membership
 from wickwork.operators.shaping import join_summary, prune_to_days
-from wickwork.sources.archives import ARCHIVE, Unpacked, scan_archives, unpack_archives
+from wickwork.operators.trades import TRADE_COLUMNS, without_replays
+from wickwork.session import checkpoint, scratch_folder
+from wickwork.sources.archives import ARCHIVE, scan_archives, unpack_archives
 from wickwork.sources.datasets import Dataset, RunLog
 from wickwork.sources.files import temporary_folder
 from wickwork.sources.layouts import RAW_TRADES
 
+logger = logging.getLogger(__name__)
+
 
 class BackfillRun(NamedTuple):
     """The dataset, the plan made before writing, a report row per day, and the rejected archives."""
@@ -29,15 +35,25 @@ class BackfillRun(NamedTuple):
 
 def request_table(spark: SparkSession, days: Iterable[tuple[str, date]]) -> DataFrame:
     """Hand-picked ``(symbol, date)`` pairs as a table of requests."""
-    return spark.createDataFrame(list(days), "symbol string, file_date date").withColumn("force_overwrite", F.lit(False))
+    requests = spark.createDataFrame(list(days), "symbol string, file_date date")
+    return requests.withColumn("force_overwrite", F.lit(False))
 
 
 def stored_keys(dataset: Dataset, listing: DataFrame | None = None) -> DataFrame:
     """The ``object_key`` of each day that the dataset holds right now, and those of ``listing``."""
-    keys = dataset.partitions().select(day_key(TRADES_PREFIX, with_interval=False).alias("object_key"))
+    keys = dataset.partitions().select(trade_day_key().alias("object_key"))
     return keys if listing is None else keys.union(listing.select("object_key"))
 
 
+def missing_days(catalog: DataFrame, requests: DataFrame, archives: DataFrame) -> DataFrame:
+    """The trade days that the lake should have but lacks, and whether each is requested or downloaded."""
+    return (
+        candle_days_without_trades(catalog)
+        .transform(with_membership, requests, SYMBOL_DAY, "is_requested")
+        .transform(with_membership, archives, SYMBOL_DAY, "has_archive")
+    )
+
+
 def plan_backfill(
     requests: DataFrame,
     archives: DataFrame,
@@ -51,12 +67,20 @@ def plan_backfill(
     A day is forced if any of its requests says so. No archive is opened.
     """
     forced = F.bool_or(F.col("force_overwrite").eqNullSafe(True)) | force_overwrite
-    days = requests.dropna(subset=SYMBOL_DAY).groupBy(SYMBOL_DAY).agg(F.count("*").alias("requests"), forced.alias("forced"))
-    days = days.withColumns({"object_key": day_key(TRADES_PREFIX, with_interval=False), "source_url": archive_url(base_url)})
-    days = with_membership(days, listing, ["object_key"], "already_exists")
-    days = with_membership(days, archives, SYMBOL_DAY, "has_archive")
-    action = F.when(F.col("already_exists") & ~F.col("forced"), "skip").when(F.col("has_archive"), "load")
-    return days.withColumn("action", action.otherwise("download")).drop("has_archive")
+    days = (
+        requests.dropna(subset=SYMBOL_DAY)
+        .groupBy(SYMBOL_DAY)
+        .agg(F.count("*").alias("requests"), forced.alias("forced"))
+        .withColumns({"object_key": trade_day_key(), "source_url": archive_url(base_url)})
+        .transform(with_membership, listing, ["object_key"], "already_exists")
+        .transform(with_membership, archives, SYMBOL_DAY, "has_archive")
+    )
+    action = (
+        F.when(F.col("already_exists") & ~F.col("forced"), "skip")
+        .when(F.col("has_archive"), "load")
+        .otherwise("download")
+    )
+    return days.withColumn("action", action).drop("has_archive")
 
 
 def run_backfill(
@@ -77,44 +101,57 @@ def run_backfill(
     spark = requests.sparkSession
     archives = scan_archives(spark, archives) if isinstance(archives, str) else archives
     dataset, log = Dataset(spark, trades_root, RAW_TRADES), RunLog(trades_root)
-    plan = plan_backfill(requests, archives, stored_keys(dataset, listing), force_overwrite=force_overwrite, base_url=base_url)
+
+    stored = stored_keys(dataset, listing)
+    plan = plan_backfill(requests, archives, stored, force_overwrite=force_overwrite, base_url=base_url)
     plan = log.record("plan", plan)
 
-    to_load = plan.where(F.col("action") == "load").select(SYMBOL_DAY)
-    archives = prune_to_days(archives, to_load)
-    newest = archives.groupBy(SYMBOL_DAY).agg(F.max("archive_id").alias("archive_id")).join(to_load, SYMBOL_DAY)
+    to_load = newest_archives(archives, plan.where(F.col("action") == "load"))
+    accepted = F.col("status") == "ok"
     with temporary_folder(spark, "archive-lines") as staging:
-        unpacked = unpack_archives(join_summary(archives, newest, ARCHIVE, spread_by="archive_id"), staging)
-        write_archives(dataset, unpacked)
-    rejected = log.record("rejected", unpacked.verdicts.where(F.col("status") != "ok"))
+        verdicts, trades = unpack_archives(to_load, staging)
+        dataset.replace(trades, verdicts.where(accepted))
+    rejected = log.record("rejected", verdicts.where(~accepted))
 
-    report = with_membership(_outcomes(plan, unpacked.verdicts), stored_keys(dataset), ["object_key"], "listed")
-    uploaded = F.col("status") == "uploaded"
-    exists = F.col("listed") | (F.col("already_exists") & ~uploaded)
-    report = log.record("report", report.withColumn("exists_after_run", exists).drop("listed"))
-    if lost := report.where(uploaded & ~F.col("exists_after_run")).first():
+    report = log.record("report", _report(plan, verdicts, stored_keys(dataset)))
+    if lost := report.where((F.col("status") == "uploaded") & ~F.col("exists_after_run")).first():
         raise OSError(f"{lost.object_key} was written but is not listed; see {log.folder}")
+    logger.info("Backfilled %s; the report is in %s", dataset.root, log.folder)
     return BackfillRun(dataset, plan, report, rejected)
 
 
-def write_archives(dataset: Dataset, unpacked: Unpacked) -> None:
-    """Replace the day of each ``ok`` archive, of which there must be at most one per day."""
-    dataset.replace(unpacked.trades)
-    dataset.replace_with_no_rows(unpacked.verdicts.where(F.col("line_count") == 0))
+def audit_stored_days(raw_trades: DataFrame, archives: DataFrame) -> DataFrame:
+    """Compare each stored trade day with its newest archive, if valid: what forcing it would change."""
+    stored_days = checkpoint(raw_trades.select(SYMBOL_DAY).distinct())
+    staging = scratch_folder(archives.sparkSession, "archive-lines")
+    verdicts, archived = unpack_archives(newest_archives(archives, stored_days), staging)
+    days = verdicts.where(F.col("status") == "ok").select(SYMBOL_DAY)
+    stored = join_summary(prune_to_days(raw_trades, days), days, SYMBOL_DAY, spread_by="agg_trade_id")
+    return reconcile_archived_trades(archived, without_replays(stored.select(TRADE_COLUMNS)))
 
 
-def _outcomes(plan: DataFrame, verdicts: DataFrame) -> DataFrame:
-    accepted = F.col("status") == "ok"
+def newest_archives(archives: DataFrame, days: DataFrame) -> DataFrame:
+    """The latest download of each of ``days``. Files of other days are not read."""
+    days = days.select(SYMBOL_DAY)
+    archives = prune_to_days(archives, days)
+    newest = archives.groupBy(SYMBOL_DAY).agg(F.max("archive_id").alias("archive_id")).join(days, SYMBOL_DAY)
+    return join_summary(archives, newest, ARCHIVE, spread_by="archive_id")
+
+
+def _report(plan: DataFrame, verdicts: DataFrame, listed_now: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("action") == "skip", "skipped_exists")
         .when(F.col("action") == "download", "no_archive")
-        .when(accepted, "uploaded")
+        .when(F.col("status") == "ok", "uploaded")
         .otherwise("failed")
     )
-    return plan.join(verdicts, SYMBOL_DAY, "left").select(
+    outcomes = plan.join(verdicts, SYMBOL_DAY, "left").withColumn("status", status)
+    uploaded = F.col("status") == "uploaded"
+    return with_membership(outcomes, listed_now, ["object_key"], "listed").select(
         *SYMBOL_DAY,
         "object_key",
         "already_exists",
-        status.alias("status"),
-        F.when(accepted, F.col("line_count")).alias("row_count"),
+        "status",
+        F.when(uploaded, F.col("line_count")).alias("row_count"),
+        (F.col("listed") | (F.col("already_exists") & ~uploaded)).alias("exists_after_run"),
     )

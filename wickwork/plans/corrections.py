@@ -27,25 +27,39 @@ def apply_candle_fixes(dataset: Dataset, fixes: DataFrame) -> DataFrame:
     """Merge late and corrected closes into stored candles; return those inserted or updated."""
     log = RunLog(dataset.root)
     log.record("quarantine", fixes.withColumn("reason", fix_fault()).where(F.col("reason").isNotNull()))
+
     winners = checkpoint(latest_fixes(fixes))
-    return _upsert(dataset, dataset.read(distinct_values(winners, "file_date")), winners, CANDLE, log)
+    stored = prune_to_days(dataset.read(distinct_values(winners, "file_date")), winners.select(dataset.keys))
+    changes = log.record("changes", _differences(winners, stored, CANDLE))
+    _rewrite_changed_days(dataset, stored, changes, CANDLE)
+    return changes
 
 
 def merge_trade_lines(dataset: Dataset, lines: DataFrame) -> DataFrame:
     """Merge captured lines into stored trades by number; return the trades inserted or updated.
 
-    The last line of a trade wins. It may move the trade to another day, so all days are searched.
+    The last line of a trade wins. It may move the trade to another day, so all days are searched,
+    but only trades within the range of a symbol's incoming numbers get as far as the join.
     """
     log = RunLog(dataset.root)
-    reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(trade_fault())
-    parsed = parse_trade_lines(lines.withColumn("line", F.col("csv_line"))).withColumn("reason", reason)
-    parsed = checkpoint(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
-    rejected = parsed.where(F.col("reason").isNotNull())
+    judged = checkpoint(_judge_lines(lines))
+    rejected = judged.where(F.col("reason").isNotNull())
     log.record("quarantine", rejected.select("line_id", "symbol", "file_date", "line", "reason"))
 
-    last_line = F.max_by(F.struct(*TRADE_COLUMNS), "line_id").alias("trade")
-    winners = parsed.where(F.col("reason").isNull()).groupBy(TRADE).agg(last_line).select("trade.*")
-    return _upsert(dataset, dataset.read(), winners, TRADE, log)
+    last_values = [F.max_by(name, "line_id").alias(name) for name in TRADE_COLUMNS if name not in TRADE]
+    accepted = judged.where(F.col("reason").isNull())
+    winners = accepted.groupBy(TRADE).agg(*last_values)
+
+    stored, number = dataset.read(), F.col("agg_trade_id")
+    ranges = accepted.groupBy("symbol").agg(F.min(number).alias("lowest"), F.max(number).alias("highest"))
+    in_range = (
+        join_summary(stored, ranges, ["symbol"], spread_by=number)
+        .where(number.between(F.col("lowest"), F.col("highest")))
+        .select(TRADE_COLUMNS)
+    )
+    changes = log.record("changes", _differences(winners, in_range, TRADE))
+    _rewrite_changed_days(dataset, stored, changes, TRADE)
+    return changes
 
 
 def with_changes(rows: DataFrame, changes: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -54,22 +68,31 @@ def with_changes(rows: DataFrame, changes: DataFrame, identity: Sequence[str]) -
     return labelled.select(*rows.columns, F.coalesce("change", F.lit("kept")).alias("change"))
 
 
-def _upsert(dataset: Dataset, stored: DataFrame, incoming: DataFrame, identity: Sequence[str], log: RunLog) -> DataFrame:
-    """Rewrite the days in which ``incoming``, one row per identity, differs from ``stored``."""
-    identity, day_keys = list(identity), list(dataset.layout.keys)
+def _judge_lines(lines: DataFrame) -> DataFrame:
+    """Parsed lines; one that cannot be merged has a ``reason`` and keeps its text as ``line``."""
+    reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(trade_fault())
+    parsed = parse_trade_lines(lines.withColumn("line", F.col("csv_line"))).withColumn("reason", reason)
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def _differences(incoming: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame:
+    """The ``incoming`` rows that are new or differ, with the ``old`` values and the kind of ``change``."""
     values = F.struct(*(name for name in stored.columns if name not in identity))
     matched = incoming.join(stored.select(*identity, values.alias("old")), identity, "left")
     change = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
-    changes = log.record("changes", matched.where(~values.eqNullSafe(F.col("old"))).withColumn("change", change))
-
-    both_dates = F.explode(F.array_compact(F.array("file_date", "old.file_date")))
-    days = checkpoint(changes.withColumn("file_date", both_dates).select(day_keys).distinct())
-    in_changed_days = join_summary(prune_to_days(stored, days), days, day_keys, spread_by=identity[-1])
-    unchanged = in_changed_days.join(changes, identity, "left_anti")
-    # The new content is stored aside first: it comes from the very files that it replaces, and if
-    # the run dies while swapping them, it is still there.
+    return matched.where(~values.eqNullSafe(F.col("old"))).withColumn("change", change)
+
+
+def _rewrite_changed_days(dataset: Dataset, stored: DataFrame, changes: DataFrame, identity: list[str]) -> None:
+    """Rewrite each day that a changed row enters or leaves.
+
+    A run that stops halfway may leave a moved row in both days or in neither. The next one sees
+    that as a difference again and finishes the move.
+    """
+    old_and_new_date = F.explode(F.array_compact(F.array("old.file_date", "file_date")))
+    days = changes.withColumn("file_date", old_and_new_date).select(dataset.keys).distinct()
+    unchanged = prune_to_days(stored, days).join(changes, identity, "left_anti")
+    merged = unchanged.unionByName(changes.select(stored.columns).distinct())
+    # The new content comes from the very files that it replaces, so it is stored aside first.
     with temporary_folder(dataset.spark, "merged-days") as staging:
-        merged = store(unchanged.unionByName(changes.select(stored.columns).distinct()), staging)
-        dataset.replace(merged)
-        dataset.replace_with_no_rows(days.join(merged.select(day_keys).distinct(), day_keys, "left_anti"))
-    return changes
+        dataset.replace(store(merged, staging), days)

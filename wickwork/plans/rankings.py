@@ -31,16 +31,17 @@ class RankingsRun(NamedTuple):
 
 
 def run_rankings(pages: DataFrame, output_root: str, calendar: Calendar = Calendar()) -> RankingsRun:
-    """Export the listings of the calendar's pages to ``output_root/rankings``, unless there are none."""
-    current = checkpoint(current_pages(pages, calendar))
-    listings = explode_listings(current).drop("fetch_id")
-    unfetched = calendar.dates(pages.sparkSession).join(current.select("snapshot_date").distinct(), "snapshot_date", "left_anti")
-    skipped = current.where(F.col("status") != "ok").select(*PAGE, "status")
-    skipped = skipped.unionByName(unfetched.withColumn("status", F.lit("not_fetched")), allowMissingColumns=True)
-    run = RankingsRun(listings, skipped, rows_per_snapshot(current), listings.count(), preview(listings))
+    """Export the listings of the calendar's pages to ``output_root/rankings``, with a log of the run.
 
+    Without any listing nothing is written at all.
+    """
+    current = checkpoint(current_pages(pages, calendar))
+    listings = checkpoint(explode_listings(current).drop("fetch_id"))
+    skipped, snapshot_rows = skipped_pages(current, calendar), rows_per_snapshot(current)
     if export_csv(listings, f"{output_root}/rankings", EXPORTED_COLUMNS, LISTING_ORDER):
-        RunLog(output_root).record("skipped", skipped)
+        log = RunLog(output_root)
+        skipped, snapshot_rows = log.record("skipped", skipped), log.record("snapshot_rows", snapshot_rows)
+    run = RankingsRun(listings, skipped, snapshot_rows, listings.count(), preview(listings))
     logger.info("Collected %d listings for %s", run.total_rows, output_root)
     return run
 
@@ -67,6 +68,14 @@ def coin_history(listings: DataFrame, symbol: str) -> DataFrame:
     return listings.where(F.col("symbol") == symbol).select(*LISTING_ORDER, *COIN_FIELDS)
 
 
+def skipped_pages(current: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each unusable page with its ``status``, and each date without any page as ``not_fetched``."""
+    fetched_dates = current.select("snapshot_date").distinct()
+    unfetched = calendar.dates(current.sparkSession).join(fetched_dates, "snapshot_date", "left_anti")
+    unusable = current.where(F.col("status") != "ok").select(*PAGE, "status")
+    return unusable.unionByName(unfetched.withColumn("status", F.lit("not_fetched")), allowMissingColumns=True)
+
+
 def rows_per_snapshot(current: DataFrame) -> DataFrame:
     """The listings collected for each snapshot that has a usable page, which may be 0."""
     usable = current.where(F.col("status") == "ok")

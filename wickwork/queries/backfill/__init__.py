@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.plans import backfill
-from wickwork.queries.shared import new_dataset
+from wickwork.queries.shared import new_dataset, read_catalog
 from wickwork.session import scratch_folder
 from wickwork.sources import archives
 from wickwork.sources.layouts import RAW_TRADES
@@ -55,3 +55,20 @@ def backfill_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
         force_overwrite=True,
     )
     return dataset.read()
+
+
+def missing_trade_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that have candles but no trades, and whether each is requested or downloaded yet."""
+    return backfill.missing_days(
+        read_catalog(spark, data_dir),
+        read_table(spark, data_dir, "backfill_requests"),
+        read_table(spark, data_dir, "trade_archives"),
+    )
+
+
+def reconcile_archives_with_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each stored trade day differs from its newest archive, so which are worth reloading."""
+    return backfill.audit_stored_days(
+        read_table(spark, data_dir, "agg_trades"),
+        read_table(spark, data_dir, "trade_archives"),
+    )

@@ -49,6 +49,16 @@ def kline_day_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.kline_day_quality(read_table(spark, data_dir, "klines"))
 
 
+def kline_shape_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candles whose prices or volumes contradict each other, each with its reason."""
+    return quality.shape_violations(candles.clean_candles(read_table(spark, data_dir, "klines"), candles.CANDLE_VALUES))
+
+
+def kline_fix_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late candle fixes arrive, and so when a day's returns can count as final."""
+    return quality.fix_delays(read_candles(spark, data_dir), read_table(spark, data_dir, "kline_fixes"))
+
+
 def kline_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages in each one-minute series."""
     return quality.candle_gaps(read_minute_candles(spark, data_dir))

@@ -31,3 +31,8 @@ def missing_partition_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_target_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored return days that skipping would freeze although their sources changed."""
     return catalog.stale_target_days(read_catalog(spark, data_dir))
+
+
+def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span, completeness and size of every stored series."""
+    return catalog.series_coverage(read_catalog(spark, data_dir))

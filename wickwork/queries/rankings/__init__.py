@@ -14,7 +14,7 @@ from wickwork.sources.tables import read_table
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetched page is usable, why not, and how many coins it yields."""
-    return pages.decode_pages(read_table(spark, data_dir, "snapshot_pages")).drop("coins")
+    return pages.decode_pages(read_table(spark, data_dir, "snapshot_pages")).drop("listing")
 
 
 def snapshot_fetch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,13 @@ def returns_by_rank_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def top20_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly rebalanced index of the top 20 coins, weighted by market value."""
     return rankings.value_weighted_index(read_listings(spark, data_dir))
+
+
+def snapshot_rank_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot, the missing and shared ranks that betray lost pages and repeated coins."""
+    return rankings.rank_coverage(read_listings(spark, data_dir))
+
+
+def reconcile_ranking_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each coin's quoted price lies within its pair's closes of that day, and how far off."""
+    return rankings.reconcile_quotes(read_prices(spark, data_dir), read_listings(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.analytics import comovement, quality, signals
+from wickwork.analytics import comovement, prices, quality, signals
 from wickwork.analytics import returns as statistics
 from wickwork.operators import returns
 from wickwork.queries.shared import read_minute_candles, read_prices, read_trades
@@ -12,7 +12,8 @@ from wickwork.queries.shared import read_minute_candles, read_prices, read_trade
 
 def observed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the returns that were really observed, so that 0 always means an unchanged price."""
-    return returns.observed_returns(read_prices(spark, data_dir), [1, 5, 15, 30, 60, 120]).drop("close")
+    observed = returns.observed_returns(read_prices(spark, data_dir), [1, 5, 15, 30, 60, 120])
+    return observed.select("symbol", "open_time", "horizon", "forward_return")
 
 
 def zero_return_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,16 @@ def forward_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.forward_extremes(read_prices(spark, data_dir))
 
 
+def barrier_touches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every minute, when and on which side the price first moves 1% away within two hours."""
+    return statistics.barrier_touches(read_prices(spark, data_dir))
+
+
+def forward_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every minute, the realized volatility of the next 15, 60 and 120 minutes."""
+    return prices.forward_volatility(read_prices(spark, data_dir))
+
+
 def top_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten symbols with the largest one-hour move of each day."""
     return statistics.top_moves(read_prices(spark, data_dir))
@@ -55,6 +66,11 @@ def signal_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_decay(read_prices(spark, data_dir), read_trades(spark, data_dir))
 
 
+def daily_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair and day, how far net buying moves the price: a measure of how thin the market is."""
+    return signals.price_impact(read_prices(spark, data_dir), read_trades(spark, data_dir))
+
+
 def lead_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each symbol follows or leads the main pair, at lags of up to five minutes."""
     return comovement.lead_lag(read_prices(spark, data_dir))

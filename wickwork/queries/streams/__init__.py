@@ -7,17 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wickwork.functions.times import DAY_MS
 from wickwork.plans.targets import read_returns
 from wickwork.session import scratch_folder
 from wickwork.sources.datasets import Dataset
-from wickwork.sources.layouts import TARGETS, TRADES
-from wickwork.sources.tables import read_table
+from wickwork.sources.layouts import TARGETS
+from wickwork.sources.tables import scan_table
 from wickwork.streaming import ingest, trades
 from wickwork.streaming.batches import replay
 
 _ARRIVAL_ORDER = {
     "klines": ["file_date", "row_id"],
-    "agg_trades": ["file_date", "transact_time"],
+    "agg_trades": ["file_date", "agg_trade_id"],
     "trade_lines": ["line_id"],
     "trade_archives": ["archive_id"],
     "snapshot_pages": ["fetch_id"],
@@ -32,43 +33,51 @@ def stream_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades stored from a stream of captured lines, parsed, validated and deduplicated."""
-    stored = Dataset(spark, _catch_up(spark, data_dir, ingest.start_trade_ingest, "trade_lines"), TRADES).read()
-    return stored.select("symbol", "file_date", "agg_trade_id", "transact_time", "price", "quantity", "is_buyer_maker")
+    root = _catch_up(spark, data_dir, ingest.start_trade_ingest, "trade_lines")
+    return ingest.read_ingested_trades(spark, root)
 
 
 def stream_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days loaded from a stream of archives, each holding its newest valid download."""
-    return ingest.read_loaded_days(spark, _catch_up(spark, data_dir, ingest.start_archive_backfill, "trade_archives"))
+    root = _catch_up(spark, data_dir, ingest.start_archive_backfill, "trade_archives")
+    return ingest.read_loaded_days(spark, root)
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coin's latest rank and quote, kept up to date as ranking pages land."""
-    return ingest.read_latest_listings(spark, _catch_up(spark, data_dir, ingest.start_latest_listings, "snapshot_pages"))
+    root = _catch_up(spark, data_dir, ingest.start_latest_listings, "snapshot_pages")
+    return ingest.read_latest_listings(spark, root)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles built from a trade stream with replays and late trades."""
-    return trades.read_minute_bars(spark, _catch_up(spark, data_dir, trades.start_minute_bars, "agg_trades"))
+    root = _catch_up(spark, data_dir, trades.start_minute_bars, "agg_trades", block_ms=DAY_MS)
+    return trades.read_minute_bars(spark, root)
 
 
 def stream_sliding_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying and selling turnover per pair over sliding 15-minute windows."""
-    return trades.read_sliding_flow(spark, _catch_up(spark, data_dir, trades.start_sliding_flow, "agg_trades"))
+    root = _catch_up(spark, data_dir, trades.start_sliding_flow, "agg_trades", block_ms=DAY_MS)
+    return trades.read_sliding_flow(spark, root)
 
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of rapid trading per pair, found as sessions over the trade stream."""
-    return trades.read_bursts(spark, _catch_up(spark, data_dir, trades.start_bursts, "agg_trades"))
+    root = _catch_up(spark, data_dir, trades.start_bursts, "agg_trades", block_ms=DAY_MS)
+    return trades.read_bursts(spark, root)
 
 
 def stream_trades_outside_candle(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each trade priced outside its minute's range, from a trade and a candle stream."""
-    return trades.read_range_alerts(spark, _catch_up(spark, data_dir, trades.start_range_alerts, "agg_trades", "klines"))
+    root = _catch_up(spark, data_dir, trades.start_range_alerts, "agg_trades", "klines", block_ms=DAY_MS)
+    return trades.read_range_alerts(spark, root)
 
 
-def _catch_up(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: str) -> str:
+def _catch_up(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: str, **options: object
+) -> str:
     """Run a streaming job over the whole of ``tables`` into a new folder, and return the folder."""
     root = scratch_folder(spark, "stream")
-    streams = [replay(read_table(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in tables]
-    start(*streams, root).awaitTermination()
+    streams = [replay(scan_table(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in tables]
+    start(*streams, root, **options).awaitTermination()
     return root

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,10 @@ from wickwork.session import scratch_folder
 from wickwork.sources.layouts import FEATURES, TARGETS
 from wickwork.sources.tables import read_table, table_path
 
-APRIL_30 = date(2022, 4, 30)
-MAY_1 = date(2022, 5, 1)
+# The default dates: the range to rebuild, and the last day that an earlier, incomplete build knew.
+REBUILD_START = date(2022, 4, 30)
+REBUILD_END = date(2022, 5, 1)
+EARLIER_BUILD_END = date(2022, 4, 30)
 
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def targets_job_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def targets_range_rebuild(
-    spark: SparkSession, data_dir: str, start_date: date | None = APRIL_30, end_date: date | None = MAY_1
+    spark: SparkSession, data_dir: str, start_date: date | None = REBUILD_START, end_date: date | None = REBUILD_END
 ) -> DataFrame:
     """The one-minute days of a date range, rebuilt with look-ahead past the end of the range."""
     run = targets.run_targets(
@@ -64,36 +65,41 @@ def targets_range_rebuild(
     return targets.read_returns(run.dataset)
 
 
-def targets_restart(spark: SparkSession, data_dir: str, stop_after: date = APRIL_30) -> DataFrame:
+def targets_restart(spark: SparkSession, data_dir: str, stop_after: date = EARLIER_BUILD_END) -> DataFrame:
     """The totals of a build that stops early, of the run that resumes it, and of one more run."""
     source, target = table_path(data_dir, "klines"), scratch_folder(spark, "targets")
-    totals = []
+    runs = []
     for run_no, end_date in enumerate([stop_after, None, None], start=1):
-        run = targets.run_targets(spark, source, target, end_date=end_date)
-        stored_rows = F.lit(run.dataset.read().count()).cast("bigint").alias("stored_rows")
-        totals.append(targets.run_totals(run.report).select(F.lit(run_no).alias("run_no"), "*", stored_rows))
-    return reduce(DataFrame.union, totals)
-
-
-def targets_late_day_refresh(spark: SparkSession, data_dir: str, known_until: date = APRIL_30) -> DataFrame:
+        try:
+            totals = targets.run_targets(spark, source, target, end_date=end_date).totals
+        except targets.NoSourceDays:
+            # A build may stop before its first day, but a source without any day is an error.
+            if end_date is None:
+                raise
+            totals = targets.RunTotals()
+        runs.append((run_no, *totals, targets.open_targets(spark, target).read().count()))
+    counts = ", ".join(f"{name} bigint" for name in [*targets.RunTotals._fields, "stored_rows"])
+    return spark.createDataFrame(runs, f"run_no int, {counts}")
+
+
+def targets_late_day_refresh(spark: SparkSession, data_dir: str, known_until: date = EARLIER_BUILD_END) -> DataFrame:
     """The stored candles whose returns change once the days after ``known_until`` arrive."""
     klines, dataset = read_table(spark, data_dir, "klines"), new_dataset(spark, "targets", TARGETS)
-    targets.add_late_days(dataset, klines.where(F.col("file_date") <= known_until))
+    targets.write_all_days(dataset, klines.where(F.col("file_date") <= known_until))
     return targets.add_late_days(dataset, klines)
 
 
 def targets_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return days that candle corrections affect, as stored after rewriting just those."""
-    candles, dataset = read_candles(spark, data_dir), new_dataset(spark, "targets", TARGETS)
-    targets.write_returns(dataset, candles)
+    dataset = new_dataset(spark, "targets", TARGETS)
+    targets.write_all_days(dataset, read_table(spark, data_dir, "klines"))
     fixed = latest_fixes(read_table(spark, data_dir, "kline_fixes"))
-    affected = targets.refresh_after_fixes(dataset, overlay_fixes(candles, fixed), fixed)
+    affected = targets.refresh_after_fixes(dataset, overlay_fixes(read_candles(spark, data_dir), fixed), fixed)
     return targets.read_returns(dataset, affected)
 
 
 def features_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored training table: each candle's trade activity beside five of its forward returns."""
+    """A stored table of each candle's trade activity beside five of its forward returns."""
     dataset = new_dataset(spark, "features", FEATURES)
-    table = signals.features_with_targets(read_minute_candles(spark, data_dir), read_trades(spark, data_dir))
-    dataset.replace(table, clustered=True)
+    dataset.replace(signals.features_with_targets(read_minute_candles(spark, data_dir), read_trades(spark, data_dir)))
     return dataset.read()

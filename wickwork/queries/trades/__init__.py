@@ -8,6 +8,8 @@ from wickwork.analytics import quality, sketches, trades
 from wickwork.operators.trades import TRADE, parse_trade_lines
 from wickwork.plans import corrections
 from wickwork.queries.shared import new_dataset, read_trades
+from wickwork.session import scratch_folder
+from wickwork.sources.datasets import Table
 from wickwork.sources.layouts import SIZE_SUMMARIES, TRADES
 from wickwork.sources.tables import read_table
 
@@ -67,9 +69,14 @@ def notional_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.notional_bars(read_trades(spark, data_dir))
 
 
+def taker_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that ate through several price levels at once, with what that cost the taker."""
+    return trades.sweeps(read_trades(spark, data_dir))
+
+
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's trade-size quantiles, answered from small stored daily summaries alone."""
-    summaries = new_dataset(spark, "size-summaries", SIZE_SUMMARIES)
+    summaries = Table(spark, scratch_folder(spark, "size-summaries"), SIZE_SUMMARIES)
     summaries.replace(sketches.daily_size_summaries(read_trades(spark, data_dir)))
     return sketches.size_quantiles(summaries.read())
 

@@ -1,7 +1,8 @@
 """Zipped daily trade CSVs.
 
-Spark cannot unzip, so a task streams each archive's lines out in bounded chunks. Parsing and
-judging the lines happens in the JVM, with the rules that captured lines go through.
+Spark cannot unzip, so a task streams each archive's lines out in bounded chunks. That is the only
+serial step: the chunks are spread over the cluster, however large one archive is, and parsed in the
+JVM with the rules that captured lines go through.
 """
 
 from __future__ import annotations
@@ -17,16 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.keys import SYMBOL_DAY, archive_name
+from wickwork.functions.keys import SYMBOL_DAY, archive_stem
 from wickwork.functions.times import parse_iso_date
-from wickwork.operators.trades import parse_trade_lines
-from wickwork.session import checkpoint, store
-from wickwork.sources.files import land_files, read_folder
+from wickwork.operators.shaping import join_summary
+from wickwork.operators.trades import TRADE_VALUES, parse_trade_lines
+from wickwork.session import checkpoint, store, task_count
+from wickwork.sources.files import land_files, read_files
 
 ARCHIVE = ["archive_id", *SYMBOL_DAY]
-TRADE_VALUES = ["transact_time", "price", "quantity", "is_buyer_maker"]
 
-_LANDED_KEY = r"\A(?:download=(-?\d+)/)?(?:[^/]+/)*([^/]*)-aggTrades-([^/]{10})\.zip\z"
+_LANDED_NAME = r"(?:\A|/)([^/]*)-aggTrades-([^/]{10})(?:\.(-?\d+))?\.zip\z"
 _CHUNK_SCHEMA = (
     "archive_id bigint, symbol string, file_date date, fault string, lines_before bigint, lines array<string>"
 )
@@ -44,23 +45,23 @@ class Unpacked(NamedTuple):
 
 
 def land_archives(archives: DataFrame, root: str) -> None:
-    """Write a table of archives to ``root/download=<archive_id>/<S>-aggTrades-<date>.zip``."""
+    """Write a table of archives to ``root/symbol=<S>/<S>-aggTrades-<date>.<archive_id>.zip``."""
     # Spark would take a name that starts with "_" or "." for a hidden file.
     symbol = F.regexp_replace(F.regexp_replace(F.url_encode("symbol"), r"\A_", "%5F"), r"\A\.", "%2E")
-    key = F.concat(F.lit("download="), F.col("archive_id").cast("string"), F.lit("/"), archive_name(symbol))
+    key = F.format_string("symbol=%s/%s.%d.zip", symbol, archive_stem(symbol), "archive_id")
     land_files(archives.select(key.alias("object_key"), F.col("zip_bytes").alias("file_bytes")), root)
 
 
 def scan_archives(spark: SparkSession, root: str) -> DataFrame:
     """The ``<S>-aggTrades-<date>.zip`` files anywhere below ``root``, as a table of archives.
 
-    To keep several downloads of a day, put each archive in its own ``download=<number>`` folder,
-    with a higher number for a later one. A file outside such a folder counts as older than those.
+    To keep several downloads of a day, number them as ``<S>-aggTrades-<date>.<number>.zip``, with a
+    higher number for a later one. A file without a number counts as older than those.
     """
-    download, symbol, date = (F.regexp_extract("object_key", _LANDED_KEY, group) for group in (1, 2, 3))
-    unnumbered = F.xxhash64("object_key").bitwiseOR(F.lit(-(2**63)))
-    archives = read_folder(spark, root, "*.zip").select(
-        F.coalesce(download.try_cast("bigint"), unnumbered).alias("archive_id"),
+    symbol, date, number = (F.regexp_extract("object_key", _LANDED_NAME, group) for group in (1, 2, 3))
+    negative_hash = F.xxhash64("object_key").bitwiseOR(F.lit(-(2**63)))
+    archives = read_files(spark, root, "*.zip").select(
+        F.coalesce(number.try_cast("bigint"), negative_hash).alias("archive_id"),
         F.try_url_decode(symbol).alias("symbol"),
         parse_iso_date(date).alias("file_date"),
         F.col("file_bytes").alias("zip_bytes"),
@@ -73,8 +74,12 @@ def archive_lines(archives: DataFrame) -> DataFrame:
 
     Every archive also ends with a ``blank`` row, whose ``fault`` tells if it could not be opened.
     """
-    chunks = archives.select(*ARCHIVE, "zip_bytes").mapInArrow(_unzip, _CHUNK_SCHEMA)
-    lines = chunks.select(*ARCHIVE, "fault", "lines_before", F.posexplode_outer("lines").alias("pos", "csv_line"))
+    lines = (
+        archives.select(*ARCHIVE, "zip_bytes")
+        .mapInArrow(_unzip, _CHUNK_SCHEMA)
+        .repartition(task_count(archives.sparkSession), *ARCHIVE, "lines_before")
+        .select(*ARCHIVE, "fault", "lines_before", F.posexplode_outer("lines").alias("pos", "csv_line"))
+    )
     line_no = (F.col("lines_before") + F.col("pos") + 1).alias("line_no")
     return parse_trade_lines(lines).select(*ARCHIVE, "fault", line_no, "status", *TRADE_VALUES)
 
@@ -107,8 +112,8 @@ def unpack_archives(archives: DataFrame, staging_path: str) -> Unpacked:
     """
     lines = store(archive_lines(archives), staging_path)
     verdicts = checkpoint(archive_verdicts(lines))
-    rejected = verdicts.where(F.col("status") != "ok").select("archive_id")
-    trades = lines.where(F.col("status") == "ok").join(rejected, "archive_id", "left_anti")
+    is_ok = F.col("status") == "ok"
+    trades = join_summary(lines.where(is_ok), verdicts.where(is_ok).select(ARCHIVE), ARCHIVE, spread_by="line_no")
     return Unpacked(verdicts, trades.select("archive_id", "line_no", *SYMBOL_DAY, *TRADE_VALUES))
 
 

@@ -1,147 +1,217 @@
-"""Parquet datasets in ``key=value`` folders, whose partitions are replaced as a whole."""
+"""Zstd Parquet in ``key=value`` folders, in the two forms that the lake needs.
+
+A :class:`Dataset` has exactly one ``data.parquet`` per partition, which is what the lake's catalog
+and its consumers look for. A :class:`Table` is an ordinary Spark table of part files, for rows that
+are appended or whose partitions should be split over many tasks.
+"""
 
 from __future__ import annotations
 
 import re
-import struct
 import uuid
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from wickwork.functions.keys import percent_decode
-from wickwork.session import store, task_count
+from wickwork.functions.arrow import consecutive_groups
+from wickwork.functions.keys import DATA_FILE, percent_decode
+from wickwork.session import checkpoint, store, task_count
 from wickwork.sources import files
 
 # Key columns whose folders go by a shorter name.
 _FOLDER_NAMES = {"bar_interval": "interval", "file_date": "date"}
 
-# A day written by Spark has part files; one written by a single-file tool has data.parquet.
-_DATA_FILE_GLOB = "{data,part-*}.parquet"
-_EMPTY_FILE = "part-empty.zstd.parquet"
-
-# The characters that Spark writes as %XX in the name of a partition folder.
-_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+# The characters that stand as %XX in the name of a partition folder, and the name of an empty value.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Up to this many dates are looked up in each series' folder; for more, one listing is cheaper.
 _MAX_DIRECT_LOOKUPS = 4
+# About a million rows, at Spark's default size of an Arrow batch.
+_BATCHES_PER_ROW_GROUP = 100
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a dataset is stored.
+    """How rows are stored.
 
     ``schema`` lists all columns, of which ``keys`` become folders. Files are sorted by ``order``,
-    which may name columns that are not stored. With ``one_file`` a partition is a single file;
-    without it a large partition is split over several tasks and files.
+    which may name columns that are not stored.
     """
 
     schema: str
     keys: Sequence[str]
     order: Sequence[str] = ()
-    one_file: bool = True
     dictionary_encoding: bool = True
 
 
-class Dataset:
-    """A partitioned, zstd-compressed Parquet dataset at ``root``.
+class _Partitioned:
+    """What both forms share: where they lie and how they are read."""
 
-    Writes go through Spark's output committer, so a lost executor or a stopped job leaves only
-    hidden files, which are neither read nor taken for a stored partition.
-    """
+    _file_glob: str
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
-        self._folders = [_FOLDER_NAMES.get(key, key) for key in layout.keys]
+        self.keys = list(layout.keys)
+        self._folders = [_FOLDER_NAMES.get(key, key) for key in self.keys]
+        self._file_schema = StructType([field for field in self.schema if field.name not in self.keys])
 
     def read(self, only: Sequence[object] | None = None) -> DataFrame:
         """The stored rows; with ``only``, those whose last key (usually the date) is in it."""
-        path = self.root
-        if only and (len(only) <= _MAX_DIRECT_LOOKUPS or len(self._folders) == 1):
-            parents = "".join(f"{folder}=*/" for folder in self._folders[:-1])
-            path += "/{" + ",".join(f"{parents}{self._folders[-1]}={value}" for value in only) + "}"
+        path = self._glob(only) if only else self.root
         if (only is not None and not only) or not files.exists(self.spark, path):
             return files.empty_table(self.spark, self.layout.schema)
-        stored_as = {name: name for name in self.schema.names} | dict(zip(self.layout.keys, self._folders))
-        stored = StructType([StructField(stored_as[field.name], field.dataType) for field in self.schema])
-        reader = self.spark.read.schema(stored).options(basePath=self.root, pathGlobFilter=_DATA_FILE_GLOB)
-        rows = reader.parquet(path).selectExpr(*(f"`{stored_as[name]}` AS `{name}`" for name in self.schema.names))
-        # Spark gives an empty key the same folder name as a null one, and keys are never null.
-        rows = rows.fillna("", subset=list(self.layout.keys))
-        return rows if only is None else rows.where(F.col(self.layout.keys[-1]).isin(list(only)))
-
-    def partitions(self) -> DataFrame:
-        """The keys of the stored partitions, from the listing alone. A zero-row file counts."""
-        pattern = r"\A" + "".join(f"{folder}=([^/]+)/" for folder in self._folders) + r"[^/]+\z"
-        listing = files.read_folder(self.spark, self.root, _DATA_FILE_GLOB)
+        folder_fields = [StructField(name, self.schema[key].dataType) for key, name in zip(self.keys, self._folders)]
+        rows = (
+            self.spark.read.schema(StructType([*self._file_schema, *folder_fields]))
+            .options(basePath=self.root, pathGlobFilter=self._file_glob)
+            .parquet(path)
+            .withColumnsRenamed(dict(zip(self._folders, self.keys)))
+            # An empty key has the same folder name as a null one, and keys are never null.
+            .fillna("", subset=self.keys)
+            .selectExpr(*(f"`{name}`" for name in self.schema.names))
+        )
+        return rows if only is None else rows.where(F.col(self.keys[-1]).isin(list(only)))
+
+    def _glob(self, last_keys: Sequence[object]) -> str:
+        if len(last_keys) > _MAX_DIRECT_LOOKUPS and len(self.keys) > 1:
+            return self.root
+        parents = "".join(f"{folder}=*/" for folder in self._folders[:-1])
+        choices = ",".join(parents + partition_folder(self.keys[-1], value) for value in last_keys)
+        return f"{self.root}/{{{choices}}}"
+
+
+class Dataset(_Partitioned):
+    """One sorted ``data.parquet`` per partition, each replaced in a single step.
+
+    Spark shuffles and sorts the rows, and its tasks write the files with Arrow. Spark's own writer
+    cannot name a file or write a partition without rows, and it publishes partitions one after the
+    other once the whole job is done. Here a finished day is in place at once, so a stopped run
+    keeps what it has done, and a day is never missing or half-written. Nothing is ever deleted.
+    """
+
+    _file_glob = DATA_FILE
+
+    def partitions(self, only: Sequence[object] | None = None) -> DataFrame:
+        """The keys of the stored partitions; with ``only``, those whose first key is in it.
+
+        No file is opened, and a zero-row file counts.
+        """
+        subfolders = None if only is None else sorted({partition_folder(self.keys[0], value) for value in only})
+        pattern = r"\A" + "".join(f"{folder}=([^/]+)/" for folder in self._folders) + re.escape(DATA_FILE) + r"\z"
         keys = []
-        for group, key in enumerate(self.layout.keys, start=1):
+        for group, key in enumerate(self.keys, start=1):
             text = F.regexp_extract("object_key", pattern, group)
             value = F.when(text == _EMPTY_VALUE, "").otherwise(F.coalesce(percent_decode(text), text))
             keys.append(value.try_cast(self.schema[key].dataType).alias(key))
-        return listing.where(F.col("object_key").rlike(pattern)).select(keys).dropna().distinct()
+        listing = files.list_files(self.spark, self.root, subfolders)
+        return listing.where(F.col("object_key").rlike(pattern)).select(keys).dropna()
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: DataFrame | None = None,
+        build: Callable[[pa.Table], pa.Table] | None = None,
+    ) -> DataFrame:
+        """Replace whole partitions and leave all others untouched; return each with its ``row_count``.
+
+        By default these are the partitions that ``rows`` holds. With ``partitions``, a table of
+        keys, they are exactly those: one without rows gets a zero-row file, and rows outside them
+        are ignored.
+
+        ``build`` computes a file's content from all of a partition's rows, for content that is far
+        wider than what it is made from. Without it rows are streamed, so a partition may have any
+        size. ``rows`` must not be read from this dataset, since a retried task would read new files.
+        """
+        # A listed partition travels as a marker that is sorted in front of its rows.
+        rows = rows.withColumn("is_row", F.lit(True))
+        if partitions is not None:
+            markers = partitions.select(*self.keys, F.lit(False).alias("is_row"))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        ordered = rows.repartition(task_count(self.spark), *self.keys)
+        ordered = ordered.sortWithinPartitions(*self.keys, "is_row", *self.layout.order)
+
+        writer = _FileWriter(
+            folder=files.open_folder(self.spark, self.root),
+            layout=self.layout,
+            schema=to_arrow_schema(self._file_schema),
+            only_marked=partitions is not None,
+            build=build,
+        )
+        report = StructType([*(self.schema[key] for key in self.keys), StructField("row_count", LongType())])
+        return checkpoint(ordered.mapInArrow(writer.write_partitions, report))
 
-    def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace each partition that ``rows`` holds and leave all others untouched.
 
-        ``clustered`` says that each partition's rows already sit in one task, which saves a shuffle.
-        """
-        writer = self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.root, mode="overwrite")
+@dataclass(frozen=True)
+class _FileWriter:
+    """The part of :meth:`Dataset.replace` that runs inside a task."""
+
+    folder: files.Folder
+    layout: Layout
+    schema: pa.Schema
+    only_marked: bool
+    build: Callable[[pa.Table], pa.Table] | None
+
+    def write_partitions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = list(self.layout.keys)
+        for values, pieces in consecutive_groups(batches, keys):
+            first = next(pieces)
+            if self.only_marked and first["is_row"][0].as_py():
+                continue
+            rows = (piece.slice(piece["is_row"].false_count) for piece in chain([first], pieces))
+            row_count = self._write_file("/".join([*map(partition_folder, keys, values), DATA_FILE]), rows)
+            yield first.select(keys).take([0]).append_column("row_count", pa.array([row_count], pa.int64()))
+
+    def _write_file(self, key: str, rows: Iterator[pa.RecordBatch]) -> int:
+        options = {"compression": "zstd", "use_dictionary": self.layout.dictionary_encoding, "store_schema": False}
+        row_count = 0
+        with self.folder.create(key) as stream, pq.ParquetWriter(stream, self.schema, **options) as parquet:
+            for row_group in self._row_groups(rows):
+                if len(row_group):
+                    parquet.write_table(row_group)
+                    row_count += len(row_group)
+        return row_count
+
+    def _row_groups(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        if self.build is not None:
+            yield self.build(pa.Table.from_batches(rows))
+            return
+        while pieces := list(islice(rows, _BATCHES_PER_ROW_GROUP)):
+            yield pa.table(pa.Table.from_batches(pieces).select(self.schema.names).columns, schema=self.schema)
+
+
+class Table(_Partitioned):
+    """Part files written through Spark's output committer. A large partition is split over tasks."""
+
+    _file_glob = "part-*.parquet"
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their partitions as new files."""
-        self._writer(rows, clustered=False).parquet(self.root, mode="append")
+        self._writer(rows).parquet(self.root, mode="append")
 
-    def replace_with_no_rows(self, partitions: DataFrame) -> None:
-        """Make each of ``partitions`` a zero-row file with the full schema.
+    def replace(self, rows: DataFrame) -> None:
+        """Replace each partition that ``rows`` holds and leave all others untouched."""
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
 
-        A partitioned write creates nothing for a partition without rows, so it would stay pending
-        for ever or keep its old rows.
-        """
-        uri, folders = files.qualified(self.spark, self.root), self._folders
-        columns = StructType([field for field in self.schema if field.name not in self.layout.keys])
-        sink = pa.BufferOutputStream()
-        pq.write_table(to_arrow_schema(columns).empty_table(), sink, compression="zstd")
-        content = sink.getvalue().to_pybytes()
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                filesystem, root = files.task_filesystem(uri)
-                for keys in batch.to_pylist():
-                    path = "/".join(map(_partition_folder, folders, keys.values()))
-                    _put_empty_file(filesystem, f"{root}/{path}", content)
-                yield batch
-
-        keys = partitions.select(*self.layout.keys)
-        keys.mapInArrow(write, keys.schema).write.save(format="noop", mode="append")
-
-    def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        rows = rows.withColumnsRenamed(dict(zip(self.layout.keys, self._folders)))
-        if not self.layout.one_file:
-            rows = rows.hint("rebalance", *self._folders)
-        elif not clustered:
-            rows = rows.repartition(task_count(self.spark), *self._folders)
-        columns = [name for name in self.schema.names if name not in self.layout.keys]
-        ordered = rows.sortWithinPartitions(*self._folders, *self.layout.order)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (
-            ordered.selectExpr(*(f"`{name}`" for name in [*self._folders, *columns]))
+            rows.withColumnsRenamed(dict(zip(self.keys, self._folders)))
+            .hint("rebalance", *self._folders)
+            .sortWithinPartitions(*self._folders, *self.layout.order)
+            .select(*self._folders, *self._file_schema.names)
             .write.partitionBy(*self._folders)
             .option("compression", "zstd")
-            .option("parquet.enable.dictionary", self.layout.dictionary_encoding)
         )
 
 
@@ -161,18 +231,7 @@ class RunLog:
         return store(rows, f"{self.folder}/{name}")
 
 
-def _partition_folder(name: str, value: object) -> str:
+def partition_folder(key: str, value: object) -> str:
+    """The name of the folder for one value of a key column, such as ``date=2022-05-01``."""
     escaped = _ESCAPED.sub(lambda match: f"%{ord(match.group()):02X}", str(value))
-    return f"{name}={escaped or _EMPTY_VALUE}"
-
-
-def _put_empty_file(filesystem: fs.FileSystem, folder: str, content: bytes) -> None:
-    """Put ``content`` in the place of the folder's data files, or add it as the only one."""
-    present = {info.base_name for info in filesystem.get_file_info(fs.FileSelector(folder, True))}
-    data_files = [name for name in present if re.fullmatch(r"(data|part-.*)\.parquet", name)]
-    for name in data_files or [_EMPTY_FILE]:
-        files.put_file(filesystem, f"{folder}/{name}", content)
-        if f".{name}.crc" in present:
-            # On a local disk Hadoop checks each file against this companion.
-            checksum = b"crc\0" + struct.pack(">II", len(content), zlib.crc32(content))
-            files.put_file(filesystem, f"{folder}/.{name}.crc", checksum)
+    return f"{_FOLDER_NAMES.get(key, key)}={escaped or _EMPTY_VALUE}"

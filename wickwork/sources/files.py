@@ -1,12 +1,13 @@
-"""Plain files: listing and reading a folder as a table, and landing a table of bytes as files."""
+"""Plain files: folders as tables, and whole files that tasks write under an exact key."""
 
 from __future__ import annotations
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,80 +17,111 @@ from pyspark.sql import functions as F
 from wickwork.functions.keys import percent_decode
 from wickwork.session import scratch_folder
 
-_FOLDER_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp, file_bytes binary"
+_LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp"
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
+# Like Spark, take names that start with "_" or "." for bookkeeping and unfinished output.
+_HIDDEN = r"(\A|/)[_.]"
 # An empty, "." or ".." segment, a control character, or a path that goes on below a data file.
 _UNSAFE_KEY = r"(\A|/)\.{0,2}(/|\z)|\p{Cntrl}|/data\.parquet/"
 _MAX_NAME_BYTES = 255
 
-
-def _hadoop(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` made absolute and given its scheme, as Spark resolves it."""
-    filesystem, location = _hadoop(spark, path)
-    return filesystem.makeQualified(location).toString()
-
-
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path exists or a glob matches anything. Storage errors are raised, not hidden."""
-    filesystem, location = _hadoop(spark, pattern)
-    return bool(filesystem.globStatus(location))
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new path in the shared folder, removed again when the block ends without an error."""
-    folder = scratch_folder(spark, label)
-    yield folder
-    filesystem, location = _hadoop(spark, folder)
-    filesystem.delete(location, True)
+# Arrow's S3 options, and the Hadoop settings from which Spark takes the same values.
+_S3_SETTINGS = {
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+}
+
+
+class Folder(NamedTuple):
+    """A folder in shared storage, in a form that can be sent to tasks."""
+
+    filesystem: fs.FileSystem
+    path: str
+
+    @contextmanager
+    def create(self, key: str) -> Iterator[pa.NativeFile]:
+        """A stream whose content appears under ``key`` all at once when the block ends.
+
+        Until then it has a hidden name of its own, so a lost, retried or speculative task neither
+        leaves half a file nor damages the one that is there.
+        """
+        parent, name = posixpath.split(f"{self.path}/{key}")
+        if self.filesystem.type_name == "local":
+            self.filesystem.create_dir(parent)
+        unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
+        with self.filesystem.open_output_stream(unfinished) as stream:
+            yield stream
+        self.filesystem.move(unfinished, f"{parent}/{name}")
+
+    def subfolders(self) -> list[str]:
+        """The names of the visible folders directly below this one."""
+        entries = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
+        names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+        return [name for name in names if not re.match(_HIDDEN, name)]
+
+    def files_below(self, subfolder: str) -> pa.RecordBatch:
+        """The key, size and modification time of each file anywhere below ``subfolder``."""
+        selector = fs.FileSelector(f"{self.path}/{subfolder}", allow_not_found=True, recursive=True)
+        files = [entry for entry in self.filesystem.get_file_info(selector) if entry.is_file]
+        return pa.record_batch(
+            {
+                "object_key": pa.array([file.path[len(self.path) + 1 :] for file in files], pa.string()),
+                "size_bytes": pa.array([file.size for file in files], pa.int64()),
+                "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+            }
+        )
+
+
+def open_folder(spark: SparkSession, root: str) -> Folder:
+    """The folder that Spark would take ``root`` for, reached with Spark's own S3 settings."""
+    if root.startswith(("s3://", "s3a://")):
+        settings = _hadoop_settings(spark)
+        options = {option: settings.get(name) or None for option, name in _S3_SETTINGS.items()}
+        return Folder(fs.S3FileSystem(**options), root.partition("://")[2].rstrip("/"))
+    uri = _qualified(spark, root)
+    if uri.startswith("file:"):
+        return Folder(fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", uri))
+    return Folder(*fs.FileSystem.from_uri(uri))
 
 
-def read_folder(spark: SparkSession, root: str, name_glob: str = "*") -> DataFrame:
-    """One row per file below ``root``: its relative ``object_key``, size, age and bytes.
+def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+    """The visible files in the given ``subfolders`` of ``root``, or in all, with keys relative to it.
 
-    Files are opened only if ``file_bytes`` is used, and filters on ``object_key`` prune them
-    before the scan. Spark leaves out files of zero bytes and names that start with ``_`` or ``.``,
-    which is where unfinished output lies. A folder that doesn't exist has no files.
+    Each subfolder is listed inside a task, so the listing is never held in one place, and an object
+    store is asked once per thousand keys instead of once per day folder.
     """
-    if not exists(spark, root):
-        return empty_table(spark, _FOLDER_SCHEMA)
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob)
-    folder = re.sub(_SCHEME_AND_HOST, "", qualified(spark, root)).rstrip("/")
-    path = percent_decode(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
-    return files.select(
-        F.substr(path, F.lit(len(folder) + 2)).alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
+    folder = open_folder(spark, root)
+    names = folder.subfolders() if subfolders is None else list(subfolders)
+    if not names:
+        return empty_table(spark, _LISTING_SCHEMA)
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(folder.files_below, batch["name"].to_pylist())
 
+    listing = spark.createDataFrame(pa.table({"name": names})).mapInArrow(list_subfolders, _LISTING_SCHEMA)
+    return listing.where(~F.col("object_key").rlike(_HIDDEN))
 
-def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path behind a :func:`qualified` path, for use inside a task."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", uri)
-    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
+def read_files(spark: SparkSession, root: str, name_glob: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+    """The relative ``object_key`` and the ``file_bytes`` of the files below ``root`` or its ``subfolders``.
 
-def put_file(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
-    """Write a whole file under a hidden name, then give it its own, so a retry is harmless."""
-    folder = posixpath.dirname(path)
-    filesystem.create_dir(folder)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    with filesystem.open_output_stream(unfinished) as stream:
-        stream.write(content)
-    filesystem.move(unfinished, path)
+    Files are opened only if ``file_bytes`` is used, and filters on ``object_key`` prune them before
+    the scan. Hidden files and files of zero bytes are left out. An absent folder has no files.
+    """
+    paths = [root] if subfolders is None else [f"{root}/{_escape_glob(name)}" for name in subfolders]
+    paths = [path for path in paths if exists(spark, path)]
+    if not paths:
+        return empty_table(spark, "object_key string, file_bytes binary")
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob)
+    root_path = re.sub(_SCHEME_AND_HOST, "", _qualified(spark, root)).rstrip("/")
+    file_path = percent_decode(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
+    key = F.substr(file_path, F.lit(len(root_path) + 2))
+    return files.select(key.alias("object_key"), F.col("content").alias("file_bytes"))
 
 
 def land_files(files: DataFrame, root: str) -> int:
@@ -98,16 +130,55 @@ def land_files(files: DataFrame, root: str) -> int:
     Rows without bytes are left out, as are keys that a folder cannot hold or that would lead out
     of ``root``.
     """
-    uri = qualified(files.sparkSession, root)
+    folder = open_folder(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, folder = task_filesystem(uri)
         for batch in batches:
-            for key, content in zip(batch["object_key"], batch["file_bytes"]):
-                put_file(filesystem, f"{folder}/{key.as_py()}", content.as_py())
+            for key, content in zip(batch["object_key"].to_pylist(), batch["file_bytes"]):
+                with folder.create(key) as stream:
+                    stream.write(content.as_buffer())
             yield batch.select(["object_key"])
 
     overlong = F.exists(F.split("object_key", "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
     writable = F.col("file_bytes").isNotNull() & ~F.col("object_key").rlike(_UNSAFE_KEY) & ~overlong
     landing = files.where(writable).select("object_key", "file_bytes")
     return landing.mapInArrow(write, "object_key string").count()
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so joins with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists or a glob matches anything. Storage errors are raised, not hidden."""
+    filesystem, location = _hadoop_path(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in the shared folder, removed again when the block ends without an error."""
+    folder = scratch_folder(spark, label)
+    yield folder
+    filesystem, location = _hadoop_path(spark, folder)
+    filesystem.delete(location, True)
+
+
+def _escape_glob(name: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute and given its scheme, as Spark resolves it."""
+    filesystem, location = _hadoop_path(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(_hadoop_settings(spark)), location

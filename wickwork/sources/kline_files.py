@@ -7,19 +7,19 @@ the two columns as they are stored. Coercing, checking and cleaning are Spark ex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.keys import KLINES_PREFIX, SERIES_DAY, key_below, parse_day_key
+from wickwork.functions.keys import DATA_FILE, KLINES_PREFIX, SERIES_DAY, key_below, parse_day_key
 from wickwork.functions.numbers import nan_to_null, parse_decimal
 from wickwork.functions.times import is_whole_minute, is_within_day
 from wickwork.operators.candles import keep_first
 from wickwork.operators.shaping import evaluate_once
-from wickwork.sources.files import read_folder
+from wickwork.sources.files import read_files
 
 REQUIRED_COLUMNS = ("close", "open_time")
 
@@ -39,12 +39,14 @@ def with_day_columns(files: DataFrame, prefix: str = KLINES_PREFIX) -> DataFrame
     return files.withColumns(parse_day_key(key_below("object_key", prefix)))
 
 
-def scan_kline_files(spark: SparkSession, root: str) -> DataFrame:
+def scan_kline_files(spark: SparkSession, root: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """The day files below ``root``, the folder that holds the ``symbol=`` folders.
 
-    Stray keys are ignored. Filters on the series or date prune files before they are read.
+    With ``symbols``, only their folders are listed. Stray keys are ignored. Filters on the series
+    or date prune files before they are read.
     """
-    files = read_folder(spark, root, "data.parquet").withColumns(parse_day_key("object_key"))
+    subfolders = None if symbols is None else [f"symbol={symbol}" for symbol in set(symbols)]
+    files = read_files(spark, root, DATA_FILE, subfolders).withColumns(parse_day_key("object_key"))
     return files.where(F.col("file_date").isNotNull())
 
 
@@ -80,11 +82,6 @@ def file_candles(checked: DataFrame) -> DataFrame:
     return keep_first(rows.where(F.col("open_time").isNotNull())).drop("row_id")
 
 
-def candle_count() -> Column:
-    """How many clean candles a checked file holds."""
-    return F.size(F.array_distinct(F.array_compact("candles.open_time"))).cast("bigint")
-
-
 def _coerce_candle(row: Column) -> Column:
     def number(cell: Column) -> Column:
         return F.coalesce(cell["whole"].cast("double"), nan_to_null(cell["real"]), parse_decimal(cell["text"]))

@@ -2,42 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from wickwork.functions.keys import SERIES_DAY, SYMBOL_DAY
 from wickwork.operators.returns import FEATURE_HORIZONS, HORIZONS, return_column
 from wickwork.sources.datasets import Layout
 
-_SERIES_DAY = "symbol string, bar_interval string, file_date date"
 
-CANDLES = Layout(f"{_SERIES_DAY}, open_time bigint, close double", SERIES_DAY, ["open_time"])
+def _return_columns(horizons: Iterable[int]) -> str:
+    return ", ".join(f"{return_column(horizon)} float" for horizon in horizons)
+
+
+CANDLES = Layout(
+    "symbol string, bar_interval string, file_date date, open_time bigint, close double",
+    keys=SERIES_DAY,
+    order=["open_time"],
+)
 
 # Returns hardly ever repeat within a day, so building dictionaries for them is wasted work.
 TARGETS = Layout(
-    f"{_SERIES_DAY}, open_time bigint, " + ", ".join(f"{return_column(h)} float" for h in HORIZONS),
-    SERIES_DAY,
-    ["open_time"],
+    f"symbol string, bar_interval string, file_date date, open_time bigint, {_return_columns(HORIZONS)}",
+    keys=SERIES_DAY,
+    order=["open_time"],
     dictionary_encoding=False,
 )
 
 # Trades as delivered: in archive order, repeats included. The line number itself is not stored.
 RAW_TRADES = Layout(
-    "symbol string, file_date date, transact_time bigint, price double, quantity double, "
-    "is_buyer_maker boolean",
-    SYMBOL_DAY,
-    ["line_no"],
+    "symbol string, file_date date, transact_time bigint, price double, quantity double, is_buyer_maker boolean",
+    keys=SYMBOL_DAY,
+    order=["line_no"],
 )
 
 TRADES = Layout(
-    "symbol string, agg_trade_id bigint, file_date date, transact_time bigint, price double, "
-    "quantity double, is_buyer_maker boolean",
-    SYMBOL_DAY,
-    ["transact_time", "agg_trade_id"],
+    "symbol string, agg_trade_id bigint, file_date date, transact_time bigint, price double, quantity double, "
+    "is_buyer_maker boolean",
+    keys=SYMBOL_DAY,
+    order=["transact_time", "agg_trade_id"],
 )
 
 FEATURES = Layout(
     "symbol string, file_date date, open_time bigint, trade_count bigint, volume double, vwap double, "
-    "buy_share double, " + ", ".join(f"{return_column(h)} float" for h in FEATURE_HORIZONS),
-    SYMBOL_DAY,
-    ["open_time"],
+    f"buy_share double, {_return_columns(FEATURE_HORIZONS)}",
+    keys=SYMBOL_DAY,
+    order=["open_time"],
+    dictionary_encoding=False,
 )
 
-SIZE_SUMMARIES = Layout("symbol string, file_date date, sketch binary", ["file_date"], ["symbol"], one_file=False)
+SIZE_SUMMARIES = Layout("symbol string, file_date date, sketch binary", keys=["file_date"], order=["symbol"])

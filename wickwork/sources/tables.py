@@ -15,8 +15,7 @@ SCHEMAS = {
     ),
     "kline_files": "object_key string, file_bytes binary",
     "kline_fixes": (
-        "fix_id bigint, symbol string, bar_interval string, open_time bigint, close double, "
-        "received_at timestamp_ntz"
+        "fix_id bigint, symbol string, bar_interval string, open_time bigint, close double, received_at timestamp_ntz"
     ),
     "agg_trades": (
         "agg_trade_id bigint, symbol string, file_date date, price double, quantity double, "
@@ -39,9 +38,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw table ``name`` of ``data_dir``, read with its declared schema."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`scan_table`, with a small table of documents spread over all cores for decoding."""
+    rows = scan_table(spark, data_dir, name)
     return use_all_cores(rows) if name in _DOCUMENT_TABLES else rows
 
 

@@ -2,8 +2,10 @@
 
 All four work the same way. Time is cut into blocks, arriving rows are appended to their block in a
 journal, and each block that a batch touches is derived afresh from its journal. So a batch costs as
-much as its blocks hold, however long the history is; choose ``block_ms`` shorter for more frequent
-triggers, and keep it for the life of a table. A repeated batch looks like one more replay.
+much as its blocks hold, however long the history is. A repeated batch looks like one more replay.
+
+Hourly blocks suit frequent triggers, and daily ones suit catching up on history. ``block_ms`` must
+stay the same for the life of a table.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.analytics.trades import bar_prices, trade_minute
 from wickwork.functions.numbers import is_finite, sum_where
-from wickwork.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, floor_time
+from wickwork.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time
 from wickwork.operators.candles import has_valid_time
 from wickwork.operators.sequences import block_sessions, stitch_sessions
 from wickwork.operators.shaping import distinct_values
 from wickwork.operators.timeline import in_own_block, with_margins
-from wickwork.operators.trades import TRADE, is_buy, notional, usable_trades
+from wickwork.operators.trades import TRADE, is_buy, notional, usable_trades, without_replays
 from wickwork.session import checkpoint
 from wickwork.sources.datasets import Dataset, Layout
 from wickwork.streaming.batches import start_batches, state_table
@@ -35,24 +37,34 @@ _BURST_MEASURES = {"trade_count": F.sum, "notional": F.sum, "low": F.min, "high"
 
 
 def _by_block(columns: str, time: str) -> Layout:
-    return Layout(f"symbol string, {columns}, block bigint", ["block"], ["symbol", time], one_file=False)
+    return Layout(f"symbol string, {columns}, block bigint", keys=["block"], order=["symbol", time])
 
 
 _BARS = _by_block(
-    "open_time bigint, open double, high double, low double, close double, volume double, trade_count bigint", "open_time"
+    "open_time bigint, open double, high double, low double, close double, volume double, trade_count bigint",
+    time="open_time",
+)
+_FLOW = _by_block(
+    "window_start bigint, trade_count bigint, buy_notional double, sell_notional double",
+    time="window_start",
 )
-_FLOW = _by_block("window_start bigint, trade_count bigint, buy_notional double, sell_notional double", "window_start")
 _BURSTS = _by_block(
-    "start bigint, end bigint, trade_count bigint, notional double, low double, high double, at_edge boolean", "start"
+    "start bigint, end bigint, trade_count bigint, notional double, low double, high double, at_edge boolean",
+    time="start",
+)
+_ALERTS = _by_block(
+    "agg_trade_id bigint, transact_time bigint, price double, low double, high double",
+    time="transact_time",
 )
-_ALERTS = _by_block("agg_trade_id bigint, transact_time bigint, price double, low double, high double", "transact_time")
 
 
-def start_minute_bars(trades: DataFrame, root: str, every: str | None = None, block_ms: int = DAY_MS) -> StreamingQuery:
+def start_minute_bars(
+    trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS
+) -> StreamingQuery:
     """Maintain one-minute candles, opened and closed by trade order rather than by arrival."""
 
     def bars(journal: DataFrame) -> DataFrame:
-        minutes = journal.distinct().groupBy("block", "symbol", trade_minute())
+        minutes = without_replays(journal).groupBy("block", "symbol", trade_minute())
         return minutes.agg(*bar_prices(), F.sum("quantity").alias("volume"), F.count("*").alias("trade_count"))
 
     return _maintain(_in_blocks(trades, block_ms), root, _BARS, bars, every)
@@ -63,17 +75,27 @@ def read_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     return Dataset(spark, root, _BARS).read().drop("block")
 
 
-def start_sliding_flow(trades: DataFrame, root: str, every: str | None = None, block_ms: int = DAY_MS) -> StreamingQuery:
-    """Maintain buying and selling turnover over 15-minute windows that start every five minutes."""
+def start_sliding_flow(
+    trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS
+) -> StreamingQuery:
+    """Maintain buying and selling turnover over 15-minute windows that start every five minutes.
+
+    Trades are summed into five-minute panes first, and only the panes count towards three windows.
+    """
     overlap_ms = FLOW_WINDOW_MS - FLOW_SLIDE_MS
-    sums = {"trade_count": F.count("*"), "buy_notional": sum_where(is_buy(), notional()), "sell_notional": sum_where(~is_buy(), notional())}
+    sums = {
+        "trade_count": F.count("*"),
+        "buy_notional": sum_where(is_buy(), notional()),
+        "sell_notional": sum_where(~is_buy(), notional()),
+    }
 
     def windows(journal: DataFrame) -> DataFrame:
-        panes = journal.distinct().groupBy("block", "symbol", floor_time("transact_time", FLOW_SLIDE_MS).alias("pane"))
-        starts = F.explode(F.sequence(F.col("pane") - overlap_ms, "pane", F.lit(FLOW_SLIDE_MS)))
+        starts = F.sequence(F.col("pane") - overlap_ms, "pane", F.lit(FLOW_SLIDE_MS))
         return (
-            panes.agg(*(total.alias(name) for name, total in sums.items()))
-            .withColumn("window_start", starts)
+            without_replays(journal)
+            .groupBy("block", "symbol", floor_time("transact_time", FLOW_SLIDE_MS).alias("pane"))
+            .agg(*(total.alias(name) for name, total in sums.items()))
+            .withColumn("window_start", F.explode(starts))
             .where(in_own_block("window_start", block_ms))
             .groupBy("block", "symbol", "window_start")
             .agg(*(F.sum(name).alias(name) for name in sums))
@@ -87,7 +109,7 @@ def read_sliding_flow(spark: SparkSession, root: str) -> DataFrame:
     return Dataset(spark, root, _FLOW).read().drop("block")
 
 
-def start_bursts(trades: DataFrame, root: str, every: str | None = None, block_ms: int = DAY_MS) -> StreamingQuery:
+def start_bursts(trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS) -> StreamingQuery:
     """Maintain the runs of trades that follow each other within five seconds.
 
     Trades of one five-second cell always share a burst. They are summed up first, which bounds what
@@ -96,7 +118,7 @@ def start_bursts(trades: DataFrame, root: str, every: str | None = None, block_m
 
     def bursts(journal: DataFrame) -> DataFrame:
         cells = (
-            journal.distinct()
+            without_replays(journal)
             .groupBy("block", "symbol", floor_time("transact_time", BURST_GAP_MS).alias("cell"))
             .agg(
                 F.min("transact_time").alias("start"),
@@ -121,7 +143,7 @@ def read_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_range_alerts(
-    trades: DataFrame, klines: DataFrame, root: str, every: str | None = None, block_ms: int = DAY_MS
+    trades: DataFrame, klines: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS
 ) -> StreamingQuery:
     """Maintain an alert for each trade priced outside its minute's candle, whichever comes first.
 
@@ -131,17 +153,19 @@ def start_range_alerts(
         "symbol", "row_id", "open_time", "low", "high", floor_time("open_time", block_ms).alias("block")
     )
     priced = _in_blocks(trades, block_ms).select(*TRADE, "transact_time", "price", "block", trade_minute())
-    minute = ["block", "symbol", "open_time"]
+    minute, is_candle = ["block", "symbol", "open_time"], F.col("row_id").isNotNull()
 
     def alerts(journal: DataFrame) -> DataFrame:
-        is_candle = F.col("row_id").isNotNull()
-        ranges = journal.where(is_candle).groupBy(minute).agg(*(F.min_by(name, "row_id").alias(name) for name in ("low", "high")))
-        traded = journal.where(~is_candle).select(priced.columns).distinct()
-        outside = is_finite("low") & is_finite("high") & ~F.col("price").between(F.col("low"), F.col("high"))
-        return traded.join(ranges, minute).where(outside)
+        ranges = (
+            journal.where(is_candle)
+            .groupBy(minute)
+            .agg(F.min_by("low", "row_id").alias("low"), F.min_by("high", "row_id").alias("high"))
+            .where(is_finite("low") & is_finite("high"))
+        )
+        traded = without_replays(journal.where(~is_candle).select(priced.columns))
+        return traded.join(ranges, minute).where(~F.col("price").between(F.col("low"), F.col("high")))
 
-    events = priced.unionByName(candles, allowMissingColumns=True)
-    return _maintain(events, root, _ALERTS, alerts, every, may_empty=True)
+    return _maintain(priced.unionByName(candles, allowMissingColumns=True), root, _ALERTS, alerts, every)
 
 
 def read_range_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -156,26 +180,15 @@ def _in_blocks(trades: DataFrame, block_ms: int, after_ms: int = 0) -> DataFrame
 
 
 def _maintain(
-    events: DataFrame,
-    root: str,
-    layout: Layout,
-    derive: Callable[[DataFrame], DataFrame],
-    every: str | None,
-    *,
-    may_empty: bool = False,
+    events: DataFrame, root: str, layout: Layout, derive: Callable[[DataFrame], DataFrame], every: str | None
 ) -> StreamingQuery:
-    """Journal ``events`` and replace each touched block of the table with ``derive`` of its journal.
-
-    ``may_empty`` says that further events can take all of a block's rows away again.
-    """
+    """Journal ``events`` and replace each touched block of the table with ``derive`` of its journal."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        journal, table = state_table(batch, root, "journal", "block"), Dataset(batch.sparkSession, root, layout)
+        journal = state_table(batch, root, "journal", "block")
         journal.append(batch)
-        derived = derive(journal.read(distinct_values(batch, "block")))
-        if may_empty:
-            derived = checkpoint(derived)
-            table.replace_with_no_rows(batch.select("block").distinct().subtract(derived.select("block").distinct()))
-        table.replace(derived)
+        touched = checkpoint(batch.select("block").distinct())
+        derived = derive(journal.read(distinct_values(touched, "block")))
+        Dataset(batch.sparkSession, root, layout).replace(derived, touched)
 
     return start_batches(events, root, apply_batch, every)
