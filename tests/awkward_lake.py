@@ -136,7 +136,7 @@ def _kline_fixes(_: random.Random) -> Iterator[dict]:
     yield from (fix(time, 1.0) for time in [*ODD_TIMES, NOON + 1, -MINUTE])
     yield from (fix(NOON + step * MINUTE, close, "LONEUSDT") for step, close in enumerate(ODD_NUMBERS))
     yield from (fix(MIDNIGHTS[1], 1.0, symbol) for symbol in ODD_SYMBOLS)
-    yield fix(NOON + 30 * DAY, 1.0, "NEWUSDT")
+    yield from (fix(time, 1.0, "NEWUSDT") for time in [0, NOON + 30 * DAY, at("9999-12-31T23:59")])
 
 
 def _agg_trades(chance: random.Random) -> Iterator[dict]:

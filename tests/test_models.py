@@ -177,6 +177,17 @@ def test_planted_faults_are_flagged_and_normal_minutes_are_not(spark):
     assert flagged == [("QUIET", BORDER + minute * MINUTE, reason) for minute, reason in planted.items()]
 
 
+def test_a_stuck_feed_is_flagged_unless_the_pair_never_moves(spark):
+    chance = random.Random(8)
+    closes = [100.0 if 300 <= minute < 312 else chance.gauss(100, 0.02) for minute in range(600)]
+    klines = [kline(BORDER + minute * MINUTE, close, "LIVELY") for minute, close in enumerate(closes)]
+    klines += [kline(BORDER + minute * MINUTE, 1.0, "PEGGED") for minute in range(600)]
+    no_trades = distinct_trades(frame(spark, "agg_trades", []))
+    scored = unusual_minutes(minute_prices(frame(spark, "klines", klines)), no_trades)
+    flagged = rows(scored.where("is_unusual"), "symbol", "open_time", "reason")
+    assert flagged == [("LIVELY", BORDER + minute * MINUTE, "stuck_close") for minute in range(307, 312)]
+
+
 def test_every_minute_with_a_price_or_a_trade_is_scored(spark, lake):
     scored = models.unusual_trading_minutes(spark, lake).toArrow()
     minute = ["symbol", "open_time"]

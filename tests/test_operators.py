@@ -1,23 +1,41 @@
 """The skew-safe building blocks, forced onto the paths that only large inputs take."""
 
 import random
+import shutil
 import statistics
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from tests.building import frame, trade
+from tests.awkward_lake import MIDNIGHTS
+from tests.building import frame, raw_table, trade
 from tests.comparing import assert_same_table, defined, rows
 from wickwork.analytics.comovement import correlated_peers, correlation_groups
+from wickwork.analytics.trades import markouts, minute_features, notional_bars, rolling_vwap
 from wickwork.operators.components import component_roots
 from wickwork.operators.medians import exact_median
 from wickwork.operators.neighbours import nearest_neighbours
-from wickwork.operators.shaping import join_summary, prune_to_days
+from wickwork.operators.shaping import join_summary, prune_to_days, prune_to_keys
 from wickwork.operators.trades import without_replays
-from wickwork.queries.shared import read_prices
+from wickwork.queries.shared import read_prices, read_usable_trades
+
+
+@pytest.fixture(scope="module")
+def crowded_lake(awkward_lake, tmp_path_factory):
+    """The awkward lake, with a third of its trades in the two milliseconds around one midnight."""
+    folder = shutil.copytree(awkward_lake, tmp_path_factory.mktemp("crowded") / "lake")
+    trades, chance = pq.read_table(folder / "agg_trades.parquet"), random.Random(9)
+    crowd = [
+        trade(2**40 + number, MIDNIGHTS[1] - chance.randint(0, 1), chance.randint(99, 101), "ADAUSDT", quantity=7.0)
+        for number in range(len(trades) // 2)
+    ]
+    pq.write_table(pa.concat_tables([trades, raw_table("agg_trades", crowd)]), folder / "agg_trades.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000])
@@ -38,6 +56,24 @@ def test_replays_go_whether_or_not_their_stretches_can_be_broadcast(spark, max_b
     assert_same_table(without_replays(trades, max_broadcast_bytes), frame(spark, "agg_trades", once))
 
 
+@pytest.mark.parametrize(
+    ("name", "compute"),
+    [
+        ("minute_trade_features", minute_features),
+        ("trade_markouts", markouts),
+        ("rolling_trade_vwap", rolling_vwap),
+        ("notional_bars", notional_bars),
+    ],
+)
+def test_a_crowded_moment_is_split_without_changing_the_result(spark, crowded_lake, name, compute):
+    assert_same_table(compute(read_usable_trades(spark, crowded_lake), max_block_rows=100), defined(name, crowded_lake))
+
+
+@pytest.mark.parametrize(("max_broadcast_bytes", "kept"), [(0, 10), (1_000, 3)])
+def test_rows_are_pruned_only_by_keys_that_can_be_broadcast(spark, max_broadcast_bytes, kept):
+    assert rows(prune_to_keys(spark.range(10), spark.range(3), max_broadcast_bytes)) == rows(spark.range(kept))
+
+
 @pytest.mark.parametrize(("max_listed", "kept"), [(2, 2), (1, 4)])
 def test_pruning_keeps_at_least_the_wanted_days(spark, max_listed, kept):
     days = [(symbol, date(2024, 1, 1) + timedelta(n)) for n in range(3) for symbol in "AB"]

@@ -93,6 +93,14 @@ def test_a_late_first_candle_withdraws_an_alert(spark, tmp_path):
         assert len(rows(trades.read_range_alerts(spark, root))) == alerts
 
 
+def test_a_table_cannot_change_its_block_length(spark, tmp_path):
+    root = str(tmp_path / "bars")
+    traded = deliver(spark, tmp_path, "agg_trades", [raw_table("agg_trades", [trade(1, NOON)])])
+    trades.start_minute_bars(traded, root).awaitTermination()
+    with pytest.raises(ValueError, match="another block_ms"):
+        trades.start_minute_bars(traded, root, **HALF_HOURS)
+
+
 def test_neither_an_older_nor_a_bad_archive_replaces_a_day(spark, tmp_path):
     root, day = str(tmp_path / "trades"), day_of(NOON)
     downloads = {2: [trade_line(2, NOON + 1), trade_line(1, NOON)], 1: [trade_line(1, NOON)], 3: ["garbled"]}

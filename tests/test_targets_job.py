@@ -128,6 +128,8 @@ def test_a_folder_source_rejects_bad_files_and_ignores_strays(spark, tmp_path):
         f"{folder(DAYS[0])}/data.parquet": parquet_bytes(open_time=[str(MIDNIGHT - MINUTE)], close=["2"]),
         f"{folder(DAYS[1])}/data.parquet": parquet_bytes(open_time=[MIDNIGHT]),
         f"{folder(DAYS[2])}/data.parquet": parquet_bytes(open_time=[], close=[]),
+        f"{folder(DAYS[3])}/data.parquet": b"",
+        f"{folder(DAYS[4])}/old-data.parquet": b"stray",
         f"{folder('bad')}/data.parquet": b"stray",
         "symbol=AAAUSDT/notes.txt": b"stray",
     }
@@ -138,10 +140,11 @@ def test_a_folder_source_rejects_bad_files_and_ignores_strays(spark, tmp_path):
         return run_targets(spark, str(tmp_path / "raw files"), str(tmp_path), from_files=True, **options)
 
     first = run()
-    assert rows(first.quarantine, "file_date", "status", "missing") == [(DAYS[1], "missing_columns", "close")]
-    assert rows(run_totals(first.report)) == [(3, 2, 0, 1, 1)]
-    assert rows(run_totals(run().report)) == [(3, 0, 2, 1, 0)]
-    assert run(symbols=["AAAUSDT", "ABSENT", "*"]).totals == (3, 0, 2, 1, 0)
+    rejected = [(DAYS[1], "missing_columns", "close"), (DAYS[3], "unreadable", None)]
+    assert rows(first.quarantine, "file_date", "status", "missing") == rejected
+    assert rows(run_totals(first.report)) == [(4, 2, 0, 2, 1)]
+    assert rows(run_totals(run().report)) == [(4, 0, 2, 2, 0)]
+    assert run(symbols=["AAAUSDT", "ABSENT", "*"]).totals == (4, 0, 2, 2, 0)
 
 
 def test_late_days_repair_only_the_day_before_them(spark, tmp_path):

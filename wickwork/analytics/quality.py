@@ -30,9 +30,18 @@ from wickwork.functions.times import (
 from wickwork.operators.candles import CANDLE, CANDLE_VALUES, fix_fault, has_valid_time
 from wickwork.operators.returns import HORIZONS, MAX_HORIZON, each_of
 from wickwork.operators.sequences import block_sessions, find_gaps, stitch_sessions
-from wickwork.operators.shaping import evaluate_once
+from wickwork.operators.shaping import evaluate_once, prune_to_keys
 from wickwork.operators.timeline import close_at, with_nearby_closes
-from wickwork.operators.trades import TRADE, TRADE_ORDER, TRADE_VALUES
+from wickwork.operators.trades import (
+    STRETCH_NUMBERS,
+    TRADE,
+    TRADE_ORDER,
+    TRADE_VALUES,
+    numbers_seen,
+    stretch_start,
+    trade_minute,
+)
+from wickwork.session import checkpoint
 
 COARSE_INTERVAL_MINUTES = {"5m": 5, "15m": 15, "1h": 60, "1d": 1440}
 _TRADE_ID_BLOCK_BITS = 18
@@ -162,18 +171,43 @@ def zero_return_causes(candles: DataFrame) -> DataFrame:
 
 
 def trade_id_gaps(trades: DataFrame) -> DataFrame:
-    """Holes in each symbol's running trade numbers. All stored rows count, usable or not."""
-    numbered = trades.groupBy(TRADE).agg(F.max("transact_time").alias("transact_time"))
-    gaps = find_gaps(numbered, ["symbol"], "agg_trade_id", 1, F.shiftright("agg_trade_id", _TRADE_ID_BLOCK_BITS))
-    first, last = F.col("before.agg_trade_id") + 1, F.col("after.agg_trade_id") - 1
-    return gaps.select(
-        "symbol",
-        first.alias("first_missing"),
-        last.alias("last_missing"),
-        (last - first + 1).alias("missing_count"),
-        F.col("before.transact_time").alias("time_before"),
-        F.col("after.transact_time").alias("time_after"),
+    """Holes in each symbol's running trade numbers. All stored rows count, usable or not.
+
+    The holes are found from one bit per number. A second pass fetches the times of just the trades
+    on their borders.
+    """
+    holes = checkpoint(_number_holes(trades))
+    borders = holes.select("symbol", F.explode(F.array("before", "after")).alias("agg_trade_id"))
+    times = prune_to_keys(trades, borders).dropna(subset=TRADE).groupBy(TRADE).agg(F.max("transact_time"))
+    return (
+        holes.join(times.toDF("symbol", "before", "time_before"), ["symbol", "before"])
+        .join(times.toDF("symbol", "after", "time_after"), ["symbol", "after"])
+        .select(
+            "symbol",
+            (F.col("before") + 1).alias("first_missing"),
+            (F.col("after") - 1).alias("last_missing"),
+            (F.col("after") - 1 - F.col("before")).alias("missing_count"),
+            "time_before",
+            "time_after",
+        )
+    )
+
+
+def _number_holes(trades: DataFrame) -> DataFrame:
+    """The numbers ``before`` and ``after`` each hole, from the ends of the unbroken runs in each stretch."""
+    seen, bit = F.col("seen"), F.col("bit")
+    run_starts = seen.bitwiseAND(F.bitwise_not(F.shiftleft(seen, 1)))
+    run_ends = seen.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(seen, 1)))
+    edges = (
+        trades.groupBy("symbol", stretch_start().alias("start"))
+        .agg(numbers_seen().alias("seen"))
+        .withColumn("bit", each_of(range(STRETCH_NUMBERS)))
+        .where(F.getbit(run_starts.bitwiseOR(run_ends), bit) == 1)
+        .select("symbol", (F.col("start") + bit).alias("number"), (F.getbit(run_ends, bit) == 1).alias("ends_run"))
     )
+    steps = find_gaps(edges, ["symbol"], "number", 1, block=F.shiftright("number", _TRADE_ID_BLOCK_BITS))
+    holes = steps.where("before.ends_run")
+    return holes.select("symbol", F.col("before.number").alias("before"), F.col("after.number").alias("after"))
 
 
 def check_trade_dates(trades: DataFrame) -> DataFrame:
@@ -213,7 +247,7 @@ def closes_beside_last_trades(prices: DataFrame, trades: DataFrame) -> DataFrame
 
     Replays cannot change a minute's last trade, so ``trades`` need only be usable, not distinct.
     """
-    minutes = trades.groupBy("symbol", floor_time("transact_time", MINUTE_MS).alias("open_time"))
+    minutes = trades.groupBy("symbol", trade_minute())
     last_trades = minutes.agg(F.max_by("price", F.struct(*TRADE_ORDER)).alias("last_price"))
     return prices.join(last_trades, ["symbol", "open_time"], "full")
 

@@ -1,16 +1,16 @@
-"""Trade activity set against the returns that follow it."""
+"""Trade activity set against the returns that follow it. Trades must be usable and without replays."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.analytics.trades import activity, trade_minute
+from wickwork.analytics.trades import activity
 from wickwork.functions.keys import SYMBOL_DAY
 from wickwork.functions.numbers import pearson, safe_return, simple_return, slope
 from wickwork.operators.returns import FEATURE_HORIZONS, HORIZONS, MAX_HORIZON, return_column, with_each_return
 from wickwork.operators.timeline import close_at, with_nearby_closes
-from wickwork.operators.trades import is_buy, notional
+from wickwork.operators.trades import is_buy, notional, trade_minute
 
 
 def features_with_targets(candles: DataFrame, trades: DataFrame) -> DataFrame:

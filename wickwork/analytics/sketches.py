@@ -1,4 +1,7 @@
-"""Trade statistics from mergeable sketches, whose size does not grow with a symbol's trades."""
+"""Trade statistics from mergeable sketches, whose size does not grow with a symbol's trades.
+
+Trades must be usable and without replays.
+"""
 
 from __future__ import annotations
 

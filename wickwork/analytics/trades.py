@@ -1,7 +1,7 @@
-"""Bars, features and per-trade measures. Every function takes usable trades without replays.
+"""Bars, features and per-trade measures.
 
-No window here spans a symbol or even a symbol's day. Trades are handled in short blocks of time,
-so a dominant pair is spread over as many tasks as it has blocks.
+Every function takes usable trades, in which a replay counts once. No window here spans a symbol or
+even a symbol's day, so a dominant pair is spread over as many tasks as it has blocks of trades.
 """
 
 from __future__ import annotations
@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 from wickwork.functions.keys import SYMBOL_DAY
 from wickwork.functions.numbers import simple_return, sum_where
 from wickwork.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time, minute_of_day
+from wickwork.operators.crowding import (
+    MAX_BLOCK_ROWS,
+    in_ordered_blocks,
+    with_measures_of_moment,
+    with_previous_in_minute,
+)
 from wickwork.operators.medians import exact_median
 from wickwork.operators.sequences import with_running_sums
 from wickwork.operators.shaping import join_summary
 from wickwork.operators.timeline import in_own_block, with_margins
-from wickwork.operators.trades import TRADE, TRADE_ORDER, is_buy, notional
+from wickwork.operators.trades import TRADE, TRADE_ORDER, is_buy, notional, without_replays
 
 MARKOUT_DELAYS_MS = {"markout_1s": SECOND_MS, "markout_1m": MINUTE_MS, "markout_15m": 15 * MINUTE_MS}
 
 
-def trade_minute() -> Column:
-    """The start of the trade's minute, as ``open_time``."""
-    return floor_time("transact_time", MINUTE_MS).alias("open_time")
-
-
 def bar_prices(position: str | None = None) -> list[Column]:
     """Aggregates ``open``, ``high``, ``low`` and ``close``, by trade order rather than arrival.
 
@@ -53,22 +54,18 @@ def activity() -> list[Column]:
     ]
 
 
-def minute_features(trades: DataFrame) -> DataFrame:
+def minute_features(trades: DataFrame, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Prices, volume, buying pressure and pace of each symbol's minutes with trades."""
-    in_minute = Window.partitionBy("symbol", "open_time").orderBy(*TRADE_ORDER)
-    steps = trades.select("*", trade_minute()).withColumns(
-        {
-            "position": F.row_number().over(in_minute),
-            "changed": F.col("price") != F.lag("price").over(in_minute),
-            "pause": F.col("transact_time") - F.lag("transact_time").over(in_minute),
-        }
-    )
-    return steps.groupBy("symbol", "open_time").agg(
-        *bar_prices("position"),
-        *activity(),
-        (F.max("quantity") / F.sum("quantity")).alias("largest_share"),
-        F.count_if("changed").alias("price_changes"),
-        F.max("pause").alias("longest_pause_ms"),
+    return (
+        with_previous_in_minute(trades, max_block_rows)
+        .groupBy("symbol", "open_time")
+        .agg(
+            *bar_prices("position"),
+            *activity(),
+            (F.max("quantity") / F.sum("quantity")).alias("largest_share"),
+            F.count_if(F.col("price") != F.col("previous.price")).alias("price_changes"),
+            F.max(F.col("transact_time") - F.col("previous.transact_time")).alias("longest_pause_ms"),
+        )
     )
 
 
@@ -82,7 +79,7 @@ def daily_summary(trades: DataFrame) -> DataFrame:
         (turnover / F.sum("quantity")).alias("vwap"),
         F.try_divide(sum_where(is_buy(), "notional"), turnover).alias("buy_share"),
     ]
-    sized = trades.withColumn("notional", notional())
+    sized = without_replays(trades).withColumn("notional", notional())
     days = exact_median(sized, SYMBOL_DAY, "notional", spread_by="agg_trade_id", beside=totals)
     market = F.sum("notional").over(Window.partitionBy("file_date"))
     return days.select(
@@ -97,30 +94,39 @@ def daily_summary(trades: DataFrame) -> DataFrame:
     )
 
 
-def markouts(trades: DataFrame, delays_ms: Mapping[str, int] = MARKOUT_DELAYS_MS, block_ms: int = HOUR_MS) -> DataFrame:
-    """How the price moved for each trade's taker after each delay; null beyond the last trade.
+def markouts(
+    trades: DataFrame, delays_ms: Mapping[str, int] = MARKOUT_DELAYS_MS, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
+    """How the price moved for each trade's taker after each delay; null beyond the last trade."""
+    time, block = F.col("transact_time"), Window.partitionBy("symbol", "block")
 
-    The later price is the last one in a frame that only grows, so a block takes a single pass.
-    """
-    ends = trades.groupBy("symbol").agg(F.max("transact_time").alias("last_time"))
-    context = with_margins(trades, "transact_time", block_ms, after_ms=max(delays_ms.values()))
-    block = Window.partitionBy("symbol", "block")
-    time = F.col("transact_time")
-    ends_millisecond = ~F.lead(time).over(block.orderBy(*TRADE_ORDER)).eqNullSafe(time)
-    context = context.withColumn("settled", F.when(ends_millisecond, F.col("price")))
-
-    def markout(delay_ms: int) -> Column:
-        until_then = block.orderBy(time).rangeBetween(Window.unboundedPreceding, delay_ms)
-        move = simple_return("price", F.last("settled", ignorenulls=True).over(until_then))
-        return F.when(is_buy(), 1).otherwise(-1) * move
-
-    moves = context.withColumns({name: markout(delay) for name, delay in delays_ms.items()})
-    moves = moves.where(in_own_block("transact_time", block_ms))
-    known = [F.when(time + delay <= F.col("last_time"), F.col(name)).alias(name) for name, delay in delays_ms.items()]
-    return join_summary(moves, ends, ["symbol"], spread_by="agg_trade_id").select(*TRADE, "transact_time", *known)
+    def with_later_prices(ticks: DataFrame) -> DataFrame:
+        """The later price is the last one in a frame that only grows, so a block takes a single pass."""
+        ends_millisecond = ~F.lead(time).over(block.orderBy(*TRADE_ORDER)).eqNullSafe(time)
+        latest = F.last("settled", ignorenulls=True)
+        later_prices = {
+            name: latest.over(block.orderBy(time).rangeBetween(Window.unboundedPreceding, delay))
+            for name, delay in delays_ms.items()
+        }
+        return (
+            with_margins(ticks, "transact_time", HOUR_MS, after_ms=max(delays_ms.values()))
+            .withColumn("settled", F.when(ends_millisecond, F.col("price")))
+            .withColumns(later_prices)
+            .where(in_own_block("transact_time", HOUR_MS))
+        )
+
+    def markout(name: str, delay: int) -> Column:
+        for_taker = F.when(is_buy(), 1).otherwise(-1) * simple_return("price", name)
+        return F.when(time + delay <= F.col("last_time"), for_taker).alias(name)
+
+    priced = with_measures_of_moment(trades, with_later_prices, HOUR_MS, max_block_rows)
+    ends = trades.groupBy("symbol").agg(F.max(time).alias("last_time"))
+    return join_summary(priced, ends, ["symbol"], spread_by="agg_trade_id").select(
+        *TRADE, time, *(markout(name, delay) for name, delay in delays_ms.items())
+    )
 
 
-def rolling_vwap(trades: DataFrame, window_ms: int = 5 * MINUTE_MS) -> DataFrame:
+def rolling_vwap(trades: DataFrame, window_ms: int = 5 * MINUTE_MS, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Count, volume and volume-weighted price of the window that ends at each trade.
 
     A sliding frame would re-add its whole content for every trade. With blocks as long as the
@@ -128,16 +134,7 @@ def rolling_vwap(trades: DataFrame, window_ms: int = 5 * MINUTE_MS) -> DataFrame
     also laid over the next block at the same offset, and two running sums give every window in
     linear time, without the cancellation that differences of prefix sums suffer.
     """
-    start = floor_time("transact_time", window_ms)
-    overlaid = trades.select(
-        *TRADE,
-        "transact_time",
-        "price",
-        "quantity",
-        (F.col("transact_time") - start).alias("offset"),
-        F.explode(F.array(start, start + window_ms)).alias("block"),
-    )
-    own = in_own_block("transact_time", window_ms)
+    start, own = floor_time("transact_time", window_ms), in_own_block("transact_time", window_ms)
     block = Window.partitionBy("symbol", "block")
     head = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
     tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
@@ -145,18 +142,26 @@ def rolling_vwap(trades: DataFrame, window_ms: int = 5 * MINUTE_MS) -> DataFrame
     def window_sum(value: Column) -> Column:
         return F.sum(F.when(own, value)).over(head) + F.coalesce(F.sum(F.when(~own, value)).over(tail), F.lit(0))
 
-    sums = {"window_trades": F.lit(1), "window_volume": F.col("quantity"), "turnover": notional()}
-    windows = overlaid.withColumns({name: window_sum(value) for name, value in sums.items()}).where(own)
+    def with_window_sums(ticks: DataFrame) -> DataFrame:
+        sums = {"window_trades": "trade_count", "window_volume": "quantity", "turnover": "notional"}
+        return (
+            ticks.withColumn("offset", F.col("transact_time") - start)
+            .withColumn("block", F.explode(F.array(start, start + window_ms)))
+            .withColumns({name: window_sum(F.col(value)) for name, value in sums.items()})
+            .where(own)
+        )
+
+    windows = with_measures_of_moment(trades, with_window_sums, window_ms, max_block_rows)
     vwap = (F.col("turnover") / F.col("window_volume")).alias("vwap")
     return windows.select(*TRADE, "transact_time", "window_trades", "window_volume", vwap)
 
 
-def notional_bars(trades: DataFrame, bar_units: int = 50_000, block_ms: int = 15 * MINUTE_MS) -> DataFrame:
+def notional_bars(trades: DataFrame, bar_units: int = 50_000, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Cut each symbol's trades into bars of about ``bar_units`` of turnover, never splitting one.
 
     Turnover is counted in whole units, so the running total is exact in any order of summation.
     """
-    counted = trades.withColumns({"block": floor_time("transact_time", block_ms), "units": F.floor(notional())})
+    counted = in_ordered_blocks(trades, 15 * MINUTE_MS, max_block_rows).withColumn("units", F.floor(notional()))
     running = with_running_sums(counted, ["symbol"], TRADE_ORDER, units_so_far=F.col("units"), position=F.lit(1))
     bar_no = F.call_function("div", F.col("units_so_far") - F.col("units"), F.lit(bar_units))
     return running.groupBy("symbol", bar_no.alias("bar_no")).agg(
@@ -173,7 +178,8 @@ def sweeps(trades: DataFrame) -> DataFrame:
 
     ``slippage`` is how much worse the mean price was for the taker than the best one, as a fraction.
     """
-    orders = trades.groupBy("symbol", "transact_time", "is_buyer_maker").agg(
+    moments = without_replays(trades).groupBy("symbol", "transact_time", "is_buyer_maker")
+    orders = moments.agg(
         F.count("*").alias("trade_count"),
         F.sum("quantity").alias("volume"),
         F.sum(notional()).alias("notional"),

@@ -7,15 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.analytics.trades import trade_minute
-from wickwork.functions.numbers import sum_where
+from wickwork.functions.numbers import fails, sum_where
 from wickwork.operators.shaping import join_summary
 from wickwork.operators.timeline import close_at, with_nearby_closes
-from wickwork.operators.trades import is_buy, notional
+from wickwork.operators.trades import is_buy, notional, trade_minute
 from wickwork.session import checkpoint
 
-# Each signal's least spread, in its own log units. It keeps a pair whose minutes are nearly all
-# alike from flagging its smallest deviation.
+# Each signal's least spread, which keeps a pair whose minutes are nearly all alike from flagging its
+# smallest deviation. The last one is in minutes, the others are logarithms.
 _MIN_SPREAD = {
     "trade_burst": 0.5,
     "turnover_surge": 0.5,
@@ -23,7 +22,9 @@ _MIN_SPREAD = {
     "wide_range": 0.0005,
     "off_candle": 0.0005,
     "close_jump": 0.0005,
+    "stuck_close": 1.0,
 }
+_STUCK_LOOKBACK_MINUTES = 30
 # These are ratios of prices, which mean the same for every pair.
 _PRICE_SIGNALS = ("wide_range", "off_candle", "close_jump")
 # In a normal distribution the 90th percentile lies this many standard deviations above the median.
@@ -34,11 +35,13 @@ def unusual_minutes(prices: DataFrame, trades: DataFrame, threshold: float = 6.0
     """Score every minute that has a price or a trade, and name the signal behind the score.
 
     Three signals point to manipulation: the number of trades, the turnover, and the net flow in
-    one direction. Three point to feed faults: the range of trade prices, their distance from the
-    candle, and the jump of the close. A signal's score is its distance above the pair's median in
-    robust standard deviations, so the outliers being looked for cannot mask themselves. A pair with
-    fewer than ``min_minutes`` values of a price signal is measured against the typical pair; its
-    other signals depend on its size and are not scored.
+    one direction. Four point to feed faults: the range of trade prices, their distance from the
+    candle, the jump of the close, and for how long the close has not moved at all.
+
+    A signal's score is its distance above the pair's median in robust standard deviations, so the
+    outliers being looked for cannot mask themselves. A pair with fewer than ``min_minutes`` values
+    of a price ratio is measured against the typical pair; its other signals depend on its size and
+    are not scored.
     """
     minutes = checkpoint(_signals(prices, trades))
     normal = [
@@ -61,8 +64,9 @@ def unusual_minutes(prices: DataFrame, trades: DataFrame, threshold: float = 6.0
 
 
 def _signals(prices: DataFrame, trades: DataFrame) -> DataFrame:
-    previous = close_at(-1).alias("previous")
-    candles = with_nearby_closes(prices, before=1).select("symbol", "open_time", "close", previous)
+    candles = with_nearby_closes(prices, before=_STUCK_LOOKBACK_MINUTES).select(
+        "symbol", "open_time", "close", close_at(-1).alias("previous"), _minutes_unchanged().alias("stuck_close")
+    )
     traded = trades.groupBy("symbol", trade_minute()).agg(
         F.count("*").alias("trade_count"),
         F.sum(notional()).alias("notional"),
@@ -82,9 +86,17 @@ def _signals(prices: DataFrame, trades: DataFrame) -> DataFrame:
         (high - low).alias("wide_range"),
         F.greatest(high - close, close - low).alias("off_candle"),
         F.abs(close - F.log("previous")).alias("close_jump"),
+        "stuck_close",
     )
 
 
+def _minutes_unchanged() -> Column:
+    """How many minutes in a row before this one had the very same close."""
+    back = range(_STUCK_LOOKBACK_MINUTES)
+    run_ends = [F.when(fails(close_at(-minutes - 1) == F.col("close")), minutes) for minutes in back]
+    return F.coalesce(*run_ends, F.lit(_STUCK_LOOKBACK_MINUTES)).cast("double")
+
+
 def _with_typical_price_profile(profiles: DataFrame) -> DataFrame:
     names = [f"{signal}_normal" for signal in _PRICE_SIGNALS]
     medians = {name: F.array(*(F.percentile_approx(F.col(name)[level], 0.5) for level in (0, 1))) for name in names}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.arrow import lists_to_matrix
-from wickwork.operators.returns import HORIZONS, MAX_HORIZON, return_paths
-from wickwork.operators.timeline import closes_ahead, with_nearby_closes
-from wickwork.session import checkpoint
+from wickwork.functions.arrow import lists_to_matrix, matrix_to_lists
+from wickwork.functions.times import DAY_MINUTES
+from wickwork.operators.returns import HORIZONS, MAX_HORIZON, return_matrix, return_paths
+from wickwork.operators.timeline import daily_closes
+from wickwork.session import checkpoint, local_table
 
 _SEED = 7
 _MAX_MISPLACED_SHARE = 0.02
@@ -22,7 +24,7 @@ _MAX_MISPLACED_SHARE = 0.02
 _COMPONENTS_SCHEMA = (
     "component int, horizon int, loading double, variance double, explained_share double, observations bigint"
 )
-_SCATTER_SCHEMA = "count bigint, mean array<double>, scatter array<double>, examples array<binary>"
+_PRODUCTS_SCHEMA = "products array<double>, examples array<binary>"
 
 
 def path_clusters(prices: DataFrame, clusters: int = 8) -> DataFrame:
@@ -67,57 +69,49 @@ def _measure(means: dict[int, list[float]]) -> Column:
 def principal_components(prices: DataFrame, components: int = 3) -> DataFrame:
     """The leading principal components of the prices that have all 120 returns.
 
-    Each task reduces its vectors to a mean and a scatter matrix, and Spark pools those entry by
-    entry. Only the resulting 120 x 120 matrix is collected and decomposed. There are no rows unless
-    there are more distinct vectors than components.
+    Each task reduces its vectors to one matrix of summed products, and Spark adds those up entry by
+    entry. Only that matrix is collected and decomposed. There are no rows unless there are more
+    distinct vectors than components.
     """
     spark = prices.sparkSession
-    nearby = with_nearby_closes(prices, after=MAX_HORIZON).select("close", closes_ahead(MAX_HORIZON).alias("future"))
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count, mean, scatter, examples = 0, np.zeros(MAX_HORIZON), np.zeros((MAX_HORIZON, MAX_HORIZON)), set()
-        for batch in batches:
-            close = batch["close"].to_numpy()[:, None]
-            vectors = (lists_to_matrix(batch["future"]) - close) / close
-            vectors = vectors[np.isfinite(vectors).all(axis=1)]
-            if not len(vectors):
-                continue
-            shift, centred = vectors.mean(axis=0) - mean, vectors - vectors.mean(axis=0)
-            share = len(vectors) / (count + len(vectors))
-            scatter += centred.T @ centred + count * share * np.outer(shift, shift)
-            count, mean = count + len(vectors), mean + share * shift
-            for vector in vectors:
-                if len(examples) > components:
-                    break
-                examples.add(vector.tobytes())
-        if count:
-            summary = {"count": count, "mean": mean, "scatter": scatter.ravel(), "examples": list(examples)}
-            yield pa.RecordBatch.from_pylist([summary])
-
-    tasks = checkpoint(nearby.where(F.size("future") == MAX_HORIZON).mapInArrow(summarize, _SCATTER_SCHEMA))
+    days = daily_closes(prices, after=MAX_HORIZON).select("closes")
+    tasks = checkpoint(days.mapInArrow(partial(_sum_products, examples_wanted=components + 1), _PRODUCTS_SCHEMA))
     if len(tasks.select(F.explode("examples")).distinct().take(components + 1)) <= components:
-        return spark.createDataFrame([], _COMPONENTS_SCHEMA)
+        return local_table(spark, _COMPONENTS_SCHEMA)
+
+    entries = tasks.select(F.posexplode("products")).groupBy("pos").agg(F.sum("col")).collect()
+    products = np.reshape([total for _, total in sorted(entries)], (MAX_HORIZON + 1, -1))
+    count, sums = products[0, 0], products[0, 1:]
+    covariance = (products[1:, 1:] - np.outer(sums, sums) / count) / (count - 1)
 
-    observations, covariance = _pooled_covariance(tasks)
     variances, directions = np.linalg.eigh(covariance)
     rows = []
     for component in range(1, components + 1):
-        variance, direction = float(variances[-component]), directions[:, -component]
-        loadings = (direction if direction[-1] >= 0 else -direction).tolist()
-        share = variance / float(np.trace(covariance))
-        rows += [(component, h, loading, variance, share, observations) for h, loading in zip(HORIZONS, loadings)]
-    return spark.createDataFrame(rows, _COMPONENTS_SCHEMA)
-
-
-def _pooled_covariance(tasks: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of vectors and their covariance: scatter within the tasks plus between them."""
-    means = tasks.select("count", F.posexplode("mean")).groupBy("pos")
-    means = sorted(means.agg(F.sum("count"), F.sum(F.col("count") * F.col("col")) / F.sum("count")).collect())
-    observations, overall = means[0][1], F.lit(np.array([mean for _, _, mean in means]))
-
-    shifted = tasks.withColumn("shift", F.zip_with("mean", overall, lambda own, pooled: own - pooled))
-    entries = shifted.select("count", "shift", F.posexplode("scatter"))
-    row, column = (F.col("pos") / MAX_HORIZON).cast("int"), F.col("pos") % MAX_HORIZON
-    between = F.col("count") * F.get("shift", row) * F.get("shift", column)
-    scatter = sorted(entries.groupBy("pos").agg(F.sum(F.col("col") + between)).collect())
-    return observations, np.reshape([total for _, total in scatter], (MAX_HORIZON, MAX_HORIZON)) / (observations - 1)
+        variance, direction = variances[-component], directions[:, -component]
+        loadings = direction if direction[-1] >= 0 else -direction
+        share = variance / np.trace(covariance)
+        rows += [(component, h, loading, variance, share, int(count)) for h, loading in zip(HORIZONS, loadings)]
+    return local_table(spark, _COMPONENTS_SCHEMA, rows)
+
+
+def _sum_products(batches: Iterator[pa.RecordBatch], examples_wanted: int) -> Iterator[pa.RecordBatch]:
+    """A task's summed products of returns, and a few of its vectors that differ from each other.
+
+    A 1 is put in front of each vector, so the matrix's first row holds their number and their sums.
+    """
+    products, examples = np.zeros((MAX_HORIZON + 1, MAX_HORIZON + 1)), set()
+    for batch in batches:
+        for day in batch["closes"]:
+            closes = np.full(DAY_MINUTES + MAX_HORIZON, np.nan)
+            closes[: len(day)] = day.values.to_numpy(zero_copy_only=False)
+            returns = return_matrix(closes, np.arange(DAY_MINUTES))
+            vectors = np.insert(returns[np.isfinite(returns).all(axis=1)], 0, 1.0, axis=1)
+            products += vectors.T @ vectors
+            if len(examples) < examples_wanted:
+                examples.update(vector.tobytes() for vector in vectors)
+    yield pa.record_batch(
+        {
+            "products": matrix_to_lists(products.reshape(1, -1)),
+            "examples": pa.array([sorted(examples)[:examples_wanted]], pa.list_(pa.binary())),
+        }
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wickwork.functions.arrow import lists_to_matrix
-from wickwork.session import checkpoint
+from wickwork.session import checkpoint, local_table
 
 CELL_SIZE = 1_000
 SHARD_SIZE = 20_000
@@ -39,7 +39,7 @@ def nearest_neighbours(
     """Each query's ``k`` nearest candidates by Euclidean ``distance``, with their ``place`` from 1.
 
     Both tables have the array column ``vector``. Their other columns name a row and must not clash.
-    They are scanned more than once, so pass stored or checkpointed tables.
+    ``queries`` is scanned more than once, so pass a stored or checkpointed table.
     """
     query_keys, match_keys = queries.drop(vector).columns, candidates.drop(vector).columns
     distance = StructField("distance", DoubleType())
@@ -49,9 +49,12 @@ def nearest_neighbours(
         place = F.row_number().over(Window.partitionBy(*query_keys).orderBy("distance", *match_keys))
         return matches.withColumn("place", place).where(F.col("place") <= k)
 
+    # Of candidates with the very same vector, such as those of a frozen feed, any k serve as well as all.
+    copy_no = F.row_number().over(Window.partitionBy(vector).orderBy(*match_keys))
+    candidates = checkpoint(candidates.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no"))
     pivots = _choose_pivots(candidates, vector, cell_size)
     if not len(pivots):
-        return best(queries.sparkSession.createDataFrame([], schema))
+        return best(local_table(queries.sparkSession, schema.toDDL()))
     placed = checkpoint(candidates.withColumn("cell", _nearest_pivot(pivots, vector)))
     cells = _Cells.of(placed, pivots)
 

@@ -67,17 +67,25 @@ def stored_day(context: pa.Table) -> pa.Table:
     return pa.table([day["open_time"], *np.ascontiguousarray(returns.T)], names=names)
 
 
+def return_matrix(closes: np.ndarray, starts: np.ndarray, max_horizon: int = MAX_HORIZON) -> np.ndarray:
+    """One row of returns per position in ``starts``, from ``closes`` with one entry per minute."""
+    current = closes[starts, None]
+    returns = np.lib.stride_tricks.sliding_window_view(closes[1:], max_horizon)[starts]
+    with np.errstate(all="ignore"):
+        returns -= current
+        returns /= current
+    return returns
+
+
 def _day_returns(context: pa.Table, max_horizon: int) -> tuple[pa.Table, np.ndarray]:
     """The day's own candles and their returns, with one matrix column per horizon."""
     slots = context["slot"].to_numpy()
     closes = np.full(DAY_MINUTES + max_horizon, np.nan)
     closes[slots] = context["close"].to_numpy()
     is_own = slots < DAY_MINUTES
-    paths = np.lib.stride_tricks.sliding_window_view(closes, max_horizon + 1)[slots[is_own]]
-    current, later = paths[:, :1], paths[:, 1:]
-    with np.errstate(all="ignore"):
-        returns = (later - current) / current
-        returns[~np.isfinite(returns)] = 0.0
+    returns = return_matrix(closes, slots[is_own], max_horizon)
+    returns[~np.isfinite(returns)] = 0.0
+    with np.errstate(over="ignore"):
         return context.filter(is_own), returns.astype(np.float32)
 
 

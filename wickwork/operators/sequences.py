@@ -35,6 +35,8 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """``combine`` what the key's earlier blocks add up to with the running value of the row's own."""
+    # The join would add this test to one side only, and the two could not share their earlier shuffles.
+    rows = rows.where(F.col("block").isNotNull())
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy(*keys, "block").agg(*(aggregate(value).alias(name) for name, value in values.items()))
     carried = F.struct(*(aggregate(name).over(earlier_blocks).alias(name) for name in values))

@@ -56,6 +56,13 @@ def join_summary(
     return salted.join(copies, [*keys, "salt"]).drop("salt")
 
 
+def prune_to_keys(rows: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Discard the rows outside ``keys``, a stored table, if it is small enough to do so without a shuffle."""
+    if size_in_bytes(keys) > max_broadcast_bytes:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def distinct_values(rows: DataFrame, column: ColumnOrName) -> list:
     """The sorted values of a column that the calendar or a setting bounds, such as dates.
 
@@ -70,16 +77,17 @@ def prune_to_days(rows: DataFrame, days: DataFrame, max_listed: int = _MAX_LISTE
     The result may still hold other rows. The filter is made of literals, so it prunes files before
     they are read. It names the dates, and up to ``max_listed`` days it also names each day's hash.
     """
-    day_hash = f"xxhash64({', '.join(days.columns)})"
-    listed = days.selectExpr("file_date", f"{day_hash} AS day_hash").distinct().take(max_listed + 1)
+    # Dates travel as text, because Python's dates end with the year 9999 and Spark's do not.
+    date, day_hash = F.col("file_date").cast("string"), f"xxhash64({', '.join(days.columns)})"
+    listed = days.select(date.alias("date"), F.expr(day_hash).alias("hash")).distinct().take(max_listed + 1)
     if not listed:
         return rows.limit(0)
     if len(listed) > max_listed:
-        dates = distinct_values(days, "file_date")
+        dates = distinct_values(days, date)
     else:
-        dates = sorted({day.file_date for day in listed})
-        rows = rows.where(_is_among(day_hash, [f"{day.day_hash}L" for day in listed]))
-    return rows.where(_is_among("file_date", [f"DATE '{date}'" for date in dates]))
+        dates = sorted({day.date for day in listed})
+        rows = rows.where(_is_among(day_hash, [f"{day.hash}L" for day in listed]))
+    return rows.where(_is_among("file_date", [f"DATE '{text}'" for text in dates]))
 
 
 def _is_among(expression: str, literals: Sequence[str]) -> Column:

@@ -43,13 +43,11 @@ def in_own_day(before: int = 0) -> Column:
     return F.col("slot").between(before, before + DAY_MINUTES - 1)
 
 
-def with_nearby_closes(candles: DataFrame, *, before: int = 0, after: int = 0) -> DataFrame:
-    """Prepare clean one-minute candles for any number of :func:`close_at` lookups, with one shuffle.
+def daily_closes(candles: DataFrame, *, before: int = 0, after: int = 0) -> DataFrame:
+    """One row per ``symbol`` and ``file_date`` of clean one-minute candles, with its :func:`day_context`.
 
-    Each day's closes are laid out in an array with one entry per minute, null in the gaps, so a
-    lookup is an index and can never hit a neighbouring minute. Generated code passes that array by
-    reference; select the lookups before any further shuffle. The rows come partitioned by
-    ``symbol`` and ``file_date``, so a step that groups by both needs none.
+    ``minutes`` lists those rows in time order. ``closes`` has one entry per slot up to the last of
+    them, null in the gaps.
     """
     values = [name for name in candles.columns if name not in SYMBOL_DAY]
 
@@ -64,11 +62,21 @@ def with_nearby_closes(candles: DataFrame, *, before: int = 0, after: int = 0) -
         .groupBy(SYMBOL_DAY)
         .agg(F.sort_array(F.collect_list(F.struct("slot", *values))).alias("minutes"))
         .withColumn("closes", F.flatten(F.transform("minutes", gap_then_close)))
-        .select(*SYMBOL_DAY, "closes", F.inline("minutes"))
-        .where(in_own_day(before))
     )
 
 
+def with_nearby_closes(candles: DataFrame, *, before: int = 0, after: int = 0) -> DataFrame:
+    """Prepare clean one-minute candles for any number of :func:`close_at` lookups, with one shuffle.
+
+    Each candle gets its day's :func:`daily_closes`, so a lookup is an index and can never hit a
+    neighbouring minute. Generated code passes that array by reference; select the lookups before
+    any further shuffle. The rows come partitioned by ``symbol`` and ``file_date``, so a step that
+    groups by both needs none.
+    """
+    days = daily_closes(candles, before=before, after=after)
+    return days.select(*SYMBOL_DAY, "closes", F.inline("minutes")).where(in_own_day(before))
+
+
 def close_at(offset: int | Column) -> Column:
     """The close exactly ``offset`` minutes from a row of :func:`with_nearby_closes`, else null."""
     return F.get("closes", F.col("slot") + offset)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import fails, first_broken, is_positive, parse_decimal, parse_integer
-from wickwork.functions.times import is_within_day
+from wickwork.functions.times import MINUTE_MS, floor_time, is_within_day
 from wickwork.operators.shaping import MAX_BROADCAST_BYTES, evaluate_once, size_in_bytes
 from wickwork.session import checkpoint
 
@@ -14,6 +14,7 @@ TRADE = ["symbol", "agg_trade_id"]
 TRADE_VALUES = ["transact_time", "price", "quantity", "is_buyer_maker"]
 TRADE_COLUMNS = [*TRADE, "file_date", *TRADE_VALUES]
 TRADE_ORDER = ["transact_time", "agg_trade_id"]
+STRETCH_NUMBERS = 64
 
 # The fields of a headerless trade line, in order. The last one may be left out.
 LINE_FIELDS = (
@@ -38,6 +39,21 @@ def is_buy() -> Column:
     return ~F.col("is_buyer_maker")
 
 
+def trade_minute() -> Column:
+    """The start of the trade's minute, as ``open_time``."""
+    return floor_time("transact_time", MINUTE_MS).alias("open_time")
+
+
+def stretch_start() -> Column:
+    """The first of the 64 running numbers whose stretch the trade belongs to."""
+    return F.col("agg_trade_id").bitwiseAND(-STRETCH_NUMBERS)
+
+
+def numbers_seen() -> Column:
+    """Aggregate over a stretch: a word with one bit for each of its numbers that occurs."""
+    return F.bit_or(F.expr(f"shiftleft(1L, int(pmod(agg_trade_id, {STRETCH_NUMBERS})))"))
+
+
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
     """Replace ``csv_line`` with a ``status`` and five typed values, which only ``ok`` rows have.
 
@@ -112,9 +128,8 @@ def without_replays(trades: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_
     so later aggregations shrink them before their own shuffle. If the list of such stretches is too
     large to broadcast, all trades are shuffled after all.
     """
-    numbered = trades.withColumn("stretch", F.xxhash64("symbol", F.shiftright("agg_trade_id", 6)))
-    numbers_seen = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(agg_trade_id & 63))")))
-    stretches = numbered.groupBy("stretch").agg((F.count("*") > numbers_seen).alias("has_repeats"))
+    numbered = trades.withColumn("stretch", F.xxhash64("symbol", stretch_start()))
+    stretches = numbered.groupBy("stretch").agg((F.count("*") > F.bit_count(numbers_seen())).alias("has_repeats"))
     suspects = checkpoint(stretches.where("has_repeats").select("stretch"))
     if size_in_bytes(suspects) > max_broadcast_bytes:
         return trades.distinct()

@@ -15,7 +15,7 @@ from wickwork.functions.keys import ARCHIVE_BASE_URL, SYMBOL_DAY, archive_url, t
 from wickwork.operators.catalog import candle_days_without_trades, with_membership
 from wickwork.operators.shaping import join_summary, prune_to_days
 from wickwork.operators.trades import TRADE_COLUMNS, without_replays
-from wickwork.session import checkpoint, scratch_folder
+from wickwork.session import checkpoint, local_table, scratch_folder
 from wickwork.sources.archives import ARCHIVE, scan_archives, unpack_archives
 from wickwork.sources.datasets import Dataset, RunLog
 from wickwork.sources.files import temporary_folder
@@ -35,8 +35,7 @@ class BackfillRun(NamedTuple):
 
 def request_table(spark: SparkSession, days: Iterable[tuple[str, date]]) -> DataFrame:
     """Hand-picked ``(symbol, date)`` pairs as a table of requests."""
-    requests = spark.createDataFrame(list(days), "symbol string, file_date date")
-    return requests.withColumn("force_overwrite", F.lit(False))
+    return local_table(spark, "symbol string, file_date date", days).withColumn("force_overwrite", F.lit(False))
 
 
 def stored_keys(dataset: Dataset, listing: DataFrame | None = None) -> DataFrame:

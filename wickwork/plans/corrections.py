@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.candles import CANDLE, fix_fault, latest_fixes
-from wickwork.operators.shaping import distinct_values, join_summary, prune_to_days
+from wickwork.operators.shaping import join_summary, prune_to_days
 from wickwork.operators.trades import TRADE, TRADE_COLUMNS, distinct_trades, parse_trade_lines, trade_fault
 from wickwork.session import checkpoint, store
 from wickwork.sources.datasets import Dataset, RunLog
@@ -29,7 +29,7 @@ def apply_candle_fixes(dataset: Dataset, fixes: DataFrame) -> DataFrame:
     log.record("quarantine", fixes.withColumn("reason", fix_fault()).where(F.col("reason").isNotNull()))
 
     winners = checkpoint(latest_fixes(fixes))
-    stored = prune_to_days(dataset.read(distinct_values(winners, "file_date")), winners.select(dataset.keys))
+    stored = dataset.read_days(winners.select(dataset.keys))
     changes = log.record("changes", _differences(winners, stored, CANDLE))
     _rewrite_changed_days(dataset, stored, changes, CANDLE)
     return changes

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.functions.keys import TRADES_PREFIX
 from wickwork.plans import backfill
-from wickwork.queries.shared import new_dataset, read_catalog
+from wickwork.queries.shared import new_dataset, new_folder, read_catalog
 from wickwork.session import scratch_folder
 from wickwork.sources import archives
 from wickwork.sources.layouts import RAW_TRADES
@@ -38,7 +39,7 @@ def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = backfill.run_backfill(
         read_table(spark, data_dir, "backfill_requests"),
         read_table(spark, data_dir, "trade_archives"),
-        scratch_folder(spark, "raw-trades"),
+        new_folder(spark, TRADES_PREFIX),
         listing=read_table(spark, data_dir, "lake_objects"),
     )
     return run.report
@@ -46,7 +47,7 @@ def backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trades after force-reloading every requested day that has a valid newest archive."""
-    dataset = new_dataset(spark, "raw-trades", RAW_TRADES)
+    dataset = new_dataset(spark, TRADES_PREFIX, RAW_TRADES)
     dataset.replace(read_table(spark, data_dir, "agg_trades").withColumnRenamed("agg_trade_id", "line_no"))
     backfill.run_backfill(
         read_table(spark, data_dir, "backfill_requests"),

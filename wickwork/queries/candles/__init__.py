@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.analytics import prices, quality
 from wickwork.operators import candles
-from wickwork.operators.trades import usable_trades
 from wickwork.plans.corrections import apply_candle_fixes, with_changes
-from wickwork.queries.shared import land_kline_files, new_dataset, read_candles, read_minute_candles, read_prices
+from wickwork.queries.shared import (
+    land_kline_files,
+    new_dataset,
+    read_candles,
+    read_minute_candles,
+    read_prices,
+    read_usable_trades,
+)
 from wickwork.sources import kline_files
 from wickwork.sources.layouts import CANDLES
 from wickwork.sources.tables import read_table
@@ -81,14 +87,12 @@ def reconcile_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_trades_with_klines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and day, the coverage of candles and trades and their disagreements."""
-    trades = usable_trades(read_table(spark, data_dir, "agg_trades"))
-    return quality.reconcile_trades_with_prices(read_prices(spark, data_dir), trades)
+    return quality.reconcile_trades_with_prices(read_prices(spark, data_dir), read_usable_trades(spark, data_dir))
 
 
 def repair_klines_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute closes, filled from the minute's last trade where no usable candle exists."""
-    trades = usable_trades(read_table(spark, data_dir, "agg_trades"))
-    return quality.repair_prices(read_prices(spark, data_dir), trades)
+    return quality.repair_prices(read_prices(spark, data_dir), read_usable_trades(spark, data_dir))
 
 
 def resample_klines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from wickwork.functions.keys import KLINES_PREFIX
 from wickwork.operators.candles import clean_candles, minute_candles, minute_prices
 from wickwork.operators.catalog import build_catalog
 from wickwork.operators.pages import current_pages, explode_listings
-from wickwork.operators.trades import distinct_trades
+from wickwork.operators.trades import distinct_trades, usable_trades
 from wickwork.session import scratch_folder
 from wickwork.sources.datasets import Dataset, Layout
 from wickwork.sources.files import land_files
@@ -30,6 +30,11 @@ def read_prices(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return minute_prices(read_table(spark, data_dir, "klines"), extra)
 
 
+def read_usable_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable trades with their replays, for results that those cannot change."""
+    return usable_trades(read_table(spark, data_dir, "agg_trades"))
+
+
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable trades without replays."""
     return distinct_trades(read_table(spark, data_dir, "agg_trades"))
@@ -52,6 +57,11 @@ def land_kline_files(spark: SparkSession, data_dir: str) -> str:
     return f"{bucket}/{KLINES_PREFIX}"
 
 
-def new_dataset(spark: SparkSession, label: str, layout: Layout) -> Dataset:
-    """An empty dataset in the shared folder."""
-    return Dataset(spark, scratch_folder(spark, label), layout)
+def new_folder(spark: SparkSession, prefix: str) -> str:
+    """Where ``prefix`` lies in a new, empty bucket within the shared folder."""
+    return f"{scratch_folder(spark, 'bucket')}/{prefix}"
+
+
+def new_dataset(spark: SparkSession, prefix: str, layout: Layout) -> Dataset:
+    """An empty dataset in a :func:`new_folder`."""
+    return Dataset(spark, new_folder(spark, prefix), layout)

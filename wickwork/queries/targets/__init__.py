@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.analytics import signals
+from wickwork.functions.keys import TARGETS_PREFIX
 from wickwork.operators import returns
 from wickwork.operators.candles import latest_fixes, overlay_fixes
 from wickwork.plans import targets
-from wickwork.queries.shared import land_kline_files, new_dataset, read_candles, read_minute_candles, read_trades
-from wickwork.session import scratch_folder
+from wickwork.queries.shared import (
+    land_kline_files,
+    new_dataset,
+    new_folder,
+    read_candles,
+    read_minute_candles,
+    read_trades,
+)
+from wickwork.session import local_table
 from wickwork.sources.layouts import FEATURES, TARGETS
 from wickwork.sources.tables import read_table, table_path
 
@@ -39,13 +47,13 @@ def lookup_at_offset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the days that the bucket's listing does not have yet, and report on every source day."""
-    source, target = table_path(data_dir, "klines"), scratch_folder(spark, "targets")
+    source, target = table_path(data_dir, "klines"), new_folder(spark, "targets")
     return targets.run_targets(spark, source, target, listing=read_table(spark, data_dir, "lake_objects")).report
 
 
 def targets_job_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset built from a folder of daily candle files, of which bad ones are rejected whole."""
-    source, target = land_kline_files(spark, data_dir), scratch_folder(spark, "targets")
+    source, target = land_kline_files(spark, data_dir), new_folder(spark, "targets")
     return targets.read_returns(targets.run_targets(spark, source, target, from_files=True).dataset)
 
 
@@ -56,7 +64,7 @@ def targets_range_rebuild(
     run = targets.run_targets(
         spark,
         table_path(data_dir, "klines"),
-        scratch_folder(spark, "targets"),
+        new_folder(spark, "targets"),
         interval="1m",
         start_date=start_date,
         end_date=end_date,
@@ -67,7 +75,7 @@ def targets_range_rebuild(
 
 def targets_restart(spark: SparkSession, data_dir: str, stop_after: date = EARLIER_BUILD_END) -> DataFrame:
     """The totals of a build that stops early, of the run that resumes it, and of one more run."""
-    source, target = table_path(data_dir, "klines"), scratch_folder(spark, "targets")
+    source, target = table_path(data_dir, "klines"), new_folder(spark, "targets")
     runs = []
     for run_no, end_date in enumerate([stop_after, None, None], start=1):
         try:
@@ -79,19 +87,19 @@ def targets_restart(spark: SparkSession, data_dir: str, stop_after: date = EARLI
             totals = targets.RunTotals()
         runs.append((run_no, *totals, targets.open_targets(spark, target).read().count()))
     counts = ", ".join(f"{name} bigint" for name in [*targets.RunTotals._fields, "stored_rows"])
-    return spark.createDataFrame(runs, f"run_no int, {counts}")
+    return local_table(spark, f"run_no int, {counts}", runs)
 
 
 def targets_late_day_refresh(spark: SparkSession, data_dir: str, known_until: date = EARLIER_BUILD_END) -> DataFrame:
     """The stored candles whose returns change once the days after ``known_until`` arrive."""
-    klines, dataset = read_table(spark, data_dir, "klines"), new_dataset(spark, "targets", TARGETS)
+    klines, dataset = read_table(spark, data_dir, "klines"), new_dataset(spark, TARGETS_PREFIX, TARGETS)
     targets.write_all_days(dataset, klines.where(F.col("file_date") <= known_until))
     return targets.add_late_days(dataset, klines)
 
 
 def targets_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return days that candle corrections affect, as stored after rewriting just those."""
-    dataset = new_dataset(spark, "targets", TARGETS)
+    dataset = new_dataset(spark, TARGETS_PREFIX, TARGETS)
     targets.write_all_days(dataset, read_table(spark, data_dir, "klines"))
     fixed = latest_fixes(read_table(spark, data_dir, "kline_fixes"))
     affected = targets.refresh_after_fixes(dataset, overlay_fixes(read_candles(spark, data_dir), fixed), fixed)

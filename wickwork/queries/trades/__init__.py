@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.analytics import quality, sketches, trades
 from wickwork.operators.trades import TRADE, parse_trade_lines
 from wickwork.plans import corrections
-from wickwork.queries.shared import new_dataset, read_trades
+from wickwork.queries.shared import new_dataset, read_trades, read_usable_trades
 from wickwork.session import scratch_folder
 from wickwork.sources.datasets import Table
 from wickwork.sources.layouts import SIZE_SUMMARIES, TRADES
@@ -46,32 +46,32 @@ def merge_trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades inside each minute: prices, volume, buying pressure and pace."""
-    return trades.minute_features(read_trades(spark, data_dir))
+    return trades.minute_features(read_usable_trades(spark, data_dir))
 
 
 def daily_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily turnover, typical trade size and market share of every pair."""
-    return trades.daily_summary(read_trades(spark, data_dir))
+    return trades.daily_summary(read_usable_trades(spark, data_dir))
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price moved for the taker one second, one minute and 15 minutes after each trade."""
-    return trades.markouts(read_trades(spark, data_dir))
+    return trades.markouts(read_usable_trades(spark, data_dir))
 
 
 def rolling_trade_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trade, the volume-weighted price of the five minutes up to it."""
-    return trades.rolling_vwap(read_trades(spark, data_dir))
+    return trades.rolling_vwap(read_usable_trades(spark, data_dir))
 
 
 def notional_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's trades cut into bars of about equal turnover instead of equal time."""
-    return trades.notional_bars(read_trades(spark, data_dir))
+    return trades.notional_bars(read_usable_trades(spark, data_dir))
 
 
 def taker_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that ate through several price levels at once, with what that cost the taker."""
-    return trades.sweeps(read_trades(spark, data_dir))
+    return trades.sweeps(read_usable_trades(spark, data_dir))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def session_builder(app_name: str = "wickwork") -> SparkSession.Builder:
@@ -74,3 +78,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows as a table whose size the optimizer knows, and that takes no Python worker to read."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -60,7 +60,7 @@ def scan_archives(spark: SparkSession, root: str) -> DataFrame:
     """
     symbol, date, number = (F.regexp_extract("object_key", _LANDED_NAME, group) for group in (1, 2, 3))
     negative_hash = F.xxhash64("object_key").bitwiseOR(F.lit(-(2**63)))
-    archives = read_files(spark, root, "*.zip").select(
+    archives = read_files(spark, root, ".zip").select(
         F.coalesce(number.try_cast("bigint"), negative_hash).alias("archive_id"),
         F.try_url_decode(symbol).alias("symbol"),
         parse_iso_date(date).alias("file_date"),

@@ -16,14 +16,15 @@ from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wickwork.functions.arrow import consecutive_groups
 from wickwork.functions.keys import DATA_FILE, percent_decode
-from wickwork.session import checkpoint, store, task_count
+from wickwork.operators.shaping import distinct_values, prune_to_days
+from wickwork.session import checkpoint, local_table, store, task_count
 from wickwork.sources import files
 
 # Key columns whose folders go by a shorter name.
@@ -50,7 +51,6 @@ class Layout:
     schema: str
     keys: Sequence[str]
     order: Sequence[str] = ()
-    dictionary_encoding: bool = True
 
 
 class _Partitioned:
@@ -71,7 +71,7 @@ class _Partitioned:
         """The stored rows; with ``only``, those whose last key (usually the date) is in it."""
         path = self._glob(only) if only else self.root
         if (only is not None and not only) or not files.exists(self.spark, path):
-            return files.empty_table(self.spark, self.layout.schema)
+            return local_table(self.spark, self.layout.schema)
         folder_fields = [StructField(name, self.schema[key].dataType) for key, name in zip(self.keys, self._folders)]
         rows = (
             self.spark.read.schema(StructType([*self._file_schema, *folder_fields]))
@@ -84,6 +84,10 @@ class _Partitioned:
         )
         return rows if only is None else rows.where(F.col(self.keys[-1]).isin(list(only)))
 
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """The stored rows of ``days``, and possibly of other series on the same dates."""
+        return prune_to_days(self.read(distinct_values(days, F.col("file_date").cast("string"))), days)
+
     def _glob(self, last_keys: Sequence[object]) -> str:
         if len(last_keys) > _MAX_DIRECT_LOOKUPS and len(self.keys) > 1:
             return self.root
@@ -144,7 +148,7 @@ class Dataset(_Partitioned):
 
         writer = _FileWriter(
             folder=files.open_folder(self.spark, self.root),
-            layout=self.layout,
+            keys=self.keys,
             schema=to_arrow_schema(self._file_schema),
             only_marked=partitions is not None,
             build=build,
@@ -158,31 +162,40 @@ class _FileWriter:
     """The part of :meth:`Dataset.replace` that runs inside a task."""
 
     folder: files.Folder
-    layout: Layout
+    keys: list[str]
     schema: pa.Schema
     only_marked: bool
     build: Callable[[pa.Table], pa.Table] | None
 
     def write_partitions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = list(self.layout.keys)
-        for values, pieces in consecutive_groups(batches, keys):
+        for values, pieces in consecutive_groups(batches, self.keys):
             first = next(pieces)
             if self.only_marked and first["is_row"][0].as_py():
                 continue
             rows = (piece.slice(piece["is_row"].false_count) for piece in chain([first], pieces))
-            row_count = self._write_file("/".join([*map(partition_folder, keys, values), DATA_FILE]), rows)
-            yield first.select(keys).take([0]).append_column("row_count", pa.array([row_count], pa.int64()))
+            row_count = self._write_file("/".join([*map(partition_folder, self.keys, values), DATA_FILE]), rows)
+            yield first.select(self.keys).take([0]).append_column("row_count", pa.array([row_count], pa.int64()))
 
     def _write_file(self, key: str, rows: Iterator[pa.RecordBatch]) -> int:
-        options = {"compression": "zstd", "use_dictionary": self.layout.dictionary_encoding, "store_schema": False}
         row_count = 0
-        with self.folder.create(key) as stream, pq.ParquetWriter(stream, self.schema, **options) as parquet:
-            for row_group in self._row_groups(rows):
-                if len(row_group):
-                    parquet.write_table(row_group)
-                    row_count += len(row_group)
+        with self.folder.create(key) as stream, self._parquet_writer(stream) as parquet:
+            for row_group in filter(len, self._row_groups(rows)):
+                parquet.write_table(row_group)
+                row_count += len(row_group)
         return row_count
 
+    def _parquet_writer(self, stream: pa.NativeFile) -> pq.ParquetWriter:
+        """Sorted times and running numbers are smallest as differences; only text repays a dictionary."""
+        types = dict(zip(self.schema.names, self.schema.types))
+        return pq.ParquetWriter(
+            stream,
+            self.schema,
+            compression="zstd",
+            column_encoding={name: "DELTA_BINARY_PACKED" for name in types if pa.types.is_int64(types[name])},
+            use_dictionary=[name for name in types if pa.types.is_string(types[name])],
+            store_schema=False,
+        )
+
     def _row_groups(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         if self.build is not None:
             yield self.build(pa.Table.from_batches(rows))
@@ -196,18 +209,25 @@ class Table(_Partitioned):
 
     _file_glob = "part-*.parquet"
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their partitions as new files."""
-        self._writer(rows).parquet(self.root, mode="append")
+    def append(self, rows: DataFrame, split_by: Column | None = None) -> None:
+        """Add ``rows`` to their partitions as new files.
+
+        Spark sizes the writing tasks by bytes, which leaves many small files to a few tasks. With
+        ``split_by``, all cores write, and each value of it within a partition goes to one task.
+        """
+        self._writer(rows, split_by).parquet(self.root, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` holds and leave all others untouched."""
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, split_by: Column | None = None) -> DataFrameWriter:
+        if split_by is None:
+            spread = rows.hint("rebalance", *self.keys)
+        else:
+            spread = rows.repartition(task_count(self.spark), *self.keys, split_by)
         return (
-            rows.withColumnsRenamed(dict(zip(self.keys, self._folders)))
-            .hint("rebalance", *self._folders)
+            spread.withColumnsRenamed(dict(zip(self.keys, self._folders)))
             .sortWithinPartitions(*self._folders, *self.layout.order)
             .select(*self._folders, *self._file_schema.names)
             .write.partitionBy(*self._folders)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.keys import percent_decode
-from wickwork.session import scratch_folder
+from wickwork.session import local_table, scratch_folder
 
 _LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp"
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
@@ -57,23 +57,10 @@ class Folder(NamedTuple):
             yield stream
         self.filesystem.move(unfinished, f"{parent}/{name}")
 
-    def subfolders(self) -> list[str]:
-        """The names of the visible folders directly below this one."""
-        entries = self.filesystem.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
-        names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
-        return [name for name in names if not re.match(_HIDDEN, name)]
-
-    def files_below(self, subfolder: str) -> pa.RecordBatch:
-        """The key, size and modification time of each file anywhere below ``subfolder``."""
-        selector = fs.FileSelector(f"{self.path}/{subfolder}", allow_not_found=True, recursive=True)
-        files = [entry for entry in self.filesystem.get_file_info(selector) if entry.is_file]
-        return pa.record_batch(
-            {
-                "object_key": pa.array([file.path[len(self.path) + 1 :] for file in files], pa.string()),
-                "size_bytes": pa.array([file.size for file in files], pa.int64()),
-                "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-            }
-        )
+    def entries(self, subfolder: str = "", *, recursive: bool = False) -> list[fs.FileInfo]:
+        """What lies in this folder or one below it; nothing if that does not exist."""
+        path = f"{self.path}/{subfolder}".rstrip("/")
+        return self.filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
 
 
 def open_folder(spark: SparkSession, root: str) -> Folder:
@@ -89,39 +76,52 @@ def open_folder(spark: SparkSession, root: str) -> Folder:
 
 
 def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
-    """The visible files in the given ``subfolders`` of ``root``, or in all, with keys relative to it.
+    """The visible files below ``root``, or only in its given ``subfolders``, with keys relative to it.
 
     Each subfolder is listed inside a task, so the listing is never held in one place, and an object
     store is asked once per thousand keys instead of once per day folder.
     """
     folder = open_folder(spark, root)
-    names = folder.subfolders() if subfolders is None else list(subfolders)
-    if not names:
-        return empty_table(spark, _LISTING_SCHEMA)
+    if subfolders is None:
+        # The empty name stands for the files directly in the root.
+        visible = [entry for entry in folder.entries() if not re.match(_HIDDEN, entry.base_name)]
+        subfolders = sorted({"" if entry.is_file else entry.base_name for entry in visible})
+    if not subfolders:
+        return local_table(spark, _LISTING_SCHEMA)
 
     def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(folder.files_below, batch["name"].to_pylist())
-
-    listing = spark.createDataFrame(pa.table({"name": names})).mapInArrow(list_subfolders, _LISTING_SCHEMA)
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            found = [entry for entry in folder.entries(name, recursive=name != "") if entry.is_file]
+            yield pa.record_batch(
+                {
+                    "object_key": pa.array([file.path[len(folder.path) + 1 :] for file in found], pa.string()),
+                    "size_bytes": pa.array([file.size for file in found], pa.int64()),
+                    "modified_at": pa.array([file.mtime for file in found], pa.timestamp("us", "UTC")),
+                }
+            )
+
+    listing = local_table(spark, "name string", zip(subfolders)).mapInArrow(list_subfolders, _LISTING_SCHEMA)
     return listing.where(~F.col("object_key").rlike(_HIDDEN))
 
 
-def read_files(spark: SparkSession, root: str, name_glob: str, subfolders: Sequence[str] | None = None) -> DataFrame:
-    """The relative ``object_key`` and the ``file_bytes`` of the files below ``root`` or its ``subfolders``.
+def read_files(spark: SparkSession, root: str, ending: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+    """The ``object_key`` and the ``file_bytes`` of those :func:`list_files` whose name has ``ending``.
 
     Files are opened only if ``file_bytes`` is used, and filters on ``object_key`` prune them before
-    the scan. Hidden files and files of zero bytes are left out. An absent folder has no files.
+    the scan. An absent folder has no files.
     """
     paths = [root] if subfolders is None else [f"{root}/{_escape_glob(name)}" for name in subfolders]
     paths = [path for path in paths if exists(spark, path)]
     if not paths:
-        return empty_table(spark, "object_key string, file_bytes binary")
-    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob)
+        return local_table(spark, "object_key string, file_bytes binary")
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
     root_path = re.sub(_SCHEME_AND_HOST, "", _qualified(spark, root)).rstrip("/")
     file_path = percent_decode(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
-    key = F.substr(file_path, F.lit(len(root_path) + 2))
-    return files.select(key.alias("object_key"), F.col("content").alias("file_bytes"))
+    files = files.select(F.substr(file_path, F.lit(len(root_path) + 2)), "content").toDF("object_key", "file_bytes")
+
+    # Spark passes over files of zero bytes, but a delivery that broke off must be reported.
+    is_empty = (F.col("size_bytes") == 0) & F.col("object_key").endswith(ending)
+    return files.union(list_files(spark, root, subfolders).where(is_empty).select("object_key", F.lit(b"")))
 
 
 def land_files(files: DataFrame, root: str) -> int:
@@ -145,11 +145,6 @@ def land_files(files: DataFrame, root: str) -> int:
     return landing.mapInArrow(write, "object_key string").count()
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists or a glob matches anything. Storage errors are raised, not hidden."""
     filesystem, location = _hadoop_path(spark, pattern)

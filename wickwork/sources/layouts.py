@@ -19,12 +19,10 @@ CANDLES = Layout(
     order=["open_time"],
 )
 
-# Returns hardly ever repeat within a day, so building dictionaries for them is wasted work.
 TARGETS = Layout(
     f"symbol string, bar_interval string, file_date date, open_time bigint, {_return_columns(HORIZONS)}",
     keys=SERIES_DAY,
     order=["open_time"],
-    dictionary_encoding=False,
 )
 
 # Trades as delivered: in archive order, repeats included. The line number itself is not stored.
@@ -46,7 +44,6 @@ FEATURES = Layout(
     f"buy_share double, {_return_columns(FEATURE_HORIZONS)}",
     keys=SYMBOL_DAY,
     order=["open_time"],
-    dictionary_encoding=False,
 )
 
 SIZE_SUMMARIES = Layout("symbol string, file_date date, sketch binary", keys=["file_date"], order=["symbol"])

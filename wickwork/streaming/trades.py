@@ -16,17 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickwork.analytics.trades import bar_prices, trade_minute
+from wickwork.analytics.trades import bar_prices
 from wickwork.functions.numbers import is_finite, sum_where
 from wickwork.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time
 from wickwork.operators.candles import has_valid_time
 from wickwork.operators.sequences import block_sessions, stitch_sessions
 from wickwork.operators.shaping import distinct_values
 from wickwork.operators.timeline import in_own_block, with_margins
-from wickwork.operators.trades import TRADE, is_buy, notional, usable_trades, without_replays
-from wickwork.session import checkpoint
+from wickwork.operators.trades import TRADE, is_buy, notional, trade_minute, usable_trades, without_replays
+from wickwork.session import local_table
 from wickwork.sources.datasets import Dataset, Layout
-from wickwork.streaming.batches import start_batches, state_table
+from wickwork.sources.files import exists
+from wickwork.streaming.batches import start_batches, state_path, state_table
 
 FLOW_WINDOW_MS = 15 * MINUTE_MS
 FLOW_SLIDE_MS = 5 * MINUTE_MS
@@ -67,7 +68,7 @@ def start_minute_bars(
         minutes = without_replays(journal).groupBy("block", "symbol", trade_minute())
         return minutes.agg(*bar_prices(), F.sum("quantity").alias("volume"), F.count("*").alias("trade_count"))
 
-    return _maintain(_in_blocks(trades, block_ms), root, _BARS, bars, every)
+    return _maintain(_in_blocks(trades, block_ms), root, _BARS, bars, block_ms, every)
 
 
 def read_minute_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +102,7 @@ def start_sliding_flow(
             .agg(*(F.sum(name).alias(name) for name in sums))
         )
 
-    return _maintain(_in_blocks(trades, block_ms, after_ms=overlap_ms), root, _FLOW, windows, every)
+    return _maintain(_in_blocks(trades, block_ms, after_ms=overlap_ms), root, _FLOW, windows, block_ms, every)
 
 
 def read_sliding_flow(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +133,7 @@ def start_bursts(trades: DataFrame, root: str, every: str | None = None, block_m
         sessions = block_sessions(cells, ["symbol"], BURST_GAP_MS, _BURST_MEASURES, block_ms)
         return sessions.where(F.col("at_edge") | (F.col("trade_count") >= MIN_BURST_TRADES))
 
-    return _maintain(_in_blocks(trades, block_ms), root, _BURSTS, bursts, every)
+    return _maintain(_in_blocks(trades, block_ms), root, _BURSTS, bursts, block_ms, every)
 
 
 def read_bursts(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +166,7 @@ def start_range_alerts(
         traded = without_replays(journal.where(~is_candle).select(priced.columns))
         return traded.join(ranges, minute).where(~F.col("price").between(F.col("low"), F.col("high")))
 
-    return _maintain(priced.unionByName(candles, allowMissingColumns=True), root, _ALERTS, alerts, every)
+    return _maintain(priced.unionByName(candles, allowMissingColumns=True), root, _ALERTS, alerts, block_ms, every)
 
 
 def read_range_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -180,15 +181,23 @@ def _in_blocks(trades: DataFrame, block_ms: int, after_ms: int = 0) -> DataFrame
 
 
 def _maintain(
-    events: DataFrame, root: str, layout: Layout, derive: Callable[[DataFrame], DataFrame], every: str | None
+    events: DataFrame,
+    root: str,
+    layout: Layout,
+    derive: Callable[[DataFrame], DataFrame],
+    block_ms: int,
+    every: str | None,
 ) -> StreamingQuery:
     """Journal ``events`` and replace each touched block of the table with ``derive`` of its journal."""
+    spark, journal_name = events.sparkSession, f"journal-{block_ms}ms"
+    if exists(spark, state_path(root, "journal-*")) and not exists(spark, state_path(root, journal_name)):
+        raise ValueError(f"{root} was started with another block_ms than {block_ms}")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        journal = state_table(batch, root, "journal", "block")
+        journal = state_table(batch, root, journal_name, "block")
         journal.append(batch)
-        touched = checkpoint(batch.select("block").distinct())
-        derived = derive(journal.read(distinct_values(touched, "block")))
-        Dataset(batch.sparkSession, root, layout).replace(derived, touched)
+        touched = distinct_values(batch, "block")
+        blocks = local_table(batch.sparkSession, "block bigint", zip(touched))
+        Dataset(batch.sparkSession, root, layout).replace(derive(journal.read(touched)), blocks)
 
     return start_batches(events, root, apply_batch, every)
