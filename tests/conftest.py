@@ -12,10 +12,10 @@ from wickwork.session import session_builder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone far from UTC, which no result may depend on."""
+    """A local session that retries a failed task once, in a time zone that no result may depend on."""
     session = (
         session_builder("wickwork-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -46,6 +46,13 @@ def test_returns_are_built_and_then_repaired_by_a_late_day(spark, run, stored, t
     assert rows(open_targets(spark, str(tmp_path), "labels").read(), "return_1m") == [(0.0,), (0.5,)]
 
 
+def test_a_strict_run_writes_the_good_days_and_then_fails(run, stored, tmp_path):
+    source = stored("klines", [kline(MIDNIGHT - 1, 2.0), kline(MIDNIGHT, 3.0)])
+    with pytest.raises(SystemExit, match="could not be written: 1"):
+        run("targets", source, tmp_path, "--strict")
+    assert list(data_files(tmp_path / "forward_returns")) == [f"symbol=AAAUSDT/interval=1m/date={DAY}"]
+
+
 def test_a_dry_run_writes_nothing_and_a_backfill_loads_the_day(run, tmp_path):
     put(tmp_path / f"landing/AAAUSDT-aggTrades-{DAY}.zip", archive(DAY, [trade_line(1, MIDNIGHT)])["zip_bytes"])
     command = ["backfill", tmp_path / "landing", tmp_path / "trades", "--symbols", "AAAUSDT", "--days", DAY]

@@ -1,14 +1,17 @@
 """Models against straightforward single-machine fits of the same data."""
 
 import random
+from datetime import date
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose
 
 from tests import brute_force
 from tests.building import MINUTE, at, frame, kline, trade
 from tests.comparing import assert_same_table, defined, rows
 from wickwork.models.anomalies import unusual_minutes
+from wickwork.models.shapes import path_clusters, principal_components
 from wickwork.models.volatility import fit_garch
 from wickwork.operators.candles import minute_prices
 from wickwork.operators.trades import distinct_trades
@@ -18,6 +21,16 @@ BORDER = at("2022-05-02")
 FEATURES = ["one", "x1", "x2"]
 
 
+def prices_of(spark, **closes):
+    """Prices from each symbol's closes at consecutive minutes."""
+    klines = [kline(BORDER + n * MINUTE, c, symbol) for symbol in closes for n, c in enumerate(closes[symbol])]
+    return minute_prices(frame(spark, "klines", klines))
+
+
+def random_walk(minutes, seed=0):
+    return np.exp(np.cumsum(np.random.default_rng(seed).normal(0, 0.001, minutes)))
+
+
 def test_smoothed_close_follows_the_recurrence(spark, lake):
     expected = defined("prices", lake, "ORDER BY symbol, open_time").select(["symbol", "open_time", "close"])
     for name, span in {"ema_fast": 12, "ema_slow": 120}.items():
@@ -35,13 +48,15 @@ def least_squares(train, test, horizon):
         return None
     weights = np.linalg.lstsq(train[FEATURES], train[horizon])[0]
     errors = [test[horizon] - test[FEATURES] @ weights, test[horizon]]
-    return [len(train), len(test), *weights, *(np.sqrt(np.mean(error**2)) for error in errors)]
+    return [len(train), len(test), *weights, *(np.sqrt(np.mean(error**2)) if len(test) else None for error in errors)]
 
 
 def assert_same_fits(actual, expected):
     expected = {key: fit for key, fit in expected.items() if fit}
     assert expected and actual.keys() == expected.keys()
-    assert_allclose([actual[key] for key in expected], list(expected.values()), rtol=1e-7, atol=1e-12)
+    for key, fit in expected.items():
+        assert [value is None for value in actual[key]] == [value is None for value in fit]
+        assert_allclose(np.array(actual[key], dtype=float), np.array(fit, dtype=float), rtol=1e-7, atol=1e-12)
 
 
 def test_pooled_regression_equals_least_squares(spark, lake):
@@ -52,6 +67,11 @@ def test_pooled_regression_equals_least_squares(spark, lake):
     assert_same_fits({row[0]: row[1:] for row in models.multi_horizon_regression(spark, lake).collect()}, expected)
 
 
+def test_a_fit_without_test_samples_has_no_errors(spark, awkward_lake):
+    fits = models.multi_horizon_regression(spark, awkward_lake, test_from=date(2030, 1, 1))
+    assert rows(fits, "test_rows", "test_rmse", "zero_rmse") == [(0, None, None)] * 120
+
+
 def test_walk_forward_regression_equals_a_daily_refit(spark, lake):
     samples, expected = brute_force.samples(lake).dropna(subset=[15]), {}
     for (symbol, day), test in samples.groupby(["symbol", "file_date"]):
@@ -75,6 +95,26 @@ def test_the_classifier_is_as_good_as_maximum_likelihood_on_held_out_days(spark,
     assert -np.mean([np.log(p if up else 1 - p) for *_, up, p in scored]) <= best_loss + 0.005
 
 
+def test_the_classifier_scores_nothing_without_both_outcomes_to_learn_from(spark, awkward_lake):
+    assert models.direction_classifier(spark, awkward_lake, test_from=date(2020, 1, 1)).isEmpty()
+
+
+@pytest.mark.parametrize("paths", [1, 5, 8])
+def test_a_few_paths_get_a_cluster_each(spark, paths):
+    result = path_clusters(prices_of(spark, A=random_walk(121 + 15 * (paths - 1))))
+    assert rows(result, "cluster", "distance") == [(cluster, 0.0) for cluster in range(paths)]
+
+
+def test_a_frozen_feed_and_one_wild_close_leave_room_for_other_clusters(spark):
+    spiked = [1.0] * 120 + [1e9]
+    result = path_clusters(prices_of(spark, FROZEN=[2.0] * 3_000, SPIKED=spiked, MOVING=random_walk(300)))
+    assert {cluster for (cluster,) in rows(result, "cluster")} == set(range(8))
+
+
+def test_equal_paths_share_one_cluster(spark):
+    assert rows(path_clusters(prices_of(spark, A=[2.0] * 421)), "cluster", "distance") == [(0, 0.0)] * 21
+
+
 def test_clusters_are_stable_and_tighter_than_octiles_of_the_last_return(spark, lake):
     paths = brute_force.return_paths(lake)
     result = models.return_path_clusters(spark, lake).toPandas().set_index(["symbol", "open_time"]).sort_index()
@@ -101,6 +141,12 @@ def test_components_are_the_leading_eigenvectors(spark, lake):
     assert_allclose(rows(models.return_path_components(spark, lake)), expected, rtol=1e-7, atol=1e-9)
 
 
+@pytest.mark.parametrize(("moving_vectors", "row_count"), [(0, 0), (2, 0), (3, 360)])
+def test_components_need_four_different_vectors(spark, moving_vectors, row_count):
+    prices = prices_of(spark, FLAT=[2.0] * 300, ALSO_FLAT=[3.0] * 300, MOVING=random_walk(120 + moving_vectors))
+    assert principal_components(prices).count() == row_count
+
+
 def test_similar_paths_are_the_true_nearest(spark, lake):
     paths = brute_force.return_paths(lake)
     own, others = paths.loc["ADAUSDT"], paths.drop("ADAUSDT")

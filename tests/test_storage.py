@@ -1,10 +1,12 @@
 """Day files, listings and the shared folder."""
 
+import os
 from datetime import date
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.awkward_lake import ODD_SYMBOLS
@@ -50,11 +52,25 @@ def test_a_large_partition_is_streamed_into_one_sorted_file(spark, tmp_path):
     assert rows(dataset.read()) == rows(skewed)
 
 
-@pytest.mark.parametrize("form", [Dataset, Table])
-def test_any_symbol_survives_being_a_folder_name(spark, tmp_path, form):
+def test_a_task_that_is_lost_halfway_is_simply_run_again(spark, tmp_path):
+    def die_at_first_attempt(day):
+        if TaskContext.get().attemptNumber() == 0 and day["file_date"][0].as_py() == DAYS[3]:
+            os._exit(1)
+        return day.select(["n"])
+
+    values = sorted((symbol, day, n) for symbol in "ABCD" for day in DAYS for n in range(3))
+    dataset = Dataset(spark, str(tmp_path), LAYOUT)
+    written = dataset.replace(table(spark, values), build=die_at_first_attempt)
+    assert list(tmp_path.rglob(".*.tmp"))
+    assert rows(written) == [(symbol, day, 3) for symbol in "ABCD" for day in DAYS]
+    assert rows(dataset.read()) == values
+
+
+@pytest.mark.parametrize(("form", "write"), [(Dataset, Dataset.replace), (Table, Table.append)])
+def test_any_symbol_survives_being_a_folder_name(spark, tmp_path, form, write):
     values = sorted((symbol, day, 1) for symbol in [*ODD_SYMBOLS, "..", "{a,b}*"] for day in DAYS[:2])
     stored = form(spark, str(tmp_path / "with space"), LAYOUT)
-    stored.replace(table(spark, values))
+    write(stored, table(spark, values))
     assert rows(stored.read()) == values
     for dates in (DAYS[1:2], DAYS[1:]):
         assert rows(stored.read(dates)) == [row for row in values if row[1] == DAYS[1]]
@@ -82,13 +98,15 @@ def test_landing_never_leaves_its_folder(spark, tmp_path):
 
 def test_tasks_reach_s3_with_the_settings_that_spark_uses(spark, monkeypatch):
     session = spark.newSession()
+    monkeypatch.setattr(files.fs, "S3FileSystem", dict)
+    monkeypatch.setattr(files.fs, "resolve_s3_region", {"bucket": "its-region"}.get)
+    assert files.open_folder(session, "s3a://bucket/targets/") == ({"region": "its-region"}, "bucket/targets")
+
     # A made-up endpoint and made-up credentials; nothing is contacted.
     for name, value in {"endpoint": "https://s3.example", "access.key": "name", "secret.key": "word"}.items():
         session.conf.set(f"fs.s3a.{name}", value)
-    monkeypatch.setattr(files.fs, "S3FileSystem", lambda **options: {k: v for k, v in options.items() if v})
-    options, path = files.open_folder(session, "s3a://bucket/targets/")
+    options = files.open_folder(session, "s3a://bucket/targets").filesystem
     assert options == {"endpoint_override": "https://s3.example", "access_key": "name", "secret_key": "word"}
-    assert path == "bucket/targets"
 
 
 def test_a_cluster_must_name_its_shared_folder():

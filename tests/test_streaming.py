@@ -84,6 +84,22 @@ def test_random_arrival_and_a_repeated_batch_change_nothing(spark, awkward_lake,
         assert_same_table(batches.read_quarantine(spark, root).select(column), bad_rows)
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_history_is_replayed_whole_and_in_several_batches(spark, tmp_path, files):
+    history = raw_table("agg_trades", [trade(number, NOON) for number in range(120)])
+    (tmp_path / "agg_trades.parquet").mkdir()
+    for number in range(files):
+        pq.write_table(history[number::files], tmp_path / f"agg_trades.parquet/{number}.parquet")
+
+    arrived = []
+    with batches.replay(spark, str(tmp_path), "agg_trades") as stream:
+        query = batches.start_batches(stream, str(tmp_path), lambda batch, _: arrived.append(rows(batch)), None)
+        query.awaitTermination()
+    assert len(arrived) == 3
+    assert sorted(row[0] for batch in arrived for row in batch) == list(range(120))
+    assert len(list((tmp_path / "agg_trades.parquet").iterdir())) == files
+
+
 def test_a_late_first_candle_withdraws_an_alert(spark, tmp_path):
     root = str(tmp_path / "alerts")
     traded = deliver(spark, tmp_path, "agg_trades", [raw_table("agg_trades", [trade(1, NOON, 5.0)])])

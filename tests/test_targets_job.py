@@ -114,6 +114,8 @@ def test_impossible_runs_fail_before_writing(spark, source, tmp_path):
     target = str(tmp_path / "out")
     with pytest.raises(ValueError, match="after the end date"):
         run_targets(spark, source, target, start_date=DAYS[1], end_date=DAYS[0])
+    with pytest.raises(ValueError, match="daily files"):
+        run_targets(spark, source, target, refresh_stale=True)
     for selection in ({"start_date": DAYS[4]}, {"symbols": ["aaausdt"]}, {"interval": "5m"}):
         with pytest.raises(FileNotFoundError):
             run_targets(spark, source, target, **selection)
@@ -147,6 +149,23 @@ def test_a_folder_source_rejects_bad_files_and_ignores_strays(spark, tmp_path):
     assert run(symbols=["AAAUSDT", "ABSENT", "*"]).totals == (4, 0, 2, 2, 0)
 
 
+def test_refreshing_rebuilds_just_the_days_that_are_older_than_their_sources(spark, tmp_path):
+    def deliver(day, time, close):
+        put(tmp_path / "raw" / folder(day) / "data.parquet", parquet_bytes(open_time=[time], close=[close]))
+
+    def run(**options):
+        before = data_files(tmp_path / "forward_returns")
+        dataset = run_targets(spark, str(tmp_path / "raw"), str(tmp_path), from_files=True, **options).dataset
+        return rewritten(before, data_files(dataset.root)), rows(dataset.read([DAYS[0]]), "return_1m")
+
+    deliver(DAYS[0], MIDNIGHT - MINUTE, 2.0)
+    deliver(DAYS[3], MIDNIGHT + 2 * DAY, 1.0)
+    run()
+    deliver(DAYS[1], MIDNIGHT, 3.0)
+    assert run() == ([folder(DAYS[1])], [(0.0,)])
+    assert run(refresh_stale=True) == ([folder(DAYS[0])], [(0.5,)])
+
+
 def test_late_days_repair_only_the_day_before_them(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path), TARGETS)
     klines = [kline(MIDNIGHT - 3 * DAY, 1.0), kline(MIDNIGHT - MINUTE, 2.0), kline(MIDNIGHT + 119 * MINUTE, 3.0)]

@@ -21,6 +21,7 @@ from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import RAW_TRADES, TRADES
 from wickwork.sources.tables import SCHEMAS, read_kline_table
 from wickwork.streaming import ingest, trades
+from wickwork.streaming.batches import stream_folder
 
 # Each streaming job, and the raw tables whose schemas its source folders have.
 _STREAMS = {
@@ -61,7 +62,10 @@ def _targets(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         start_date=arguments.start,
         end_date=arguments.end,
         skip_existing=arguments.skip_existing,
+        refresh_stale=arguments.refresh_stale,
     )
+    if arguments.strict:
+        _exit_on(run.report, "failed")
     return targets.run_totals(run.report)
 
 
@@ -77,7 +81,10 @@ def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.dry_run:
         stored = backfill.stored_keys(Dataset(spark, arguments.target, RAW_TRADES))
         return backfill.plan_backfill(requests, archives, stored, **options)
-    return backfill.run_backfill(requests, archives, arguments.target, **options).report
+    report = backfill.run_backfill(requests, archives, arguments.target, **options).report
+    if arguments.strict:
+        _exit_on(report, "failed", "no_archive")
+    return report
 
 
 def _compact_trades(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -101,10 +108,8 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     start, tables = _STREAMS[arguments.job]
     if len(arguments.sources) != len(tables):
         raise SystemExit(f"{arguments.job} needs one source folder for each of: {', '.join(tables)}")
-    streams = [
-        spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", arguments.files_per_batch).parquet(folder)
-        for table, folder in zip(tables, arguments.sources)
-    ]
+    sources = zip(tables, arguments.sources)
+    streams = [stream_folder(spark, table, folder, arguments.files_per_batch) for table, folder in sources]
     start(*streams, arguments.target, arguments.every).awaitTermination()
 
 
@@ -113,6 +118,14 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return store(result, arguments.output) if arguments.output else result
 
 
+def _exit_on(report: DataFrame, *statuses: str) -> None:
+    """End with an error that a scheduler notices if any day of a finished run has one of ``statuses``."""
+    unwritten = report.where(report["status"].isin(*statuses))
+    if count := unwritten.count():
+        unwritten.show(truncate=100)
+        raise SystemExit(f"Days that could not be written: {count}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickwork", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -133,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--start", type=day, help="the first day to write")
     command.add_argument("--end", type=day, help="the last day to write")
     command.add_argument("--skip-existing", action=argparse.BooleanOptionalAction, default=True)
+    command.add_argument("--refresh-stale", action="store_true", help="also rebuild days older than their source files")
+    command.add_argument("--strict", action="store_true", help="end with an error if any day failed")
 
     command = add_command("late-days", _late_days, "add new days and repair the last two hours before each")
     command.add_argument("source", help="a table of raw candles")
@@ -146,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--days", nargs="+", type=day, required=True)
     command.add_argument("--force", action="store_true", help="also replace days that are stored already")
     command.add_argument("--dry-run", action="store_true", help="only show the plan")
+    command.add_argument("--strict", action="store_true", help="end with an error if any day could not be loaded")
     command.add_argument("--base-url", default=ARCHIVE_BASE_URL, help="where the plan says to download from")
 
     command = add_command("compact-trades", _compact_trades, "store trades as sorted day files without replays")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -34,36 +34,42 @@ def path_clusters(prices: DataFrame, clusters: int = 8) -> DataFrame:
     long as a noticeable share of the paths is nearer to another cluster's mean.
     """
     paths = checkpoint(return_paths(prices))
-    example = paths.first()
-    if example is None:
+    centres = _fit_centres(paths, clusters)
+    if not centres:
         return paths.select("symbol", "open_time", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
-    vectors = paths.withColumn("features", array_to_vector(F.col("path")))
-    kmeans = KMeans(k=clusters, predictionCol="cluster", initSteps=4, tol=0.0, seed=_SEED)
-    assigned = kmeans.fit(vectors).transform(vectors)
-    mean_path = F.array(*(F.avg(F.col("path")[step]) for step in range(len(example.path))))
+    mean_path = F.array(*(F.avg(F.col("path")[step]) for step in range(len(centres[0]))))
     while True:
+        assigned = paths.withColumn("cluster", _nearest(_distances(centres)))
         means = dict(assigned.groupBy("cluster").agg(mean_path).collect())
-        measured = assigned.withColumn("fit", _measure(means)).select(*paths.columns, "cluster", "fit.*")
-        misplaced = measured.agg(F.avg((F.col("nearest") != F.col("cluster")).cast("int"))).first()[0]
-        if misplaced <= _MAX_MISPLACED_SHARE:
+        centres = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
+        measured = assigned.withColumn("distances", _distances(centres))
+        measured = measured.withColumn("distance", F.get("distances", F.col("cluster")))
+        is_misplaced = F.array_min("distances") < F.col("distance")
+        if measured.agg(F.avg(is_misplaced.cast("int"))).first()[0] <= _MAX_MISPLACED_SHARE:
             return measured.select("symbol", "open_time", "cluster", "distance")
-        assigned = checkpoint(measured.select(*paths.columns, F.col("nearest").alias("cluster")))
 
 
-def _measure(means: dict[int, list[float]]) -> Column:
-    """A path's ``distance`` to its cluster's mean and the ``nearest`` cluster, its own on a tie."""
+def _fit_centres(paths: DataFrame, clusters: int) -> list[Sequence[float]]:
+    """The centres that k-means finds, or the distinct paths themselves if there are too few to fit."""
+    distinct = paths.select("path").distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        return sorted(row.path for row in distinct)
+    vectors = paths.select(array_to_vector(F.col("path")).alias("features"))
+    return KMeans(k=clusters, initSteps=4, tol=0.0, seed=_SEED).fit(vectors).clusterCenters()
 
-    @F.arrow_udf("distance double, nearest int")
-    def measure(paths: pa.Array, clusters: pa.Array) -> pa.Array:
-        points, own = lists_to_matrix(paths), clusters.to_numpy()
-        distances = np.full((len(points), max(means) + 1), np.inf)
-        for cluster, mean in means.items():
-            distances[:, cluster] = np.linalg.norm(points - mean, axis=1)
-        distance = distances[np.arange(len(points)), own]
-        nearest = np.where(distances.min(axis=1) < distance, distances.argmin(axis=1), own)
-        return pa.StructArray.from_arrays([distance, nearest.astype(np.int32)], names=["distance", "nearest"])
 
-    return measure("path", "cluster")
+def _distances(centres: Sequence[Sequence[float]]) -> Column:
+    """The distance from the row's ``path`` to each of ``centres``."""
+
+    @F.arrow_udf("array<double>")
+    def distances(paths: pa.Array) -> pa.Array:
+        return matrix_to_lists(np.linalg.norm(lists_to_matrix(paths)[:, None] - np.array(centres), axis=2))
+
+    return distances("path")
+
+
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def principal_components(prices: DataFrame, components: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,18 +13,9 @@ from wickwork.plans.targets import read_returns
 from wickwork.session import scratch_folder
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import TARGETS
-from wickwork.sources.tables import scan_table
 from wickwork.streaming import ingest, trades
 from wickwork.streaming.batches import replay
 
-_ARRIVAL_ORDER = {
-    "klines": ["file_date", "row_id"],
-    "agg_trades": ["file_date", "agg_trade_id"],
-    "trade_lines": ["line_id"],
-    "trade_archives": ["archive_id"],
-    "snapshot_pages": ["fetch_id"],
-}
-
 
 def stream_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forward-return dataset, kept up to date while candles arrive late and repeatedly."""
@@ -78,6 +70,7 @@ def _catch_up(
 ) -> str:
     """Run a streaming job over the whole of ``tables`` into a new folder, and return the folder."""
     root = scratch_folder(spark, "stream")
-    streams = [replay(scan_table(spark, data_dir, name), _ARRIVAL_ORDER[name]) for name in tables]
-    start(*streams, root, **options).awaitTermination()
+    with ExitStack() as replays:
+        streams = [replays.enter_context(replay(spark, data_dir, name)) for name in tables]
+        start(*streams, root, **options).awaitTermination()
     return root

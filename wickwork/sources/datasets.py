@@ -1,8 +1,8 @@
 """Zstd Parquet in ``key=value`` folders, in the two forms that the lake needs.
 
 A :class:`Dataset` has exactly one ``data.parquet`` per partition, which is what the lake's catalog
-and its consumers look for. A :class:`Table` is an ordinary Spark table of part files, for rows that
-are appended or whose partitions should be split over many tasks.
+and its consumers look for. A :class:`Table` is an ordinary Spark table of part files, to which
+streams append.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
@@ -205,7 +205,7 @@ class _FileWriter:
 
 
 class Table(_Partitioned):
-    """Part files written through Spark's output committer. A large partition is split over tasks."""
+    """Part files appended through Spark's output committer. A large partition is split over tasks."""
 
     _file_glob = "part-*.parquet"
 
@@ -215,24 +215,16 @@ class Table(_Partitioned):
         Spark sizes the writing tasks by bytes, which leaves many small files to a few tasks. With
         ``split_by``, all cores write, and each value of it within a partition goes to one task.
         """
-        self._writer(rows, split_by).parquet(self.root, mode="append")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace each partition that ``rows`` holds and leave all others untouched."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
-
-    def _writer(self, rows: DataFrame, split_by: Column | None = None) -> DataFrameWriter:
         if split_by is None:
             spread = rows.hint("rebalance", *self.keys)
         else:
             spread = rows.repartition(task_count(self.spark), *self.keys, split_by)
-        return (
+        stored = (
             spread.withColumnsRenamed(dict(zip(self.keys, self._folders)))
             .sortWithinPartitions(*self._folders, *self.layout.order)
             .select(*self._folders, *self._file_schema.names)
-            .write.partitionBy(*self._folders)
-            .option("compression", "zstd")
         )
+        stored.write.parquet(self.root, mode="append", partitionBy=self._folders, compression="zstd")
 
 
 class RunLog:

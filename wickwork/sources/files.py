@@ -66,9 +66,11 @@ class Folder(NamedTuple):
 def open_folder(spark: SparkSession, root: str) -> Folder:
     """The folder that Spark would take ``root`` for, reached with Spark's own S3 settings."""
     if root.startswith(("s3://", "s3a://")):
-        settings = _hadoop_settings(spark)
-        options = {option: settings.get(name) or None for option, name in _S3_SETTINGS.items()}
-        return Folder(fs.S3FileSystem(**options), root.partition("://")[2].rstrip("/"))
+        settings, path = _hadoop_settings(spark), root.partition("://")[2].rstrip("/")
+        options = {option: settings.get(name) for option, name in _S3_SETTINGS.items() if settings.get(name)}
+        if not options.keys() & {"endpoint_override", "region"}:
+            options["region"] = fs.resolve_s3_region(path.partition("/")[0])
+        return Folder(fs.S3FileSystem(**options), path)
     uri = _qualified(spark, root)
     if uri.startswith("file:"):
         return Folder(fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", uri))
