@@ -7,11 +7,14 @@ import pytest
 
 from tests.building import DAY, MINUTE, at, kline, parquet_bytes, put, raw_table
 from wickwork.analytics.trades import minute_features
+from wickwork.operators.catalog import with_membership
 from wickwork.operators.returns import forward_returns, observed_returns
+from wickwork.operators.shaping import join_summary
 from wickwork.operators.trades import usable_trades
 from wickwork.plans.targets import run_targets
 from wickwork.queries import all_queries
 from wickwork.queries.shared import read_candles, read_prices
+from wickwork.sources.files import list_files
 from wickwork.sources.tables import read_table
 
 START = at("2024-01-01")
@@ -57,6 +60,14 @@ def test_no_shuffle_gathers_a_whole_symbol(spark, sample_lake, plan_of, name):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)
 
 
+def test_a_side_that_only_looks_small_is_not_broadcast(spark, tmp_path, plan_of):
+    put(tmp_path / "symbol=A/data.parquet", b"made up")
+    listing = list_files(spark, str(tmp_path))
+    keys = spark.range(10**9).selectExpr("id", "string(id) AS object_key")
+    assert "Broadcast" not in plan_of(with_membership(keys, listing, ["object_key"], "listed"))
+    assert "Broadcast" not in plan_of(join_summary(keys, listing, ["object_key"], "id", max_broadcast_bytes=0))
+
+
 @pytest.mark.parametrize("from_files", [False, True])
 def test_a_run_opens_only_the_days_that_it_needs(spark, tmp_path, from_files):
     folders = "symbol={}/interval=1m/date={}" if from_files else "symbol={}/bar_interval=1m/file_date={}"

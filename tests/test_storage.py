@@ -17,7 +17,7 @@ from wickwork.session import shared_folder
 from wickwork.sources import files
 from wickwork.sources.datasets import Dataset, Layout, Table
 
-DAYS = [date(2024, 1, day) for day in range(1, 8)]
+DAYS = [date(2024, 1, day) for day in range(1, 11)]
 LAYOUT = Layout("symbol string, file_date date, n bigint", keys=["symbol", "file_date"], order=["n"])
 
 

@@ -239,7 +239,8 @@ def reconcile_intervals(candles: DataFrame) -> DataFrame:
     )
     agree = F.col("close") == F.col("minute_close")
     status = F.when(agree, "match").when(~agree, "mismatch").otherwise("unknown")
-    return coarse.join(fine, ["symbol", "minute"], "left").drop("minute").withColumn("status", status)
+    compared = coarse.join(fine.hint("merge"), ["symbol", "minute"], "left")
+    return compared.drop("minute").withColumn("status", status)
 
 
 def closes_beside_last_trades(prices: DataFrame, trades: DataFrame) -> DataFrame:

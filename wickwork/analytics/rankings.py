@@ -187,7 +187,7 @@ def returns_by_band(prices: DataFrame, listings: DataFrame, horizon: int = 60, m
     )
     observations = F.sum("returns")
     return (
-        days.join(bands, SYMBOL_DAY, "left")
+        days.join(bands.hint("merge"), SYMBOL_DAY, "left")
         .fillna({"band": "unranked"})
         .groupBy("file_date", "band")
         .agg(

@@ -70,8 +70,11 @@ def build_catalog(listing: DataFrame) -> DataFrame:
 
 
 def with_membership(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add a flag that tells whether ``others`` has a row with the same keys."""
-    members = others.select(*keys).distinct().withColumn(name, F.lit(True))
+    """Add a flag that tells whether ``others`` has a row with the same keys.
+
+    ``others`` is never broadcast: it is often a folder's listing, whose size Spark cannot foresee.
+    """
+    members = others.select(*keys).distinct().withColumn(name, F.lit(True)).hint("merge")
     return rows.join(members, list(keys), "left").select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 

@@ -53,7 +53,7 @@ def join_summary(
         return rows.join(F.broadcast(summary), list(keys))
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
 def prune_to_keys(rows: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -106,13 +106,12 @@ def run_backfill(
     plan = log.record("plan", plan)
 
     to_load = newest_archives(archives, plan.where(F.col("action") == "load"))
-    accepted = F.col("status") == "ok"
     with temporary_folder(spark, "archive-lines") as staging:
-        verdicts, trades = unpack_archives(to_load, staging)
-        dataset.replace(trades, verdicts.where(accepted))
-    rejected = log.record("rejected", verdicts.where(~accepted))
+        unpacked = unpack_archives(to_load, staging)
+        dataset.replace(unpacked.trades(), unpacked.accepted)
+    rejected = log.record("rejected", unpacked.rejected)
 
-    report = log.record("report", _report(plan, verdicts, stored_keys(dataset)))
+    report = log.record("report", _report(plan, unpacked.verdicts, stored_keys(dataset)))
     if lost := report.where((F.col("status") == "uploaded") & ~F.col("exists_after_run")).first():
         raise OSError(f"{lost.object_key} was written but is not listed; see {log.folder}")
     logger.info("Backfilled %s; the report is in %s", dataset.root, log.folder)
@@ -123,10 +122,10 @@ def audit_stored_days(raw_trades: DataFrame, archives: DataFrame) -> DataFrame:
     """Compare each stored trade day with its newest archive, if valid: what forcing it would change."""
     stored_days = checkpoint(raw_trades.select(SYMBOL_DAY).distinct())
     staging = scratch_folder(archives.sparkSession, "archive-lines")
-    verdicts, archived = unpack_archives(newest_archives(archives, stored_days), staging)
-    days = verdicts.where(F.col("status") == "ok").select(SYMBOL_DAY)
+    unpacked = unpack_archives(newest_archives(archives, stored_days), staging)
+    days = unpacked.accepted.select(SYMBOL_DAY)
     stored = join_summary(prune_to_days(raw_trades, days), days, SYMBOL_DAY, spread_by="agg_trade_id")
-    return reconcile_archived_trades(archived, without_replays(stored.select(TRADE_COLUMNS)))
+    return reconcile_archived_trades(unpacked.trades(), without_replays(stored.select(TRADE_COLUMNS)))
 
 
 def newest_archives(archives: DataFrame, days: DataFrame) -> DataFrame:

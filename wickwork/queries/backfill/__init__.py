@@ -22,7 +22,7 @@ def read_trade_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of the valid ZIP files in a landing folder, typed and numbered in archive order."""
     landing = scratch_folder(spark, "landing")
     archives.land_archives(read_table(spark, data_dir, "trade_archives"), landing)
-    return archives.unpack_archives(archives.scan_archives(spark, landing), scratch_folder(spark, "lines")).trades
+    return archives.unpack_archives(archives.scan_archives(spark, landing), scratch_folder(spark, "lines")).trades()
 
 
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

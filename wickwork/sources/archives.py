@@ -38,10 +38,24 @@ _ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError
 
 
 class Unpacked(NamedTuple):
-    """One verdict per archive, and the numbered trades of the archives that are ``ok``."""
+    """One verdict per archive, and all their lines."""
 
     verdicts: DataFrame
-    trades: DataFrame
+    lines: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.verdicts.where(F.col("status") == "ok")
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.verdicts.where(F.col("status") != "ok")
+
+    def trades(self, archives: DataFrame | None = None) -> DataFrame:
+        """The numbered trades of all accepted archives, or of those of them in ``archives``."""
+        wanted = (self.accepted if archives is None else archives).select(ARCHIVE)
+        trades = join_summary(self.lines.where(F.col("status") == "ok"), wanted, ARCHIVE, spread_by="line_no")
+        return trades.select("archive_id", "line_no", *SYMBOL_DAY, *TRADE_VALUES)
 
 
 def land_archives(archives: DataFrame, root: str) -> None:
@@ -111,10 +125,7 @@ def unpack_archives(archives: DataFrame, staging_path: str) -> Unpacked:
     No trade may be used before its archive's last line is judged, so the lines wait there.
     """
     lines = store(archive_lines(archives), staging_path)
-    verdicts = checkpoint(archive_verdicts(lines))
-    is_ok = F.col("status") == "ok"
-    trades = join_summary(lines.where(is_ok), verdicts.where(is_ok).select(ARCHIVE), ARCHIVE, spread_by="line_no")
-    return Unpacked(verdicts, trades.select("archive_id", "line_no", *SYMBOL_DAY, *TRADE_VALUES))
+    return Unpacked(checkpoint(archive_verdicts(lines)), lines)
 
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Up to this many dates are looked up in each series' folder; for more, one listing is cheaper.
-_MAX_DIRECT_LOOKUPS = 4
+_MAX_DIRECT_LOOKUPS = 7
 # About a million rows, at Spark's default size of an Arrow batch.
 _BATCHES_PER_ROW_GROUP = 100
 
