@@ -81,7 +81,8 @@ def stored_returns(candles: list[tuple]) -> list[tuple]:
     ]
 
 
-def _judge_line(line: str, day: date) -> tuple[str, tuple | None]:
+def judge_line(line: str, day: date) -> tuple[str, tuple | None]:
+    """Whether a line is ``ok``, a ``bad_line`` or has a ``wrong_date``, and its trade if it is ok."""
     fields = [field.strip(" ") for field in line.split(",")]
     if len(fields) not in (7, 8):
         return "bad_line", None
@@ -104,7 +105,7 @@ def judge_archive(row: dict) -> tuple[tuple, list[tuple]]:
     texts = [content.decode(errors="replace") for name, content in members if name.endswith(".csv")]
     if len(texts) != 1:
         return ("csv_count", None, None), []
-    judged = [_judge_line(line, row["file_date"]) for line in re.split("\r?\n", texts[0]) if line.strip(" ")]
+    judged = [judge_line(line, row["file_date"]) for line in re.split("\r?\n", texts[0]) if line.strip(" ")]
     faults = sorted(status for status, _ in judged if status != "ok")
     return (faults[0] if faults else "ok", len(judged), len(faults)), [] if faults else [trade for _, trade in judged]
 

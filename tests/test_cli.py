@@ -1,6 +1,8 @@
 """The command line, run in the tests' own session."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,3 +88,9 @@ def test_queries_are_listed_and_run_by_name(spark, run, stored, tmp_path):
     stored("klines", [kline(MIDNIGHT, 1.0), kline(MIDNIGHT, 2.0)])
     run("query", "clean_klines", tmp_path, "--output", tmp_path / "result")
     assert rows(spark.read.parquet(str(tmp_path / "result")), "close") == [(1.0,)]
+
+
+def test_the_query_guide_describes_every_query_as_the_code_does():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^### (\w+)\n\n(.*)$", guide, re.MULTILINE))
+    assert described == {name: query.__doc__ for name, query in all_queries().items()}

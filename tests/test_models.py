@@ -111,6 +111,11 @@ def test_a_frozen_feed_and_one_wild_close_leave_room_for_other_clusters(spark):
     assert {cluster for (cluster,) in rows(result, "cluster")} == set(range(8))
 
 
+def test_a_path_whose_return_overflows_is_left_out(spark):
+    result = path_clusters(prices_of(spark, WILD=[1e-200] + [1e200] * 120, MOVING=random_walk(300)))
+    assert rows(result, "symbol") == [("MOVING",)] * 12
+
+
 def test_equal_paths_share_one_cluster(spark):
     assert rows(path_clusters(prices_of(spark, A=[2.0] * 421)), "cluster", "distance") == [(0, 0.0)] * 21
 

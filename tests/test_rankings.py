@@ -36,6 +36,8 @@ def test_only_a_real_script_element_with_the_exact_id_counts(spark):
         f"<script>write('{decoy}')</script>{script_html(GOOD)}": "ok",
         f"<a title='{decoy}'>1 < 2</a>{script_html(GOOD)}": "ok",
         "<p class=x>text</p>" * 100_000 + script_html(GOOD): "ok",
+        f"<script>{'a < b; ' * 100_000}</script>{script_html(GOOD)}": "ok",
+        script_html(document_json(state_json([coin("AAA", 1, name="<b></scripts" * 100_000)]))): "ok",
         f"{decoy}</script>{script_html(GOOD)}": "bad_json",
         decoy: "bad_json",
         f"<script title=' id=\"__NEXT_DATA__\"'>{GOOD}</script>": "no_script",

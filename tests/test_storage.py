@@ -113,3 +113,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("master", "setting"), [("yarn", "hdfs:///shared"), ("local", "/shared"), ("local", None)])
+def test_a_temporary_folder_stands_in_only_where_none_is_named(master, setting):
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting}))
+    assert (folder == setting) if setting else os.path.isdir(folder)

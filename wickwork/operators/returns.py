@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.arrow import matrix_to_lists
 from wickwork.functions.keys import SERIES, SERIES_DAY
-from wickwork.functions.numbers import simple_return
+from wickwork.functions.numbers import finite_or_null, simple_return
 from wickwork.functions.times import DAY_MINUTES, MINUTE_MS
 from wickwork.operators.timeline import close_at, day_context, with_nearby_closes
 from wickwork.session import task_count
@@ -125,11 +125,14 @@ def observed_returns(prices: DataFrame, horizons: Sequence[int]) -> DataFrame:
 
 
 def return_paths(prices: DataFrame, horizons: Sequence[int] = range(10, MAX_HORIZON + 1, 10)) -> DataFrame:
-    """The ``path`` of returns at ``horizons`` for each price on a quarter hour that has them all."""
+    """The ``path`` of returns at ``horizons`` for each price on a quarter hour that has them all.
+
+    A return that overflows counts as absent, since no distance could be measured from its path.
+    """
     # No path touches a minute off this grid, and the filter reaches the scan.
     grid_ms = math.gcd(QUARTER_HOUR_MS, *(horizon * MINUTE_MS for horizon in horizons))
     nearby = with_nearby_closes(prices.where(F.col("open_time") % grid_ms == 0), after=max(horizons))
     starts = nearby.where(F.col("open_time") % QUARTER_HOUR_MS == 0)
-    steps = [simple_return("close", close_at(h)).alias(return_column(h)) for h in horizons]
+    steps = [finite_or_null(simple_return("close", close_at(h))).alias(return_column(h)) for h in horizons]
     complete = starts.select("symbol", "open_time", *steps).dropna()
     return complete.select("symbol", "open_time", F.array(*map(return_column, horizons)).alias("path"))

@@ -69,7 +69,7 @@ def with_nearby_closes(candles: DataFrame, *, before: int = 0, after: int = 0) -
     """Prepare clean one-minute candles for any number of :func:`close_at` lookups, with one shuffle.
 
     Each candle gets its day's :func:`daily_closes`, so a lookup is an index and can never hit a
-    neighbouring minute. Generated code passes that array by reference; select the lookups before
+    neighbouring minute. Generated code shares that array among the rows; select the lookups before
     any further shuffle. The rows come partitioned by ``symbol`` and ``file_date``, so a step that
     groups by both needs none.
     """
