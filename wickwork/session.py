@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,9 +63,47 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that Spark itself uses for ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+class Scratch:
+    """A new folder for intermediate tables, inside the shared folder.
+
+    It is removed when its ``with`` block ends or, without one, when the application does.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+        self._files, self._location = hadoop_path(spark, self._folder)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{next(self._numbers)}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return store(rows, self.new_path())
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet, and that lasts as long as the application."""
+    return Scratch(spark, label).new_path()
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a table that lasts as long as the application."""
+    return Scratch(rows.sparkSession, label).store(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
