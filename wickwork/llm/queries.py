@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.llm.documents import text_or_empty
+from wickwork.llm.decontamination import find_leaks
+from wickwork.llm.documents import identity, text_or_empty
 from wickwork.llm.line_dedup import drop_repeated_lines
 from wickwork.llm.mixing import cyclic_weights, plan_mix
 from wickwork.llm.personal_data import LEARNED_KIND, SEED_KINDS, find_personal_data
+from wickwork.llm.quality import judge_quality
 from wickwork.llm.sharding import assign_shards, stored_size
+from wickwork.llm.similarity_join import near_duplicate_groups
 from wickwork.llm.tables import read_corpus_table
 from wickwork.llm.token_counts import count_tokens
 from wickwork.llm.url_filter import judge_urls
@@ -72,6 +75,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chances of being good and of being toxic, and whether it is kept."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return judge_quality(docs, labels).select(
+        "doc_id", "quality_score", "quality_by_content", "quality_by_metadata", "toxic_score", "keep"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 4,096 tokens."""
     return count_tokens(read_corpus_table(spark, data_dir, "documents")).select(
@@ -82,7 +93,28 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, how many, and which one it covers best."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    leaks = find_leaks(docs, benchmark).groupBy("identity")
+    leaks = leaks.agg(F.count("*").alias("n_items"), F.max(F.struct("coverage", "item_id")).alias("best"))
+    rows = docs.select("doc_id", identity()).join(leaks, "identity", "left")
+    return rows.select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "best.item_id",
+        F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, ALLOWED_URLS, BLOCKED_URLS).drop("url")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's five-word shingles, and the least id that links of 80% similarity or more lead to."""
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")

@@ -92,3 +92,24 @@ def to_lists(parts: Sequence[np.ndarray]) -> pa.ListArray:
     """One Arrow list for each of one or more arrays."""
     offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; on short arrays this is several times faster than ``np.unique``."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
+def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
+    """Each text's distinct runs of ``width`` words as sorted hashes. A shorter text is one run, unless it is empty."""
+    counts = np.diff(words.bounds)
+    shifts = np.arange(len(counts)) * (width - 1)
+    padded = np.zeros(len(words.hashes) + len(counts) * (width - 1), np.uint64)
+    padded[np.arange(len(words.hashes)) + np.repeat(shifts, counts)] = words.hashes
+    runs = np.zeros(len(padded) - (width - 1), np.uint64)
+    for place in range(width):
+        runs = runs * np.uint64(0xD1342543DE82EF95) + padded[place : place + len(runs)]
+    runs = scramble(runs).view(np.int64)
+    starts = words.bounds[:-1] + shifts
+    ends = starts + np.maximum(counts - (width - 1), counts > 0)
+    return [distinct(runs[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
