@@ -219,16 +219,21 @@ def _fit(features: np.ndarray, truths: np.ndarray, weights: np.ndarray, ridge: f
 def _pseudo_labels(
     unlabelled: DataFrame, models: dict[tuple[str, str], _Logistic], min_confidence: float, quota: int, exchange: int
 ) -> Iterator[tuple[tuple[str, str], _Lesson]]:
-    """For each model, an even draw from all documents about which the model of the other view is sure."""
+    """For each model, an even draw from all documents about which the model of the other view is sure.
+
+    Where both are sure and disagree, neither teaches the other.
+    """
     teachers = list(models)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             features = {view: unpack_rows(batch[view]) for view in _PUPIL_OF}
+            chances = {(target, view): model.chance(features[view]) for (target, view), model in models.items()}
             for number, (target, view) in enumerate(teachers):
-                chances = models[target, view].chance(features[view])
-                unsure = np.maximum(chances, 1 - chances) < min_confidence
-                batch = batch.append_column(f"label_{number}", pa.array(chances.round(), mask=unsure))
+                guess = chances[target, view].round()
+                own, pupils = (1 - np.abs(chances[target, side] - guess) for side in (view, _PUPIL_OF[view]))
+                withheld = (own < min_confidence) | (1 - pupils >= min_confidence)
+                batch = batch.append_column(f"label_{number}", pa.array(guess, mask=withheld))
             yield batch
 
     names = [f"label_{number}" for number in range(len(teachers))]
