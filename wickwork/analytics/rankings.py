@@ -116,13 +116,14 @@ def market_concentration(listings: DataFrame) -> DataFrame:
     total = F.sum(value)
     return (
         listings.where(is_positive(value))
+        .withColumn("weight", value / total.over(Window.partitionBy("snapshot_date")))
         .groupBy("snapshot_date")
         .agg(
             F.count("*").alias("coins"),
             total.alias("total_market_cap"),
             (F.max(value) / total).alias("largest_weight"),
             *((sum_where(F.col("rank") <= top, value) / total).alias(f"top{top}_weight") for top in TOP_RANKS),
-            (F.sum(value * value) / total / total).alias("herfindahl"),
+            F.sum(F.col("weight") * F.col("weight")).alias("herfindahl"),
         )
     )
 

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickwork.functions.keys import SYMBOL_DAY
 from wickwork.functions.numbers import simple_return, sketch_quantiles
-from wickwork.functions.times import minute_of_day
-from wickwork.operators.returns import HORIZONS, MAX_HORIZON, observed_returns
+from wickwork.functions.times import DAY_MINUTES, minute_of_day
+from wickwork.operators.returns import HORIZONS, MAX_HORIZON, observed_returns, return_matrix
 from wickwork.operators.shaping import evaluate_once
-from wickwork.operators.timeline import closes_ahead, with_nearby_closes
+from wickwork.operators.timeline import closes_ahead, day_context, with_nearby_closes
+from wickwork.session import task_count
 
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 # A KLL sketch of this size misplaces a quantile by less than 0.07% of the rows (99% confidence).
 _SKETCH_SIZE = 4_096
 
+_DRIFT = pa.schema(
+    {
+        "symbol": "string",
+        "file_date": "date32",
+        "horizon": "int32",
+        "observations": "int64",
+        "previous_observations": "int64",
+        "ks_distance": "float64",
+    }
+)
+
 
 def horizon_stats(prices: DataFrame) -> DataFrame:
     """Count, mean, spread, range and share of gains per symbol and horizon.
@@ -68,15 +83,46 @@ def barrier_touches(prices: DataFrame, barrier: float = 0.01, minutes: int = MAX
     """For each price, the first close within ``minutes`` that lies at least ``barrier`` above or below it.
 
     This is where a position with a stop and a profit target would end, which a return at a fixed
-    horizon cannot tell. A price that stays between both barriers gives no row.
+    horizon cannot tell. Its ``side`` is ``upper`` or ``lower``. Without a touch it is ``none`` if
+    every one of those minutes has a price, and ``incomplete`` if a touch may hide in a gap.
     """
-    return (
-        observed_returns(prices, range(1, minutes + 1))
-        .where(F.abs("forward_return") >= barrier)
-        .groupBy(*SYMBOL_DAY, "open_time")
-        .agg(F.min("horizon").alias("minutes_to_touch"), F.min_by("forward_return", "horizon").alias("touch_return"))
-        .withColumn("side", F.when(F.col("touch_return") > 0, "upper").otherwise("lower"))
-    )
+    ahead = evaluate_once(with_nearby_closes(prices, after=minutes), future=closes_ahead(minutes))
+    touches = F.transform("future", lambda later: F.abs(simple_return("close", later)) >= barrier)
+    timed = evaluate_once(ahead, minutes_to_touch=F.nullifzero(F.array_position(touches, True)).cast("int"))
+    touch = simple_return("close", F.get("future", F.col("minutes_to_touch") - 1))
+    untouched = F.when(F.size(F.array_compact("future")) == minutes, "none").otherwise("incomplete")
+    side = F.when(touch > 0, "upper").when(touch < 0, "lower").otherwise(untouched)
+    return timed.select(*SYMBOL_DAY, "open_time", "minutes_to_touch", touch.alias("touch_return"), side.alias("side"))
+
+
+def return_drift(prices: DataFrame) -> DataFrame:
+    """Per symbol, day and horizon, the exact Kolmogorov-Smirnov distance to the returns of the day before.
+
+    A group holds the closes of two days. Their returns are made and sorted there, never shuffled.
+    """
+
+    def distances(context: pa.Table) -> pa.Table:
+        slots, closes = context["slot"].to_numpy(), np.full(2 * DAY_MINUTES + MAX_HORIZON, np.nan)
+        closes[slots] = context["close"].to_numpy()
+        days = (np.sort(return_matrix(closes, slots[slots // DAY_MINUTES == day]).T) for day in (0, 1))
+        found = []
+        for horizon, earlier, later in zip(HORIZONS, *days):
+            earlier, later = earlier[~np.isnan(earlier)], later[~np.isnan(later)]
+            if len(earlier) and len(later):
+                found.append((horizon, len(later), len(earlier), _ks_distance(earlier, later)))
+        keys = context.select(SYMBOL_DAY)[:1].to_pylist()[0]
+        return pa.Table.from_pylist([keys | dict(zip(_DRIFT.names[2:], row)) for row in found], _DRIFT)
+
+    context = day_context(prices, before=DAY_MINUTES, after=MAX_HORIZON).select(*SYMBOL_DAY, "slot", "close")
+    days = context.repartition(task_count(prices.sparkSession), *SYMBOL_DAY).groupBy(SYMBOL_DAY)
+    return days.applyInArrow(distances, from_arrow_schema(_DRIFT))
+
+
+def _ks_distance(one: np.ndarray, other: np.ndarray) -> float:
+    """Of two sorted samples. Whole numbers are compared, so equal distributions give exactly 0."""
+    steps = np.concatenate([one, other])
+    gaps = one.searchsorted(steps, "right") * len(other) - other.searchsorted(steps, "right") * len(one)
+    return np.abs(gaps).max() / (len(one) * len(other))
 
 
 def top_moves(prices: DataFrame, horizon: int = 60, places: int = 10) -> DataFrame:

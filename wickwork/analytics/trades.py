@@ -17,6 +17,8 @@ from wickwork.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time,
 from wickwork.operators.crowding import (
     MAX_BLOCK_ROWS,
     in_ordered_blocks,
+    once_per_block,
+    take_census,
     with_measures_of_moment,
     with_previous_in_minute,
 )
@@ -24,7 +26,8 @@ from wickwork.operators.medians import exact_median
 from wickwork.operators.sequences import with_running_sums
 from wickwork.operators.shaping import join_summary
 from wickwork.operators.timeline import in_own_block, with_margins
-from wickwork.operators.trades import TRADE, TRADE_ORDER, is_buy, notional, without_replays
+from wickwork.operators.trades import TRADE, TRADE_ORDER, is_buy, notional
+from wickwork.session import Scratch, checkpoint
 
 MARKOUT_DELAYS_MS = {"markout_1s": SECOND_MS, "markout_1m": MINUTE_MS, "markout_15m": 15 * MINUTE_MS}
 
@@ -74,13 +77,16 @@ def daily_summary(trades: DataFrame) -> DataFrame:
     turnover = F.sum("notional")
     totals = [
         F.count("*").alias("trade_count"),
-        F.bitmap_count(F.bitmap_construct_agg(minute_of_day("transact_time"))).alias("active_minutes"),
+        F.bitmap_count(F.bitmap_construct_agg("minute")).alias("active_minutes"),
         turnover.alias("notional"),
         (turnover / F.sum("quantity")).alias("vwap"),
         F.try_divide(sum_where(is_buy(), "notional"), turnover).alias("buy_share"),
     ]
-    sized = without_replays(trades).withColumn("notional", notional())
-    days = exact_median(sized, SYMBOL_DAY, "notional", spread_by="agg_trade_id", beside=totals)
+    measures = {"notional": notional(), "minute": minute_of_day("transact_time")}
+    sized = trades.distinct().withColumns(measures).drop(*TRADE_ORDER, "price")
+    # The median takes two passes, and a narrow copy saves shuffling the trades for each.
+    with Scratch(trades.sparkSession, "trade-sizes") as scratch:
+        days = checkpoint(exact_median(scratch.store(sized), SYMBOL_DAY, "notional", spread_by="minute", beside=totals))
     market = F.sum("notional").over(Window.partitionBy("file_date"))
     return days.select(
         *SYMBOL_DAY,
@@ -110,6 +116,7 @@ def markouts(
         }
         return (
             with_margins(ticks, "transact_time", HOUR_MS, after_ms=max(delays_ms.values()))
+            .transform(once_per_block)
             .withColumn("settled", F.when(ends_millisecond, F.col("price")))
             .withColumns(later_prices)
             .where(in_own_block("transact_time", HOUR_MS))
@@ -119,9 +126,9 @@ def markouts(
         for_taker = F.when(is_buy(), 1).otherwise(-1) * simple_return("price", name)
         return F.when(time + delay <= F.col("last_time"), for_taker).alias(name)
 
-    priced = with_measures_of_moment(trades, with_later_prices, HOUR_MS, max_block_rows)
-    ends = trades.groupBy("symbol").agg(F.max(time).alias("last_time"))
-    return join_summary(priced, ends, ["symbol"], spread_by="agg_trade_id").select(
+    census = take_census(trades, HOUR_MS, max_block_rows)
+    priced = with_measures_of_moment(census, with_later_prices)
+    return join_summary(priced, census.symbols, ["symbol"], spread_by="agg_trade_id").select(
         *TRADE, time, *(markout(name, delay) for name, delay in delays_ms.items())
     )
 
@@ -147,11 +154,12 @@ def rolling_vwap(trades: DataFrame, window_ms: int = 5 * MINUTE_MS, max_block_ro
         return (
             ticks.withColumn("offset", F.col("transact_time") - start)
             .withColumn("block", F.explode(F.array(start, start + window_ms)))
+            .transform(once_per_block)
             .withColumns({name: window_sum(F.col(value)) for name, value in sums.items()})
             .where(own)
         )
 
-    windows = with_measures_of_moment(trades, with_window_sums, window_ms, max_block_rows)
+    windows = with_measures_of_moment(take_census(trades, window_ms, max_block_rows), with_window_sums)
     vwap = (F.col("turnover") / F.col("window_volume")).alias("vwap")
     return windows.select(*TRADE, "transact_time", "window_trades", "window_volume", vwap)
 
@@ -161,8 +169,12 @@ def notional_bars(trades: DataFrame, bar_units: int = 50_000, max_block_rows: in
 
     Turnover is counted in whole units, so the running total is exact in any order of summation.
     """
-    counted = in_ordered_blocks(trades, 15 * MINUTE_MS, max_block_rows).withColumn("units", F.floor(notional()))
-    running = with_running_sums(counted, ["symbol"], TRADE_ORDER, units_so_far=F.col("units"), position=F.lit(1))
+
+    def with_totals(blocks: DataFrame) -> DataFrame:
+        counted = blocks.withColumn("units", F.floor(notional()))
+        return with_running_sums(counted, ["symbol"], TRADE_ORDER, units_so_far=F.col("units"), position=F.lit(1))
+
+    running = in_ordered_blocks(trades, 15 * MINUTE_MS, with_totals, max_block_rows)
     bar_no = F.call_function("div", F.col("units_so_far") - F.col("units"), F.lit(bar_units))
     return running.groupBy("symbol", bar_no.alias("bar_no")).agg(
         F.min("transact_time").alias("start_time"),
@@ -178,7 +190,7 @@ def sweeps(trades: DataFrame) -> DataFrame:
 
     ``slippage`` is how much worse the mean price was for the taker than the best one, as a fraction.
     """
-    moments = without_replays(trades).groupBy("symbol", "transact_time", "is_buyer_maker")
+    moments = trades.distinct().groupBy("symbol", "transact_time", "is_buyer_maker")
     orders = moments.agg(
         F.count("*").alias("trade_count"),
         F.sum("quantity").alias("volume"),

@@ -11,18 +11,20 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.analytics.rankings import MAIN_COIN
-from wickwork.functions.keys import ARCHIVE_BASE_URL
+from wickwork.functions.keys import ARCHIVE_BASE_URL, RAW_PREFIX
 from wickwork.operators.pages import Calendar
-from wickwork.plans import backfill, corrections, rankings, targets
+from wickwork.plans import audit, backfill, corrections, rankings, targets
 from wickwork.queries import all_queries
 from wickwork.session import session_builder, store
-from wickwork.sources.archives import scan_archives
+from wickwork.sources.archives import list_archives
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import RAW_TRADES, TRADES
 from wickwork.sources.tables import SCHEMAS, read_kline_table
 from wickwork.streaming import ingest, trades
 from wickwork.streaming.batches import stream_folder
 
+_MAX_SHOWN_ROWS = 2_000
+
 # Each streaming job, and the raw tables whose schemas its source folders have.
 _STREAMS = {
     "forward-returns": (ingest.start_forward_returns, ["klines"]),
@@ -63,6 +65,7 @@ def _targets(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         end_date=arguments.end,
         skip_existing=arguments.skip_existing,
         refresh_stale=arguments.refresh_stale,
+        key_prefix=arguments.key_prefix,
     )
     if arguments.strict:
         _exit_on(run.report, "failed")
@@ -71,20 +74,30 @@ def _targets(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _late_days(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     dataset = targets.open_targets(spark, arguments.target, arguments.dataset)
-    return targets.add_late_days(dataset, read_kline_table(spark, arguments.source))
+    run = targets.add_late_days(dataset, read_kline_table(spark, arguments.source))
+    _show("Days that failed or lost off-minute rows", run.report.where("status = 'failed' OR off_minute_rows > 0"))
+    return run.changes
+
+
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.dry_run:
+        dataset = targets.open_targets(spark, arguments.target, arguments.dataset)
+        return audit.audit_days(dataset.root, read_kline_table(spark, arguments.source))
+    options = {"dataset_name": arguments.dataset, "key_prefix": arguments.key_prefix}
+    return audit.repair_targets(spark, arguments.source, arguments.target, **options).report
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     requests = backfill.request_table(spark, product(arguments.symbols, arguments.days))
-    archives = scan_archives(spark, arguments.landing)
-    options = {"force_overwrite": arguments.force, "base_url": arguments.base_url}
+    options = {"force_overwrite": arguments.force, "base_url": arguments.base_url, "raw_prefix": arguments.raw_prefix}
     if arguments.dry_run:
-        stored = backfill.stored_keys(Dataset(spark, arguments.target, RAW_TRADES))
-        return backfill.plan_backfill(requests, archives, stored, **options)
-    report = backfill.run_backfill(requests, archives, arguments.target, **options).report
+        stored = backfill.stored_keys(Dataset(spark, arguments.target, RAW_TRADES), raw_prefix=arguments.raw_prefix)
+        return backfill.plan_backfill(requests, list_archives(spark, arguments.landing), stored, **options)
+    run = backfill.run_backfill(requests, arguments.landing, arguments.target, **options)
+    _show("Rejected archives", run.rejected)
     if arguments.strict:
-        _exit_on(report, "failed", "no_archive")
-    return report
+        _exit_on(run.report, "failed", "no_archive")
+    return run.report
 
 
 def _compact_trades(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -100,7 +113,9 @@ def _merge_lines(spark: SparkSession, arguments: argparse.Namespace) -> DataFram
 def _rankings(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     pages = spark.read.schema(SCHEMAS["snapshot_pages"]).parquet(arguments.pages)
     run = rankings.run_rankings(pages, arguments.output, Calendar(arguments.start, arguments.end))
-    run.preview.show()
+    _show("Skipped pages", run.skipped.groupBy("snapshot_date", "status").count().orderBy("snapshot_date", "status"))
+    _show("Rows per snapshot", run.snapshot_rows.orderBy("snapshot_date"))
+    _show("The first rows", run.preview)
     return rankings.export_coin(run.listings, arguments.output, arguments.coin)
 
 
@@ -118,6 +133,12 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return store(result, arguments.output) if arguments.output else result
 
 
+def _show(title: str, rows: DataFrame) -> None:
+    if not rows.isEmpty():
+        print(f"{title}:")
+        rows.show(_MAX_SHOWN_ROWS, truncate=100)
+
+
 def _exit_on(report: DataFrame, *statuses: str) -> None:
     """End with an error that a scheduler notices if any day of a finished run has one of ``statuses``."""
     unwritten = report.where(report["status"].isin(*statuses))
@@ -141,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--from-files", action="store_true", help="the source is a folder of daily files instead")
     command.add_argument("target", help="the folder that holds the target datasets")
     command.add_argument("--dataset", default=targets.DEFAULT_DATASET)
+    command.add_argument("--key-prefix", default="targets", help="where the target folder lies in its bucket")
     command.add_argument("--symbols", nargs="+", help="default: all")
     command.add_argument("--interval", help="default: all")
     command.add_argument("--start", type=day, help="the first day to write")
@@ -154,6 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("target", help="the folder that holds the target datasets")
     command.add_argument("--dataset", default=targets.DEFAULT_DATASET)
 
+    command = add_command("repair", _repair, "rebuild the stored return days that differ from their candles")
+    command.add_argument("source", help="a table of raw candles")
+    command.add_argument("target", help="the folder that holds the target datasets")
+    command.add_argument("--dataset", default=targets.DEFAULT_DATASET)
+    command.add_argument("--key-prefix", default="targets", help="where the target folder lies in its bucket")
+    command.add_argument("--dry-run", action="store_true", help="only show the findings")
+
     command = add_command("backfill", _backfill, "load trade days from a folder of zipped CSV archives")
     command.add_argument("landing", help="the folder that holds the archives")
     command.add_argument("target", help="the root of the raw trade dataset")
@@ -162,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--force", action="store_true", help="also replace days that are stored already")
     command.add_argument("--dry-run", action="store_true", help="only show the plan")
     command.add_argument("--strict", action="store_true", help="end with an error if any day could not be loaded")
+    command.add_argument("--raw-prefix", default=RAW_PREFIX, help="where the raw data lie in their bucket")
     command.add_argument("--base-url", default=ARCHIVE_BASE_URL, help="where the plan says to download from")
 
     command = add_command("compact-trades", _compact_trades, "store trades as sorted day files without replays")
@@ -174,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add_command("rankings", _rankings, "export the coin ranking and summarize one coin")
     command.add_argument("pages", help="a table of fetched pages")
-    command.add_argument("output", help="a folder without an earlier export")
+    command.add_argument("output", help="the folder of the exports, which are replaced")
     command.add_argument("--coin", default=MAIN_COIN)
     command.add_argument("--start", type=day, default=Calendar.start, help="the first snapshot date")
     command.add_argument("--end", type=day, default=Calendar.end, help="no snapshot date is later than this")

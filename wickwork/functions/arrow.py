@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,18 +16,3 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
 def lists_to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One row per list. There must be at least one list, and all must be equally long."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
-def consecutive_groups(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
-    """``itertools.groupby`` for batches: each run of equal, non-null ``keys`` as a stream of slices."""
-
-    def slices() -> Iterator[tuple[tuple, pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            changes = np.any([pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys], axis=0)
-            for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
-                yield tuple(batch[key][start].as_py() for key in keys), batch[start:end]
-
-    for values, run in groupby(slices(), key=itemgetter(0)):
-        yield values, map(itemgetter(1), run)

@@ -14,6 +14,7 @@ SERIES_DAY = [*SERIES, "file_date"]
 SYMBOL_DAY = ["symbol", "file_date"]
 
 # Where each dataset lies in the bucket, and the name of the one file in a day's folder.
+RAW_PREFIX = "raw"
 KLINES_PREFIX = "raw/klines"
 TRADES_PREFIX = "raw/aggTrades"
 TARGETS_PREFIX = "targets/forward_returns"
@@ -33,9 +34,9 @@ def day_key(prefix: str, *, with_interval: bool = True) -> Column:
     return F.concat_ws("/", F.lit(prefix.strip("/")), *folders, F.lit(DATA_FILE))
 
 
-def trade_day_key() -> Column:
-    """The object key of the row's day of trades."""
-    return day_key(TRADES_PREFIX, with_interval=False)
+def trade_day_key(raw_prefix: str = RAW_PREFIX) -> Column:
+    """The object key of the row's day of trades, in a bucket whose raw data lie under ``raw_prefix``."""
+    return day_key(f"{raw_prefix.strip('/')}/aggTrades", with_interval=False)
 
 
 def key_below(key: ColumnOrName, prefix: str) -> Column:

@@ -12,6 +12,7 @@ from wickwork.functions import ColumnOrName, as_column
 
 # A plain cast would also accept "1d", "NaN", "Infinity" and hexadecimal floats.
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL_PARTS = r"\A[+-]?(\d*+)\.?(\d*+)[eE]?(.*)"
 _INTEGER = r"\A[+-]?\d++\z"
 
 
@@ -25,6 +26,14 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(is_decimal(text), F.trim(text).try_cast("double"))
 
 
+def is_whole_decimal(text: ColumnOrName) -> Column:
+    """Whether the decimal number in ``text`` is whole, judged by its digits so that no fraction is rounded away."""
+    whole, fraction, exponent = (F.regexp_extract(F.trim(text), _DECIMAL_PARTS, group) for group in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
+    return F.when(is_decimal(text), (significant == 0) | (significant <= point))
+
+
 def parse_integer(text: ColumnOrName) -> Column:
     """The 64-bit integer that ``text`` spells with optional sign and outer spaces, else null."""
     text = F.trim(text)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import fails, sum_where
+from wickwork.functions.times import MINUTE_MS
+from wickwork.operators.sequences import with_running_maxima
 from wickwork.operators.shaping import join_summary
 from wickwork.operators.timeline import close_at, with_nearby_closes
 from wickwork.operators.trades import is_buy, notional, trade_minute
@@ -24,7 +26,6 @@ _MIN_SPREAD = {
     "close_jump": 0.0005,
     "stuck_close": 1.0,
 }
-_STUCK_LOOKBACK_MINUTES = 30
 # These are ratios of prices, which mean the same for every pair.
 _PRICE_SIGNALS = ("wide_range", "off_candle", "close_jump")
 # In a normal distribution the 90th percentile lies this many standard deviations above the median.
@@ -39,14 +40,16 @@ def unusual_minutes(prices: DataFrame, trades: DataFrame, threshold: float = 6.0
     candle, the jump of the close, and for how long the close has not moved at all.
 
     A signal's score is its distance above the pair's median in robust standard deviations, so the
-    outliers being looked for cannot mask themselves. A pair with fewer than ``min_minutes`` values
-    of a price ratio is measured against the typical pair; its other signals depend on its size and
-    are not scored.
+    outliers being looked for cannot mask themselves. A run of equal closes counts once there, with
+    its whole length, however many minutes it lasts. A pair with fewer than ``min_minutes`` values of
+    a price ratio is measured against the typical pair; its other signals depend on its size and are
+    not scored.
     """
     minutes = checkpoint(_signals(prices, trades))
+    samples = {name: name for name in _MIN_SPREAD} | {"stuck_close": "finished_run"}
     normal = [
-        F.when(F.count(name) >= min_minutes, F.percentile_approx(name, [0.5, 0.9], 2_000)).alias(f"{name}_normal")
-        for name in _MIN_SPREAD
+        F.when(F.count(sample) >= min_minutes, F.percentile_approx(sample, [0.5, 0.9], 2_000)).alias(f"{name}_normal")
+        for name, sample in samples.items()
     ]
     profiles = _with_typical_price_profile(checkpoint(minutes.groupBy("symbol").agg(*normal)))
     profiled = join_summary(minutes, profiles, ["symbol"], spread_by="open_time")
@@ -64,9 +67,7 @@ def unusual_minutes(prices: DataFrame, trades: DataFrame, threshold: float = 6.0
 
 
 def _signals(prices: DataFrame, trades: DataFrame) -> DataFrame:
-    candles = with_nearby_closes(prices, before=_STUCK_LOOKBACK_MINUTES).select(
-        "symbol", "open_time", "close", close_at(-1).alias("previous"), _minutes_unchanged().alias("stuck_close")
-    )
+    candles = _with_runs(prices)
     traded = trades.groupBy("symbol", trade_minute()).agg(
         F.count("*").alias("trade_count"),
         F.sum(notional()).alias("notional"),
@@ -87,14 +88,21 @@ def _signals(prices: DataFrame, trades: DataFrame) -> DataFrame:
         F.greatest(high - close, close - low).alias("off_candle"),
         F.abs(close - F.log("previous")).alias("close_jump"),
         "stuck_close",
+        "finished_run",
     )
 
 
-def _minutes_unchanged() -> Column:
-    """How many minutes in a row before this one had the very same close."""
-    back = range(_STUCK_LOOKBACK_MINUTES)
-    run_ends = [F.when(fails(close_at(-minutes - 1) == F.col("close")), minutes) for minutes in back]
-    return F.coalesce(*run_ends, F.lit(_STUCK_LOOKBACK_MINUTES)).cast("double")
+def _with_runs(prices: DataFrame) -> DataFrame:
+    """Add the ``previous`` close and for how many minutes it has been the same; at a run's end, as ``finished_run``."""
+    time, close = F.col("open_time"), F.col("close")
+    neighbours = close_at(-1).alias("previous"), close_at(1).alias("following")
+    candles = with_nearby_closes(prices, before=1, after=1)
+    candles = checkpoint(candles.select("symbol", F.col("file_date").alias("block"), time, close, *neighbours))
+    changed_at = F.when(fails(F.col("previous") == close), time)
+    unchanged = (time - F.col("run_start")) / MINUTE_MS
+    return with_running_maxima(candles, ["symbol"], ["open_time"], run_start=changed_at).withColumns(
+        {"stuck_close": unchanged, "finished_run": F.when(fails(F.col("following") == close), unchanged)}
+    )
 
 
 def _with_typical_price_profile(profiles: DataFrame) -> DataFrame:

@@ -38,15 +38,19 @@ def path_clusters(prices: DataFrame, clusters: int = 8) -> DataFrame:
     if not centres:
         return paths.select("symbol", "open_time", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     mean_path = F.array(*(F.avg(F.col("path")[step]) for step in range(len(centres[0]))))
+    means = dict(paths.groupBy(_nearest(_distances(centres))).agg(mean_path).collect())
     while True:
         assigned = paths.withColumn("cluster", _nearest(_distances(centres)))
-        means = dict(assigned.groupBy("cluster").agg(mean_path).collect())
         centres = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
         measured = assigned.withColumn("distances", _distances(centres))
         measured = measured.withColumn("distance", F.get("distances", F.col("cluster")))
-        is_misplaced = F.array_min("distances") < F.col("distance")
-        if measured.agg(F.avg(is_misplaced.cast("int"))).first()[0] <= _MAX_MISPLACED_SHARE:
+        # One pass both judges this assignment and finds the means of the next.
+        misplaced = F.count_if(F.array_min("distances") < F.col("distance"))
+        totals = measured.groupBy(_nearest(F.col("distances"))).agg(mean_path, misplaced, F.count("*")).collect()
+        next_clusters, next_means, misplaced_paths, all_paths = zip(*totals)
+        if sum(misplaced_paths) <= _MAX_MISPLACED_SHARE * sum(all_paths):
             return measured.select("symbol", "open_time", "cluster", "distance")
+        means = dict(zip(next_clusters, next_means))
 
 
 def _fit_centres(paths: DataFrame, clusters: int) -> list[Sequence[float]]:

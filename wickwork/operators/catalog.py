@@ -110,6 +110,19 @@ def missing_ranges(catalog: DataFrame) -> DataFrame:
     return holes.where(F.col("missing_days") > 0)
 
 
+def undersized_files(catalog: DataFrame, days: int = 7, share: float = 0.25) -> DataFrame:
+    """The files that are ``empty``, or ``small``: below ``share`` of the median of their series within ``days``."""
+    series = Window.partitionBy("dataset", *SERIES).orderBy(F.unix_date("file_date"))
+    sides = [F.collect_list("size_bytes").over(series.rangeBetween(*span)) for span in ((-days, -1), (1, days))]
+    count, size = F.size("around"), F.col("size_bytes")
+    middle = [F.get("around", F.shiftright(place, 1)).cast("double") for place in (count - 1, count)]
+    median = (middle[0] + middle[1]) / 2
+    reason = F.when(size <= 0, "empty").when(size < share * median, "small")
+    judged = catalog.withColumn("around", F.sort_array(F.concat(*sides)))
+    judged = judged.withColumns({"neighbours": count, "median_bytes": median, "reason": reason}).dropna(subset="reason")
+    return judged.select("object_key", "dataset", *SERIES_DAY, size, "neighbours", "median_bytes", "reason")
+
+
 def pending_target_days(catalog: DataFrame, selection: Selection) -> DataFrame:
     """The selected candle days without returns, and whether their look-ahead day is stored."""
     pending = F.col("source_at").isNotNull() & F.col("target_at").isNull() & selection.has_day()

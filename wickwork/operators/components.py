@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.shaping import join_summary
 from wickwork.session import checkpoint
 
 
@@ -35,8 +34,9 @@ def _forms_stars(edges: DataFrame) -> bool:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("least"))
-    return join_summary(edges, least, ["node"], spread_by="neighbour")
+    """Both sides come straight from a shuffle, so Spark can split the edges of a node that has very many."""
+    least = checkpoint(edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("least")))
+    return edges.join(least.hint("merge"), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

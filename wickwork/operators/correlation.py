@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.arrow import matrix_to_lists
 from wickwork.functions.times import DAY_MS, floor_time
+from wickwork.operators.shaping import join_summary
 from wickwork.session import checkpoint
 
 GROUP_SIZE = 128
@@ -27,8 +28,9 @@ _PERIOD_MS = 32 * DAY_MS
 _TILE = ["row_group", "column_group"]
 _MOMENTS_SCHEMA = "row_group int, column_group int, rows array<string>, columns array<string>, sums array<double>"
 
-# A variance this small against the mean square is what rounding leaves of a constant series.
-_CONSTANT = 1e-13
+# Sums of the 16-bit pieces of doubles, and of their squares, are exact for over 2**19 times: 15 years of quarter hours.
+_PIECES = 4
+_SUMS = 6 + 2 * (_PIECES + 1)
 
 
 class Tile(NamedTuple):
@@ -58,7 +60,10 @@ def map_correlation_tiles(
     periods = returns.groupBy("symbol", floor_time("open_time", _PERIOD_MS).alias("period"))
     series = checkpoint(periods.agg(F.collect_list(F.struct("open_time", "forward_return")).alias("points")))
     groups = max(1, math.ceil(series.select("symbol").distinct().count() / group_size))
-    copies = series.withColumns(
+    # Returns are summed as distances from a typical one, so that a tiny spread is not lost to rounding.
+    middle = F.sort_array("points.forward_return")[F.shiftright(F.size("points"), 1)]
+    centres = series.groupBy("symbol").agg(F.percentile_approx(middle, 0.5).alias("centre"))
+    copies = join_summary(series, centres, ["symbol"], spread_by="period").withColumns(
         {"group": F.pmod(F.hash("symbol"), F.lit(groups)), "other": F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))}
     )
     tiled = copies.select(
@@ -67,6 +72,7 @@ def map_correlation_tiles(
         "period",
         "group",
         "symbol",
+        "centre",
         "points.open_time",
         "points.forward_return",
     )
@@ -83,15 +89,23 @@ def map_correlation_tiles(
 
 
 def _period_moments(series: pa.Table) -> pa.Table:
-    """For one tile and period: the count and the sums of x, y, xx, yy and xy over common times."""
+    """For one tile and period: the count and the sums of x, y, xx, yy and xy over common times.
+
+    They are followed by the exact sums from which :func:`_varies` tells whether x or y is constant.
+    """
     times, column = np.unique(pc.list_flatten(series["open_time"]).to_numpy(), return_inverse=True)
     row = np.repeat(np.arange(len(series)), pc.list_value_length(series["open_time"]).to_numpy())
     values, present = np.zeros((2, len(series), len(times)))
     values[row, column], present[row, column] = pc.list_flatten(series["forward_return"]).to_numpy(), 1.0
 
     in_rows, in_columns = (series["group"].to_numpy() == series[side][0].as_py() for side in _TILE)
-    x, has_x, y, has_y = values[in_rows], present[in_rows], values[in_columns].T, present[in_columns].T
-    sums = np.stack([has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y])
+    centred = (values - series["centre"].to_numpy()[:, None]) * present
+    x, has_x, y, has_y = centred[in_rows], present[in_rows], centred[in_columns].T, present[in_columns].T
+    pieces = np.moveaxis((values + 0.0).view(np.uint16).reshape(*values.shape, _PIECES), 2, 0).astype(float, order="C")
+    exact = np.concatenate([pieces, np.square(pieces).sum(axis=0, keepdims=True)])
+    moments = [has_x @ has_y, x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y), x @ y]
+    moments += [part[in_rows] @ has_y for part in exact]
+    sums = np.stack(moments + [has_x @ part[in_columns].T for part in exact])
     names = [series["symbol"].filter(side).to_pylist() for side in (in_rows, in_columns)]
     return (
         series.select(_TILE)
@@ -105,15 +119,22 @@ def _period_moments(series: pa.Table) -> pa.Table:
 def _correlate(periods: pa.Table, min_observations: int) -> Tile:
     """Add up a tile's periods, in which different symbols may have traded, and normalize."""
     symbols, peers = (np.unique(pc.list_flatten(periods[side]).to_numpy()) for side in ("rows", "columns"))
-    totals = np.zeros((6, len(symbols), len(peers)))
+    totals = np.zeros((_SUMS, len(symbols), len(peers)))
     for rows, columns, sums in zip(periods["rows"].to_numpy(), periods["columns"].to_numpy(), periods["sums"]):
         at_rows, at_columns = np.ix_(np.searchsorted(symbols, rows), np.searchsorted(peers, columns))
-        totals[:, at_rows, at_columns] += sums.values.to_numpy().reshape(6, len(rows), len(columns))
+        totals[:, at_rows, at_columns] += sums.values.to_numpy().reshape(_SUMS, len(rows), len(columns))
 
-    count, x, y, xx, yy, xy = totals
+    count, x, y, xx, yy, xy = totals[:6]
+    exact_x, exact_y = np.split(totals[6:], 2)
     with np.errstate(all="ignore"):
         spread_x, spread_y = xx - x * x / count, yy - y * y / count
         correlation = np.clip((xy - x * y / count) / (np.sqrt(spread_x) * np.sqrt(spread_y)), -1, 1)
-    comparable = (count >= min_observations) & (spread_x > _CONSTANT * xx) & (spread_y > _CONSTANT * yy)
+    comparable = (count >= min_observations) & _varies(exact_x, count) & _varies(exact_y, count)
     correlation[~comparable | (symbols[:, None] == peers[None, :])] = np.nan
     return Tile(symbols, peers, count.astype(np.int64), correlation)
+
+
+def _varies(exact: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Values are all equal just if each piece has a whole mean and the squares add up to those of the means."""
+    means, remainders = np.divmod(exact[:_PIECES], np.maximum(count, 1))
+    return remainders.any(axis=0) | (count * np.square(means).sum(axis=0) != exact[_PIECES])

@@ -1,88 +1,116 @@
 """Steps that depend on the order of trades, however many of them share a moment.
 
-A short block of time usually holds few enough trades of a symbol for one task, and a window over
-such blocks takes a single shuffle. But nothing bounds how many trades a minute, or even a
-millisecond, can hold. So each step counts first, and if a block is crowded it takes a longer way
-on which every group is bounded. Both ways give the same result.
-
-All steps take usable trades and drop their replays, because counting is cheaper with those left in.
+A short block of time usually holds few enough trades of a symbol for one task. One shuffle by block
+then serves both to drop the replays and to sort. But nothing bounds how many trades a minute, or
+even a millisecond, can hold. So a census comes first, and only the symbols that have a crowded
+block take a longer way, on which replays collapse before any shuffle and every group is bounded.
+Both ways give the same result, and each trade is read twice: for the census and on its way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import MINUTE_MS, floor_time
 from wickwork.operators.sequences import with_running_sums
-from wickwork.operators.trades import TRADE_ORDER, notional, trade_minute, without_replays
-from wickwork.session import scratch_folder, store
+from wickwork.operators.shaping import distinct_values
+from wickwork.operators.trades import TRADE_ORDER, notional, trade_minute
+from wickwork.session import checkpoint, materialize
 
 MAX_BLOCK_ROWS = 4_000_000
 # A crowded block is cut into pieces of this fraction of the limit, so that tasks come out even.
 _PIECES_PER_LIMIT = 16
 _LANES = 4_096
-_BLOCKS_AT_ONCE = 64
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+class Census(NamedTuple):
+    """Usable trades with their replays, each symbol's ``last_time``, and the symbols with a crowded block."""
+
+    trades: DataFrame
+    symbols: DataFrame
+    crowded: list[str]
+    max_rows: int
+
+    def route(self, short_way: Step, long_way: Step) -> DataFrame:
+        if not self.crowded:
+            return short_way(self.trades)
+        is_crowded = F.col("symbol").isin(self.crowded)
+        calm = short_way(self.trades.where(~is_crowded))
+        return calm.union(long_way(self.trades.where(is_crowded).distinct()).select(calm.columns))
+
+
+def take_census(trades: DataFrame, block_ms: int, max_rows: int = MAX_BLOCK_ROWS) -> Census:
+    """Count the blocks in one pass. At most one symbol per ``max_rows`` trades can be crowded."""
+    blocks = trades.groupBy("symbol", floor_time("transact_time", block_ms))
+    blocks = blocks.agg(F.count("*").alias("rows"), F.max("transact_time").alias("last_time"))
+    symbols = checkpoint(blocks.groupBy("symbol").agg(*(F.max(name).alias(name) for name in ("rows", "last_time"))))
+    crowded = distinct_values(symbols.where(F.col("rows") > max_rows), "symbol")
+    return Census(trades, symbols.drop("rows"), crowded, max_rows)
 
 
-def in_ordered_blocks(trades: DataFrame, block_ms: int, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
-    """Add a ``block`` that ascends with a symbol's trade order and holds at most ``max_rows`` trades."""
-    if _is_crowded(trades, block_ms, max_rows):
-        return _in_blocks_by_rank(without_replays(trades), max_rows)
-    return without_replays(trades).withColumn("block", floor_time("transact_time", block_ms))
+def once_per_block(rows: DataFrame, block: str = "block") -> DataFrame:
+    """Shuffle by symbol and ``block`` and drop the replays there. A window over these needs no other shuffle."""
+    return rows.repartition("symbol", block).distinct()
+
+
+def in_ordered_blocks(trades: DataFrame, block_ms: int, then: Step, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    """Apply ``then`` to distinct trades whose ``block`` ascends in trade order and holds at most ``max_rows``."""
+    return take_census(trades, block_ms, max_rows).route(
+        lambda calm: then(once_per_block(calm.withColumn("block", floor_time("transact_time", block_ms)))),
+        lambda crowded: then(_in_blocks_by_rank(crowded, max_rows)),
+    )
 
 
 def with_previous_in_minute(trades: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
-    """Add each trade's ``open_time``, an ascending ``position``, and the minute's ``previous`` trade."""
+    """Add each distinct trade's ``open_time``, an ascending ``position``, and the minute's ``previous`` trade."""
     minute, trade = ["symbol", "open_time"], F.struct("transact_time", "price")
-    distinct = without_replays(trades).select("*", trade_minute())
-    if not _is_crowded(trades, MINUTE_MS, max_rows):
+
+    def by_window(calm: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*minute).orderBy(*TRADE_ORDER)
         position, previous = F.row_number().over(in_order), F.lag(trade).over(in_order)
-        return distinct.withColumns({"position": position, "previous": previous})
+        return once_per_block(calm, "open_time").withColumns({"position": position, "previous": previous})
 
-    numbered = with_running_sums(_in_blocks_by_rank(distinct, max_rows), minute, TRADE_ORDER, position=F.lit(1))
-    shifted = numbered.select(*minute, (F.col("position") + 1).alias("position"), trade.alias("previous"))
-    return numbered.join(shifted, [*minute, "position"], "left")
+    def by_join(crowded: DataFrame) -> DataFrame:
+        numbered = with_running_sums(_in_blocks_by_rank(crowded, max_rows), minute, TRADE_ORDER, position=F.lit(1))
+        shifted = numbered.select(*minute, (F.col("position") + 1).alias("position"), trade.alias("previous"))
+        return numbered.join(shifted, [*minute, "position"], "left")
 
+    return take_census(trades.select("*", trade_minute()), MINUTE_MS, max_rows).route(by_window, by_join)
 
-def with_measures_of_moment(
-    trades: DataFrame, measure: Callable[[DataFrame], DataFrame], block_ms: int, max_rows: int = MAX_BLOCK_ROWS
-) -> DataFrame:
+
+def with_measures_of_moment(census: Census, measure: Step) -> DataFrame:
     """Add the columns that ``measure`` adds, which may depend only on a trade's symbol and time.
 
-    ``measure`` works in blocks of ``block_ms`` on ticks. A tick has a ``trade_count``, ``quantity``
-    and ``notional``, and the time, number and price of its last trade. Usually every trade is a
-    tick. In crowded data the trades of a millisecond are summed up first, and joined back after.
+    ``measure`` works on ticks in the census's blocks, and must take each :func:`once_per_block`. A
+    tick has a ``trade_count``, ``quantity`` and ``notional``, and the time, number and price of its
+    last trade. Usually every trade is a tick. A crowded symbol's trades of one millisecond are
+    summed up first, and joined back after.
     """
-    distinct = without_replays(trades)
-    if not _is_crowded(trades, block_ms, max_rows):
-        sums = {"trade_count": F.lit(1), "notional": notional()}
-        return measure(distinct.withColumns(sums)).drop(*sums)
-
-    # Lanes of consecutive numbers spread even a single millisecond over many tasks of the join.
-    moment = ["symbol", "transact_time", "lane"]
-    laned = distinct.withColumn("lane", F.pmod(F.floor(F.col("agg_trade_id") / _piece_rows(max_rows)), F.lit(_LANES)))
-    ticks = laned.groupBy(moment).agg(
-        F.count("*").alias("trade_count"),
-        F.sum("quantity").alias("quantity"),
-        F.sum(notional()).alias("notional"),
-        F.max("agg_trade_id").alias("agg_trade_id"),
-        F.max_by("price", "agg_trade_id").alias("price"),
-    )
-    measures = measure(ticks).drop(*ticks.drop(*moment).columns)
-    return laned.join(measures, moment).drop("lane")
 
+    def trade_by_trade(calm: DataFrame) -> DataFrame:
+        sums = {"trade_count": F.lit(1), "notional": notional()}
+        return measure(calm.withColumns(sums)).drop(*sums)
 
-def _is_crowded(trades: DataFrame, block_ms: int, max_rows: int) -> bool:
-    def most_trades_within(width_ms: int) -> int:
-        counts = trades.groupBy("symbol", floor_time("transact_time", width_ms)).count()
-        return counts.agg(F.max("count")).first()[0] or 0
+    def summed_up(crowded: DataFrame) -> DataFrame:
+        # Lanes of consecutive numbers spread even a single millisecond over many tasks of the join.
+        moment, piece = ["symbol", "transact_time", "lane"], _piece_rows(census.max_rows)
+        laned = crowded.withColumn("lane", F.pmod(F.floor(F.col("agg_trade_id") / piece), F.lit(_LANES)))
+        ticks = laned.groupBy(moment).agg(
+            F.count("*").alias("trade_count"),
+            F.sum("quantity").alias("quantity"),
+            F.sum(notional()).alias("notional"),
+            F.max("agg_trade_id").alias("agg_trade_id"),
+            F.max_by("price", "agg_trade_id").alias("price"),
+        )
+        return laned.join(measure(ticks).drop(*ticks.drop(*moment).columns), moment)
 
-    # Quiet pairs have almost as many blocks as trades, so a count of many blocks at once comes first.
-    return most_trades_within(_BLOCKS_AT_ONCE * block_ms) > max_rows and most_trades_within(block_ms) > max_rows
+    return census.route(trade_by_trade, summed_up)
 
 
 def _piece_rows(max_rows: int) -> int:
@@ -90,7 +118,6 @@ def _piece_rows(max_rows: int) -> int:
 
 
 def _in_blocks_by_rank(trades: DataFrame, max_rows: int) -> DataFrame:
-    """Cut a global sort into blocks. It is stored, since another run of it may choose other ranges."""
+    """Cut a sort into blocks. It is stored, since another run of it may choose other ranges."""
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(_piece_rows(max_rows)))
-    ranked = trades.orderBy("symbol", *TRADE_ORDER).withColumn("block", block)
-    return store(ranked, scratch_folder(trades.sparkSession, "ranked-trades"))
+    return materialize(trades.orderBy("symbol", *TRADE_ORDER).withColumn("block", block), "ranked-trades")

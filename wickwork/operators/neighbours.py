@@ -1,16 +1,16 @@
-"""Exact nearest neighbours that compare a query only with the cells that can hold one.
+"""Approximate nearest neighbours that compare a query only with the cells around it.
 
-Candidates are assigned to their nearest pivot. A query first searches the closest cells, which
-bounds the distance of its k-th neighbour. The triangle inequality then tells which other cells
-reach inside that bound, and only those are searched too. A crowded cell is split into shards and
-the queries into batches, so a group stays bounded however many vectors are alike.
+Every candidate is assigned to a nearby pivot, and a query searches a fixed number of the nearest
+cells. There are more pivots the more candidates there are, so a cell's size stays the same. The
+pivots are in turn grouped into districts, so that finding the nearest takes only about the square
+root of their number in comparisons. A crowded cell is split into shards and its visitors into
+batches, so a group stays bounded however many vectors are alike.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wickwork.functions.arrow import lists_to_matrix
+from wickwork.functions.arrow import lists_to_matrix, matrix_to_lists
+from wickwork.operators.shaping import look_up
 from wickwork.session import checkpoint, local_table
 
-CELL_SIZE = 1_000
+CELL_SIZE = 500
 SHARD_SIZE = 20_000
-_MAX_PIVOTS = 4_096
+PROBES = 12
+# This bounds the broadcast: with twelve dimensions, to 100 MB.
+_MAX_PIVOTS = 1 << 20
 _DISTANCES_AT_ONCE = 2_000_000
-_ROUNDING_SLACK = 1e-9
 
 
 def nearest_neighbours(
@@ -35,11 +37,12 @@ def nearest_neighbours(
     k: int,
     cell_size: int = CELL_SIZE,
     shard_size: int = SHARD_SIZE,
+    probes: int = PROBES,
 ) -> DataFrame:
-    """Each query's ``k`` nearest candidates by Euclidean ``distance``, with their ``place`` from 1.
+    """Each query's ``k`` nearest candidates in ``probes`` cells, with their true ``distance`` and ``place`` from 1.
 
     Both tables have the array column ``vector``. Their other columns name a row and must not clash.
-    ``queries`` is scanned more than once, so pass a stored or checkpointed table.
+    With at least as many ``probes`` as cells, the search is exact.
     """
     query_keys, match_keys = queries.drop(vector).columns, candidates.drop(vector).columns
     distance = StructField("distance", DoubleType())
@@ -49,68 +52,31 @@ def nearest_neighbours(
         place = F.row_number().over(Window.partitionBy(*query_keys).orderBy("distance", *match_keys))
         return matches.withColumn("place", place).where(F.col("place") <= k)
 
-    # Of candidates with the very same vector, such as those of a frozen feed, any k serve as well as all.
-    copy_no = F.row_number().over(Window.partitionBy(vector).orderBy(*match_keys))
-    candidates = checkpoint(candidates.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no"))
-    pivots = _choose_pivots(candidates, vector, cell_size)
-    if not len(pivots):
-        return best(local_table(queries.sparkSession, schema.toDDL()))
-    placed = checkpoint(candidates.withColumn("cell", _nearest_pivot(pivots, vector)))
-    cells = _Cells.of(placed, pivots)
-
-    # A group pairs one shard of a cell with one batch of the queries that visit it.
-    group = ["cell", "shard", "batch"]
-    shards = F.get(F.lit(np.maximum(1, np.ceil(cells.sizes / shard_size)).astype(np.int32)), F.col("cell"))
-    batches = F.lit(max(1, math.ceil(queries.count() / shard_size)))
-    held = placed.withColumns({"shard": _one_of(shards, match_keys), "batch": _each_of(batches)})
-
     def search_group(asking: pa.Table, shard: pa.Table) -> pa.Table:
         rows, columns, distances = _closest(asking[vector], shard[vector], k)
         sides = [*asking.select(query_keys).take(rows).columns, *shard.select(match_keys).take(columns).columns]
         return pa.table([*sides, distances], names=schema.names)
 
-    def search(asking: DataFrame) -> DataFrame:
-        visits = asking.withColumn("cell", F.explode(cells.to_visit(vector, "radius", k)))
-        visits = visits.withColumns({"shard": _each_of(shards), "batch": _one_of(batches, query_keys)})
-        return visits.groupBy(group).cogroup(held.groupBy(group)).applyInArrow(search_group, schema)
-
-    nearby = checkpoint(best(search(queries.withColumn("radius", F.lit(None).cast("double")))).drop("place"))
-    radii = nearby.groupBy(query_keys).agg(F.max("distance").alias("radius"))
-    return best(nearby.unionByName(search(queries.join(radii, query_keys))))
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The pivots, of which there are at most a few thousand, and how many candidates each has."""
-
-    pivots: np.ndarray
-    sizes: np.ndarray
-
-    @classmethod
-    def of(cls, placed: DataFrame, pivots: np.ndarray) -> _Cells:
-        counted = dict(placed.groupBy("cell").count().collect())
-        return cls(pivots, np.array([counted.get(cell, 0) for cell in range(len(pivots))]))
-
-    def to_visit(self, vector: str, radius: str, k: int) -> Column:
-        """Without a radius, the closest cells that hold ``k`` candidates; with one, the others in reach."""
-
-        @F.arrow_udf("array<int>")
-        def cells_to_visit(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            queries = zip(lists_to_matrix(vectors), radii.to_pylist())
-            return pa.array([self._around(point, reach, k) for point, reach in queries]).cast(pa.list_(pa.int32()))
+    # Of candidates with the very same vector, such as those of a frozen feed, any k serve as well as all.
+    copy_no = F.row_number().over(Window.partitionBy(vector).orderBy(*match_keys))
+    candidates = checkpoint(candidates.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k).drop("copy_no"))
+    count = candidates.count()
+    if not count:
+        return best(local_table(queries.sparkSession, schema.toDDL()))
+    nearest_cells = _cell_finder(candidates, vector, count, min(_MAX_PIVOTS, math.ceil(count / cell_size)))
+    placed = checkpoint(candidates.withColumn("cell", nearest_cells(1)[0]))
+    visits = checkpoint(queries.withColumn("cell", F.explode(nearest_cells(max(probes, k)))))
 
-        return cells_to_visit(vector, radius)
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).cast("int").alias(name))
 
-    def _around(self, point: np.ndarray, radius: float | None, k: int) -> np.ndarray:
-        squared = ((self.pivots - point) ** 2).sum(axis=1)
-        by_distance = np.argsort(squared, kind="stable")
-        closest, others = np.split(by_distance, [np.searchsorted(np.cumsum(self.sizes[by_distance]), k) + 1])
-        if radius is None:
-            return closest
-        # A cell lies wholly beyond the plane halfway between its pivot and the query's own.
-        own = closest[0]
-        apart = np.linalg.norm(self.pivots[others] - self.pivots[own], axis=1)
-        return others[squared[others] * (1 - _ROUNDING_SLACK) - squared[own] <= 2 * radius * apart]
+    # A group pairs one shard of a cell with one batch of the queries that visit it.
+    cells = checkpoint(parts(placed, "shards").join(parts(visits, "batches"), "cell"))
+    group, shards, batches = ["cell", "shard", "batch"], F.col("shards"), F.col("batches")
+    held, asking = (look_up(side, cells, ["cell"]) for side in (placed, visits))
+    held = held.withColumns({"shard": _one_of(shards, match_keys), "batch": _each_of(batches)})
+    asking = asking.withColumns({"shard": _each_of(shards), "batch": _one_of(batches, query_keys)})
+    return best(asking.groupBy(group).cogroup(held.groupBy(group)).applyInArrow(search_group, schema))
 
 
 def _one_of(count: Column, keys: Sequence[str]) -> Column:
@@ -121,40 +87,65 @@ def _each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _choose_pivots(candidates: DataFrame, vector: str, cell_size: int) -> np.ndarray:
-    """Arbitrary candidates. The choice decides how much work is saved, never what is found."""
-    count = min(_MAX_PIVOTS, math.ceil(candidates.count() / cell_size))
-    chosen = candidates.orderBy(F.xxhash64(*candidates.columns)).limit(count).select(vector).collect()
-    return np.unique([row[0] for row in chosen], axis=0)
+def _cell_finder(candidates: DataFrame, vector: str, count: int, cells: int) -> Callable[[int], Column]:
+    """Draw a pivot for each cell from the ``count`` candidates. The result gives a row's so many nearest cells."""
+    lot = F.pmod(F.xxhash64(*candidates.columns), F.lit(count))
+    drawn = candidates.where(lot < 2 * cells + 32).orderBy(lot, vector).limit(cells)
+    pivots = np.unique(lists_to_matrix(drawn.select(vector).toArrow()[0]), axis=0)
+    pivots = np.random.default_rng(0).permutation(pivots)
+    # The first pivots are the capitals of the districts.
+    capitals = math.isqrt(len(pivots) - 1) + 1
+    district_of = _nearest(pivots, pivots[:capitals], 1)[0].ravel()
+    district_of[:capitals] = np.arange(capitals)
+    districts = np.split(np.argsort(district_of, kind="stable"), np.cumsum(np.bincount(district_of))[:-1])
+    index = candidates.sparkSession.sparkContext.broadcast((pivots, districts))
+
+    def nearest_cells(wanted: int) -> Column:
+        @F.arrow_udf("array<int>")
+        def find(vectors: pa.Array) -> pa.Array:
+            return matrix_to_lists(_nearest_pivots(lists_to_matrix(vectors), *index.value, wanted))
+
+        return find(vector)
 
+    return nearest_cells
 
-def _nearest_pivot(pivots: np.ndarray, vector: str) -> Column:
-    @F.arrow_udf("int")
-    def nearest_pivot(vectors: pa.Array) -> pa.Array:
-        cells = [squared.argmin(axis=1) for squared in _squared_distances(lists_to_matrix(vectors), pivots)]
-        return pa.array(np.concatenate(cells), pa.int32())
 
-    return nearest_pivot(vector)
+def _nearest_pivots(points: np.ndarray, pivots: np.ndarray, districts: list[np.ndarray], wanted: int) -> np.ndarray:
+    """For each point, the ``wanted`` nearest pivots of a few more than that many nearest districts."""
+    near_districts, _ = _nearest(points, pivots[: len(districts)], wanted + 2)
+    shape = (*near_districts.shape, wanted)
+    found, squared = np.zeros(shape, np.int32), np.full(shape, np.inf)
+    for district in np.unique(near_districts):
+        rows, slots = np.nonzero(near_districts == district)
+        places, distances = _nearest(points[rows], pivots[districts[district]], wanted)
+        found[rows, slots, : places.shape[1]] = districts[district][places]
+        squared[rows, slots, : places.shape[1]] = np.nan_to_num(distances)
+    chosen = np.argsort(squared.reshape(len(points), -1), axis=1)[:, : min(wanted, len(pivots))]
+    return np.take_along_axis(found.reshape(len(points), -1), chosen, axis=1)
 
 
 def _closest(asking: pa.ChunkedArray, held: pa.ChunkedArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions in both columns and distances of each asking vector's ``k`` closest held ones."""
     if not len(asking) or not len(held):
         return np.zeros(0, dtype=int), np.zeros(0, dtype=int), np.zeros(0)
-    points, others, k = lists_to_matrix(asking), lists_to_matrix(held), min(k, len(held))
-    nearest = [np.argpartition(squared, k - 1)[:, :k] for squared in _squared_distances(points, others)]
-    rows, columns = np.repeat(np.arange(len(points)), k), np.concatenate(nearest).ravel()
+    points, others = lists_to_matrix(asking), lists_to_matrix(held)
+    nearest, _ = _nearest(points, others, k)
+    rows, columns = np.repeat(np.arange(len(points)), nearest.shape[1]), nearest.ravel()
     return rows, columns, np.linalg.norm(points[rows] - others[columns], axis=1)
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
-    """From a bounded number of ``points`` at a time to all ``others``, as a matrix product.
+def _nearest(points: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and squared distances of each point's ``count`` nearest ``others``, by bounded matrix products.
 
     Both are moved next to the origin first, so that expanding the square loses little to rounding.
     """
-    centre = np.median(others, axis=0)
+    centre, count = np.median(others, axis=0), min(count, len(others))
     others = others - centre
     lengths, step = (others**2).sum(axis=1), max(1, _DISTANCES_AT_ONCE // len(others))
+    places, distances = [], []
     for start in range(0, len(points), step):
         part = points[start : start + step] - centre
-        yield (part**2).sum(axis=1)[:, None] - 2 * part @ others.T + lengths
+        squared = (part**2).sum(axis=1)[:, None] - 2 * part @ others.T + lengths
+        places.append(np.argpartition(squared, count - 1)[:, :count].copy())
+        distances.append(np.take_along_axis(squared, places[-1], axis=1))
+    return np.vstack(places), np.vstack(distances)

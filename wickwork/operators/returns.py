@@ -53,7 +53,7 @@ def forward_returns(candles: DataFrame, max_horizon: int = MAX_HORIZON) -> DataF
     """
 
     def with_returns(context: pa.Table) -> pa.Table:
-        day, returns = _day_returns(context, max_horizon)
+        day, returns = day_returns(context, max_horizon)
         return day.select(_BACKBONE).append_column("horizon_returns", matrix_to_lists(returns))
 
     days = forward_context(candles, max_horizon).repartition(task_count(candles.sparkSession), *SERIES_DAY)
@@ -61,10 +61,10 @@ def forward_returns(candles: DataFrame, max_horizon: int = MAX_HORIZON) -> DataF
 
 
 def stored_day(context: pa.Table) -> pa.Table:
-    """The content of a day's file, from that day's rows of :func:`forward_context` in time order."""
-    day, returns = _day_returns(context, MAX_HORIZON)
-    names = ["open_time", *map(return_column, HORIZONS)]
-    return pa.table([day["open_time"], *np.ascontiguousarray(returns.T)], names=names)
+    """A day in its stored form, from that day's rows of :func:`forward_context`."""
+    day, returns = day_returns(context, MAX_HORIZON)
+    names = [*_BACKBONE, *map(return_column, HORIZONS)]
+    return pa.table([*day.select(_BACKBONE).columns, *np.ascontiguousarray(returns.T)], names=names)
 
 
 def return_matrix(closes: np.ndarray, starts: np.ndarray, max_horizon: int = MAX_HORIZON) -> np.ndarray:
@@ -77,7 +77,7 @@ def return_matrix(closes: np.ndarray, starts: np.ndarray, max_horizon: int = MAX
     return returns
 
 
-def _day_returns(context: pa.Table, max_horizon: int) -> tuple[pa.Table, np.ndarray]:
+def day_returns(context: pa.Table, max_horizon: int) -> tuple[pa.Table, np.ndarray]:
     """The day's own candles and their returns, with one matrix column per horizon."""
     slots = context["slot"].to_numpy()
     closes = np.full(DAY_MINUTES + max_horizon, np.nan)

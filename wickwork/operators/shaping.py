@@ -56,6 +56,14 @@ def join_summary(
     return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Join a stored ``table``: broadcast if measured to be small, else by a shuffle whose hot keys Spark splits."""
+    small = table.count() <= max_bytes // 16 and size_in_bytes(table) <= max_bytes
+    return rows.join(F.broadcast(table) if small else table.hint("merge"), list(keys), how)
+
+
 def prune_to_keys(rows: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Discard the rows outside ``keys``, a stored table, if it is small enough to do so without a shuffle."""
     if size_in_bytes(keys) > max_broadcast_bytes:
@@ -72,22 +80,24 @@ def distinct_values(rows: DataFrame, column: ColumnOrName) -> list:
 
 
 def prune_to_days(rows: DataFrame, days: DataFrame, max_listed: int = _MAX_LISTED_DAYS) -> DataFrame:
-    """Cheaply discard rows outside ``days``, a table of key columns that include ``file_date``.
+    """The rows of exactly ``days``, a table of key columns of which the last is the date or block of time.
 
-    The result may still hold other rows. The filter is made of literals, so it prunes files before
-    they are read. It names the dates, and up to ``max_listed`` days it also names each day's hash.
+    The dates are named as literals, which prunes files before they are read. So is each day's hash,
+    up to ``max_listed`` days; more are matched by a join.
     """
     # Dates travel as text, because Python's dates end with the year 9999 and Spark's do not.
-    date, day_hash = F.col("file_date").cast("string"), f"xxhash64({', '.join(days.columns)})"
+    name, kind = days.dtypes[-1]
+    date, day_hash = F.col(name).cast("string"), f"xxhash64({', '.join(days.columns)})"
     listed = days.select(date.alias("date"), F.expr(day_hash).alias("hash")).distinct().take(max_listed + 1)
     if not listed:
         return rows.limit(0)
     if len(listed) > max_listed:
         dates = distinct_values(days, date)
+        rows = look_up(rows, checkpoint(days.distinct()), days.columns, "left_semi").select(rows.columns)
     else:
         dates = sorted({day.date for day in listed})
         rows = rows.where(_is_among(day_hash, [f"{day.hash}L" for day in listed]))
-    return rows.where(_is_among("file_date", [f"DATE '{text}'" for text in dates]))
+    return rows.where(_is_among(name, [f"CAST('{text}' AS {kind})" for text in dates]))
 
 
 def _is_among(expression: str, literals: Sequence[str]) -> Column:

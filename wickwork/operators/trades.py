@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import fails, first_broken, is_positive, parse_decimal, parse_integer
 from wickwork.functions.times import MINUTE_MS, floor_time, is_within_day
-from wickwork.operators.shaping import MAX_BROADCAST_BYTES, evaluate_once, size_in_bytes
-from wickwork.session import checkpoint
+from wickwork.operators.shaping import evaluate_once
 
 TRADE = ["symbol", "agg_trade_id"]
 TRADE_VALUES = ["transact_time", "price", "quantity", "is_buyer_maker"]
@@ -91,6 +90,11 @@ def parse_trade_lines(lines: DataFrame) -> DataFrame:
     return judged.select(*kept, "status", *accepted)
 
 
+def stated_time(line: str) -> Column:
+    """The time in a line, whether or not the line is valid."""
+    return parse_integer(F.get(F.split(line, ","), LINE_FIELDS.index("transact_time")))
+
+
 def _trade_rules() -> dict[str, Column]:
     return {
         "null_time": F.col("transact_time").isNotNull(),
@@ -115,24 +119,5 @@ def usable_trades(trades: DataFrame) -> DataFrame:
 
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
-    """The usable trades, each once."""
-    return without_replays(usable_trades(trades))
-
-
-def without_replays(trades: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``trades.distinct()`` without shuffling the largest table of the lake for a few repeated rows.
-
-    A first pass, which runs right away, cuts each symbol's running numbers into stretches of 64 and
-    marks the numbers seen in one word of bits. Only a stretch with more rows than bits can hold a
-    replay, and only those stretches are shuffled. All other trades stay next to their neighbours,
-    so later aggregations shrink them before their own shuffle. If the list of such stretches is too
-    large to broadcast, all trades are shuffled after all.
-    """
-    numbered = trades.withColumn("stretch", F.xxhash64("symbol", stretch_start()))
-    stretches = numbered.groupBy("stretch").agg((F.count("*") > F.bit_count(numbers_seen())).alias("has_repeats"))
-    suspects = checkpoint(stretches.where("has_repeats").select("stretch"))
-    if size_in_bytes(suspects) > max_broadcast_bytes:
-        return trades.distinct()
-    unique = numbered.join(F.broadcast(suspects), "stretch", "left_anti")
-    deduplicated = numbered.join(F.broadcast(suspects), "stretch", "left_semi").distinct()
-    return unique.union(deduplicated).drop("stretch")
+    """The usable trades, each once. Replays are equal rows, and any number of them collapse before the shuffle."""
+    return usable_trades(trades).distinct()

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.analytics.quality import reconcile_archived_trades
-from wickwork.functions.keys import ARCHIVE_BASE_URL, SYMBOL_DAY, archive_url, trade_day_key
+from wickwork.functions.keys import ARCHIVE_BASE_URL, RAW_PREFIX, SYMBOL_DAY, archive_url, trade_day_key
 from wickwork.operators.catalog import candle_days_without_trades, with_membership
 from wickwork.operators.shaping import join_summary, prune_to_days
-from wickwork.operators.trades import TRADE_COLUMNS, without_replays
-from wickwork.session import checkpoint, local_table, scratch_folder
-from wickwork.sources.archives import ARCHIVE, scan_archives, unpack_archives
+from wickwork.operators.trades import TRADE_COLUMNS
+from wickwork.session import Scratch, checkpoint, local_table
+from wickwork.sources.archives import ARCHIVE, list_archives, open_archives, unpack_archives
 from wickwork.sources.datasets import Dataset, RunLog
-from wickwork.sources.files import temporary_folder
 from wickwork.sources.layouts import RAW_TRADES
 
 logger = logging.getLogger(__name__)
@@ -38,9 +37,9 @@ def request_table(spark: SparkSession, days: Iterable[tuple[str, date]]) -> Data
     return local_table(spark, "symbol string, file_date date", days).withColumn("force_overwrite", F.lit(False))
 
 
-def stored_keys(dataset: Dataset, listing: DataFrame | None = None) -> DataFrame:
+def stored_keys(dataset: Dataset, listing: DataFrame | None = None, raw_prefix: str = RAW_PREFIX) -> DataFrame:
     """The ``object_key`` of each day that the dataset holds right now, and those of ``listing``."""
-    keys = dataset.partitions().select(trade_day_key().alias("object_key"))
+    keys = dataset.partitions().select(trade_day_key(raw_prefix).alias("object_key"))
     return keys if listing is None else keys.union(listing.select("object_key"))
 
 
@@ -60,6 +59,7 @@ def plan_backfill(
     *,
     force_overwrite: bool = False,
     base_url: str = ARCHIVE_BASE_URL,
+    raw_prefix: str = RAW_PREFIX,
 ) -> DataFrame:
     """The dry run: each requested day and whether to ``skip``, ``load`` or first ``download`` it.
 
@@ -70,7 +70,7 @@ def plan_backfill(
         requests.dropna(subset=SYMBOL_DAY)
         .groupBy(SYMBOL_DAY)
         .agg(F.count("*").alias("requests"), forced.alias("forced"))
-        .withColumns({"object_key": trade_day_key(), "source_url": archive_url(base_url)})
+        .withColumns({"object_key": trade_day_key(raw_prefix), "source_url": archive_url(base_url)})
         .transform(with_membership, listing, ["object_key"], "already_exists")
         .transform(with_membership, archives, SYMBOL_DAY, "has_archive")
     )
@@ -90,28 +90,30 @@ def run_backfill(
     force_overwrite: bool = False,
     listing: DataFrame | None = None,
     base_url: str = ARCHIVE_BASE_URL,
+    raw_prefix: str = RAW_PREFIX,
 ) -> BackfillRun:
     """Replace each requested day that is missing or forced with its newest archive's trades.
 
     ``archives`` is a table of archives or the root of their landing folder. An archive with any bad
-    line is rejected whole; its day keeps what it had and stops no other day. ``listing`` is an
-    optional inventory of the bucket, whose days count as stored.
+    line is rejected whole; its day keeps what it had and stops no other day. A day whose symbol is
+    too long for a folder name fails likewise. ``listing`` is an optional inventory of the bucket,
+    whose days count as stored. Its keys and the reported ones start with ``raw_prefix``.
     """
-    spark = requests.sparkSession
-    archives = scan_archives(spark, archives) if isinstance(archives, str) else archives
+    spark, landing = requests.sparkSession, archives if isinstance(archives, str) else None
+    archives = list_archives(spark, landing) if landing else archives
     dataset, log = Dataset(spark, trades_root, RAW_TRADES), RunLog(trades_root)
 
-    stored = stored_keys(dataset, listing)
-    plan = plan_backfill(requests, archives, stored, force_overwrite=force_overwrite, base_url=base_url)
-    plan = log.record("plan", plan)
+    stored = stored_keys(dataset, listing, raw_prefix)
+    options = {"force_overwrite": force_overwrite, "base_url": base_url, "raw_prefix": raw_prefix}
+    plan = log.record("plan", plan_backfill(requests, archives, stored, **options))
 
     to_load = newest_archives(archives, plan.where(F.col("action") == "load"))
-    with temporary_folder(spark, "archive-lines") as staging:
-        unpacked = unpack_archives(to_load, staging)
-        dataset.replace(unpacked.trades(), unpacked.accepted)
-    rejected = log.record("rejected", unpacked.rejected)
+    with Scratch(spark, "archive-lines") as scratch:
+        unpacked = unpack_archives(open_archives(to_load, landing) if landing else to_load, scratch.new_path())
+        written = dataset.replace(unpacked.lines.where(F.col("status") == "ok"), unpacked.accepted)
+        rejected = log.record("rejected", unpacked.rejected.withColumn("object_key", trade_day_key(raw_prefix)))
 
-    report = log.record("report", _report(plan, unpacked.verdicts, stored_keys(dataset)))
+    report = log.record("report", _report(plan, written, stored_keys(dataset, raw_prefix=raw_prefix)))
     if lost := report.where((F.col("status") == "uploaded") & ~F.col("exists_after_run")).first():
         raise OSError(f"{lost.object_key} was written but is not listed; see {log.folder}")
     logger.info("Backfilled %s; the report is in %s", dataset.root, log.folder)
@@ -121,11 +123,17 @@ def run_backfill(
 def audit_stored_days(raw_trades: DataFrame, archives: DataFrame) -> DataFrame:
     """Compare each stored trade day with its newest archive, if valid: what forcing it would change."""
     stored_days = checkpoint(raw_trades.select(SYMBOL_DAY).distinct())
-    staging = scratch_folder(archives.sparkSession, "archive-lines")
-    unpacked = unpack_archives(newest_archives(archives, stored_days), staging)
-    days = unpacked.accepted.select(SYMBOL_DAY)
-    stored = join_summary(prune_to_days(raw_trades, days), days, SYMBOL_DAY, spread_by="agg_trade_id")
-    return reconcile_archived_trades(unpacked.trades(), without_replays(stored.select(TRADE_COLUMNS)))
+    with Scratch(archives.sparkSession, "archive-lines") as scratch:
+        unpacked = unpack_archives(newest_archives(archives, stored_days), scratch.new_path())
+        stored = prune_to_days(raw_trades, unpacked.accepted.select(SYMBOL_DAY))
+        return checkpoint(reconcile_archived_trades(unpacked.trades(), stored.select(TRADE_COLUMNS).distinct()))
+
+
+def explain_rejections(archives: DataFrame, raw_prefix: str = RAW_PREFIX) -> DataFrame:
+    """What a backfill would log about each bad one of ``archives``, without loading any."""
+    with Scratch(archives.sparkSession, "archive-lines") as scratch:
+        rejected = unpack_archives(archives, scratch.new_path()).rejected
+        return checkpoint(rejected.withColumn("object_key", trade_day_key(raw_prefix)))
 
 
 def newest_archives(archives: DataFrame, days: DataFrame) -> DataFrame:
@@ -136,20 +144,20 @@ def newest_archives(archives: DataFrame, days: DataFrame) -> DataFrame:
     return join_summary(archives, newest, ARCHIVE, spread_by="archive_id")
 
 
-def _report(plan: DataFrame, verdicts: DataFrame, listed_now: DataFrame) -> DataFrame:
+def _report(plan: DataFrame, written: DataFrame, listed_now: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("action") == "skip", "skipped_exists")
         .when(F.col("action") == "download", "no_archive")
-        .when(F.col("status") == "ok", "uploaded")
+        .when(F.col("row_count").isNotNull(), "uploaded")
         .otherwise("failed")
     )
-    outcomes = plan.join(verdicts, SYMBOL_DAY, "left").withColumn("status", status)
+    outcomes = plan.join(written, SYMBOL_DAY, "left").withColumn("status", status)
     uploaded = F.col("status") == "uploaded"
     return with_membership(outcomes, listed_now, ["object_key"], "listed").select(
         *SYMBOL_DAY,
         "object_key",
         "already_exists",
         "status",
-        F.when(uploaded, F.col("line_count")).alias("row_count"),
+        "row_count",
         (F.col("listed") | (F.col("already_exists") & ~uploaded)).alias("exists_after_run"),
     )

@@ -8,41 +8,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.candles import CANDLE, fix_fault, latest_fixes
-from wickwork.operators.shaping import join_summary, prune_to_days
+from wickwork.operators.shaping import join_summary, look_up
 from wickwork.operators.trades import TRADE, TRADE_COLUMNS, distinct_trades, parse_trade_lines, trade_fault
-from wickwork.session import checkpoint, store
+from wickwork.session import checkpoint
 from wickwork.sources.datasets import Dataset, RunLog
-from wickwork.sources.files import temporary_folder
 
 
 def compact_trades(dataset: Dataset, raw_trades: DataFrame) -> DataFrame:
     """Store the usable trades as sorted day files without replays; return the quarantined rows."""
-    unusable = raw_trades.withColumn("reason", trade_fault()).where(F.col("reason").isNotNull())
+    unusable = raw_trades.withColumn("reason", _fault(dataset, trade_fault())).where(F.col("reason").isNotNull())
     quarantine = RunLog(dataset.root).record("quarantine", unusable)
-    dataset.replace(distinct_trades(raw_trades))
+    dataset.replace(distinct_trades(raw_trades.where(dataset.can_hold())))
     return quarantine
 
 
 def apply_candle_fixes(dataset: Dataset, fixes: DataFrame) -> DataFrame:
     """Merge late and corrected closes into stored candles; return those inserted or updated."""
     log = RunLog(dataset.root)
-    log.record("quarantine", fixes.withColumn("reason", fix_fault()).where(F.col("reason").isNotNull()))
+    judged = fixes.withColumn("reason", _fault(dataset, fix_fault()))
+    log.record("quarantine", judged.where(F.col("reason").isNotNull()))
 
-    winners = checkpoint(latest_fixes(fixes))
-    stored = dataset.read_days(winners.select(dataset.keys))
-    changes = log.record("changes", _differences(winners, stored, CANDLE))
-    _rewrite_changed_days(dataset, stored, changes, CANDLE)
+    winners = checkpoint(latest_fixes(fixes.where(dataset.can_hold())))
+    changes = log.record("changes", _differences(winners, dataset.read_days(winners), CANDLE))
+    _rewrite_changed_days(dataset, changes, CANDLE)
     return changes
 
 
 def merge_trade_lines(dataset: Dataset, lines: DataFrame) -> DataFrame:
     """Merge captured lines into stored trades by number; return the trades inserted or updated.
 
-    The last line of a trade wins. It may move the trade to another day, so all days are searched,
-    but only trades within the range of a symbol's incoming numbers get as far as the join.
+    The last line of a trade wins. It may move the trade to another day, so the files' footers are asked
+    which days hold numbers within the range of a symbol's incoming ones. Only those days are read,
+    and only trades within that range get as far as the join.
     """
     log = RunLog(dataset.root)
-    judged = checkpoint(_judge_lines(lines))
+    judged = checkpoint(_judge_lines(dataset, lines))
     rejected = judged.where(F.col("reason").isNotNull())
     log.record("quarantine", rejected.select("line_id", "symbol", "file_date", "line", "reason"))
 
@@ -50,15 +50,18 @@ def merge_trade_lines(dataset: Dataset, lines: DataFrame) -> DataFrame:
     accepted = judged.where(F.col("reason").isNull())
     winners = accepted.groupBy(TRADE).agg(*last_values)
 
-    stored, number = dataset.read(), F.col("agg_trade_id")
-    ranges = accepted.groupBy("symbol").agg(F.min(number).alias("lowest"), F.max(number).alias("highest"))
+    number = F.col("agg_trade_id")
+    ranges = checkpoint(accepted.groupBy("symbol").agg(F.min(number).alias("first"), F.max(number).alias("last")))
+    days = dataset.value_ranges(look_up(dataset.partitions(), ranges, ["symbol"]), "agg_trade_id")
+    overlaps = (F.col("lowest") <= F.col("last")) & (F.col("first") <= F.col("highest"))
+    stored = dataset.read_days(checkpoint(days.join(ranges.hint("merge"), "symbol").where(overlaps)))
     in_range = (
         join_summary(stored, ranges, ["symbol"], spread_by=number)
-        .where(number.between(F.col("lowest"), F.col("highest")))
+        .where(number.between(F.col("first"), F.col("last")))
         .select(TRADE_COLUMNS)
     )
     changes = log.record("changes", _differences(winners, in_range, TRADE))
-    _rewrite_changed_days(dataset, stored, changes, TRADE)
+    _rewrite_changed_days(dataset, changes, TRADE)
     return changes
 
 
@@ -68,9 +71,13 @@ def with_changes(rows: DataFrame, changes: DataFrame, identity: Sequence[str]) -
     return labelled.select(*rows.columns, F.coalesce("change", F.lit("kept")).alias("change"))
 
 
-def _judge_lines(lines: DataFrame) -> DataFrame:
+def _fault(dataset: Dataset, broken_rule: Column) -> Column:
+    return F.coalesce(broken_rule, F.when(~dataset.can_hold(), "key_too_long"))
+
+
+def _judge_lines(dataset: Dataset, lines: DataFrame) -> DataFrame:
     """Parsed lines; one that cannot be merged has a ``reason`` and keeps its text as ``line``."""
-    reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(trade_fault())
+    reason = F.when(F.col("status") != "ok", F.col("status")).otherwise(_fault(dataset, trade_fault()))
     parsed = parse_trade_lines(lines.withColumn("line", F.col("csv_line"))).withColumn("reason", reason)
     return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
@@ -83,7 +90,7 @@ def _differences(incoming: DataFrame, stored: DataFrame, identity: list[str]) ->
     return matched.where(~values.eqNullSafe(F.col("old"))).withColumn("change", change)
 
 
-def _rewrite_changed_days(dataset: Dataset, stored: DataFrame, changes: DataFrame, identity: list[str]) -> None:
+def _rewrite_changed_days(dataset: Dataset, changes: DataFrame, identity: list[str]) -> None:
     """Rewrite each day that a changed row enters or leaves.
 
     A run that stops halfway may leave a moved row in both days or in neither. The next one sees
@@ -91,8 +98,5 @@ def _rewrite_changed_days(dataset: Dataset, stored: DataFrame, changes: DataFram
     """
     old_and_new_date = F.explode(F.array_compact(F.array("old.file_date", "file_date")))
     days = changes.withColumn("file_date", old_and_new_date).select(dataset.keys).distinct()
-    unchanged = prune_to_days(stored, days).join(changes, identity, "left_anti")
-    merged = unchanged.unionByName(changes.select(stored.columns).distinct())
-    # The new content comes from the very files that it replaces, so it is stored aside first.
-    with temporary_folder(dataset.spark, "merged-days") as staging:
-        dataset.replace(store(merged, staging), days)
+    unchanged = dataset.read_days(days).join(changes, identity, "left_anti")
+    dataset.replace(unchanged.unionByName(changes.select(unchanged.columns).distinct()), days)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickwork.analytics.rankings import MAIN_COIN, rank_summary
 from wickwork.operators.pages import COIN_FIELDS, LISTING_ORDER, PAGE, Calendar, current_pages, explode_listings
 from wickwork.session import checkpoint
-from wickwork.sources.csv_export import export_csv
+from wickwork.sources.csv_export import export_csv, read_export
 from wickwork.sources.datasets import RunLog
 
 logger = logging.getLogger(__name__)
@@ -33,19 +33,42 @@ class RankingsRun(NamedTuple):
 def run_rankings(pages: DataFrame, output_root: str, calendar: Calendar = Calendar()) -> RankingsRun:
     """Export the listings of the calendar's pages to ``output_root/rankings``, with a log of the run.
 
-    Without any listing nothing is written at all.
+    An earlier export there is replaced. Without any listing it is left alone, and only the log is
+    written, which says why each page was skipped.
     """
     current = checkpoint(current_pages(pages, calendar))
     listings = checkpoint(explode_listings(current).drop("fetch_id"))
-    skipped, snapshot_rows = skipped_pages(current, calendar), rows_per_snapshot(current)
-    if export_csv(listings, f"{output_root}/rankings", EXPORTED_COLUMNS, LISTING_ORDER):
-        log = RunLog(output_root)
-        skipped, snapshot_rows = log.record("skipped", skipped), log.record("snapshot_rows", snapshot_rows)
+    log = RunLog(output_root)
+    skipped = log.record("skipped", skipped_pages(current, calendar))
+    snapshot_rows = log.record("snapshot_rows", rows_per_snapshot(current))
     run = RankingsRun(listings, skipped, snapshot_rows, listings.count(), preview(listings))
-    logger.info("Collected %d listings for %s", run.total_rows, output_root)
+    if export_csv(listings, f"{output_root}/rankings", EXPORTED_COLUMNS, LISTING_ORDER):
+        logger.info("Collected %d listings for %s", run.total_rows, output_root)
+    else:
+        logger.warning("No page gave any listing, so nothing was exported; see %s", log.folder)
     return run
 
 
+def refresh_exports(
+    pages: DataFrame, output_root: str, symbol: str = MAIN_COIN, calendar: Calendar = Calendar()
+) -> DataFrame:
+    """Renew both exports, and give for each date what was collected, why not, and what the exports now hold."""
+    spark, run = pages.sparkSession, run_rankings(pages, output_root, calendar)
+    export_coin(run.listings, output_root, symbol)
+    reasons = F.array_join(F.sort_array(F.collect_set("status")), ",").alias("skip_reasons")
+    counts = [
+        run.snapshot_rows.withColumnRenamed("listing_rows", "collected_rows"),
+        run.skipped.groupBy("snapshot_date").agg(reasons),
+    ]
+    for folder, name in (("rankings", "exported_rows"), ("coin", "coin_rows")):
+        exported = read_export(spark, f"{output_root}/{folder}", run.preview.schema)
+        counts.append(exported.groupBy("snapshot_date").agg(F.count("*").alias(name)))
+    state = calendar.dates(spark)
+    for by_date in counts:
+        state = state.join(by_date, "snapshot_date", "left")
+    return checkpoint(state.fillna(0).fillna(""))
+
+
 def run_coin_summary(
     pages: DataFrame, output_root: str, symbol: str = MAIN_COIN, calendar: Calendar = Calendar()
 ) -> DataFrame:
@@ -56,7 +79,7 @@ def run_coin_summary(
 def export_coin(listings: DataFrame, output_root: str, symbol: str) -> DataFrame:
     """Export one symbol's listings to ``output_root/coin`` and return its rank summary.
 
-    A symbol that is never listed gives no files and no row.
+    A symbol that is never listed gives no row and leaves any earlier export alone.
     """
     history = checkpoint(coin_history(listings, symbol))
     export_csv(history, f"{output_root}/coin", EXPORTED_COLUMNS, LISTING_ORDER)

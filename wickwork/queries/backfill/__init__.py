@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.functions.keys import TRADES_PREFIX
 from wickwork.plans import backfill
 from wickwork.queries.shared import new_dataset, new_folder, read_catalog
-from wickwork.session import scratch_folder
+from wickwork.session import Scratch, scratch_folder
 from wickwork.sources import archives
 from wickwork.sources.layouts import RAW_TRADES
 from wickwork.sources.tables import read_table
@@ -20,9 +20,18 @@ def check_trade_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_trade_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of the valid ZIP files in a landing folder, typed and numbered in archive order."""
-    landing = scratch_folder(spark, "landing")
-    archives.land_archives(read_table(spark, data_dir, "trade_archives"), landing)
-    return archives.unpack_archives(archives.scan_archives(spark, landing), scratch_folder(spark, "lines")).trades()
+    with Scratch(spark, "landing") as scratch:
+        landing = scratch.new_path()
+        archives.land_archives(read_table(spark, data_dir, "trade_archives"), landing)
+        opened = archives.open_archives(archives.list_archives(spark, landing), landing)
+        return archives.unpack_archives(opened, scratch_folder(spark, "lines")).trades()
+
+
+def archive_rejections(spark: SparkSession, data_dir: str, raw_prefix: str = "/research/raw/") -> DataFrame:
+    """Why each bad archive is rejected: its CSV members, its first bad line and the UTC dates it holds."""
+    rejected = backfill.explain_rejections(read_table(spark, data_dir, "trade_archives"), raw_prefix)
+    evidence = ["csv_members", "first_bad_line", "line_status", "dates_seen"]
+    return rejected.select(*archives.ARCHIVE, "status", "object_key", *evidence)
 
 
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.analytics import prices, quality
+from wickwork.functions.keys import KLINES_PREFIX
 from wickwork.operators import candles
 from wickwork.plans.corrections import apply_candle_fixes, with_changes
 from wickwork.queries.shared import (
-    land_kline_files,
+    landed,
     new_dataset,
     read_candles,
     read_minute_candles,
     read_prices,
     read_usable_trades,
 )
+from wickwork.session import materialize
 from wickwork.sources import kline_files
+from wickwork.sources.files import with_contents
 from wickwork.sources.layouts import CANDLES
 from wickwork.sources.tables import read_table
 
@@ -38,8 +41,9 @@ def check_kline_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_kline_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good files of a candle folder as one typed table, whatever types each file stores."""
-    files = kline_files.scan_kline_files(spark, land_kline_files(spark, data_dir))
-    return kline_files.file_candles(kline_files.check_files(files))
+    with landed(spark, data_dir, "kline_files", KLINES_PREFIX) as folder:
+        files = with_contents(kline_files.list_kline_files(spark, folder), folder)
+        return materialize(kline_files.file_candles(kline_files.check_files(files)), "candles")
 
 
 def upsert_kline_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.functions.keys import SERIES_DAY
 from wickwork.operators import catalog
 from wickwork.queries.shared import read_catalog
+from wickwork.sources.tables import read_table
 
 HISTORY = catalog.Selection(start_date=date(2020, 2, 1), end_date=date(2026, 2, 1))
 
@@ -36,3 +37,8 @@ def stale_target_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span, completeness and size of every stored series."""
     return catalog.series_coverage(read_catalog(spark, data_dir))
+
+
+def undersized_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirror's day files that are far smaller than their neighbours, which skipping would take for finished."""
+    return catalog.undersized_files(catalog.build_catalog(read_table(spark, data_dir, "mirror_objects")))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork.analytics import rankings
 from wickwork.operators import pages
+from wickwork.operators.shaping import look_up
 from wickwork.plans import rankings as jobs
 from wickwork.queries.shared import read_listings, read_prices
-from wickwork.session import scratch_folder
+from wickwork.session import checkpoint, scratch_folder
 from wickwork.sources.tables import read_table
 
 
@@ -32,6 +36,19 @@ def coin_summary_job(spark: SparkSession, data_dir: str, symbol: str = rankings.
     return jobs.run_coin_summary(read_table(spark, data_dir, "snapshot_pages"), scratch_folder(spark, "export"), symbol)
 
 
+def rankings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One folder's exports after each of three runs: on the first fetches, on all, and on the failed ones."""
+    fetches, folder = read_table(spark, data_dir, "snapshot_pages"), scratch_folder(spark, "export")
+    first_ids = fetches.groupBy("snapshot_date", "page_no").agg(F.min("fetch_id").alias("fetch_id"))
+    failed_ids = pages.decode_pages(fetches).where(F.col("status") != "ok")
+    first, failed = (look_up(fetches, checkpoint(ids[["fetch_id"]]), ["fetch_id"]) for ids in (first_ids, failed_ids))
+    runs = [
+        jobs.refresh_exports(seen, folder).select(F.lit(run_no).alias("run_no"), "*")
+        for run_no, seen in enumerate([first, fetches, failed], start=1)
+    ]
+    return reduce(DataFrame.union, runs)
+
+
 def coin_history(spark: SparkSession, data_dir: str, symbol: str = rankings.MAIN_COIN) -> DataFrame:
     """One coin's weekly ranks and quotes."""
     return jobs.coin_history(read_listings(spark, data_dir), symbol)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.analytics import comovement, prices, quality, signals
+from wickwork.analytics import backtests, comovement, prices, quality, signals
 from wickwork.analytics import returns as statistics
 from wickwork.operators import returns
 from wickwork.queries.shared import read_minute_candles, read_prices, read_trades
@@ -89,3 +89,13 @@ def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_return_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each two-hour path of the main pair, the five most similar paths of other symbols."""
     return comovement.similar_paths(read_prices(spark, data_dir))
+
+
+def return_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each symbol's distribution of returns shifts from one day to the next, at every horizon."""
+    return statistics.return_drift(read_prices(spark, data_dir))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An hourly long-short momentum portfolio over all pairs, with its turnover, fees and equity curve."""
+    return backtests.momentum_backtest(read_prices(spark, data_dir))

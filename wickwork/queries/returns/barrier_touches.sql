@@ -1,6 +1,7 @@
--- uses: price_returns
-SELECT symbol, file_date, open_time, horizon AS minutes_to_touch, forward_return AS touch_return,
-       CASE WHEN forward_return > 0 THEN 'upper' ELSE 'lower' END AS side
-FROM price_returns
-WHERE abs(forward_return) >= 0.01
-QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY horizon) = 1
+-- uses: prices, price_returns
+SELECT symbol, file_date, open_time, min(horizon) FILTER (abs(forward_return) >= 0.01) AS minutes_to_touch,
+       arg_min(forward_return, horizon) FILTER (abs(forward_return) >= 0.01) AS touch_return,
+       CASE WHEN touch_return > 0 THEN 'upper' WHEN touch_return < 0 THEN 'lower'
+            WHEN count(horizon) = 120 THEN 'none' ELSE 'incomplete' END AS side
+FROM prices LEFT JOIN price_returns USING (symbol, file_date, open_time)
+GROUP BY symbol, file_date, open_time

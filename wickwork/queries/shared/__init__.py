@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.functions.keys import KLINES_PREFIX
+from wickwork.functions.keys import key_below
 from wickwork.operators.candles import clean_candles, minute_candles, minute_prices
 from wickwork.operators.catalog import build_catalog
 from wickwork.operators.pages import current_pages, explode_listings
 from wickwork.operators.trades import distinct_trades, usable_trades
-from wickwork.session import scratch_folder
+from wickwork.session import Scratch, scratch_folder
 from wickwork.sources.datasets import Dataset, Layout
 from wickwork.sources.files import land_files
 from wickwork.sources.tables import read_table
@@ -50,11 +53,14 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_catalog(read_table(spark, data_dir, "lake_objects"))
 
 
-def land_kline_files(spark: SparkSession, data_dir: str) -> str:
-    """Lay the delivered candle files out under their keys; return the folder of the series."""
-    bucket = scratch_folder(spark, "landing")
-    land_files(read_table(spark, data_dir, "kline_files"), bucket)
-    return f"{bucket}/{KLINES_PREFIX}"
+@contextmanager
+def landed(spark: SparkSession, data_dir: str, table: str, prefix: str) -> Iterator[str]:
+    """A folder, for the time of the block, with those files of a raw table whose keys lie below ``prefix``."""
+    files = read_table(spark, data_dir, table).withColumn("object_key", key_below("object_key", prefix))
+    with Scratch(spark, "landing") as scratch:
+        folder = f"{scratch.new_path()}/{prefix.strip('/')}"
+        land_files(files.dropna(subset="object_key"), folder)
+        yield folder
 
 
 def new_folder(spark: SparkSession, prefix: str) -> str:

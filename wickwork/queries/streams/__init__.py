@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.functions.times import DAY_MS
 from wickwork.plans.targets import read_returns
-from wickwork.session import scratch_folder
+from wickwork.session import scratch_folder, task_count
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import TARGETS
 from wickwork.streaming import ingest, trades
@@ -19,7 +19,7 @@ from wickwork.streaming.batches import replay
 
 def stream_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forward-return dataset, kept up to date while candles arrive late and repeatedly."""
-    root = _catch_up(spark, data_dir, ingest.start_forward_returns, "klines")
+    root = _catch_up(spark, data_dir, ingest.start_forward_returns, "klines", buckets=task_count(spark))
     return read_returns(Dataset(spark, root, TARGETS))
 
 
@@ -43,28 +43,33 @@ def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute candles built from a trade stream with replays and late trades."""
-    root = _catch_up(spark, data_dir, trades.start_minute_bars, "agg_trades", block_ms=DAY_MS)
+    root = _catch_up(spark, data_dir, trades.start_minute_bars, "agg_trades", **_daily_blocks(spark))
     return trades.read_minute_bars(spark, root)
 
 
 def stream_sliding_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying and selling turnover per pair over sliding 15-minute windows."""
-    root = _catch_up(spark, data_dir, trades.start_sliding_flow, "agg_trades", block_ms=DAY_MS)
+    root = _catch_up(spark, data_dir, trades.start_sliding_flow, "agg_trades", **_daily_blocks(spark))
     return trades.read_sliding_flow(spark, root)
 
 
 def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of rapid trading per pair, found as sessions over the trade stream."""
-    root = _catch_up(spark, data_dir, trades.start_bursts, "agg_trades", block_ms=DAY_MS)
+    root = _catch_up(spark, data_dir, trades.start_bursts, "agg_trades", **_daily_blocks(spark))
     return trades.read_bursts(spark, root)
 
 
 def stream_trades_outside_candle(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each trade priced outside its minute's range, from a trade and a candle stream."""
-    root = _catch_up(spark, data_dir, trades.start_range_alerts, "agg_trades", "klines", block_ms=DAY_MS)
+    root = _catch_up(spark, data_dir, trades.start_range_alerts, "agg_trades", "klines", **_daily_blocks(spark))
     return trades.read_range_alerts(spark, root)
 
 
+def _daily_blocks(spark: SparkSession) -> dict[str, int]:
+    """Partitions for catching up on history: whole days, each written by all tasks."""
+    return {"block_ms": DAY_MS, "buckets": task_count(spark)}
+
+
 def _catch_up(
     spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: str, **options: object
 ) -> str:

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import posixpath
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.analytics import signals
-from wickwork.functions.keys import TARGETS_PREFIX
+from wickwork.functions.keys import KLINES_PREFIX, SERIES_DAY, TARGETS_PREFIX, day_key
 from wickwork.operators import returns
 from wickwork.operators.candles import latest_fixes, overlay_fixes
-from wickwork.plans import targets
+from wickwork.plans import audit, targets
 from wickwork.queries.shared import (
-    land_kline_files,
+    landed,
     new_dataset,
     new_folder,
     read_candles,
     read_minute_candles,
     read_trades,
 )
-from wickwork.session import local_table
+from wickwork.session import local_table, materialize
 from wickwork.sources.layouts import FEATURES, TARGETS
 from wickwork.sources.tables import read_table, table_path
 
@@ -29,6 +30,9 @@ REBUILD_START = date(2022, 4, 30)
 REBUILD_END = date(2022, 5, 1)
 EARLIER_BUILD_END = date(2022, 4, 30)
 
+# Where the target datasets of earlier runs lie in their bucket.
+RESEARCH_PREFIX = "research/targets"
+
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every candle, the simple returns 1 to 120 minutes ahead, as one array."""
@@ -53,8 +57,9 @@ def targets_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def targets_job_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset built from a folder of daily candle files, of which bad ones are rejected whole."""
-    source, target = land_kline_files(spark, data_dir), new_folder(spark, "targets")
-    return targets.read_returns(targets.run_targets(spark, source, target, from_files=True).dataset)
+    with landed(spark, data_dir, "kline_files", KLINES_PREFIX) as source:
+        run = targets.run_targets(spark, source, new_folder(spark, "targets"), from_files=True)
+    return targets.read_returns(run.dataset)
 
 
 def targets_range_rebuild(
@@ -94,7 +99,7 @@ def targets_late_day_refresh(spark: SparkSession, data_dir: str, known_until: da
     """The stored candles whose returns change once the days after ``known_until`` arrive."""
     klines, dataset = read_table(spark, data_dir, "klines"), new_dataset(spark, TARGETS_PREFIX, TARGETS)
     targets.write_all_days(dataset, klines.where(F.col("file_date") <= known_until))
-    return targets.add_late_days(dataset, klines)
+    return targets.add_late_days(dataset, klines).changes
 
 
 def targets_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +111,23 @@ def targets_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return targets.read_returns(dataset, affected)
 
 
+def audit_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored return days that are missing, damaged, orphaned or differ from a rebuild from their candles."""
+    with landed(spark, data_dir, "target_files", f"{RESEARCH_PREFIX}/{targets.DEFAULT_DATASET}") as root:
+        return audit.audit_days(root, read_table(spark, data_dir, "target_klines"))
+
+
+def repair_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing, damaged and outdated return days, as stored after rebuilding just those in place."""
+    prefix = f"{RESEARCH_PREFIX}/{targets.DEFAULT_DATASET}"
+    with landed(spark, data_dir, "target_files", prefix) as root:
+        source, target = table_path(data_dir, "target_klines"), posixpath.dirname(root)
+        run = audit.repair_targets(spark, source, target, key_prefix=RESEARCH_PREFIX)
+        rebuilt = targets.read_returns(run.dataset, run.report.where("rebuilt"))
+        keyed = rebuilt.select(*SERIES_DAY, day_key(prefix).alias("target_key"), "open_time", "horizon_returns")
+        return materialize(keyed, "rebuilt-days")
+
+
 def features_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of each candle's trade activity beside five of its forward returns."""
     dataset = new_dataset(spark, "features", FEATURES)

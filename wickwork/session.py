@@ -70,13 +70,13 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 
 
 class Scratch:
-    """A new folder for intermediate tables, inside the shared folder.
+    """A new folder for intermediate tables, inside the shared folder or another ``parent``.
 
     It is removed when its ``with`` block ends or, without one, when the application does.
     """
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        self._folder = f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
         self._files, self._location = hadoop_path(spark, self._folder)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)

@@ -19,17 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.keys import SYMBOL_DAY, archive_stem
-from wickwork.functions.times import parse_iso_date
+from wickwork.functions.times import is_calendar_time, parse_iso_date, utc_date
 from wickwork.operators.shaping import join_summary
-from wickwork.operators.trades import TRADE_VALUES, parse_trade_lines
+from wickwork.operators.trades import TRADE_VALUES, parse_trade_lines, stated_time
 from wickwork.session import checkpoint, store, task_count
-from wickwork.sources.files import land_files, read_files
+from wickwork.sources.files import land_files, list_landed, with_contents
 
 ARCHIVE = ["archive_id", *SYMBOL_DAY]
 
 _LANDED_NAME = r"(?:\A|/)([^/]*)-aggTrades-([^/]{10})(?:\.(-?\d+))?\.zip\z"
 _CHUNK_SCHEMA = (
-    "archive_id bigint, symbol string, file_date date, fault string, lines_before bigint, lines array<string>"
+    "archive_id bigint, symbol string, file_date date, fault string, csv_members array<string>, "
+    "lines_before bigint, lines array<string>"
 )
 _CHUNK_BYTES = 1 << 20
 
@@ -49,7 +50,28 @@ class Unpacked(NamedTuple):
 
     @property
     def rejected(self) -> DataFrame:
-        return self.verdicts.where(F.col("status") != "ok")
+        """Each bad archive with its ``csv_members``, its ``first_bad_line`` and the UTC ``dates_seen``."""
+        is_bad, status = F.col("status") != "blank", F.col("status")
+        evidence = self.lines.where(status != "ok").groupBy(ARCHIVE)
+        evidence = evidence.agg(
+            F.max("csv_members").alias("csv_members"),
+            F.min(F.when(is_bad, F.struct("line_no", "status"))).alias("first_bad"),
+            F.collect_set("other_date").alias("other_dates"),
+        )
+        own_date = F.when(F.col("line_count") > F.col("bad_lines"), F.col("file_date").cast("string"))
+        dates = F.array_join(F.sort_array(F.array_append("other_dates", own_date)), ",")
+        first_bad = F.when(status.isin("bad_line", "wrong_date"), F.col("first_bad"))
+        return (
+            self.verdicts.where(status != "ok")
+            .join(evidence, ARCHIVE)
+            .select(
+                *self.verdicts.columns,
+                F.when(status != "unreadable", F.col("csv_members")).alias("csv_members"),
+                first_bad["line_no"].alias("first_bad_line"),
+                first_bad["status"].alias("line_status"),
+                F.when(status == "wrong_date", dates).alias("dates_seen"),
+            )
+        )
 
     def trades(self, archives: DataFrame | None = None) -> DataFrame:
         """The numbered trades of all accepted archives, or of those of them in ``archives``."""
@@ -66,36 +88,46 @@ def land_archives(archives: DataFrame, root: str) -> None:
     land_files(archives.select(key.alias("object_key"), F.col("zip_bytes").alias("file_bytes")), root)
 
 
-def scan_archives(spark: SparkSession, root: str) -> DataFrame:
-    """The ``<S>-aggTrades-<date>.zip`` files anywhere below ``root``, as a table of archives.
+def list_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The ``<S>-aggTrades-<date>.zip`` files anywhere below ``root``, listed once and not yet opened.
 
     To keep several downloads of a day, number them as ``<S>-aggTrades-<date>.<number>.zip``, with a
     higher number for a later one. A file without a number counts as older than those.
     """
     symbol, date, number = (F.regexp_extract("object_key", _LANDED_NAME, group) for group in (1, 2, 3))
     negative_hash = F.xxhash64("object_key").bitwiseOR(F.lit(-(2**63)))
-    archives = read_files(spark, root, ".zip").select(
+    archives = list_landed(spark, root).select(
         F.coalesce(number.try_cast("bigint"), negative_hash).alias("archive_id"),
         F.try_url_decode(symbol).alias("symbol"),
         parse_iso_date(date).alias("file_date"),
-        F.col("file_bytes").alias("zip_bytes"),
+        "stored_as",
     )
-    return archives.dropna(subset=SYMBOL_DAY)
+    return checkpoint(archives.dropna(subset=SYMBOL_DAY))
+
+
+def open_archives(listed: DataFrame, root: str) -> DataFrame:
+    """Some rows of :func:`list_archives` with their ``zip_bytes``."""
+    return with_contents(listed, root, "zip_bytes")
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """One parsed row per non-blank line, with its ``line_no`` from 1 and its ``status``.
 
-    Every archive also ends with a ``blank`` row, whose ``fault`` tells if it could not be opened.
+    Every archive also ends with a ``blank`` row, which has its ``csv_members`` and any ``fault`` that
+    kept it from being opened. A line of another day has that day's UTC date as ``other_date``.
     """
     lines = (
         archives.select(*ARCHIVE, "zip_bytes")
         .mapInArrow(_unzip, _CHUNK_SCHEMA)
         .repartition(task_count(archives.sparkSession), *ARCHIVE, "lines_before")
-        .select(*ARCHIVE, "fault", "lines_before", F.posexplode_outer("lines").alias("pos", "csv_line"))
+        .select("*", F.posexplode_outer("lines").alias("pos", "csv_line"))
     )
     line_no = (F.col("lines_before") + F.col("pos") + 1).alias("line_no")
-    return parse_trade_lines(lines).select(*ARCHIVE, "fault", line_no, "status", *TRADE_VALUES)
+    time = stated_time("line")
+    date = F.when(is_calendar_time(time), utc_date(time).cast("string")).otherwise("invalid")
+    other_date = F.when(F.col("status") == "wrong_date", date).alias("other_date")
+    parsed = parse_trade_lines(lines.drop("lines").withColumn("line", F.col("csv_line")))
+    return parsed.select(*ARCHIVE, "fault", "csv_members", line_no, "status", other_date, *TRADE_VALUES)
 
 
 def archive_verdicts(lines: DataFrame) -> DataFrame:
@@ -132,30 +164,29 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, content in enumerate(batch["zip_bytes"]):
             archive, lines_before = batch.select(ARCHIVE).slice(index, 1), 0
-            for fault, lines in _read_chunks(content.as_py() or b""):
+            for fault, members, lines in _read_chunks(content.as_py() or b""):
                 yield (
                     archive.append_column("fault", pa.array([fault], pa.string()))
+                    .append_column("csv_members", pa.array([members], pa.list_(pa.string())))
                     .append_column("lines_before", pa.array([lines_before], pa.int64()))
                     .append_column("lines", pa.array([lines], pa.list_(pa.string())))
                 )
                 lines_before += len(lines)
 
 
-def _read_chunks(content: bytes) -> Iterator[tuple[str | None, list[str]]]:
-    """The non-blank lines of the one CSV member, chunk by chunk, then the archive's fault if any.
+def _read_chunks(content: bytes) -> Iterator[tuple[str | None, list[str] | None, list[str]]]:
+    """The non-blank lines of the one CSV member, chunk by chunk, then any fault and the CSV members' names.
 
-    Every member is read to its end, because that is where a wrong checksum shows.
+    No other member is opened, so it does not matter if one is damaged or encrypted.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = archive.infolist()
-            single_csv = sum(member.filename.endswith(".csv") for member in members) == 1
-            for member in members:
-                with archive.open(member) as stream:
+            members = [name for name in archive.namelist() if name.endswith(".csv")]
+            if len(members) == 1:
+                with archive.open(members[0]) as stream:
                     while chunk := stream.read(_CHUNK_BYTES):
-                        if single_csv and member.filename.endswith(".csv"):
-                            text = (chunk + stream.readline()).decode(errors="replace").replace("\r\n", "\n")
-                            yield None, [line for line in text.split("\n") if line.strip(" ")]
-        yield None if single_csv else "csv_count", []
+                        text = (chunk + stream.readline()).decode(errors="replace").replace("\r\n", "\n")
+                        yield None, None, [line for line in text.split("\n") if line.strip(" ")]
+        yield None if len(members) == 1 else "csv_count", members, []
     except _ZIP_ERRORS:
-        yield "unreadable", []
+        yield "unreadable", None, []

@@ -2,20 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wickwork.session import Scratch, checkpoint, local_table
+from wickwork.sources import files
 
 
 def export_csv(rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[str]) -> bool:
-    """Write ``columns`` to a new folder of CSV files; return False and write nothing without rows.
+    """Write ``columns`` to a folder of CSV files; return False and change nothing without rows.
 
-    Each part file has a header, and the parts read in name order are sorted by ``order``. An
-    earlier export at ``path`` is an error rather than something to delete.
+    Each part file has a header, and the parts read in name order are sorted by ``order``. Parts have
+    fixed names, so a later export replaces them once it is complete; those that it does not need
+    keep only their header. Other files in the folder are left alone.
     """
     if rows.isEmpty():
         return False
-    rows.orderBy(*order).select(*columns).write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    spark, header = rows.sparkSession, f"{','.join(columns)}\n".encode()
+
+    def parts(folder: str, ending: str) -> DataFrame:
+        name = F.regexp_replace("object_key", r"\A(part-\d+)-.*(c\d+\.csv)\z", "$1-$2").alias("name")
+        listing = files.list_files(spark, folder).where(F.col("object_key").rlike(rf"\Apart-\d+-{ending}\z"))
+        return listing.select(name, "object_key")
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, staged_key in zip(batch["name"].to_pylist(), batch["object_key"].to_pylist()):
+                if staged_key:
+                    target.publish(staging, staged_key, name)
+                else:
+                    with target.create(name) as stream:
+                        stream.write(header)
+            yield batch
+
+    earlier = parts(path, r"c\d+\.csv").select("name")
+    with Scratch(spark, ".staging", parent=path) as scratch:
+        staged_path = scratch.new_path()
+        rows.orderBy(*order).select(*columns).write.csv(
+            staged_path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+        target, staging = files.open_folder(spark, path), files.open_folder(spark, staged_path)
+        plan = checkpoint(parts(staged_path, r".*\.csv").join(earlier, "name", "full"))
+        plan.mapInArrow(publish, plan.schema).count()
     return True
+
+
+def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that :func:`export_csv` last wrote to ``path``; none if it never has."""
+    if not files.exists(spark, path):
+        return local_table(spark, schema.toDDL())
+    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, pathGlobFilter="part-*.csv")

@@ -12,19 +12,17 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wickwork.functions.arrow import consecutive_groups
 from wickwork.functions.keys import DATA_FILE, percent_decode
 from wickwork.operators.shaping import distinct_values, prune_to_days
-from wickwork.session import checkpoint, local_table, store, task_count
+from wickwork.session import Scratch, checkpoint, local_table, store, task_count
 from wickwork.sources import files
 
 # Key columns whose folders go by a shorter name.
@@ -34,10 +32,9 @@ _FOLDER_NAMES = {"bar_interval": "interval", "file_date": "date"}
 _ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# Up to this many dates are looked up in each series' folder; for more, one listing is cheaper.
+# Up to this many dates are looked up in each series' folder; for more, listing its names is cheaper.
 _MAX_DIRECT_LOOKUPS = 7
-# About a million rows, at Spark's default size of an Arrow batch.
-_BATCHES_PER_ROW_GROUP = 100
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ class Layout:
 
 
 class _Partitioned:
-    """What both forms share: where they lie and how they are read."""
+    """What both forms share: where they lie, and how Spark writes and reads them."""
 
     _file_glob: str
 
@@ -85,123 +82,156 @@ class _Partitioned:
         return rows if only is None else rows.where(F.col(self.keys[-1]).isin(list(only)))
 
     def read_days(self, days: DataFrame) -> DataFrame:
-        """The stored rows of ``days``, and possibly of other series on the same dates."""
-        return prune_to_days(self.read(distinct_values(days, F.col("file_date").cast("string"))), days)
+        """The stored rows of ``days``, a table of keys. No file of another partition is opened."""
+        days = days.select(self.keys)
+        return prune_to_days(self.read(distinct_values(days, F.col(self.keys[-1]).cast("string"))), days)
+
+    def partitions(self, only: Sequence[object] | None = None) -> DataFrame:
+        """The keys of each stored file; with ``only``, of those whose first key is in it.
+
+        No file is opened, and a zero-row file counts.
+        """
+        subfolders = None if only is None else sorted({partition_folder(self.keys[0], value) for value in only})
+        folders = "".join(f"{folder}=([^/]+)/" for folder in self._folders)
+        pattern = rf"\A{folders}{'[^/]*'.join(map(re.escape, self._file_glob.split('*')))}\z"
+        keys = [
+            folder_value(F.regexp_extract("object_key", pattern, group)).try_cast(self.schema[key].dataType).alias(key)
+            for group, key in enumerate(self.keys, start=1)
+        ]
+        listing = files.list_files(self.spark, self.root, subfolders)
+        return listing.where(F.col("object_key").rlike(pattern)).select(keys).dropna()
+
+    def can_hold(self) -> Column:
+        """Whether each of a row's text keys is short enough to be the name of a folder."""
+        fits = F.lit(True)
+        for key, folder in zip(self.keys, self._folders):
+            if self.schema[key].dataType == StringType():
+                escaped_bytes = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(_ESCAPED.pattern))
+                fits &= len(f"{folder}=") + escaped_bytes <= files.MAX_NAME_BYTES
+        return fits
 
     def _glob(self, last_keys: Sequence[object]) -> str:
-        if len(last_keys) > _MAX_DIRECT_LOOKUPS and len(self.keys) > 1:
-            return self.root
         parents = "".join(f"{folder}=*/" for folder in self._folders[:-1])
-        choices = ",".join(parents + partition_folder(self.keys[-1], value) for value in last_keys)
-        return f"{self.root}/{{{choices}}}"
+        names = [partition_folder(self.keys[-1], value) for value in last_keys]
+        if len(names) > _MAX_DIRECT_LOOKUPS:
+            return f"{self.root}/{parents}{{{','.join(names)}}}"
+        return f"{self.root}/{{{','.join(parents + name for name in names)}}}"
+
+    def _write(self, spread: DataFrame, path: str, options: dict[str, str]) -> None:
+        """Add a sorted file to ``path`` for each task and partition of ``spread``. Only text repays a dictionary."""
+        stored = (
+            spread.withColumnsRenamed(dict(zip(self.keys, self._folders)))
+            .sortWithinPartitions(*self._folders, *self.layout.order)
+            .selectExpr(*(f"`{name}`" for name in [*self._folders, *self._file_schema.names]))
+        )
+        dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name, kind in stored.dtypes if kind == "string"}
+        writer = stored.write.option("parquet.enable.dictionary", "false").options(**dictionaries, **options)
+        writer.parquet(path, mode="append", partitionBy=self._folders, compression="zstd")
 
 
 class Dataset(_Partitioned):
     """One sorted ``data.parquet`` per partition, each replaced in a single step.
 
-    Spark shuffles and sorts the rows, and its tasks write the files with Arrow. Spark's own writer
-    cannot name a file or write a partition without rows, and it publishes partitions one after the
-    other once the whole job is done. Here a finished day is in place at once, so a stopped run
-    keeps what it has done, and a day is never missing or half-written. Nothing is ever deleted.
+    Spark writes the files into a hidden staging folder. Its writer cannot name a file or write a
+    partition without rows, so tasks then rename each file into place and add the empty ones. A day
+    is thus never missing or half-written, and nothing stored is ever deleted.
     """
 
     _file_glob = DATA_FILE
 
-    def partitions(self, only: Sequence[object] | None = None) -> DataFrame:
-        """The keys of the stored partitions; with ``only``, those whose first key is in it.
-
-        No file is opened, and a zero-row file counts.
-        """
-        subfolders = None if only is None else sorted({partition_folder(self.keys[0], value) for value in only})
-        pattern = r"\A" + "".join(f"{folder}=([^/]+)/" for folder in self._folders) + re.escape(DATA_FILE) + r"\z"
-        keys = []
-        for group, key in enumerate(self.keys, start=1):
-            text = F.regexp_extract("object_key", pattern, group)
-            value = F.when(text == _EMPTY_VALUE, "").otherwise(F.coalesce(percent_decode(text), text))
-            keys.append(value.try_cast(self.schema[key].dataType).alias(key))
-        listing = files.list_files(self.spark, self.root, subfolders)
-        return listing.where(F.col("object_key").rlike(pattern)).select(keys).dropna()
-
     def replace(
         self,
         rows: DataFrame,
         partitions: DataFrame | None = None,
-        build: Callable[[pa.Table], pa.Table] | None = None,
+        build: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Replace whole partitions and leave all others untouched; return each with its ``row_count``.
 
         By default these are the partitions that ``rows`` holds. With ``partitions``, a table of
         keys, they are exactly those: one without rows gets a zero-row file, and rows outside them
-        are ignored.
+        are ignored. One that fails :meth:`can_hold` is then left out, for the caller to report.
 
-        ``build`` computes a file's content from all of a partition's rows, for content that is far
-        wider than what it is made from. Without it rows are streamed, so a partition may have any
-        size. ``rows`` must not be read from this dataset, since a retried task would read new files.
+        ``build`` turns the rows, once they are shuffled by partition, into content that is far
+        wider than they are. ``rows`` may be read from this very dataset. A partition that holds a
+        :class:`Table`'s part files is refused before anything changes, as its rows would double.
         """
-        # A listed partition travels as a marker that is sorted in front of its rows.
-        rows = rows.withColumn("is_row", F.lit(True))
         if partitions is not None:
-            markers = partitions.select(*self.keys, F.lit(False).alias("is_row"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        ordered = rows.repartition(task_count(self.spark), *self.keys)
-        ordered = ordered.sortWithinPartitions(*self.keys, "is_row", *self.layout.order)
-
-        writer = _FileWriter(
-            folder=files.open_folder(self.spark, self.root),
-            keys=self.keys,
-            schema=to_arrow_schema(self._file_schema),
-            only_marked=partitions is not None,
-            build=build,
-        )
-        report = StructType([*(self.schema[key] for key in self.keys), StructField("row_count", LongType())])
-        return checkpoint(ordered.mapInArrow(writer.write_partitions, report))
+            partitions = checkpoint(partitions.select(self.keys).where(self.can_hold()).distinct())
+            rows = prune_to_days(rows, partitions)
+        spread = rows.repartition(task_count(self.spark), *self.keys)
+        with Scratch(self.spark, ".staging", parent=self.root) as scratch:
+            staged = Table(self.spark, scratch.new_path(), self.layout)
+            # Nothing reads the staging folder before the job ends, so each task may commit its own files.
+            self._write(build(spread) if build else spread, staged.root, _COMMIT_IN_TASKS)
+            keys = staged.partitions() if partitions is None else partitions.repartition(task_count(self.spark))
+            folders = (files.open_folder(self.spark, root) for root in (staged.root, self.root))
+            publisher = _Publisher(*folders, self.keys, to_arrow_schema(self._file_schema))
+            schema = f"{keys.schema.toNullable().toDDL()}, staged_name string, row_count bigint"
+            plan = checkpoint(keys.mapInArrow(publisher.inspect, schema))
+            plan.mapInArrow(publisher.publish, schema).write.save(format="noop", mode="append")
+        return plan.drop("staged_name")
+
+    def value_ranges(self, partitions: DataFrame, column: str) -> DataFrame:
+        """Add the ``lowest`` and ``highest`` value of a bigint column to stored ``partitions``, from their footers."""
+        folder, keys = files.open_folder(self.spark, self.root), self.keys
+
+        def bounds(name: str) -> tuple[int | None, int | None]:
+            with folder.open(f"{name}/{DATA_FILE}") as file:
+                footer = pq.read_metadata(file)
+            place, values = footer.schema.names.index(column), []
+            for group in map(footer.row_group, range(footer.num_row_groups)):
+                known = group.column(place).statistics
+                if group.num_rows:
+                    values += [known.min, known.max] if known and known.has_min_max else [-(2**63), 2**63 - 1]
+            return min(values, default=None), max(values, default=None)
+
+        def with_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                lowest, highest = (pa.array(side, pa.int64()) for side in zip(*map(bounds, _folders_of(batch, keys))))
+                yield batch.append_column("lowest", lowest).append_column("highest", highest)
+
+        spread = partitions.select(keys).repartition(task_count(self.spark), *keys)
+        return spread.mapInArrow(with_bounds, f"{spread.schema.toNullable().toDDL()}, lowest bigint, highest bigint")
 
 
 @dataclass(frozen=True)
-class _FileWriter:
-    """The part of :meth:`Dataset.replace` that runs inside a task."""
+class _Publisher:
+    """The two steps of :meth:`Dataset.replace` that tasks take with whole files. No row passes through them."""
 
-    folder: files.Folder
+    staging: files.Folder
+    target: files.Folder
     keys: list[str]
-    schema: pa.Schema
-    only_marked: bool
-    build: Callable[[pa.Table], pa.Table] | None
-
-    def write_partitions(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values, pieces in consecutive_groups(batches, self.keys):
-            first = next(pieces)
-            if self.only_marked and first["is_row"][0].as_py():
-                continue
-            rows = (piece.slice(piece["is_row"].false_count) for piece in chain([first], pieces))
-            row_count = self._write_file("/".join([*map(partition_folder, self.keys, values), DATA_FILE]), rows)
-            yield first.select(self.keys).take([0]).append_column("row_count", pa.array([row_count], pa.int64()))
-
-    def _write_file(self, key: str, rows: Iterator[pa.RecordBatch]) -> int:
-        row_count = 0
-        with self.folder.create(key) as stream, self._parquet_writer(stream) as parquet:
-            for row_group in filter(len, self._row_groups(rows)):
-                parquet.write_table(row_group)
-                row_count += len(row_group)
-        return row_count
-
-    def _parquet_writer(self, stream: pa.NativeFile) -> pq.ParquetWriter:
-        """Sorted times and running numbers are smallest as differences; only text repays a dictionary."""
-        types = dict(zip(self.schema.names, self.schema.types))
-        return pq.ParquetWriter(
-            stream,
-            self.schema,
-            compression="zstd",
-            column_encoding={name: "DELTA_BINARY_PACKED" for name in types if pa.types.is_int64(types[name])},
-            use_dictionary=[name for name in types if pa.types.is_string(types[name])],
-            store_schema=False,
+    file_schema: pa.Schema
+
+    def inspect(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            names, counts = zip(*map(self._staged_file, _folders_of(batch, self.keys)))
+            batch = batch.append_column("staged_name", pa.array(names, pa.string()))
+            yield batch.append_column("row_count", pa.array(counts, pa.int64()))
+
+    def publish(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder, name in zip(_folders_of(batch, self.keys), batch["staged_name"].to_pylist()):
+                if name:
+                    self.target.publish(self.staging, f"{folder}/{name}", f"{folder}/{DATA_FILE}")
+                else:
+                    with self.target.create(f"{folder}/{DATA_FILE}") as stream:
+                        pq.write_table(self.file_schema.empty_table(), stream, compression="zstd", store_schema=False)
+            yield batch
+
+    def _staged_file(self, folder: str) -> tuple[str | None, int]:
+        staged, appended = (
+            [entry.base_name for entry in side.entries(folder) if entry.base_name.startswith("part-")]
+            for side in (self.staging, self.target)
         )
-
-    def _row_groups(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        if self.build is not None:
-            yield self.build(pa.Table.from_batches(rows))
-            return
-        while pieces := list(islice(rows, _BATCHES_PER_ROW_GROUP)):
-            yield pa.table(pa.Table.from_batches(pieces).select(self.schema.names).columns, schema=self.schema)
+        if appended:
+            raise FileExistsError(f"{self.target.path}/{folder} holds appended part files; write to another folder")
+        if len(staged) > 1:
+            raise ValueError("A day must be one file, so spark.sql.files.maxRecordsPerFile must not be set")
+        if not staged:
+            return None, 0
+        with self.staging.open(f"{folder}/{staged[0]}") as file:
+            return staged[0], pq.read_metadata(file).num_rows
 
 
 class Table(_Partitioned):
@@ -219,12 +249,7 @@ class Table(_Partitioned):
             spread = rows.hint("rebalance", *self.keys)
         else:
             spread = rows.repartition(task_count(self.spark), *self.keys, split_by)
-        stored = (
-            spread.withColumnsRenamed(dict(zip(self.keys, self._folders)))
-            .sortWithinPartitions(*self._folders, *self.layout.order)
-            .select(*self._folders, *self._file_schema.names)
-        )
-        stored.write.parquet(self.root, mode="append", partitionBy=self._folders, compression="zstd")
+        self._write(spread, self.root, {})
 
 
 class RunLog:
@@ -247,3 +272,14 @@ def partition_folder(key: str, value: object) -> str:
     """The name of the folder for one value of a key column, such as ``date=2022-05-01``."""
     escaped = _ESCAPED.sub(lambda match: f"%{ord(match.group()):02X}", str(value))
     return f"{_FOLDER_NAMES.get(key, key)}={escaped or _EMPTY_VALUE}"
+
+
+def folder_value(text: Column) -> Column:
+    """The value that a folder is named for. A name that :func:`partition_folder` cannot give stands for itself."""
+    escapes = "|".join(f"{code:02X}" for code in range(128) if _ESCAPED.match(chr(code)))
+    decoded = F.when(text.rlike(f"%(?!{escapes})"), text).otherwise(percent_decode(text))
+    return F.when(text == _EMPTY_VALUE, "").otherwise(decoded)
+
+
+def _folders_of(batch: pa.RecordBatch, keys: Sequence[str]) -> list[str]:
+    return ["/".join(map(partition_folder, keys, row.values())) for row in batch.select(keys).to_pylist()]

@@ -1,4 +1,4 @@
-"""Plain files: folders as tables, and whole files that tasks write under an exact key."""
+"""Plain files: folders as tables, and whole files that tasks read, write or rename under an exact key."""
 
 from __future__ import annotations
 
@@ -14,26 +14,22 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.keys import percent_decode
-from wickwork.session import local_table, scratch_folder
+from wickwork.session import hadoop_path, local_table, task_count
+
+MAX_NAME_BYTES = 255
 
 _LISTING_SCHEMA = "object_key string, size_bytes bigint, modified_at timestamp"
+_LISTING = pa.schema({"object_key": "string", "size_bytes": "int64", "modified_at": pa.timestamp("us", "UTC")})
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+_BYTES_PER_BATCH = 16 << 20
 
 # Like Spark, take names that start with "_" or "." for bookkeeping and unfinished output.
 _HIDDEN = r"(\A|/)[_.]"
-# An empty, "." or ".." segment, a control character, or a path that goes on below a data file.
-_UNSAFE_KEY = r"(\A|/)\.{0,2}(/|\z)|\p{Cntrl}|/data\.parquet/"
-_MAX_NAME_BYTES = 255
-
-# Arrow's S3 options, and the Hadoop settings from which Spark takes the same values.
-_S3_SETTINGS = {
-    "endpoint_override": "fs.s3a.endpoint",
-    "region": "fs.s3a.endpoint.region",
-    "access_key": "fs.s3a.access.key",
-    "secret_key": "fs.s3a.secret.key",
-    "session_token": "fs.s3a.session.token",
-}
+# An empty, "." or ".." segment, a character that Hadoop cannot read, or a path that goes on below a data file.
+_UNSAFE_KEY = r"(\A|/)\.{0,2}(/|\z)|[\x00:]|/data\.parquet/"
+_MAX_KEY_BYTES = 768
+# Where files lie whose key cannot be a path, and the table of their keys.
+_ALIASED_FILES, _ALIAS_TABLE = "_aliased/files", "_aliased/keys"
 
 
 class Folder(NamedTuple):
@@ -42,6 +38,9 @@ class Folder(NamedTuple):
     filesystem: fs.FileSystem
     path: str
 
+    def open(self, key: str) -> pa.NativeFile:
+        return self.filesystem.open_input_file(f"{self.path}/{key}")
+
     @contextmanager
     def create(self, key: str) -> Iterator[pa.NativeFile]:
         """A stream whose content appears under ``key`` all at once when the block ends.
@@ -49,29 +48,47 @@ class Folder(NamedTuple):
         Until then it has a hidden name of its own, so a lost, retried or speculative task neither
         leaves half a file nor damages the one that is there.
         """
-        parent, name = posixpath.split(f"{self.path}/{key}")
-        if self.filesystem.type_name == "local":
-            self.filesystem.create_dir(parent)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}.tmp"
+        unfinished = f"{self._make_parent(key)}/.{uuid.uuid4().hex}.tmp"
         with self.filesystem.open_output_stream(unfinished) as stream:
             yield stream
-        self.filesystem.move(unfinished, f"{parent}/{name}")
+        self.filesystem.move(unfinished, f"{self.path}/{key}")
+
+    def publish(self, staging: Folder, staged_key: str, key: str) -> None:
+        """Rename a staged file to ``key``, unless an earlier attempt of the task has done so."""
+        staged = f"{staging.path}/{staged_key}"
+        if self.filesystem.get_file_info(staged).is_file:
+            self._make_parent(key)
+            self.filesystem.move(staged, f"{self.path}/{key}")
 
     def entries(self, subfolder: str = "", *, recursive: bool = False) -> list[fs.FileInfo]:
         """What lies in this folder or one below it; nothing if that does not exist."""
         path = f"{self.path}/{subfolder}".rstrip("/")
         return self.filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
 
+    def _make_parent(self, key: str) -> str:
+        parent = posixpath.dirname(f"{self.path}/{key}")
+        if self.filesystem.type_name in ("local", "hdfs"):
+            self.filesystem.create_dir(parent)
+        return parent
+
 
 def open_folder(spark: SparkSession, root: str) -> Folder:
-    """The folder that Spark would take ``root`` for, reached with Spark's own S3 settings."""
+    """The folder that Spark would take ``root`` for.
+
+    S3 is reached at the endpoint and region of Spark's settings. No credential is copied from
+    there: each machine uses its own, from the usual AWS sources such as its role.
+    """
     if root.startswith(("s3://", "s3a://")):
-        settings, path = _hadoop_settings(spark), root.partition("://")[2].rstrip("/")
-        options = {option: settings.get(name) for option, name in _S3_SETTINGS.items() if settings.get(name)}
-        if not options.keys() & {"endpoint_override", "region"}:
-            options["region"] = fs.resolve_s3_region(path.partition("/")[0])
-        return Folder(fs.S3FileSystem(**options), path)
-    uri = _qualified(spark, root)
+        settings, path = spark._jsparkSession.sessionState().newHadoopConf(), root.partition("://")[2].rstrip("/")
+        bucket = path.partition("/")[0]
+        endpoint, region = (
+            settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}") or None
+            for name in ("endpoint", "endpoint.region")
+        )
+        region = region if endpoint or region else fs.resolve_s3_region(bucket)
+        return Folder(fs.S3FileSystem(endpoint_override=endpoint, region=region), path)
+    filesystem, location = hadoop_path(spark, root)
+    uri = filesystem.makeQualified(location).toString()
     if uri.startswith("file:"):
         return Folder(fs.LocalFileSystem(), re.sub(_SCHEME_AND_HOST, "", uri))
     return Folder(*fs.FileSystem.from_uri(uri))
@@ -80,102 +97,93 @@ def open_folder(spark: SparkSession, root: str) -> Folder:
 def list_files(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
     """The visible files below ``root``, or only in its given ``subfolders``, with keys relative to it.
 
-    Each subfolder is listed inside a task, so the listing is never held in one place, and an object
-    store is asked once per thousand keys instead of once per day folder.
+    The root and each subfolder are listed once, inside a task. So the listing is never held in one
+    place, and an object store is asked once per thousand keys instead of once per day folder.
     """
     folder = open_folder(spark, root)
-    if subfolders is None:
-        # The empty name stands for the files directly in the root.
-        visible = [entry for entry in folder.entries() if not re.match(_HIDDEN, entry.base_name)]
-        subfolders = sorted({"" if entry.is_file else entry.base_name for entry in visible})
-    if not subfolders:
-        return local_table(spark, _LISTING_SCHEMA)
+
+    def entries(name: str, recursive: bool) -> pa.RecordBatch:
+        """Without ``recursive``, subfolders are listed too, with a null size."""
+        found = [entry for entry in folder.entries(name, recursive=recursive) if entry.is_file or not recursive]
+        keys = [entry.path[len(folder.path) + 1 :] for entry in found]
+        sizes = [entry.size if entry.is_file else None for entry in found]
+        return pa.record_batch([keys, sizes, [entry.mtime for entry in found]], _LISTING)
+
+    def list_root(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (entries("", recursive=False) for _ in batches)
 
     def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in (name for batch in batches for name in batch["name"].to_pylist()):
-            found = [entry for entry in folder.entries(name, recursive=name != "") if entry.is_file]
-            yield pa.record_batch(
-                {
-                    "object_key": pa.array([file.path[len(folder.path) + 1 :] for file in found], pa.string()),
-                    "size_bytes": pa.array([file.size for file in found], pa.int64()),
-                    "modified_at": pa.array([file.mtime for file in found], pa.timestamp("us", "UTC")),
-                }
-            )
+        for batch in batches:
+            is_file = batch["size_bytes"].is_valid()
+            yield batch.filter(is_file).cast(_LISTING)
+            for name, listed in zip(batch["object_key"].to_pylist(), is_file.to_pylist()):
+                if not listed:
+                    yield entries(name, recursive=True)
+
+    if folder.filesystem.get_file_info(folder.path).type == fs.FileType.NotFound:
+        return local_table(spark, _LISTING_SCHEMA)
+    visible = ~F.col("object_key").rlike(_HIDDEN)
+    if subfolders is None:
+        tops = spark.range(1, numPartitions=1).mapInArrow(list_root, _LISTING_SCHEMA)
+        tops = tops.where(visible).repartition(task_count(spark), "object_key")
+    else:
+        possible = [name for name in subfolders if len(name.encode()) <= MAX_NAME_BYTES]
+        tops = local_table(spark, _LISTING_SCHEMA, [(name, None, None) for name in possible])
+    return tops.mapInArrow(list_subfolders, _LISTING_SCHEMA).where(visible)
 
-    listing = local_table(spark, "name string", zip(subfolders)).mapInArrow(list_subfolders, _LISTING_SCHEMA)
-    return listing.where(~F.col("object_key").rlike(_HIDDEN))
 
+def list_landed(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+    """:func:`list_files` and all that :func:`land_files` gave an alias, each with the name it is ``stored_as``."""
+    listing = list_files(spark, root, subfolders).withColumn("stored_as", F.col("object_key"))
+    if not exists(spark, f"{root}/{_ALIAS_TABLE}"):
+        return listing
+    return listing.unionByName(spark.read.parquet(f"{root}/{_ALIAS_TABLE}").distinct(), allowMissingColumns=True)
 
-def read_files(spark: SparkSession, root: str, ending: str, subfolders: Sequence[str] | None = None) -> DataFrame:
-    """The ``object_key`` and the ``file_bytes`` of those :func:`list_files` whose name has ``ending``.
 
-    Files are opened only if ``file_bytes`` is used, and filters on ``object_key`` prune them before
-    the scan. An absent folder has no files.
-    """
-    paths = [root] if subfolders is None else [f"{root}/{_escape_glob(name)}" for name in subfolders]
-    paths = [path for path in paths if exists(spark, path)]
-    if not paths:
-        return local_table(spark, "object_key string, file_bytes binary")
-    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
-    root_path = re.sub(_SCHEME_AND_HOST, "", _qualified(spark, root)).rstrip("/")
-    file_path = percent_decode(F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, ""))
-    files = files.select(F.substr(file_path, F.lit(len(root_path) + 2)), "content").toDF("object_key", "file_bytes")
+def with_contents(listing: DataFrame, root: str, column: str = "file_bytes") -> DataFrame:
+    """Replace ``stored_as`` with the file's bytes. Only the listed files are opened, each inside a task."""
+    folder = open_folder(listing.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, held = [], 0
+            for done, name in enumerate(batch["stored_as"].to_pylist(), 1):
+                with folder.open(name) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= _BYTES_PER_BATCH or done == len(batch):
+                    files = batch[done - len(contents) : done].drop_columns("stored_as")
+                    yield files.append_column(column, pa.array(contents, pa.binary()))
+                    contents, held = [], 0
 
-    # Spark passes over files of zero bytes, but a delivery that broke off must be reported.
-    is_empty = (F.col("size_bytes") == 0) & F.col("object_key").endswith(ending)
-    return files.union(list_files(spark, root, subfolders).where(is_empty).select("object_key", F.lit(b"")))
+    spread = listing.repartition(task_count(listing.sparkSession), "stored_as")
+    return spread.mapInArrow(read, listing.drop("stored_as").schema.toNullable().add(column, "binary"))
 
 
-def land_files(files: DataFrame, root: str) -> int:
-    """Write each row's ``file_bytes`` to ``root/object_key`` from the executors; return how many.
+def land_files(files: DataFrame, root: str) -> None:
+    """Write each row's ``file_bytes`` to ``root/object_key`` from the executors; null is an empty file.
 
-    Rows without bytes are left out, as are keys that a folder cannot hold or that would lead out
-    of ``root``.
+    No row is left out. A key that a folder cannot hold, or that would lead out of ``root``, gets a
+    short alias, under which :func:`list_landed` finds it again.
     """
-    folder = open_folder(files.sparkSession, root)
+    folder, key = open_folder(files.sparkSession, root), F.col("object_key")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, content in zip(batch["object_key"].to_pylist(), batch["file_bytes"]):
-                with folder.create(key) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["object_key"])
+            for name, content in zip(batch["stored_as"].to_pylist(), batch["file_bytes"]):
+                with folder.create(name) as stream:
+                    stream.write(content.as_buffer() or b"")
+            yield batch.select(["object_key", "stored_as"])
 
-    overlong = F.exists(F.split("object_key", "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
-    writable = F.col("file_bytes").isNotNull() & ~F.col("object_key").rlike(_UNSAFE_KEY) & ~overlong
-    landing = files.where(writable).select("object_key", "file_bytes")
-    return landing.mapInArrow(write, "object_key string").count()
+    overlong = F.exists(F.split(key, "/"), lambda name: F.octet_length(name) > MAX_NAME_BYTES)
+    unfit = overlong | (F.octet_length(key) > _MAX_KEY_BYTES) | key.rlike(_UNSAFE_KEY)
+    stored_as = F.when(unfit, F.concat(F.lit(f"{_ALIASED_FILES}/"), F.sha2(key, 256))).otherwise(key)
+    landing = files.select(key, stored_as.alias("stored_as"), "file_bytes")
+    if landing.mapInArrow(write, "object_key string, stored_as string").where(unfit).count():
+        landing.where(unfit).drop("file_bytes").write.parquet(f"{root}/{_ALIAS_TABLE}", mode="append")
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists or a glob matches anything. Storage errors are raised, not hidden."""
-    filesystem, location = _hadoop_path(spark, pattern)
+    filesystem, location = hadoop_path(spark, pattern)
     return bool(filesystem.globStatus(location))
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new path in the shared folder, removed again when the block ends without an error."""
-    folder = scratch_folder(spark, label)
-    yield folder
-    filesystem, location = _hadoop_path(spark, folder)
-    filesystem.delete(location, True)
-
-
-def _escape_glob(name: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    """``path`` made absolute and given its scheme, as Spark resolves it."""
-    filesystem, location = _hadoop_path(spark, path)
-    return filesystem.makeQualified(location).toString()
-
-
-def _hadoop_settings(spark: SparkSession):
-    return spark._jsparkSession.sessionState().newHadoopConf()
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(_hadoop_settings(spark)), location

@@ -10,16 +10,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.keys import DATA_FILE, KLINES_PREFIX, SERIES_DAY, key_below, parse_day_key
-from wickwork.functions.numbers import nan_to_null, parse_decimal
+from wickwork.functions.keys import KLINES_PREFIX, SERIES_DAY, key_below, parse_day_key
+from wickwork.functions.numbers import is_whole_decimal, nan_to_null, parse_decimal
 from wickwork.functions.times import is_whole_minute, is_within_day
 from wickwork.operators.candles import keep_first
 from wickwork.operators.shaping import evaluate_once
-from wickwork.sources.files import read_files
+from wickwork.session import checkpoint
+from wickwork.sources.files import list_landed
 
 REQUIRED_COLUMNS = ("close", "open_time")
 
@@ -32,6 +34,7 @@ _OPENED_SCHEMA = (
     f"missing string, cells array<struct<close: {_CELL_TYPE}, open_time: {_CELL_TYPE}>>"
 )
 _FILES_PER_BATCH = 64
+_EXPONENT_TO_MILLISECONDS = {"s": "3", "ms": "0", "us": "-3", "ns": "-6"}
 
 
 def with_day_columns(files: DataFrame, prefix: str = KLINES_PREFIX) -> DataFrame:
@@ -39,15 +42,15 @@ def with_day_columns(files: DataFrame, prefix: str = KLINES_PREFIX) -> DataFrame
     return files.withColumns(parse_day_key(key_below("object_key", prefix)))
 
 
-def scan_kline_files(spark: SparkSession, root: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """The day files below ``root``, the folder that holds the ``symbol=`` folders.
+def list_kline_files(spark: SparkSession, root: str, symbols: Sequence[str] | None = None) -> DataFrame:
+    """The day files below ``root``, the folder that holds the ``symbol=`` folders, listed once and not yet opened.
 
-    With ``symbols``, only their folders are listed. Stray keys are ignored. Filters on the series
-    or date prune files before they are read.
+    With ``symbols``, only their folders are listed. Stray keys are ignored. Choose the days that
+    are needed, then pass them to ``with_contents``.
     """
     subfolders = None if symbols is None else [f"symbol={symbol}" for symbol in set(symbols)]
-    files = read_files(spark, root, DATA_FILE, subfolders).withColumns(parse_day_key("object_key"))
-    return files.where(F.col("file_date").isNotNull())
+    files = list_landed(spark, root, subfolders).withColumns(parse_day_key("object_key"))
+    return checkpoint(files.where(F.col("file_date").isNotNull()))
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def check_files(files: DataFrame) -> DataFrame:
 
     ``files`` has ``object_key``, ``file_bytes`` and the day columns. The status is the first that
     applies of ``stray``, ``unreadable``, ``missing_columns``, ``fractional``, ``off_minute`` and
-    ``wrong_date``, else ``ok``.
+    ``wrong_date``, else ``ok``. A time that is stored as a timestamp counts in epoch milliseconds.
     """
     stray = F.col("file_date").isNull()
     payload = F.when(~stray, F.col("file_bytes")).alias("file_bytes")
@@ -65,7 +68,7 @@ def check_files(files: DataFrame) -> DataFrame:
         F.when(stray, "stray")
         .when(F.col("raw_rows").isNull(), "unreadable")
         .when(F.col("missing").isNotNull(), "missing_columns")
-        .when(F.exists("candles", lambda candle: candle.open_time % 1 != 0), "fractional")
+        .when(F.exists("candles", lambda candle: ~candle.is_whole), "fractional")
         .when(F.exists("candles", lambda candle: ~candle.on_minute), "off_minute")
         .when(F.exists("candles", lambda candle: ~is_within_day(candle.open_time)), "wrong_date")
         .otherwise("ok")
@@ -86,10 +89,13 @@ def _coerce_candle(row: Column) -> Column:
     def number(cell: Column) -> Column:
         return F.coalesce(cell["whole"].cast("double"), nan_to_null(cell["real"]), parse_decimal(cell["text"]))
 
-    time = number(row["open_time"])
-    # An integer is tested as stored, since a double cannot hold every 64-bit value.
-    on_minute = F.coalesce(is_whole_minute(row["open_time"]["whole"]), is_whole_minute(time))
-    return F.struct(time.alias("open_time"), on_minute.alias("on_minute"), number(row["close"]).alias("close"))
+    time, text = number(row["open_time"]), row["open_time"]["text"]
+    # Integers and text are tested as stored, since a double cannot hold all their digits.
+    is_whole = F.coalesce(is_whole_decimal(text), time % 1 == 0)
+    exact = F.coalesce(row["open_time"]["whole"], F.when(time.isNotNull(), text.try_cast("decimal(38, 0)")))
+    on_minute = F.coalesce(is_whole_minute(exact), is_whole_minute(time))
+    fields = {"open_time": time, "is_whole": is_whole, "on_minute": on_minute, "close": number(row["close"])}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +130,12 @@ def _open_file(content: bytes | None) -> tuple[int | None, str | None, pa.Array]
 def _as_cells(values: pa.Array) -> pa.StructArray:
     if pa.types.is_dictionary(values.type):
         values = values.dictionary_decode()
-    if pa.types.is_signed_integer(values.type):
+    if pa.types.is_date(values.type):
+        values = values.cast(pa.timestamp("ms"))
+    if pa.types.is_timestamp(values.type):
+        ticks = values.cast(pa.int64()).cast(pa.string())
+        values = pc.binary_join_element_wise(ticks, _EXPONENT_TO_MILLISECONDS[values.type.unit], "e")
+    if pa.types.is_signed_integer(values.type) or pa.types.is_boolean(values.type):
         kind = "whole"
     else:
         kind = "real" if pa.types.is_floating(values.type) else "text"

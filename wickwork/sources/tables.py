@@ -27,10 +27,15 @@ SCHEMAS = {
     "backfill_requests": "request_id bigint, symbol string, file_date date, force_overwrite boolean",
     "lake_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz",
     "snapshot_pages": "fetch_id bigint, snapshot_date string, page_no bigint, status_code int, html string",
+    "target_klines": (
+        "row_id bigint, symbol string, bar_interval string, file_date date, open_time bigint, close double"
+    ),
+    "target_files": "object_key string, file_bytes binary",
+    "mirror_objects": "object_key string, size_bytes bigint, modified_at timestamp_ntz",
 }
 
 # Their rows are whole documents, which take far longer to decode than their stored size suggests.
-_DOCUMENT_TABLES = {"kline_files", "trade_archives", "snapshot_pages"}
+_DOCUMENT_TABLES = {"kline_files", "trade_archives", "snapshot_pages", "target_files"}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,11 +1,12 @@
 """Live tables over the trade stream: minute bars, sliding turnover, bursts and price alerts.
 
-All four work the same way. Time is cut into blocks, arriving rows are appended to their block in a
-journal, and each block that a batch touches is derived afresh from its journal. So a batch costs as
-much as its blocks hold, however long the history is. A repeated batch looks like one more replay.
+All four work the same way. Time is cut into blocks and symbols are hashed into buckets. Arriving
+rows are merged into a journal with one file per bucket and block, and each such partition that a
+batch touches is derived afresh. So a late trade costs one bucket of one block, however long the
+history and however many the symbols are.
 
-Hourly blocks suit frequent triggers, and daily ones suit catching up on history. ``block_ms`` must
-stay the same for the life of a table.
+Hourly blocks suit frequent triggers, and daily ones suit catching up on history. ``block_ms`` and
+``buckets`` must stay the same for the life of a table.
 """
 
 from __future__ import annotations
@@ -21,13 +22,10 @@ from wickwork.functions.numbers import is_finite, sum_where
 from wickwork.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time
 from wickwork.operators.candles import has_valid_time
 from wickwork.operators.sequences import block_sessions, stitch_sessions
-from wickwork.operators.shaping import distinct_values
 from wickwork.operators.timeline import in_own_block, with_margins
-from wickwork.operators.trades import TRADE, is_buy, notional, trade_minute, usable_trades, without_replays
-from wickwork.session import local_table
+from wickwork.operators.trades import TRADE, is_buy, notional, trade_minute, usable_trades
 from wickwork.sources.datasets import Dataset, Layout
-from wickwork.sources.files import exists
-from wickwork.streaming.batches import start_batches, state_path, state_table
+from wickwork.streaming.batches import SYMBOL_BUCKETS, add_to_journal, open_journal, start_batches, symbol_bucket
 
 FLOW_WINDOW_MS = 15 * MINUTE_MS
 FLOW_SLIDE_MS = 5 * MINUTE_MS
@@ -38,7 +36,7 @@ _BURST_MEASURES = {"trade_count": F.sum, "notional": F.sum, "low": F.min, "high"
 
 
 def _by_block(columns: str, time: str) -> Layout:
-    return Layout(f"symbol string, {columns}, block bigint", keys=["block"], order=["symbol", time])
+    return Layout(f"symbol string, {columns}, bucket int, block bigint", ["bucket", "block"], order=["symbol", time])
 
 
 _BARS = _by_block(
@@ -60,24 +58,24 @@ _ALERTS = _by_block(
 
 
 def start_minute_bars(
-    trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS
+    trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS, buckets: int = SYMBOL_BUCKETS
 ) -> StreamingQuery:
     """Maintain one-minute candles, opened and closed by trade order rather than by arrival."""
 
     def bars(journal: DataFrame) -> DataFrame:
-        minutes = without_replays(journal).groupBy("block", "symbol", trade_minute())
+        minutes = journal.groupBy("block", "symbol", trade_minute())
         return minutes.agg(*bar_prices(), F.sum("quantity").alias("volume"), F.count("*").alias("trade_count"))
 
-    return _maintain(_in_blocks(trades, block_ms), root, _BARS, bars, block_ms, every)
+    return _maintain(_in_blocks(trades, block_ms), root, _BARS, bars, block_ms, buckets, every)
 
 
 def read_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """The candles that :func:`start_minute_bars` has stored."""
-    return Dataset(spark, root, _BARS).read().drop("block")
+    return Dataset(spark, root, _BARS).read().drop("bucket", "block")
 
 
 def start_sliding_flow(
-    trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS
+    trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS, buckets: int = SYMBOL_BUCKETS
 ) -> StreamingQuery:
     """Maintain buying and selling turnover over 15-minute windows that start every five minutes.
 
@@ -93,8 +91,7 @@ def start_sliding_flow(
     def windows(journal: DataFrame) -> DataFrame:
         starts = F.sequence(F.col("pane") - overlap_ms, "pane", F.lit(FLOW_SLIDE_MS))
         return (
-            without_replays(journal)
-            .groupBy("block", "symbol", floor_time("transact_time", FLOW_SLIDE_MS).alias("pane"))
+            journal.groupBy("block", "symbol", floor_time("transact_time", FLOW_SLIDE_MS).alias("pane"))
             .agg(*(total.alias(name) for name, total in sums.items()))
             .withColumn("window_start", F.explode(starts))
             .where(in_own_block("window_start", block_ms))
@@ -102,15 +99,17 @@ def start_sliding_flow(
             .agg(*(F.sum(name).alias(name) for name in sums))
         )
 
-    return _maintain(_in_blocks(trades, block_ms, after_ms=overlap_ms), root, _FLOW, windows, block_ms, every)
+    return _maintain(_in_blocks(trades, block_ms, after_ms=overlap_ms), root, _FLOW, windows, block_ms, buckets, every)
 
 
 def read_sliding_flow(spark: SparkSession, root: str) -> DataFrame:
     """The windows that :func:`start_sliding_flow` has stored."""
-    return Dataset(spark, root, _FLOW).read().drop("block")
+    return Dataset(spark, root, _FLOW).read().drop("bucket", "block")
 
 
-def start_bursts(trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS) -> StreamingQuery:
+def start_bursts(
+    trades: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS, buckets: int = SYMBOL_BUCKETS
+) -> StreamingQuery:
     """Maintain the runs of trades that follow each other within five seconds.
 
     Trades of one five-second cell always share a burst. They are summed up first, which bounds what
@@ -118,22 +117,18 @@ def start_bursts(trades: DataFrame, root: str, every: str | None = None, block_m
     """
 
     def bursts(journal: DataFrame) -> DataFrame:
-        cells = (
-            without_replays(journal)
-            .groupBy("block", "symbol", floor_time("transact_time", BURST_GAP_MS).alias("cell"))
-            .agg(
-                F.min("transact_time").alias("start"),
-                F.max("transact_time").alias("end"),
-                F.count("*").alias("trade_count"),
-                F.sum(notional()).alias("notional"),
-                F.min("price").alias("low"),
-                F.max("price").alias("high"),
-            )
+        cells = journal.groupBy("block", "symbol", floor_time("transact_time", BURST_GAP_MS).alias("cell")).agg(
+            F.min("transact_time").alias("start"),
+            F.max("transact_time").alias("end"),
+            F.count("*").alias("trade_count"),
+            F.sum(notional()).alias("notional"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
         )
         sessions = block_sessions(cells, ["symbol"], BURST_GAP_MS, _BURST_MEASURES, block_ms)
         return sessions.where(F.col("at_edge") | (F.col("trade_count") >= MIN_BURST_TRADES))
 
-    return _maintain(_in_blocks(trades, block_ms), root, _BURSTS, bursts, block_ms, every)
+    return _maintain(_in_blocks(trades, block_ms), root, _BURSTS, bursts, block_ms, buckets, every)
 
 
 def read_bursts(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +139,12 @@ def read_bursts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_range_alerts(
-    trades: DataFrame, klines: DataFrame, root: str, every: str | None = None, block_ms: int = HOUR_MS
+    trades: DataFrame,
+    klines: DataFrame,
+    root: str,
+    every: str | None = None,
+    block_ms: int = HOUR_MS,
+    buckets: int = SYMBOL_BUCKETS,
 ) -> StreamingQuery:
     """Maintain an alert for each trade priced outside its minute's candle, whichever comes first.
 
@@ -163,15 +163,16 @@ def start_range_alerts(
             .agg(F.min_by("low", "row_id").alias("low"), F.min_by("high", "row_id").alias("high"))
             .where(is_finite("low") & is_finite("high"))
         )
-        traded = without_replays(journal.where(~is_candle).select(priced.columns))
+        traded = journal.where(~is_candle).select(priced.columns)
         return traded.join(ranges, minute).where(~F.col("price").between(F.col("low"), F.col("high")))
 
-    return _maintain(priced.unionByName(candles, allowMissingColumns=True), root, _ALERTS, alerts, block_ms, every)
+    events = priced.unionByName(candles, allowMissingColumns=True)
+    return _maintain(events, root, _ALERTS, alerts, block_ms, buckets, every)
 
 
 def read_range_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alerts that :func:`start_range_alerts` has stored."""
-    return Dataset(spark, root, _ALERTS).read().drop("block")
+    return Dataset(spark, root, _ALERTS).read().drop("bucket", "block")
 
 
 def _in_blocks(trades: DataFrame, block_ms: int, after_ms: int = 0) -> DataFrame:
@@ -186,18 +187,15 @@ def _maintain(
     layout: Layout,
     derive: Callable[[DataFrame], DataFrame],
     block_ms: int,
+    buckets: int,
     every: str | None,
 ) -> StreamingQuery:
-    """Journal ``events`` and replace each touched block of the table with ``derive`` of its journal."""
-    spark, journal_name = events.sparkSession, f"journal-{block_ms}ms"
-    if exists(spark, state_path(root, "journal-*")) and not exists(spark, state_path(root, journal_name)):
-        raise ValueError(f"{root} was started with another block_ms than {block_ms}")
+    """Journal ``events`` and replace each touched partition of the table with ``derive`` of its journal."""
+    events, table = events.select("*", symbol_bucket(buckets)), Dataset(events.sparkSession, root, layout)
+    journal = open_journal(events, root, "block", TRADE, block_ms=block_ms, buckets=buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        journal = state_table(batch, root, journal_name, "block")
-        journal.append(batch)
-        touched = distinct_values(batch, "block")
-        blocks = local_table(batch.sparkSession, "block bigint", zip(touched))
-        Dataset(batch.sparkSession, root, layout).replace(derive(journal.read(touched)), blocks)
+        touched = add_to_journal(journal, batch)
+        table.replace(derive(journal.read_days(touched)).select("*", symbol_bucket(buckets)), touched)
 
     return start_batches(events, root, apply_batch, every)
