@@ -1,4 +1,4 @@
-"""A small lake of all nine raw tables, made up for the tests and deliberately full of odd rows."""
+"""A small lake of all raw tables, made up for the tests and deliberately full of odd rows."""
 
 from __future__ import annotations
 
@@ -37,6 +37,8 @@ NOON = at("2022-05-01T12:00")
 
 # Symbols that need escaping in a path, look like numbers, differ only in case, or are hidden names.
 ODD_SYMBOLS = ["a=b%41+c: ", "币USDT", "007", "adausdt", "_X", "a/b", ""]
+# Symbols that make a file name too long, or that few tools expect in one.
+UNWIELDY_SYMBOLS = ["A\tB", "币" * 26, "L" * 250]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -2.0]
 ODD_TIMES = [None, -1, -(2**63), 2**63 - 1, NOON * 1000]
 
@@ -54,6 +56,9 @@ def write_awkward_lake(folder: Path) -> None:
         _backfill_requests,
         _lake_objects,
         _snapshot_pages,
+        _mirror_objects,
+        _target_klines,
+        _target_files,
     ):
         name = rows.__name__.lstrip("_")
         table = raw_table(name, rows(chance))
@@ -106,13 +111,16 @@ def _kline_files(_: random.Random) -> Iterator[dict]:
         "NOCLOSE": parquet_bytes(open_time=pa.array([], pa.int64()), Close=pa.array([], pa.float64())),
         "NEITHER": parquet_bytes(t=[1, 2]),
         "HALF": parquet_bytes(open_time=[NOON + 1.0, NOON + 0.5], close=[1.0, 1.0]),
+        "TINYFRACTION": parquet_bytes(open_time=[f"{NOON}.0001"], close=[1.0]),
+        "STAMPED": parquet_bytes(open_time=pa.array([NOON * 1000, None], pa.timestamp("us", "UTC")), close=[1.0, 2.0]),
+        "FINESTAMP": parquet_bytes(open_time=pa.array([NOON * 1000 + 1], pa.timestamp("us")), close=[1.0]),
         "ENDLESS": parquet_bytes(open_time=[math.inf], close=[1.0]),
         "OFF": parquet_bytes(open_time=[early, NOON + 1], close=[1.0, 1.0]),
         "NANOS": parquet_bytes(open_time=[NOON * 10**6 + 1], close=[1.0]),
         "NEXTDAY": parquet_bytes(open_time=[NOON, early], close=[1.0, 1.0]),
         "CUT": good[:-9],
         "NOBYTES": b"",
-        **dict.fromkeys(ODD_SYMBOLS, good),
+        **dict.fromkeys([*ODD_SYMBOLS, *UNWIELDY_SYMBOLS], good),
         "ACROSS": parquet_bytes(open_time=[late], close=[2.0]),
         "BLOCKED": parquet_bytes(open_time=[late], close=[2.0]),
     }
@@ -189,9 +197,14 @@ def _trade_archives(_: random.Random) -> Iterator[dict]:
         "NOBYTES": b"",
         "CUT": stored[:-30],
         "CHECKSUM": stored.replace(b"True", b"true", 1),
+        "LOCKED": _with_first_member_encrypted(stored),
+        "LOCKEDNOTE": _with_first_member_encrypted(zip_bytes({"notes.txt": "x", "a.csv": text})),
+        "LOCKEDTWIN": _with_first_member_encrypted(zip_bytes({"b.csv": text, "a.csv": text})),
     }
     yield from (archive(MAY_1, [], symbol, zip_bytes=content) for symbol, content in contents.items())
     yield from (archive(MAY_1, lines, symbol) for symbol in [*ODD_SYMBOLS, "ADAUSDT", "BBBUSDT", "MOVERUSDT"])
+    yield from (archive(MAY_1, lines, symbol) for symbol in UNWIELDY_SYMBOLS[:2])
+    yield archive(MAY_1, [*lines, *(trade_line(1, time) for time in (NOON * 1000, NOON - DAY, -1))], "MIXEDDAYS")
     yield archive(MAY_1, lines[:1], "ADAUSDT")
     yield archive(MAY_1, ["header", trade_line(1, NOON * 1000), *lines], "BBBUSDT")
     yield archive(MAY_1, [], "MOVERUSDT")
@@ -199,6 +212,11 @@ def _trade_archives(_: random.Random) -> Iterator[dict]:
     yield from (archive(MAY_2, [], symbol) for symbol in ODD_SYMBOLS)
 
 
+def _with_first_member_encrypted(content: bytes) -> bytes:
+    flags = content.index(b"PK\x01\x02") + 8
+    return content[:flags] + bytes([content[flags] | 1]) + content[flags + 1 :]
+
+
 def _backfill_requests(chance: random.Random) -> Iterator[dict]:
     days = [(row["symbol"], row["file_date"]) for row in _trade_archives(chance)]
     for symbol, day in [*days, ("ADAUSDT ", MAY_1), ("ADAUSDT", APRIL_30), (None, MAY_1), ("ADAUSDT", None)]:
@@ -240,3 +258,47 @@ def _snapshot_pages(chance: random.Random) -> Iterator[dict]:
     yield page(weeks[2], page_no=2, status_code=503)
     yield page(weeks[3], page_no=3, html=None)
     yield page(weeks[4], page_no=3, html='<script data-id="__NEXT_DATA__">{}</script>')
+
+
+def _mirror_objects(_: random.Random) -> Iterator[dict]:
+    sizes = {"A": {0: 100, 1: 24, 2: 100, 7: 25, 8: 0, 20: 1}, "ALONE": {0: -1}, "HUGE": {0: 2**62, 1: 1, 2: 2**62}}
+    for symbol, by_day in sizes.items():
+        for days, size in by_day.items():
+            key = f"raw/aggTrades/symbol={symbol}/date={MAY_1 + timedelta(days)}/data.parquet"
+            for name in (key, f"{key}.tmp"):
+                yield {"object_key": name, "size_bytes": size, "modified_at": datetime(2022, 6, 1)}
+
+
+def _stored_days() -> dict[str, bytes]:
+    """For each symbol, a file of the returns of the closes 1 and 2 before midnight and 4 at midnight."""
+
+    def day(first_time: int | None = MIDNIGHTS[2] - 2 * MINUTE, kind: str = "float32", **changed) -> bytes:
+        values = {f"return_{h}m": [-0.0, 0.0] for h in range(1, 121)} | {"return_1m": [1, 1], "return_2m": [3, 0]}
+        columns = {name: pa.array(pair, kind) for name, pair in (values | changed).items()}
+        return parquet_bytes(open_time=[first_time, MIDNIGHTS[2] - MINUTE], **columns)
+
+    return {
+        **dict.fromkeys(["SOUND", "ORPHAN", "OFFMINUTE"], day()),
+        "CUT": day()[:-9],
+        "NOBYTES": b"",
+        "DOUBLES": day(kind="float64"),
+        "EXTRA": day(note=[0, 0]),
+        "SHIFTED": day(first_time=None),
+        "STALE": day(return_1m=[1, 0], return_2m=[0, 0]),
+        "X:HOLES": day(return_7m=[0, None], return_8m=[0, math.nan]),
+        "EMPTIED": day(),
+    }
+
+
+def _target_klines(_: random.Random) -> Iterator[dict]:
+    for symbol in sorted({*_stored_days(), "MISSING"} - {"ORPHAN", "EMPTIED"}):
+        yield from (kline(MIDNIGHTS[2] + step * MINUTE, 4.0 * 2**step, symbol) for step in (-2, -1, 0))
+    yield kline(NOON + 1, 1.0, "OFFMINUTE")
+    yield kline(None, 1.0, "EMPTIED", file_date=MAY_1)
+
+
+def _target_files(_: random.Random) -> Iterator[dict]:
+    for symbol, content in _stored_days().items():
+        key = f"targets/forward_returns/symbol={symbol}/interval=1m/date={MAY_1}/data.parquet"
+        yield {"object_key": f"research/{key}", "file_bytes": content}
+        yield from ({"object_key": stray, "file_bytes": b"stray"} for stray in (key, f"research/{key}.bak"))

@@ -7,7 +7,8 @@ import math
 import re
 import zipfile
 import zlib
-from datetime import date
+from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,12 @@ def _number(value: object) -> float | int | None:
     return None if value is None or math.isnan(value) else value
 
 
+def _time(value: object) -> float | Fraction | None:
+    if isinstance(value, datetime):
+        return Fraction((value.replace(tzinfo=None) - datetime(1970, 1, 1)) // timedelta(microseconds=1), 1000)
+    return Fraction(value) if isinstance(value, str) and _number(value) is not None else _number(value)
+
+
 def _in_day(time: float, day: date) -> bool:
     return 0 <= time - at(str(day)) < DAY
 
@@ -52,7 +59,7 @@ def judge_kline_file(object_key: str, file_bytes: bytes) -> tuple[tuple, list[tu
 
     closes = {}
     for row in table.to_pylist():
-        closes.setdefault(_number(row["open_time"]), _number(row["close"]))
+        closes.setdefault(_time(row["open_time"]), _number(row["close"]))
     closes.pop(None, None)
     faults = {
         "fractional": lambda time: time % 1 != 0,
@@ -99,13 +106,13 @@ def judge_archive(row: dict) -> tuple[tuple, list[tuple]]:
     """An archive's ``(status, line_count, bad_lines)`` and, if it is ok, its trades in order."""
     try:
         with zipfile.ZipFile(io.BytesIO(row["zip_bytes"] or b"")) as archive:
-            members = [(member.filename, archive.read(member)) for member in archive.infolist()]
-    except (zipfile.BadZipFile, zlib.error):
+            names = [name for name in archive.namelist() if name.endswith(".csv")]
+            if len(names) != 1:
+                return ("csv_count", None, None), []
+            text = archive.read(names[0]).decode(errors="replace")
+    except (zipfile.BadZipFile, zlib.error, RuntimeError):
         return ("unreadable", None, None), []
-    texts = [content.decode(errors="replace") for name, content in members if name.endswith(".csv")]
-    if len(texts) != 1:
-        return ("csv_count", None, None), []
-    judged = [judge_line(line, row["file_date"]) for line in re.split("\r?\n", texts[0]) if line.strip(" ")]
+    judged = [judge_line(line, row["file_date"]) for line in re.split("\r?\n", text) if line.strip(" ")]
     faults = sorted(status for status, _ in judged if status != "ok")
     return (faults[0] if faults else "ok", len(judged), len(faults)), [] if faults else [trade for _, trade in judged]
 

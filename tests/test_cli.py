@@ -76,6 +76,17 @@ def test_rankings_are_exported_for_all_coins_and_for_one(run, stored, tmp_path):
     assert {path.parent.name for path in (tmp_path / "export").glob("*/*.csv")} == {"rankings", "coin"}
 
 
+def test_skip_reasons_are_printed_even_when_every_page_fails(run, stored, tmp_path):
+    printed = run("rankings", stored("snapshot_pages", [page("20200201", status_code=503)]), tmp_path / "export")
+    assert "http_error" in printed and "not_fetched" in printed
+
+
+def test_a_repair_shows_its_findings_and_then_mends_them(run, stored, tmp_path):
+    command = ["repair", stored("klines", [kline(MIDNIGHT, 3.0)]), tmp_path, "--key-prefix", "lake/targets"]
+    assert "missing" in run(*command, "--dry-run") and not (tmp_path / "forward_returns").exists()
+    assert "lake/targets/forward_returns/symbol=AAAUSDT" in run(*command) and data_files(tmp_path / "forward_returns")
+
+
 def test_a_stream_works_off_its_folder(spark, run, stored, tmp_path):
     run("stream", "minute-bars", stored("agg_trades", [trade(1, MIDNIGHT + 5, 2.0)]), tmp_path / "bars")
     assert rows(read_minute_bars(spark, str(tmp_path / "bars")), "open_time", "close") == [(MIDNIGHT, 2.0)]

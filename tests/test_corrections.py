@@ -67,3 +67,13 @@ def test_a_line_can_move_a_trade_out_of_its_day(spark, tmp_path):
 
     assert merge_trade_lines(dataset, frame(spark, "trade_lines", lines)).isEmpty()
     assert data_files(tmp_path) == after
+
+
+def test_a_merge_reads_only_the_days_that_may_hold_its_numbers(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path), TRADES)
+    compact_trades(dataset, frame(spark, "agg_trades", [trade(1, START), trade(9, START + DAY)]))
+    old_day = min(tmp_path.rglob("data.parquet"))
+    # Made-up damage to the first page, which leaves the footer intact.
+    old_day.write_bytes(b"PAR1" + b"\xff" * 20 + old_day.read_bytes()[24:])
+    line = {"symbol": "AAAUSDT", "file_date": day_of(START + DAY), "csv_line": trade_line(9, START + DAY)}
+    assert rows(merge_trade_lines(dataset, frame(spark, "trade_lines", [line])), "change") == [("updated",)]

@@ -22,5 +22,6 @@ def test_good_files_are_read_whatever_their_types(spark, lake, judged):
 
 
 def test_returns_are_built_from_the_good_files_alone(spark, lake, judged):
-    expected = brute_force.stored_returns([row for _, kept in judged.values() for row in kept])
+    storable = [row for _, kept in judged.values() for row in kept if len(f"symbol={row[0]}") <= 255]
+    expected = brute_force.stored_returns(storable)
     assert rows(targets.targets_job_from_files(spark, lake)) == sorted(expected)

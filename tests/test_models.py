@@ -239,6 +239,15 @@ def test_a_stuck_feed_is_flagged_unless_the_pair_never_moves(spark):
     assert flagged == [("LIVELY", BORDER + minute * MINUTE, "stuck_close") for minute in range(307, 312)]
 
 
+def test_a_freeze_of_many_hours_does_not_become_the_norm(spark):
+    walks = {f"FROZEN{length}": random_walk(2_000, seed=length) for length in (240, 600)}
+    walks["FROZEN240"][:240] = walks["FROZEN600"][1_200:1_800] = 1.0
+    scored = unusual_minutes(prices_of(spark, **walks), distinct_trades(frame(spark, "agg_trades", [])))
+    flagged = scored.where("reason = 'stuck_close'").groupBy("symbol")
+    assert rows(flagged.count()) == [("FROZEN240", 233), ("FROZEN600", 593)]
+    assert rows(flagged.max("score")) == [("FROZEN240", 239.0), ("FROZEN600", 599.0)]
+
+
 def test_every_minute_with_a_price_or_a_trade_is_scored(spark, lake):
     scored = models.unusual_trading_minutes(spark, lake).toArrow()
     minute = ["symbol", "open_time"]

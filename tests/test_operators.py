@@ -13,15 +13,18 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from tests.awkward_lake import MIDNIGHTS
-from tests.building import frame, raw_table, trade
+from tests.building import MINUTE, frame, kline, raw_table, trade
 from tests.comparing import assert_same_table, defined, rows
 from wickwork.analytics.comovement import correlated_peers, correlation_groups
 from wickwork.analytics.trades import markouts, minute_features, notional_bars, rolling_vwap
+from wickwork.functions.arrow import matrix_to_lists
+from wickwork.operators.candles import minute_prices
 from wickwork.operators.components import component_roots
+from wickwork.operators.crowding import take_census
 from wickwork.operators.medians import exact_median
 from wickwork.operators.neighbours import nearest_neighbours
 from wickwork.operators.shaping import join_summary, prune_to_days, prune_to_keys
-from wickwork.operators.trades import without_replays
+from wickwork.operators.trades import TRADE_COLUMNS, distinct_trades
 from wickwork.queries.shared import read_prices, read_usable_trades
 
 
@@ -47,13 +50,12 @@ def test_a_summary_joins_alike_whether_broadcast_or_salted(spark, max_broadcast_
     assert rows(joined, "id", "label") == [(1, "cold"), *((n, "hot") for n in range(3, 300))]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 10_000])
-def test_replays_go_whether_or_not_their_stretches_can_be_broadcast(spark, max_broadcast_bytes):
+def test_replays_go_however_many_they_are(spark):
     numbers = [*range(-130, 400), -(2**63), 2**63 - 1]
     once = [trade(number, 0, 1.0, symbol) for symbol in ("AAAUSDT", "BBBUSDT") for number in numbers]
     replays = [trade(number, 0, 1.0) for number in [-65, -64, 63, 2**63 - 1, *[300] * 600]]
     trades = frame(spark, "agg_trades", [*once, *replays]).repartition(5)
-    assert_same_table(without_replays(trades, max_broadcast_bytes), frame(spark, "agg_trades", once))
+    assert_same_table(distinct_trades(trades), frame(spark, "agg_trades", once).select(TRADE_COLUMNS))
 
 
 @pytest.mark.parametrize(
@@ -69,17 +71,20 @@ def test_a_crowded_moment_is_split_without_changing_the_result(spark, crowded_la
     assert_same_table(compute(read_usable_trades(spark, crowded_lake), max_block_rows=100), defined(name, crowded_lake))
 
 
+def test_a_crowded_block_leaves_other_symbols_on_the_short_way(spark, crowded_lake):
+    assert take_census(read_usable_trades(spark, crowded_lake), MINUTE, 300).crowded == ["ADAUSDT"]
+
+
 @pytest.mark.parametrize(("max_broadcast_bytes", "kept"), [(0, 10), (1_000, 3)])
 def test_rows_are_pruned_only_by_keys_that_can_be_broadcast(spark, max_broadcast_bytes, kept):
     assert rows(prune_to_keys(spark.range(10), spark.range(3), max_broadcast_bytes)) == rows(spark.range(kept))
 
 
-@pytest.mark.parametrize(("max_listed", "kept"), [(2, 2), (1, 4)])
-def test_pruning_keeps_at_least_the_wanted_days(spark, max_listed, kept):
+@pytest.mark.parametrize("max_listed", [2, 1])
+def test_pruning_keeps_exactly_the_wanted_days(spark, max_listed):
     days = [(symbol, date(2024, 1, 1) + timedelta(n)) for n in range(3) for symbol in "AB"]
     stored, wanted = (spark.createDataFrame(part, "symbol string, file_date date") for part in (days, days[1:3]))
-    pruned = rows(prune_to_days(stored, wanted, max_listed))
-    assert set(days[1:3]) <= set(pruned) and len(pruned) == kept
+    assert rows(prune_to_days(stored, wanted, max_listed)) == sorted(days[1:3])
 
 
 @pytest.mark.parametrize("accuracy", [50, 1_000])
@@ -109,13 +114,34 @@ def test_correlations_do_not_depend_on_the_tiling(spark, lake):
 
 
 @pytest.mark.parametrize("count", [0, 3, 2_000])
-def test_neighbours_are_exact_with_many_cells_and_a_crowded_one(spark, count):
+def test_probing_all_cells_is_exact_with_many_cells_and_a_crowded_one(spark, count):
     generator = np.random.default_rng(6)
     held, asking = generator.standard_t(3, (count, 4)), np.vstack([generator.standard_t(3, (60, 4)), np.zeros(4)])
     held[: count // 3] = 0
     candidates = spark.createDataFrame(list(enumerate(held.tolist())), "match int, vector array<double>")
     queries = spark.createDataFrame(list(enumerate(asking.tolist())), "query int, vector array<double>")
-    matches = nearest_neighbours(queries, candidates, "vector", 5, cell_size=20, shard_size=50)
+    matches = nearest_neighbours(queries, candidates, "vector", 5, cell_size=20, shard_size=50, probes=100)
     found = rows(matches, "query", "place", "distance")
     nearest = np.sort(np.linalg.norm(asking[:, None] - held, axis=2))[:, :5]
     assert_allclose([distance for *_, distance in found], nearest.ravel())
+
+
+@pytest.mark.parametrize("count", [20_000, 400_000])
+def test_a_fixed_number_of_cells_holds_the_neighbours_however_many_the_candidates(spark, count):
+    generator = np.random.default_rng(7)
+    volatility = generator.lognormal(0, 0.5, (count + 100, 1))
+    paths = np.cumsum(generator.standard_t(4, (count + 100, 12)), axis=1) * volatility
+    held, asking = paths[:count], paths[count:]
+    candidates = spark.createDataFrame(pa.table({"match": np.arange(count), "vector": matrix_to_lists(held)}))
+    queries = spark.createDataFrame(pa.table({"query": np.arange(100), "vector": matrix_to_lists(asking)}))
+    fifth = [np.partition(np.linalg.norm(held - path, axis=1), 4)[4] for path in asking]
+    found = rows(nearest_neighbours(queries, candidates, "vector", 5), "query", "distance")
+    assert len(found) == 500 and np.mean([distance <= fifth[query] + 1e-12 for query, distance in found]) >= 0.93
+
+
+def test_a_tiny_spread_is_not_constant_but_equal_returns_are(spark):
+    steps = 1.001 + 1e-10 * np.random.default_rng(8).choice([-1, 1], 20)
+    closes = {"A": np.cumprod(steps), "B": 4 * np.cumprod(steps), "STEADY": [*1.5 ** np.arange(20), 1.0]}
+    klines = [kline(15 * n * MINUTE, close, symbol) for symbol in closes for n, close in enumerate(closes[symbol])]
+    peers = rows(correlated_peers(minute_prices(frame(spark, "klines", klines))), "symbol", "peer", "correlation")
+    assert peers == [("A", "B", pytest.approx(1)), ("B", "A", pytest.approx(1))]

@@ -15,7 +15,7 @@ from wickwork.plans.targets import run_targets
 from wickwork.queries import all_queries
 from wickwork.queries.shared import read_candles, read_prices
 from wickwork.sources.files import list_files
-from wickwork.sources.tables import read_table
+from wickwork.sources.tables import read_table, scan_table
 
 START = at("2024-01-01")
 
@@ -82,3 +82,33 @@ def test_a_run_opens_only_the_days_that_it_needs(spark, tmp_path, from_files):
     selection = {"symbols": ["AAAUSDT"], "end_date": date(2024, 1, 1)}
     run = run_targets(spark, str(tmp_path / "raw"), str(tmp_path), from_files=from_files, **selection)
     assert run.totals == (1, 1, 0, 0, 1) and run.quarantine.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "trade_markouts",
+        "notional_bars",
+        "daily_trade_summary",
+        "minute_trade_features",
+        "rolling_trade_vwap",
+        "clean_trades",
+        "merge_trade_lines",
+        "taker_sweeps",
+    ],
+)
+def test_the_trades_are_read_at_most_twice(spark, awkward_lake, monkeypatch, name):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def scan_counting(session, data_dir, table):
+        scan = scan_table(session, data_dir, table)
+        return scan.mapInArrow(count, scan.schema) if table == "agg_trades" else scan
+
+    monkeypatch.setattr("wickwork.sources.tables.scan_table", scan_counting)
+    all_queries()[name](spark, awkward_lake).collect()
+    assert 0 < rows_read.value <= 2 * scan_table(spark, awkward_lake, "agg_trades").count()

@@ -7,6 +7,7 @@ from tests.building import coin, document_json, frame, page, script_html, state_
 from tests.comparing import rows
 from wickwork.operators.pages import Calendar, decode_pages, explode_listings
 from wickwork.plans.rankings import EXPORTED_COLUMNS, run_coin_summary, run_rankings
+from wickwork.queries.rankings import rankings_refresh
 
 WEEK = "20200201"
 GOOD = document_json(state_json([coin("AAA", 1)]))
@@ -96,8 +97,31 @@ def test_a_missing_rank_counts_as_an_observation(spark, tmp_path):
     assert [row["rank"] for row in read_export(tmp_path / "coin")] == ["3", "10", "11", "25", ""]
 
 
-def test_nothing_is_written_without_rows(spark, tmp_path):
+def test_without_rows_only_the_reasons_are_written(spark, tmp_path, caplog):
     pages = frame(spark, "snapshot_pages", [page(WEEK, status_code=404)])
     assert run_rankings(pages, str(tmp_path)).total_rows == 0
     assert run_coin_summary(pages, str(tmp_path)).isEmpty()
-    assert not list(tmp_path.iterdir())
+    assert [path.name for path in tmp_path.iterdir()] == ["_runs"] and "nothing was exported" in caplog.text
+    skipped = spark.read.parquet(str(*tmp_path.glob("_runs/*/skipped")))
+    assert (WEEK, "http_error") in rows(skipped, "snapshot_date", "status")
+
+
+def test_a_second_export_replaces_only_its_own_output(spark, tmp_path):
+    many_parts, weeks = spark.newSession(), [WEEK, "20200208", "20200215"]
+    many_parts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    run_rankings(frame(many_parts, "snapshot_pages", [page(week, [coin("OLD", 1)]) for week in weeks]), str(tmp_path))
+    (tmp_path / "rankings/notes.csv").write_text("someone else's")
+    run_rankings(frame(spark, "snapshot_pages", [page(WEEK, [coin("NEW", 1)])]), str(tmp_path))
+    assert [row["symbol"] for row in read_export(tmp_path / "rankings")] == ["NEW"]
+    assert len(list(tmp_path.glob("rankings/*"))) == 4
+    assert (tmp_path / "rankings/notes.csv").read_text() == "someone else's"
+
+
+def test_refreshing_follows_each_run_and_survives_an_outage(spark, tmp_path):
+    first, better = page(WEEK, [coin("ADA", 1)]), page(WEEK, [coin("AAA", 1, name="two\nlines"), coin("BBB", 2)])
+    fetches = [first, better, page(WEEK, page_no=2, status_code=500), page(WEEK, page_no=3, html="")]
+    frame(spark, "snapshot_pages", fetches).write.parquet(str(tmp_path / "snapshot_pages.parquet"))
+    states = rows(rankings_refresh(spark, str(tmp_path)))
+    reasons = "http_error,no_script"
+    assert states[::314] == [(1, WEEK, 1, reasons, 1, 1), (2, WEEK, 2, reasons, 2, 1), (3, WEEK, 0, reasons, 2, 1)]
+    assert {state[2:] for state in states if state[1] != WEEK} == {(0, "not_fetched", 0, 0)}

@@ -4,7 +4,6 @@ import os
 from datetime import date
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tests.awkward_lake import ODD_SYMBOLS
 from tests.building import data_files, put, read_file, rewritten
 from tests.comparing import rows
 from wickwork.operators.catalog import build_catalog
-from wickwork.session import shared_folder
+from wickwork.session import Scratch, shared_folder
 from wickwork.sources import files
 from wickwork.sources.datasets import Dataset, Layout, Table
 
@@ -38,34 +37,60 @@ def test_listed_partitions_are_written_even_without_rows_and_no_others(spark, tm
     assert f"symbol=A/date={DAYS[2]}" not in rewritten(before, data_files(tmp_path))
 
 
-def test_a_large_partition_is_streamed_into_one_sorted_file(spark, tmp_path):
-    small_batches = spark.newSession()
-    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+def test_a_large_partition_becomes_one_sorted_file_that_spark_wrote(spark, tmp_path):
     symbol = F.when(F.col("id") % 3 == 0, "HOT").otherwise((F.col("id") % 40).cast("string"))
-    skewed = small_batches.range(6_000).select(symbol, F.lit(DAYS[0]), -F.col("id")).toDF("symbol", "file_date", "n")
-    dataset = Dataset(small_batches, str(tmp_path), LAYOUT)
+    skewed = spark.range(6_000).select(symbol, F.lit(DAYS[0]), -F.col("id")).toDF("symbol", "file_date", "n")
+    dataset = Dataset(spark, str(tmp_path), LAYOUT)
     dataset.replace(skewed)
 
-    hot = data_files(tmp_path)[f"symbol=HOT/date={DAYS[0]}"]
-    assert read_file(hot)["n"].to_pylist() == list(range(-5_997, 1, 3))
-    assert pq.ParquetFile(hot[0].path).num_row_groups > 1
-    assert rows(dataset.read()) == rows(skewed)
+    hot = read_file(data_files(tmp_path)[f"symbol=HOT/date={DAYS[0]}"])
+    assert hot["n"].to_pylist() == list(range(-5_997, 1, 3))
+    assert b"org.apache.spark.version" in hot.schema.metadata
+    assert rows(dataset.read()) == rows(skewed) and not list(tmp_path.glob(".*"))
+
 
+def test_tasks_that_are_lost_while_writing_or_publishing_are_simply_run_again(spark, tmp_path, monkeypatch):
+    publish, deaths = files.Folder.publish, tmp_path / "deaths"
 
-def test_a_task_that_is_lost_halfway_is_simply_run_again(spark, tmp_path):
-    def die_at_first_attempt(day):
-        if TaskContext.get().attemptNumber() == 0 and day["file_date"][0].as_py() == DAYS[3]:
+    def die_at_first_attempt(step):
+        if TaskContext.get().attemptNumber() == 0:
+            (deaths / step).mkdir(parents=True, exist_ok=True)
             os._exit(1)
-        return day.select(["n"])
 
-    values = sorted((symbol, day, n) for symbol in "ABCD" for day in DAYS for n in range(3))
-    dataset = Dataset(spark, str(tmp_path), LAYOUT)
-    written = dataset.replace(table(spark, values), build=die_at_first_attempt)
-    assert list(tmp_path.rglob(".*.tmp"))
-    assert rows(written) == [(symbol, day, 3) for symbol in "ABCD" for day in DAYS]
+    def dying_build(day):
+        if day["file_date"][0].as_py() == DAYS[3]:
+            die_at_first_attempt("writing")
+        return day
+
+    def dying_publish(folder, staging, staged_key, key):
+        publish(folder, staging, staged_key, key)
+        if str(DAYS[3]) in key:
+            die_at_first_attempt("publishing")
+
+    monkeypatch.setattr(files, "Folder", type("DyingFolder", (files.Folder,), {"publish": dying_publish}))
+    values = sorted((symbol, day, n) for symbol in "AB" for day in DAYS for n in range(3))
+    dataset = Dataset(spark, str(tmp_path / "days"), LAYOUT)
+    written = dataset.replace(
+        table(spark, values), build=lambda days: days.groupBy(*LAYOUT.keys).applyInArrow(dying_build, LAYOUT.schema)
+    )
+    assert {path.name for path in deaths.iterdir()} == {"writing", "publishing"}
+    assert rows(written) == [(symbol, day, 3) for symbol in "AB" for day in DAYS]
     assert rows(dataset.read()) == values
 
 
+def test_reading_many_dates_indexes_no_other_date(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path), LAYOUT)
+    dataset.replace(table(spark, [("A", day, 1) for day in DAYS]))
+    assert len(dataset.read(DAYS[:8]).inputFiles()) == 8
+
+
+def test_a_scratch_folder_is_gone_after_its_block(spark):
+    with Scratch(spark, "test") as scratch:
+        (path,) = scratch.store(spark.range(1, numPartitions=1)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 @pytest.mark.parametrize(("form", "write"), [(Dataset, Dataset.replace), (Table, Table.append)])
 def test_any_symbol_survives_being_a_folder_name(spark, tmp_path, form, write):
     values = sorted((symbol, day, 1) for symbol in [*ODD_SYMBOLS, "..", "{a,b}*"] for day in DAYS[:2])
@@ -89,24 +114,28 @@ def test_written_days_appear_in_the_catalog_of_the_bucket(spark, tmp_path):
     assert files.list_files(spark, str(tmp_path / "absent")).isEmpty()
 
 
-def test_landing_never_leaves_its_folder(spark, tmp_path):
-    keys = ["kept/file", "../outside", "/absolute", "a//b", "a/./b", "x" * 300]
-    landed = spark.createDataFrame([(key, b"1") for key in keys], "object_key string, file_bytes binary")
-    assert files.land_files(landed, str(tmp_path / "landing")) == 1
-    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [tmp_path / "landing/kept/file"]
+def test_landing_keeps_every_file_and_never_leaves_its_folder(spark, tmp_path):
+    keys, landing = ["kept/file", "../outside", "/absolute", "a//b", "a/./b", "x" * 300, "a\tb", "\0"], tmp_path / "in"
+    landed = spark.createDataFrame([(key, key.encode()) for key in keys], "object_key string, file_bytes binary")
+    files.land_files(landed, str(landing))
+    found = files.with_contents(files.list_landed(spark, str(landing)), str(landing))
+    assert rows(found, "object_key", "file_bytes") == rows(landed)
+    assert list(tmp_path.iterdir()) == [landing] and (landing / "kept/file").is_file()
 
 
-def test_tasks_reach_s3_with_the_settings_that_spark_uses(spark, monkeypatch):
+def test_tasks_reach_s3_where_spark_does_and_carry_no_credentials(spark, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(files.fs, "S3FileSystem", dict)
     monkeypatch.setattr(files.fs, "resolve_s3_region", {"bucket": "its-region"}.get)
-    assert files.open_folder(session, "s3a://bucket/targets/") == ({"region": "its-region"}, "bucket/targets")
+    default = {"endpoint_override": None, "region": "its-region"}
+    assert files.open_folder(session, "s3a://bucket/targets/") == (default, "bucket/targets")
 
-    # A made-up endpoint and made-up credentials; nothing is contacted.
-    for name, value in {"endpoint": "https://s3.example", "access.key": "name", "secret.key": "word"}.items():
+    # Made-up endpoints and a made-up secret; nothing is contacted.
+    settings = {"endpoint": "https://s3.example", "bucket.bucket.endpoint": "https://own.example", "secret.key": "word"}
+    for name, value in settings.items():
         session.conf.set(f"fs.s3a.{name}", value)
     options = files.open_folder(session, "s3a://bucket/targets").filesystem
-    assert options == {"endpoint_override": "https://s3.example", "access_key": "name", "secret_key": "word"}
+    assert options == {"endpoint_override": "https://own.example", "region": None}
 
 
 def test_a_cluster_must_name_its_shared_folder():

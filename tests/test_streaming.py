@@ -6,13 +6,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
-
-from tests.building import MINUTE, archive, at, data_files, day_of, kline, raw_table, read_file, trade, trade_line
+from pyspark.errors import PythonException, StreamingQueryException
+
+from tests.building import (
+    MINUTE,
+    archive,
+    at,
+    data_files,
+    day_of,
+    frame,
+    kline,
+    raw_table,
+    read_file,
+    trade,
+    trade_line,
+)
 from tests.comparing import assert_same_table, defined, rows
+from wickwork.plans.corrections import compact_trades, merge_trade_lines
 from wickwork.plans.targets import read_returns
 from wickwork.sources.datasets import Dataset
-from wickwork.sources.layouts import TARGETS
+from wickwork.sources.layouts import TARGETS, TRADES
 from wickwork.sources.tables import SCHEMAS, table_path
 from wickwork.streaming import batches, ingest, trades
 
@@ -117,12 +130,48 @@ def test_a_table_cannot_change_its_block_length(spark, tmp_path):
         trades.start_minute_bars(traded, root, **HALF_HOURS)
 
 
-def test_neither_an_older_nor_a_bad_archive_replaces_a_day(spark, tmp_path):
+def test_neither_an_older_nor_a_bad_archive_replaces_a_day_even_after_a_crash(spark, tmp_path, monkeypatch):
     root, day = str(tmp_path / "trades"), day_of(NOON)
-    downloads = {2: [trade_line(2, NOON + 1), trade_line(1, NOON)], 1: [trade_line(1, NOON)], 3: ["garbled"]}
+    downloads = {0: [], 2: [trade_line(2, NOON + 1), trade_line(1, NOON)], 1: [trade_line(1, NOON)], 3: ["garbled"]}
     parts = [raw_table("trade_archives", [archive(day, lines, archive_id=n)]) for n, lines in downloads.items()]
-    ingest.start_archive_backfill(deliver(spark, tmp_path, "trade_archives", parts), root).awaitTermination()
+    stream = deliver(spark, tmp_path, "trade_archives", parts)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped before"):
+        patched.setattr(ingest, "start_batches", crashing_after_second_batch)
+        ingest.start_archive_backfill(stream, root).awaitTermination()
+    ingest.start_archive_backfill(stream, root).awaitTermination()
 
     assert rows(ingest.read_loaded_days(spark, root)) == [("AAAUSDT", day, 2, 2, NOON, NOON + 1)]
     assert [read_file(paths)["transact_time"].to_pylist() for paths in data_files(root).values()] == [[NOON + 1, NOON]]
     assert rows(batches.read_quarantine(spark, root), "archive_id", "status") == [(3, "bad_line")]
+
+
+def test_a_late_trade_touches_only_its_own_bucket_and_the_journal_stays_compact(spark, tmp_path):
+    def feed(values):
+        stream = deliver(spark, tmp_path, "agg_trades", [raw_table("agg_trades", values)])
+        trades.start_minute_bars(stream, str(tmp_path / "bars"), buckets=4).awaitTermination()
+
+    feed([trade(1, NOON, symbol=f"S{number}") for number in range(40)])
+    stored = sorted((tmp_path / "bars").rglob("*.parquet"))
+    own = [path for path in stored if "S0" in pq.ParquetFile(path).read()["symbol"].to_pylist()]
+    for path in set(stored) - set(own):
+        path.write_bytes(b"made-up damage that a read would trip over")
+    feed([trade(1, NOON, symbol="S0"), trade(2, NOON, symbol="S0")])
+
+    journal, bars = (pq.ParquetFile(path).read().to_pandas().query("symbol == 'S0'") for path in own)
+    assert list(journal.agg_trade_id) == [1, 2] and list(bars.trade_count) == [2]
+    assert sorted((tmp_path / "bars").rglob("*.parquet")) == stored and len(stored) == 8
+    assert all(path.read_bytes().startswith(b"made-up") for path in set(stored) - set(own))
+
+
+def test_ingested_and_compacted_days_are_never_mixed(spark, tmp_path):
+    line = {"symbol": "AAAUSDT", "file_date": day_of(NOON), "csv_line": trade_line(1, NOON)}
+    lines, ingested = deliver(spark, tmp_path, "trade_lines", [raw_table("trade_lines", [line])]), str(tmp_path / "in")
+    ingest.start_trade_ingest(lines, ingested).awaitTermination()
+    with pytest.raises(PythonException, match="appended part files"):
+        merge_trade_lines(Dataset(spark, ingested, TRADES), frame(spark, "trade_lines", [line]))
+    assert spark.read.parquet(ingested).count() == 1
+
+    compacted = Dataset(spark, str(tmp_path / "compacted"), TRADES)
+    compact_trades(compacted, frame(spark, "agg_trades", [trade(1, NOON)]))
+    with pytest.raises(StreamingQueryException, match="compacted days"):
+        ingest.start_trade_ingest(lines, compacted.root).awaitTermination()

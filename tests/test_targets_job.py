@@ -1,6 +1,7 @@
 """What the forward-return jobs write, skip and leave alone."""
 
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ from tests.building import (
 from tests.comparing import assert_same_table, rows
 from wickwork.operators.candles import clean_candles
 from wickwork.operators.returns import forward_returns, stored_day
+from wickwork.operators.shaping import prune_to_days
 from wickwork.plans.targets import add_late_days, read_returns, refresh_after_fixes, run_targets, run_totals
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import TARGETS
@@ -101,8 +103,7 @@ def test_a_run_that_dies_keeps_its_finished_days_for_the_next(spark, source, tmp
 
     with monkeypatch.context() as patched, pytest.raises(PythonException, match="stopped in the middle"):
         patched.setattr("wickwork.plans.targets.stored_day", die_on_the_last_day)
-        patched.setattr("wickwork.sources.datasets.task_count", lambda spark: 1)
-        run_targets(spark, source, str(tmp_path))
+        run_targets(spark, source, str(tmp_path), dates_per_wave=2)
     finished = data_files(tmp_path / "forward_returns")
     assert list(finished) == [folder(DAYS[0]), folder(DAYS[2])]
 
@@ -169,16 +170,16 @@ def test_refreshing_rebuilds_just_the_days_that_are_older_than_their_sources(spa
 def test_late_days_repair_only_the_day_before_them(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path), TARGETS)
     klines = [kline(MIDNIGHT - 3 * DAY, 1.0), kline(MIDNIGHT - MINUTE, 2.0), kline(MIDNIGHT + 119 * MINUTE, 3.0)]
-    assert add_late_days(dataset, frame(spark, "klines", klines[:2])).isEmpty()
+    assert add_late_days(dataset, frame(spark, "klines", klines[:2])).changes.isEmpty()
     before = data_files(tmp_path)
 
-    changes = add_late_days(dataset, frame(spark, "klines", klines))
+    changes = add_late_days(dataset, frame(spark, "klines", klines)).changes
     after = data_files(tmp_path)
     assert rows(changes) == [("AAAUSDT", "1m", MIDNIGHT - MINUTE, 1, 120, 0.5)]
     assert rewritten(before, after) == [folder(DAYS[0]), folder(DAYS[1])]
     assert_same_table(read_returns(dataset), forward_returns(clean_candles(frame(spark, "klines", klines))))
 
-    assert add_late_days(dataset, frame(spark, "klines", klines)).isEmpty()
+    assert add_late_days(dataset, frame(spark, "klines", klines)).changes.isEmpty()
     assert data_files(tmp_path) == after
 
 
@@ -192,3 +193,27 @@ def test_fixes_rewrite_only_the_days_whose_returns_change(spark, tmp_path):
     assert rows(affected, "file_date") == [(DAYS[0],)]
     assert data_files(tmp_path)[folder(DAYS[1])] == before[folder(DAYS[1])]
     assert_same_table(read_returns(dataset), forward_returns(corrected))
+
+
+@pytest.mark.parametrize("max_listed", [1, 20_000])
+def test_the_quarantine_does_not_depend_on_the_size_of_the_run(spark, tmp_path, monkeypatch, max_listed):
+    klines = [kline(MIDNIGHT, 1.0), kline(MIDNIGHT + 1, 1.0, "PENDING"), kline(MIDNIGHT + 1, 1.0, "DONE")]
+    pq.write_table(raw_table("klines", klines), tmp_path / "klines.parquet")
+    done = {"object_key": f"targets/forward_returns/symbol=DONE/interval=1m/date={DAYS[1]}/data.parquet"}
+    monkeypatch.setattr("wickwork.plans.targets.prune_to_days", partial(prune_to_days, max_listed=max_listed))
+    listing = frame(spark, "lake_objects", [done])
+    run = run_targets(spark, str(tmp_path / "klines.parquet"), str(tmp_path), listing=listing)
+    assert rows(run.quarantine, "symbol") == [("PENDING",)] and run.totals == (3, 1, 1, 1, 1)
+
+
+def test_a_symbol_too_long_for_a_folder_fails_alone(spark, tmp_path):
+    statuses = {":" * 83: "failed", "L" * 248: "uploaded", "L" * 249: "failed"}
+    pq.write_table(raw_table("klines", [kline(MIDNIGHT, 1.0, name) for name in statuses]), tmp_path / "klines.parquet")
+    run = run_targets(spark, str(tmp_path / "klines.parquet"), str(tmp_path))
+    assert dict(rows(run.report, "symbol", "status")) == statuses
+
+
+def test_late_days_report_the_bad_rows_of_the_days_they_publish(spark, tmp_path):
+    run = add_late_days(Dataset(spark, str(tmp_path), TARGETS), frame(spark, "klines", KLINES[:4]))
+    report = rows(run.report, "file_date", "status", "row_count", "off_minute_rows")
+    assert report == [(DAYS[0], "added", 2, 0), (DAYS[1], "added", 1, 1)] and rows(run.quarantine, "row_id") == [(4,)]
