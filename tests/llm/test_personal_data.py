@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 from tests.comparing import rows
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashing_columns
@@ -53,8 +54,8 @@ def test_seeds_are_the_leftmost_matches_that_pass_their_checks(spark):
     found = find_personal_data(with_clashing_columns(documents(spark, [*values, values[0]])))
     assert spans_of(found, learned=False) == in_order((n, seeds_in(text or "")) for n, text in [*values, values[0]])
     for row in found.documents.collect():
-        learned = [span for span in row.spans if span.kind == "identifier"]
-        assert all(one is other or one.end <= other.start or other.end <= one.start for one in learned for other in row.spans)
+        for one, later in combinations(row.spans, 2):
+            assert one.end <= later.start or "identifier" not in (one.kind, later.kind)
 
 
 def test_huge_runs_and_many_matches_neither_overflow_nor_stall(spark):

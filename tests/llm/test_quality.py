@@ -22,7 +22,8 @@ SPOILERS = [
 def test_unlabelled_junk_and_abuse_go_and_clean_documents_stay(spark):
     chance, values, truth = random.Random(7), [], {}
     for doc_id in range(1_200):
-        words, good, toxic = prose(chance, chance.randint(30, 300)).split(), chance.random() < 0.8, chance.random() < 0.15
+        words = prose(chance, chance.randint(30, 300)).split()
+        good, toxic = chance.random() < 0.8, chance.random() < 0.15
         text = " ".join(words) if good else chance.choice(SPOILERS)(words)
         values.append((doc_id, f"{text} {chance.choice(RUDE_WORDS)}" if toxic else text))
         truth[doc_id] = int(good), int(toxic)

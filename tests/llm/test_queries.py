@@ -73,8 +73,8 @@ def test_a_query_has_a_row_for_each_document_and_flags_the_planted_ones(spark, p
 
 
 def test_the_pipeline_ends_with_clean_documents_in_the_mix_and_in_even_shards(spark, planted_corpus):
-    words, sizes = Counter(), Counter()
-    for doc_id, text, source, shard in rows(corpus_pipeline.run(spark, planted_corpus), "doc_id", "text", "source", "shard"):
+    result, words, sizes = corpus_pipeline.run(spark, planted_corpus), Counter(), Counter()
+    for doc_id, text, source, shard in rows(result, "doc_id", "text", "source", "shard"):
         assert doc_id in CLEAN
         words[source] += len(text.split())
         sizes[shard] += len(text.encode()) + 1

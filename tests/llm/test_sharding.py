@@ -41,8 +41,9 @@ def test_several_levels_even_out_heavy_groups_whatever_the_partitioning(spark):
     values = [(n, n, int(chance.lognormvariate(6, 1))) for n in range(6_000)]
     values += [(n, -1, 200) for n in range(6_000, 9_000)] + [(9_000, -2, 400_000), (9_001, None, None)]
     table = local_table(spark, "doc_id long, kin long, bytes long", values)
+    options = {"size": F.col("bytes"), "group": F.col("kin"), "bundle_items": 8}
     one, other = (
-        rows(assign_shards(dealt, 4, F.col("bytes"), F.col("kin"), bundle_items=8), "doc_id", "bytes", "kin", "shard", "slot")
+        rows(assign_shards(dealt, 4, **options), "doc_id", "bytes", "kin", "shard", "slot")
         for dealt in (table, table.repartition(5))
     )
     check_places(row[2:] for row in one)

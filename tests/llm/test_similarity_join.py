@@ -50,7 +50,8 @@ def least_reachable(count, links):
 def expected_groups():
     values = sorted(corpus(), key=lambda row: (row[0] is None, row[0] or 0))
     sets = [shingles(text) for _, text in values]
-    least = least_reachable(len(sets), [(i, j) for i, j in combinations(range(len(sets)), 2) if linked(sets[i], sets[j])])
+    links = [(i, j) for i, j in combinations(range(len(sets)), 2) if linked(sets[i], sets[j])]
+    least = least_reachable(len(sets), links)
     return in_order((doc_id, len(sets[n]), values[least[n]][0]) for n, (doc_id, _) in enumerate(values))
 
 

@@ -13,7 +13,7 @@ from wickwork.llm.queries import token_counts
 from wickwork.llm.tables import read_corpus_table
 from wickwork.llm.token_counts import DEFAULT_MODEL, count_tokens, load_ranks, token_counter
 
-TRICKY = [" ", "  ", " " * 17, "\n", "\r", "\t", "▁", "<s>", "</s>", "<unk>", "<0x41>", "aaaa", "====", "the", "ing", "é"]
+TRICKY = [*" \n\r\t▁", "  ", " " * 17, "<s>", "</s>", "<unk>", "<0x41>", "aaaa", "====", "the", "ing", "é"]
 
 
 @pytest.fixture(scope="module")

@@ -10,10 +10,12 @@ from wickwork.session import local_table
 
 
 def pages(spark, urls):
-    return local_table(spark, "page_id int, url string, host int, row int", [(n, url, 1, 2) for n, url in enumerate(urls)])
+    values = [(n, url, 1, 2) for n, url in enumerate(urls)]
+    return local_table(spark, "page_id int, url string, host int, row int", values)
 
 
-def test_the_longest_fitting_rule_wins(spark):
+@pytest.mark.parametrize("max_rule_characters", [10_000, 150], ids=["one trie", "several tries"])
+def test_the_longest_fitting_rule_wins(spark, max_rule_characters):
     chance = random.Random(9)
 
     def address():
@@ -29,7 +31,7 @@ def test_the_longest_fitting_rule_wins(spark):
         return (best[0] + best[1], best[2]) if best else (None, "block")
 
     table = pages(spark, [f"http://{host.upper()}{path}?q=/x" for host, path in addresses])
-    judged = judge_urls(table, list(map("".join, allow)), list(map("".join, block)), default="block")
+    judged = judge_urls(table, list(map("".join, allow)), list(map("".join, block)), "block", max_rule_characters)
     expected = [(n, *found, *decision(*found)) for n, found in enumerate(addresses)]
     assert rows(judged, "page_id", "host", "path", "rule", "verdict") == expected
 
@@ -50,8 +52,3 @@ def test_odd_urls(spark):
     assert [row[1:] for row in rows(judged, "page_id", "host", "path", "rule")] == [*cases.values()] * 2
     assert judged.columns == ["page_id", "url", "host", "row", "path", "rule", "verdict"]
     assert judge_urls(pages(spark, []), [], []).collect() == []
-
-
-def test_lists_that_are_too_large_to_broadcast_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 3 characters"):
-        judge_urls(pages(spark, []), [], ["net/"], max_rule_characters=3)

@@ -130,8 +130,8 @@ def _search_block(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> D
         coded = scratch.store(texts.mapInArrow(encode, f"{IDENTITY}, terms binary"))
         idf = inverse_document_frequencies(coded, len(vocabulary.value) + 1)
         space = term_vectors(coded, queries, idf, settings.rank, settings.seed)
-        passage_facts = [facts[text] for text in queries.text]
-        index = context.broadcast((idf, space, queries.terms(slice(None)), unit_rows(queries.sums(space)), passage_facts))
+        vectors, passage_facts = unit_rows(queries.sums(space)), [facts[text] for text in queries.text]
+        index = context.broadcast((idf, space, queries.terms(slice(None)), vectors, passage_facts))
         return materialize(coded.mapInArrow(search, _LEAKS).distinct(), "leaks")
 
 

@@ -51,7 +51,7 @@ class Passages:
         return strides[self.first] + strides[self.first + 1]
 
     def add_gram_product(self, total: np.ndarray, idf: np.ndarray, weighted: np.ndarray) -> None:
-        """Add ``A.T @ A @ X`` to ``total``, for the TF-IDF rows ``A`` of about unit length and ``weighted = idf * X``."""
+        """Add ``A.T @ A @ X`` to ``total``, for TF-IDF rows ``A`` of about unit length and ``weighted = idf * X``."""
         projected = self.sums(weighted) / np.maximum(self.sums(np.square(idf)[:, None]), 1e-12)
         by_stride = np.zeros((len(self.strides) + 1, weighted.shape[1]), np.float32)
         by_stride[self.first] = projected

@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.documents import IDENTITY, attach, identity, look_up, text_or_empty, unpack
+from wickwork.llm.documents import IDENTITY, attach, identity, text_or_empty, unpack
 from wickwork.llm.words import as_bytes, scramble, small_batches, to_lists
-from wickwork.operators.shaping import MAX_BROADCAST_BYTES
+from wickwork.operators.shaping import MAX_BROADCAST_BYTES, look_up
 from wickwork.session import Scratch, materialize, task_count
 
 _BITS_PER_LINE = 12

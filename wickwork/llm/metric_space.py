@@ -75,8 +75,8 @@ class ShingleSpace:
                 regions.extend(members[cell] for cell in cells.T)
                 continue
             for place, one in enumerate(members[:-1], 1):
-                apart = np.abs(coordinates[place:] - coordinates[place - 1]).max(axis=1)
-                others = members[place:][(apart <= self.radius + ROUNDING_SLACK) & (group[members[place:]] != group[one])]
+                later, apart = members[place:], np.abs(coordinates[place:] - coordinates[place - 1]).max(axis=1)
+                others = later[(apart <= self.radius + ROUNDING_SLACK) & (group[later] != group[one])]
                 distances = self.distances(one, others)
                 for other, distance in zip(others[distances <= self.radius], distances[distances <= self.radius]):
                     if group[other] != group[one]:

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.documents import attach, identity, look_up, total_before, unpack
+from wickwork.llm.documents import attach, identity, total_before, unpack
 from wickwork.llm.words import count_words
+from wickwork.operators.shaping import look_up
 from wickwork.session import Scratch, checkpoint, materialize
 
 Weigher = Callable[[DataFrame], DataFrame]

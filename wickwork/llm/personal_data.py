@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.llm.documents import look_up, text_or_empty
+from wickwork.llm.documents import text_or_empty
 from wickwork.operators.shaping import evaluate_once
+from wickwork.operators.shaping import look_up
 from wickwork.session import Scratch, materialize
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -72,7 +73,7 @@ def find_personal_data(
         mentions = scratch.store(_mentions(matches))
         edges = scratch.store(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
         seeds = mentions.where("is_seed").select("value", F.lit(1.0).alias("confidence"))
-        known, known_count = seeds.distinct(), None
+        known, known_count = scratch.store(seeds.distinct()), None
         for _ in range(turns):
             patterns = scratch.store(_trusted_patterns(edges, known, min_confidence, min_support))
             supported = _supported_values(edges, patterns, decay).union(seeds)

@@ -38,7 +38,8 @@ def content_view(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
     counts = np.diff(bounds)
     owner = np.repeat(np.arange(len(texts)), counts)
     stutters = owner[1:][(hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])]
-    kinds = [np.bincount(owners, minlength=len(texts)) for owners in (stutters, owner[lengths <= 3], owner[lengths > 12])]
+    short, long = owner[lengths <= 3], owner[lengths > 12]
+    kinds = [np.bincount(owners, minlength=len(texts)) for owners in (stutters, short, long)]
     repeats = counts - [len(distinct(hashes[start:end])) for start, end in pairwise(bounds)]
     words = np.column_stack([*kinds, repeats]) / (counts[:, None] + _SMOOTHING_WORDS)
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.llm.documents import look_up, text_or_empty, total_before, unpack
+from wickwork.llm.documents import text_or_empty, total_before, unpack
+from wickwork.operators.shaping import look_up
 from wickwork.session import Scratch, materialize, task_count
 
 _SPARE_BINS = 2

@@ -24,10 +24,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.documents import attach, identity, look_up, unpack
+from wickwork.llm.documents import attach, identity, unpack
 from wickwork.llm.metric_space import MAX_PIVOTS, ROUNDING_SLACK, ShingleSpace, pays_to_split
 from wickwork.llm.words import as_bytes, shingle_sets, small_batches, split_words, to_lists
 from wickwork.operators.components import component_roots
+from wickwork.operators.shaping import look_up
 from wickwork.session import Scratch, materialize, task_count
 
 _MEMBER = ["node", "size", "shingles"]
@@ -188,7 +189,7 @@ def _load() -> Column:
 
 
 def _join_regions(members: DataFrame, settings: JoinSettings, every_link: bool, scratch: Scratch) -> DataFrame:
-    """All links of ``node`` and ``other`` with their ``distance`` or, without ``every_link``, pairs that connect alike."""
+    """Each ``node``, ``other`` and ``distance`` of a link or, without ``every_link``, pairs that connect alike."""
     fitting, direct_links = [], []
     for level in itertools.count():
         loads = members.groupBy("region").agg(F.sum(_load()).alias("load"), F.count("*").alias("members"))
@@ -279,7 +280,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
     with_core = F.transform(_numbers_below("core_blocks"), lambda core: F.array(-1 - core, _lot(F.col("rim_blocks"))))
     with_rim = F.transform(_numbers_below("rim_blocks"), lambda rim: F.array(-1 - _lot(F.col("core_blocks")), rim))
-    tiles = F.when(ring == "core", with_rim).when(ring == "rim", F.concat(among_outer, with_core)).otherwise(among_outer)
+    tiles = F.when(ring == "core", with_rim).when(ring == "far", among_outer)
+    tiles = tiles.otherwise(F.concat(among_outer, with_core))
     return members.withColumn("tile", F.explode(tiles)).select(F.xxhash64("region", "tile").alias("region"), *_MEMBER)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.documents import unpack
+from wickwork.session import checkpoint
 
-MAX_RULE_CHARACTERS = 16 << 20
+MAX_RULE_CHARACTERS = 2 << 20
 
 # A node is a dict. Host labels lead on as they are and path segments with their closing slash, which
 # no label holds. Under _RULES, it maps the unfinished last segment of each rule that ends there to that rule.
@@ -46,41 +47,47 @@ def judge_urls(
     lacks ``://`` has an empty host and path. A port or user name counts as part of the host.
 
     Every row is judged alone, so nothing is shuffled, repeated rows stay and no rows give none.
-    Columns named like the results are replaced. The trie is broadcast, so lists of more than
-    ``max_rule_characters`` in all are refused.
+    Columns named like the results are replaced. A broadcast trie holds about ``max_rule_characters``
+    at most. Longer lists are split into several, and the rows pass them one after the other.
     """
-    if sum(map(len, allow)) + sum(map(len, block)) > max_rule_characters:
-        raise ValueError(f"The rules hold more than {max_rule_characters} characters")
-    trie = pages.sparkSession.sparkContext.broadcast(_build_trie(allow, block))
+    url, rules = F.col("url"), [*((rule, "allow") for rule in allow), *((rule, "block") for rule in block)]
+    undecided = F.struct(F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
+    rows = pages.select(F.struct("*").alias("row"), url_host(url).alias("host"), url_path(url).alias("path"))
+    rows = rows.withColumn("decision", undecided)
+    tries = sum(len(rule) for rule, _ in rules) // max_rule_characters + 1
+    for number in range(tries):
+        rows = _decide(checkpoint(rows) if number else rows, _build_trie(rules[number::tries]))
+    return unpack(
+        rows, host=F.col("host"), path=F.col("path"), rule=F.col("decision.rule"), verdict=F.col("decision.verdict")
+    )
+
+
+def _decide(rows: DataFrame, trie: dict) -> DataFrame:
+    """Replace each row's ``decision`` where ``trie`` has a rule that takes precedence."""
+    shared = rows.sparkSession.sparkContext.broadcast(trie)
 
     @F.arrow_udf("rule string, verdict string")
-    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+    def decide(hosts: pa.Array, paths: pa.Array, rules: pa.Array, verdicts: pa.Array) -> pa.Array:
         decisions = [
-            max(_fitting_rules(trie.value, host, path), key=_precedence, default=(None, default))
-            for host, path in zip(hosts.to_pylist(), paths.to_pylist())
+            max([(rule, verdict), *_fitting_rules(shared.value, host, path)], key=_precedence)
+            for host, path, rule, verdict in zip(*(column.to_pylist() for column in (hosts, paths, rules, verdicts)))
         ]
         return pa.array(decisions, pa.struct([("rule", pa.string()), ("verdict", pa.string())]))
 
-    url = F.col("url")
-    parts = pages.select(F.struct("*").alias("row"), url_host(url).alias("host"), url_path(url).alias("path"))
-    decided = parts.withColumn("decision", decide("host", "path"))
-    return unpack(
-        decided, host=F.col("host"), path=F.col("path"), rule=F.col("decision.rule"), verdict=F.col("decision.verdict")
-    )
+    return rows.withColumn("decision", decide("host", "path", "decision.rule", "decision.verdict"))
 
 
-def _build_trie(allow: Sequence[str], block: Sequence[str]) -> dict:
+def _build_trie(rules: Sequence[tuple[str, str]]) -> dict:
     root: dict = {}
-    for verdict, rules in (("allow", allow), ("block", block)):
-        for rule in rules:
-            host, slash, path = rule.partition("/")
-            if not host:
-                raise ValueError(f"The rule {rule!r} names no host")
-            *segments, unfinished = (slash + path).split("/")
-            node = root
-            for step in [*reversed(host.translate(_ASCII_LOWER).split(".")), *(f"{name}/" for name in segments)]:
-                node = node.setdefault(step, {})
-            node.setdefault(_RULES, {})[unfinished] = rule, verdict
+    for rule, verdict in rules:
+        host, slash, path = rule.partition("/")
+        if not host:
+            raise ValueError(f"The rule {rule!r} names no host")
+        *segments, unfinished = (slash + path).split("/")
+        node = root
+        for step in [*reversed(host.translate(_ASCII_LOWER).split(".")), *(f"{name}/" for name in segments)]:
+            node = node.setdefault(step, {})
+        node.setdefault(_RULES, {})[unfinished] = rule, verdict
     return root
 
 
@@ -96,6 +103,6 @@ def _fitting_rules(trie: dict, host: str, path: str) -> Iterator[tuple[str, str]
                 break
 
 
-def _precedence(entry: tuple[str, str]) -> tuple[int, int]:
-    rule, _ = entry
-    return len(rule), len(rule.partition("/")[0])
+def _precedence(decision: tuple[str | None, str]) -> tuple[int, ...]:
+    rule, verdict = decision
+    return (len(rule), len(rule.partition("/")[0]), verdict == "block") if rule else ()
