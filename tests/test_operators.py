@@ -127,12 +127,13 @@ def test_probing_all_cells_is_exact_with_many_cells_and_a_crowded_one(spark, cou
 
 
 @pytest.mark.parametrize("count", [20_000, 400_000])
-def test_a_fixed_number_of_cells_holds_the_neighbours_however_many_the_candidates(spark, count):
+def test_a_fixed_number_of_cells_holds_the_neighbours_however_many_the_candidates(spark, tmp_path, count):
     generator = np.random.default_rng(7)
     volatility = generator.lognormal(0, 0.5, (count + 100, 1))
     paths = np.cumsum(generator.standard_t(4, (count + 100, 12)), axis=1) * volatility
     held, asking = paths[:count], paths[count:]
-    candidates = spark.createDataFrame(pa.table({"match": np.arange(count), "vector": matrix_to_lists(held)}))
+    pq.write_table(pa.table({"match": np.arange(count), "vector": matrix_to_lists(held)}), tmp_path / "held.parquet")
+    candidates = spark.read.parquet(str(tmp_path / "held.parquet"))
     queries = spark.createDataFrame(pa.table({"query": np.arange(100), "vector": matrix_to_lists(asking)}))
     fifth = [np.partition(np.linalg.norm(held - path, axis=1), 4)[4] for path in asking]
     found = rows(nearest_neighbours(queries, candidates, "vector", 5), "query", "distance")

@@ -79,25 +79,38 @@ def distinct_values(rows: DataFrame, column: ColumnOrName) -> list:
     return sorted(value for (value,) in rows.select(column).distinct().collect())
 
 
-def prune_to_days(rows: DataFrame, days: DataFrame, max_listed: int = _MAX_LISTED_DAYS) -> DataFrame:
-    """The rows of exactly ``days``, a table of key columns of which the last is the date or block of time.
+class DaySet:
+    """A table of ``keys`` whose last column is the date or block of time, ready to prune any number of tables.
 
-    The dates are named as literals, which prunes files before they are read. So is each day's hash,
-    up to ``max_listed`` days; more are matched by a join.
+    The ``dates`` are named as literals, which prunes files before they are read. So is each day's
+    hash, up to ``max_listed`` days; more are matched by a join.
     """
-    # Dates travel as text, because Python's dates end with the year 9999 and Spark's do not.
-    name, kind = days.dtypes[-1]
-    date, day_hash = F.col(name).cast("string"), f"xxhash64({', '.join(days.columns)})"
-    listed = days.select(date.alias("date"), F.expr(day_hash).alias("hash")).distinct().take(max_listed + 1)
-    if not listed:
-        return rows.limit(0)
-    if len(listed) > max_listed:
-        dates = distinct_values(days, date)
-        rows = look_up(rows, checkpoint(days.distinct()), days.columns, "left_semi").select(rows.columns)
-    else:
-        dates = sorted({day.date for day in listed})
-        rows = rows.where(_is_among(day_hash, [f"{day.hash}L" for day in listed]))
-    return rows.where(_is_among(name, [f"CAST('{text}' AS {kind})" for text in dates]))
+
+    def __init__(self, keys: DataFrame, max_listed: int = _MAX_LISTED_DAYS) -> None:
+        # Dates travel as text, because Python's dates end with the year 9999 and Spark's do not.
+        self.keys, self._hash = keys, f"xxhash64({', '.join(keys.columns)})"
+        date = F.col(keys.columns[-1]).cast("string")
+        listed = keys.select(date.alias("date"), F.expr(self._hash).alias("hash")).distinct().take(max_listed + 1)
+        if len(listed) > max_listed:
+            self.dates, self._hashes = distinct_values(keys, date), None
+        else:
+            self.dates, self._hashes = sorted({day.date for day in listed}), [f"{day.hash}L" for day in listed]
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """The rows of exactly these days."""
+        if not self.dates:
+            return rows.limit(0)
+        if self._hashes is None:
+            rows = look_up(rows, checkpoint(self.keys.distinct()), self.keys.columns, "left_semi").select(rows.columns)
+        else:
+            rows = rows.where(_is_among(self._hash, self._hashes))
+        name, kind = self.keys.dtypes[-1]
+        return rows.where(_is_among(name, [f"CAST('{text}' AS {kind})" for text in self.dates]))
+
+
+def prune_to_days(rows: DataFrame, days: DataFrame, max_listed: int = _MAX_LISTED_DAYS) -> DataFrame:
+    """The rows of exactly ``days``; see :class:`DaySet`."""
+    return DaySet(days, max_listed).prune(rows)
 
 
 def _is_among(expression: str, literals: Sequence[str]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.candles import CANDLE, fix_fault, latest_fixes
-from wickwork.operators.shaping import join_summary, look_up
+from wickwork.operators.shaping import DaySet, join_summary, look_up
 from wickwork.operators.trades import TRADE, TRADE_COLUMNS, distinct_trades, parse_trade_lines, trade_fault
 from wickwork.session import checkpoint
 from wickwork.sources.datasets import Dataset, RunLog
@@ -97,6 +97,6 @@ def _rewrite_changed_days(dataset: Dataset, changes: DataFrame, identity: list[s
     that as a difference again and finishes the move.
     """
     old_and_new_date = F.explode(F.array_compact(F.array("old.file_date", "file_date")))
-    days = changes.withColumn("file_date", old_and_new_date).select(dataset.keys).distinct()
+    days = DaySet(changes.withColumn("file_date", old_and_new_date).select(dataset.keys))
     unchanged = dataset.read_days(days).join(changes, identity, "left_anti")
     dataset.replace(unchanged.unionByName(changes.select(unchanged.columns).distinct()), days)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wickwork.functions.keys import DATA_FILE, percent_decode
-from wickwork.operators.shaping import distinct_values, prune_to_days
+from wickwork.operators.shaping import DaySet
 from wickwork.session import Scratch, checkpoint, local_table, store, task_count
 from wickwork.sources import files
 
@@ -81,10 +81,10 @@ class _Partitioned:
         )
         return rows if only is None else rows.where(F.col(self.keys[-1]).isin(list(only)))
 
-    def read_days(self, days: DataFrame) -> DataFrame:
+    def read_days(self, days: DataFrame | DaySet) -> DataFrame:
         """The stored rows of ``days``, a table of keys. No file of another partition is opened."""
-        days = days.select(self.keys)
-        return prune_to_days(self.read(distinct_values(days, F.col(self.keys[-1]).cast("string"))), days)
+        days = self._day_set(days)
+        return days.prune(self.read(days.dates))
 
     def partitions(self, only: Sequence[object] | None = None) -> DataFrame:
         """The keys of each stored file; with ``only``, of those whose first key is in it.
@@ -106,10 +106,14 @@ class _Partitioned:
         fits = F.lit(True)
         for key, folder in zip(self.keys, self._folders):
             if self.schema[key].dataType == StringType():
-                escaped_bytes = F.octet_length(key) + 2 * F.regexp_count(key, F.lit(_ESCAPED.pattern))
-                fits &= len(f"{folder}=") + escaped_bytes <= files.MAX_NAME_BYTES
+                size, room = F.octet_length(key), files.MAX_NAME_BYTES - len(f"{folder}=")
+                # An escape takes three bytes, so short keys need not be searched for any.
+                fits &= (3 * size <= room) | (size + 2 * F.regexp_count(key, F.lit(_ESCAPED.pattern)) <= room)
         return fits
 
+    def _day_set(self, days: DataFrame | DaySet) -> DaySet:
+        return days if isinstance(days, DaySet) else DaySet(days.select(self.keys))
+
     def _glob(self, last_keys: Sequence[object]) -> str:
         parents = "".join(f"{folder}=*/" for folder in self._folders[:-1])
         names = [partition_folder(self.keys[-1], value) for value in last_keys]
@@ -142,7 +146,7 @@ class Dataset(_Partitioned):
     def replace(
         self,
         rows: DataFrame,
-        partitions: DataFrame | None = None,
+        partitions: DataFrame | DaySet | None = None,
         build: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Replace whole partitions and leave all others untouched; return each with its ``row_count``.
@@ -156,14 +160,18 @@ class Dataset(_Partitioned):
         :class:`Table`'s part files is refused before anything changes, as its rows would double.
         """
         if partitions is not None:
-            partitions = checkpoint(partitions.select(self.keys).where(self.can_hold()).distinct())
-            rows = prune_to_days(rows, partitions)
-        spread = rows.repartition(task_count(self.spark), *self.keys)
+            partitions = self._day_set(partitions)
+            rows = partitions.prune(rows).where(self.can_hold())
+        tasks = task_count(self.spark)
+        spread = rows.repartition(tasks, *self.keys)
         with Scratch(self.spark, ".staging", parent=self.root) as scratch:
             staged = Table(self.spark, scratch.new_path(), self.layout)
             # Nothing reads the staging folder before the job ends, so each task may commit its own files.
             self._write(build(spread) if build else spread, staged.root, _COMMIT_IN_TASKS)
-            keys = staged.partitions() if partitions is None else partitions.repartition(task_count(self.spark))
+            if partitions is None:
+                keys = staged.partitions()
+            else:
+                keys = partitions.keys.where(self.can_hold()).repartition(tasks, *self.keys).distinct()
             folders = (files.open_folder(self.spark, root) for root in (staged.root, self.root))
             publisher = _Publisher(*folders, self.keys, to_arrow_schema(self._file_schema))
             schema = f"{keys.schema.toNullable().toDDL()}, staged_name string, row_count bigint"
