@@ -14,7 +14,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ _HELD_OUT_EVERY = 4
 _VOCABULARY_SIZE = 192
 _MIN_WORD_EVIDENCE = 12.0
 _PSEUDO_LABEL_WEIGHT = 0.25
+_ROWS_AT_ONCE = 1_024
 
 
 class _Logistic(NamedTuple):
@@ -75,18 +75,11 @@ def score_documents(
         examples = scratch.store(_labelled_sample(rows, labels, targets, max_labelled, scratch))
         views = scratch.store(_views(rows, _telling_words(examples.where(~F.col("held_out")), len(targets))))
         known = F.broadcast(examples.drop("words"))
-        labelled = views.join(known, ["identity", "metadata_key"]).dropDuplicates(["lot"]).toArrow().sort_by("lot")
+        labelled = views.join(known, ["identity", "metadata_key"]).dropDuplicates(["lot"])
         unlabelled = views.join(known, "identity", "left_anti")
 
-        lessons, held_out = {}, {}
-        for number, target in enumerate(targets):
-            table = labelled.append_column("truth", pc.list_element(labelled["truths"], number))
-            table = table.filter(pc.is_valid(table["truth"]))
-            seen, unseen = table.filter(pc.invert(table["held_out"])), table.filter(table["held_out"])
-            if len(table):
-                seen, held_out[target] = (seen, unseen) if len(seen) and len(unseen) else (table, table)
-                lessons |= {(target, view): [_lesson(seen, view, 1.0)] for view in _PUPIL_OF}
-        quota = min(examples_per_exchange, len(labelled) // 4)
+        lessons, held_out = _split_labelled(labelled, targets)
+        quota = min(examples_per_exchange, examples.count() // 4)
         models = {key: _fit_lessons(lesson) for key, lesson in lessons.items()}
         for exchange in range(exchanges if models and quota else 0):
             for key, lesson in _pseudo_labels(unlabelled, models, min_confidence, quota, exchange):
@@ -94,8 +87,8 @@ def score_documents(
             models = {key: _fit_lessons(lesson) for key, lesson in lessons.items()}
 
         classifiers = {
-            target: _calibrate({view: models[target, view] for view in _PUPIL_OF}, table)
-            for target, table in held_out.items()
+            target: _calibrate({view: models[target, view] for view in _PUPIL_OF}, *unseen)
+            for target, unseen in held_out.items()
         }
         return materialize(_scores(views, targets, classifiers), "scores")
 
@@ -178,11 +171,32 @@ def _views(rows: DataFrame, words: list[int]) -> DataFrame:
     return rows.mapInArrow(describe, f"{IDENTITY}, metadata_key long, content binary, metadata binary")
 
 
+_Views = dict[str, np.ndarray]
+# The features, truths and weights of some examples.
 _Lesson = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _lesson(examples: pa.Table, view: str, weight: float) -> _Lesson:
-    return unpack_rows(examples[view]), examples["truth"].to_numpy(), np.full(len(examples), weight)
+def _split_labelled(
+    labelled: DataFrame, targets: Sequence[str]
+) -> tuple[dict[tuple[str, str], list[_Lesson]], dict[str, tuple[_Views, np.ndarray]]]:
+    """The first lesson of each target and view, and each target's held-out views and truths."""
+    table, lessons, held_out = labelled.toArrow(), {}, {}
+    if not len(table):
+        return lessons, held_out
+    views, truths = _unpack_views(table), np.array(table["truths"].to_pylist(), float)
+    order, is_held_out = np.argsort(table["lot"]), table["held_out"].to_numpy()
+    for target, truth in zip(targets, truths.T):
+        rows = order[~np.isnan(truth[order])]
+        seen, unseen = rows[~is_held_out[rows]], rows[is_held_out[rows]]
+        if len(rows):
+            seen, unseen = (seen, unseen) if len(seen) and len(unseen) else (rows, rows)
+            lessons |= {(target, view): [(views[view][seen], truth[seen], np.ones(len(seen)))] for view in views}
+            held_out[target] = {view: views[view][unseen] for view in views}, truth[unseen]
+    return lessons, held_out
+
+
+def _unpack_views(rows: pa.Table | pa.RecordBatch) -> _Views:
+    return {view: unpack_rows(rows[view]) for view in _PUPIL_OF}
 
 
 def _fit_lessons(lessons: list[_Lesson]) -> _Logistic:
@@ -191,10 +205,11 @@ def _fit_lessons(lessons: list[_Lesson]) -> _Logistic:
 
 def _fit(features: np.ndarray, truths: np.ndarray, weights: np.ndarray, ridge: float = 0.1) -> _Logistic:
     """Ridge logistic regression by damped Newton steps. Features other than flags are standardized."""
-    features = features.astype(float)
-    centre, spread = features.mean(axis=0), features.std(axis=0)
-    scale = np.where(((features == 0) | (features == 1)).all(axis=0), 1.0, np.maximum(spread, 0.01))
-    design = np.column_stack([(features - centre) / scale, np.ones(len(features))])
+    centre = features.mean(axis=0, dtype=float)
+    scale = np.array([1.0 if np.isin(column, (0, 1)).all() else max(column.std(), 0.01) for column in features.T])
+    design = np.ones((len(features), len(centre) + 1))
+    np.subtract(features, centre, out=design[:, :-1])
+    design[:, :-1] /= scale
 
     def loss(coefficients: np.ndarray) -> float:
         log_odds = design @ coefficients
@@ -204,8 +219,11 @@ def _fit(features: np.ndarray, truths: np.ndarray, weights: np.ndarray, ridge: f
     for _ in range(30):
         chances = _Logistic(coefficients, 0.0).chance(design)
         gradient = design.T @ (weights * (chances - truths)) + ridge * coefficients
-        weighted = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(weighted.T @ weighted + ridge * np.eye(len(coefficients)), gradient)
+        spread, hessian = np.sqrt(weights * chances * (1 - chances))[:, None], ridge * np.eye(len(coefficients))
+        for start in range(0, len(design), _ROWS_AT_ONCE):
+            weighted = design[start : start + _ROWS_AT_ONCE] * spread[start : start + _ROWS_AT_ONCE]
+            hessian += weighted.T @ weighted
+        step = np.linalg.solve(hessian, gradient)
         if step @ gradient < 1e-3:
             break
         current = loss(coefficients)
@@ -227,7 +245,7 @@ def _pseudo_labels(
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            features = {view: unpack_rows(batch[view]) for view in _PUPIL_OF}
+            features = _unpack_views(batch)
             chances = {(target, view): model.chance(features[view]) for (target, view), model in models.items()}
             for number, (target, view) in enumerate(teachers):
                 guess = chances[target, view].round()
@@ -246,26 +264,26 @@ def _pseudo_labels(
     table = pool.where(F.col("lot") < max(rates)).mapInArrow(label, schema).where(F.array_contains(drawn, True))
     table = table.distinct().toArrow().sort_by([("lot", "ascending"), ("metadata", "ascending")])
     for (target, view), name in zip(teachers, names):
-        taught = table.filter(pc.is_valid(table[name]))[:quota].rename_columns({name: "truth"})
+        pupil, taught = _PUPIL_OF[view], table.filter(table[name].is_valid())[:quota]
         if len(taught):
-            yield (target, _PUPIL_OF[view]), _lesson(taught, _PUPIL_OF[view], _PSEUDO_LABEL_WEIGHT)
+            weights = np.full(len(taught), _PSEUDO_LABEL_WEIGHT)
+            yield (target, pupil), (unpack_rows(taught[pupil]), taught[name].to_numpy(), weights)
 
 
-def _calibrate(models: dict[str, _Logistic], held_out: pa.Table) -> _Classifier:
+def _calibrate(models: dict[str, _Logistic], held_out: _Views, truths: np.ndarray) -> _Classifier:
     """Platt's scaling of each view, then a logistic model over both."""
-    truths = held_out["truth"].to_numpy()
     ones, zeros, weights = truths.sum(), (1 - truths).sum(), np.ones(len(truths))
     softened = truths * (ones + 1) / (ones + 2) + (1 - truths) / (zeros + 2)
     views = {}
     for view, model in models.items():
-        (slope,), shift = _fit(model.log_odds(unpack_rows(held_out[view]))[:, None], truths, weights)
+        (slope,), shift = _fit(model.log_odds(held_out[view])[:, None], truths, weights)
         views[view] = _Logistic(slope * model.weights, slope * model.bias + shift)
     return _Classifier(views, _fit(_opinions(views, held_out), softened, weights))
 
 
-def _opinions(views: dict[str, _Logistic], rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _opinions(views: dict[str, _Logistic], features: _Views) -> np.ndarray:
     """Each view's log-odds, bounded so that neither can overrule the other by extrapolating."""
-    return np.column_stack([model.log_odds(unpack_rows(rows[view])) for view, model in views.items()]).clip(-4, 4)
+    return np.column_stack([model.log_odds(features[view]) for view, model in views.items()]).clip(-4, 4)
 
 
 def _scores(views: DataFrame, targets: Sequence[str], classifiers: dict[str, _Classifier]) -> DataFrame:
@@ -273,12 +291,12 @@ def _scores(views: DataFrame, targets: Sequence[str], classifiers: dict[str, _Cl
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            columns = {name: batch[name] for name in ("identity", "metadata_key")}
+            columns, features = {name: batch[name] for name in ("identity", "metadata_key")}, _unpack_views(batch)
             for target in targets:
                 chances = np.full((len(names[target]), len(batch)), 0.5)
                 if classifier := classifiers.get(target):
-                    chances[0] = classifier.combined.chance(_opinions(classifier.views, batch))
-                    chances[1:] = [model.chance(unpack_rows(batch[view])) for view, model in classifier.views.items()]
+                    chances[0] = classifier.combined.chance(_opinions(classifier.views, features))
+                    chances[1:] = [model.chance(features[view]) for view, model in classifier.views.items()]
                 columns.update(zip(names[target], chances))
             yield pa.record_batch(columns)
 

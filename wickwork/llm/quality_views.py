@@ -71,4 +71,7 @@ def pack_rows(matrix: np.ndarray) -> pa.Array:
 
 def unpack_rows(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The matrix behind one or more values of :func:`pack_rows`."""
-    return np.frombuffer(b"".join(values.to_pylist()), np.float32).reshape(len(values), -1)
+    rows = values.cast(pa.binary(values[0].as_buffer().size))
+    rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+    width = rows.type.byte_width
+    return np.frombuffer(rows.buffers()[1].slice(rows.offset * width, len(rows) * width), "f4").reshape(len(rows), -1)
