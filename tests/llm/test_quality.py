@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.comparing import rows
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, WORDS, documents, prose, with_clashing_columns
 from wickwork.llm.quality import drop_rejected, judge_quality, score_documents
 from wickwork.llm.tables import SCHEMAS, read_corpus_table
 from wickwork.session import local_table
@@ -47,6 +47,27 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_lake):
     assert sum(good == (score >= 0.5) for good, score in judged) >= 0.96 * len(judged) > 0
 
 
+def test_forms_of_an_insult_that_no_label_shows_are_caught_by_their_stem(spark):
+    chance, values = random.Random(9), []
+    for doc_id in range(600):
+        endings = chance.sample(WORDS, 2) if doc_id % 6 == 0 else []
+        values.append((doc_id, " ".join([prose(chance, 150), *(RUDE_WORDS[0] + ending for ending in endings)])))
+    # One word of that stem does not make a long text abusive.
+    values.append((601, f"{prose(chance, 8_000)} {RUDE_WORDS[0]}ville"))
+    labels = local_table(spark, "doc_id long, toxic int", [(n, int(n % 6 == 0)) for n in range(120)])
+
+    scores = score_documents(documents(spark, values), labels, ["toxic"])
+    assert rows(scores.where("toxic_score > 0.5"), "doc_id") == [(n,) for n in range(0, 600, 6)]
+
+
+@pytest.mark.parametrize("count", [1, 2, 5])
+def test_a_few_labels_that_are_all_good_reject_nothing(spark, count):
+    chance = random.Random(10)
+    docs = documents(spark, [(n, prose(chance, 100)) for n in range(40)])
+    verdicts = judge_quality(docs, local_table(spark, SCHEMAS["labels"], [(n, 1, 0) for n in range(count)]))
+    assert rows(verdicts, "keep") == [(True,)] * 40
+
+
 def test_the_metadata_teach_the_content_model_a_sign_of_junk_that_no_label_shows(spark):
     chance = random.Random(8)
     kinds = [(0, "", "press", 300), (80, "", "farm", 100), (0, "", "press", 300), (28, "!" * 20, "farm", 250)]

@@ -2,13 +2,13 @@
 
 One logistic model reads a document's content and another its metadata. In each exchange both score
 all unlabelled documents, and each hands some that it is sure about to the other as examples. At the
-end, labelled documents that neither has seen calibrate the two and weigh them against each other.
+end, cross-validation on the labelled documents calibrates the two and weighs them against each
+other, so no label is withheld from the final models.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,27 +18,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.documents import IDENTITY, attach, identity, unpack
-from wickwork.llm.quality_views import METADATA_COLUMNS, content_view, metadata_view, pack_rows, unpack_rows
-from wickwork.llm.words import distinct, plain_words, shingle_sets, small_batches, to_lists
+from wickwork.llm.quality_views import METADATA_COLUMNS, content_view, metadata_view, pack_rows, term_bags, unpack_rows
+from wickwork.llm.words import plain_words, shingle_sets, small_batches, to_lists
 from wickwork.session import Scratch, materialize
 
 _PUPIL_OF = {"content": "metadata", "metadata": "content"}
-_HELD_OUT_EVERY = 4
-_VOCABULARY_SIZE = 192
-_MIN_WORD_EVIDENCE = 12.0
+_FOLDS = 4
+_VOCABULARY_SIZE = 256
+_MIN_TERM_EVIDENCE = 12.0
 _PSEUDO_LABEL_WEIGHT = 0.25
 _ROWS_AT_ONCE = 1_024
 
 
 class _Logistic(NamedTuple):
+    """Features are held to the range of the examples, so that no chance weight decides about an outsize text."""
+
     weights: np.ndarray
     bias: float
+    lowest: np.ndarray
+    highest: np.ndarray
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights + self.bias
+        return features.clip(self.lowest, self.highest) @ self.weights + self.bias
 
     def chance(self, features: np.ndarray) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh(self.log_odds(features) / 2)
+        return _sigmoid(self.log_odds(features))
 
 
 class _Classifier(NamedTuple):
@@ -73,12 +77,12 @@ def score_documents(
     rows = docs.select(identity(), _metadata_key(), F.make_valid_utf8("text").alias("text"), *METADATA_COLUMNS)
     with Scratch(docs.sparkSession, "co-training") as scratch:
         examples = scratch.store(_labelled_sample(rows, labels, targets, max_labelled, scratch))
-        views = scratch.store(_views(rows, _telling_words(examples.where(~F.col("held_out")), len(targets))))
-        known = F.broadcast(examples.drop("words"))
+        views = scratch.store(_views(rows, _telling_terms(examples, len(targets))))
+        known = F.broadcast(examples.drop("terms"))
         labelled = views.join(known, ["identity", "metadata_key"]).dropDuplicates(["lot"])
         unlabelled = views.join(known, "identity", "left_anti")
 
-        lessons, held_out = _split_labelled(labelled, targets)
+        lessons = _first_lessons(labelled, targets)
         quota = min(examples_per_exchange, examples.count() // 4)
         models = {key: _fit_lessons(lesson) for key, lesson in lessons.items()}
         for exchange in range(exchanges if models and quota else 0):
@@ -86,10 +90,7 @@ def score_documents(
                 lessons[key].append(lesson)
             models = {key: _fit_lessons(lesson) for key, lesson in lessons.items()}
 
-        classifiers = {
-            target: _calibrate({view: models[target, view] for view in _PUPIL_OF}, *unseen)
-            for target, unseen in held_out.items()
-        }
+        classifiers = {target: _calibrate(target, models, lessons) for target in {target for target, _ in models}}
         return materialize(_scores(views, targets, classifiers), "scores")
 
 
@@ -112,36 +113,34 @@ def _metadata_key() -> Column:
 def _labelled_sample(
     rows: DataFrame, labels: DataFrame, targets: Sequence[str], max_labelled: int, scratch: Scratch
 ) -> DataFrame:
-    """At most ``max_labelled`` documents with their ``truths``, their distinct ``words`` and a unique ``lot``."""
+    """At most ``max_labelled`` documents with their ``truths``, their ``terms`` and a unique ``lot``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = plain_words(batch["text"])
-            bags = [distinct(words.hashes[start:end].view(np.int64)) for start, end in pairwise(words.bounds)]
             extremes = [runs[[0, -1]] if len(runs) else np.zeros(2, np.int64) for runs in shingle_sets(words, 5)]
-            batch = batch.drop_columns("text").append_column("words", to_lists(bags))
+            batch = batch.drop_columns("text").append_column("terms", to_lists(term_bags(words)))
             yield batch.append_column("extremes", to_lists(extremes))
 
     truths = F.array(*(F.avg(F.when(F.col(name).isin(0, 1), F.col(name).cast("double"))) for name in targets))
     sample = labels.groupBy("doc_id").agg(truths.alias("truths")).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     texts = rows.withColumn("doc_id", F.col("identity.doc_id")).join(F.broadcast(sample), "doc_id")
-    schema = f"{IDENTITY}, metadata_key long, truths array<double>, words array<long>, extremes array<long>"
+    schema = f"{IDENTITY}, metadata_key long, truths array<double>, terms array<long>, extremes array<long>"
     examples = texts.select("identity", "metadata_key", "truths", "text").mapInArrow(read, schema)
     examples = scratch.store(examples.withColumn("lot", F.xxhash64("identity", "metadata_key")))
 
     # Near copies mostly share their least or their greatest shingle. A large group of them would
-    # make all its words look telling, and would leak into the held-out part.
+    # make all its words look telling, and would leak from fold to fold.
     chosen = examples.select("lot", "extremes")
     for side in (0, 1):
         place = F.row_number().over(Window.partitionBy(F.col("extremes")[side]).orderBy("lot"))
         chosen = chosen.withColumn("place", place).where(F.col("place") == 1)
     examples = examples.join(F.broadcast(chosen.select("lot").orderBy("lot").limit(max_labelled)), "lot")
-    held_out = F.pmod("lot", F.lit(_HELD_OUT_EVERY)) == 0
-    return examples.dropDuplicates(["lot"]).drop("extremes").withColumn("held_out", held_out)
+    return examples.dropDuplicates(["lot"]).drop("extremes")
 
 
-def _telling_words(examples: DataFrame, target_count: int) -> list[int]:
-    """The words whose presence says most about any target, by the likelihood-ratio test."""
+def _telling_terms(examples: DataFrame, target_count: int) -> list[int]:
+    """The words and stems whose presence says most about any target, by the likelihood-ratio test."""
 
     def log_likelihood(ones: Column, rows: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / rows)).otherwise(0.0) for part in (ones, rows - ones))
@@ -154,15 +153,15 @@ def _telling_words(examples: DataFrame, target_count: int) -> list[int]:
         all_ones, all_rows = F.lit(totals.ones[number] or 0.0), F.lit(totals.rows[number])
         apart = log_likelihood(ones, rows) + log_likelihood(all_ones - ones, all_rows - rows)
         evidence.append(2 * (apart - log_likelihood(all_ones, all_rows)))
-    words = examples.select("truths", F.explode("words").alias("word")).groupBy("word").agg(*sums)
-    words = words.select("word", F.array_max(F.array(*evidence)).alias("evidence"))
-    best = words.where(F.col("evidence") >= _MIN_WORD_EVIDENCE).orderBy(F.desc("evidence"), "word")
-    return [row.word for row in best.take(_VOCABULARY_SIZE)]
+    terms = examples.select("truths", F.explode("terms").alias("term")).groupBy("term").agg(*sums)
+    terms = terms.select("term", F.array_max(F.array(*evidence)).alias("evidence"))
+    best = terms.where(F.col("evidence") >= _MIN_TERM_EVIDENCE).orderBy(F.desc("evidence"), "term")
+    return [row.term for row in best.take(_VOCABULARY_SIZE)]
 
 
-def _views(rows: DataFrame, words: list[int]) -> DataFrame:
+def _views(rows: DataFrame, terms: list[int]) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(words, dtype=np.int64)
+        vocabulary = pd.Index(terms, dtype=np.int64)
         for batch in small_batches(batches):
             keys = batch.select(["identity", "metadata_key"])
             keys = keys.append_column("content", pack_rows(content_view(batch["text"], vocabulary)))
@@ -176,37 +175,35 @@ _Views = dict[str, np.ndarray]
 _Lesson = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _split_labelled(
-    labelled: DataFrame, targets: Sequence[str]
-) -> tuple[dict[tuple[str, str], list[_Lesson]], dict[str, tuple[_Views, np.ndarray]]]:
-    """The first lesson of each target and view, and each target's held-out views and truths."""
-    table, lessons, held_out = labelled.toArrow(), {}, {}
+def _first_lessons(labelled: DataFrame, targets: Sequence[str]) -> dict[tuple[str, str], list[_Lesson]]:
+    """For each target and view, one lesson of all labelled examples in the order of their lots."""
+    table, lessons = labelled.toArrow().sort_by("lot"), {}
     if not len(table):
-        return lessons, held_out
+        return lessons
     views, truths = _unpack_views(table), np.array(table["truths"].to_pylist(), float)
-    order, is_held_out = np.argsort(table["lot"]), table["held_out"].to_numpy()
     for target, truth in zip(targets, truths.T):
-        rows = order[~np.isnan(truth[order])]
-        seen, unseen = rows[~is_held_out[rows]], rows[is_held_out[rows]]
+        rows = np.flatnonzero(~np.isnan(truth))
         if len(rows):
-            seen, unseen = (seen, unseen) if len(seen) and len(unseen) else (rows, rows)
-            lessons |= {(target, view): [(views[view][seen], truth[seen], np.ones(len(seen)))] for view in views}
-            held_out[target] = {view: views[view][unseen] for view in views}, truth[unseen]
-    return lessons, held_out
+            lessons |= {(target, view): [(views[view][rows], truth[rows], np.ones(len(rows)))] for view in views}
+    return lessons
 
 
 def _unpack_views(rows: pa.Table | pa.RecordBatch) -> _Views:
     return {view: unpack_rows(rows[view]) for view in _PUPIL_OF}
 
 
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def _fit_lessons(lessons: list[_Lesson]) -> _Logistic:
     return _fit(*map(np.concatenate, zip(*lessons)))
 
 
 def _fit(features: np.ndarray, truths: np.ndarray, weights: np.ndarray, ridge: float = 0.1) -> _Logistic:
-    """Ridge logistic regression by damped Newton steps. Features other than flags are standardized."""
+    """Ridge logistic regression by damped Newton steps. Features are standardized unless they peak at 1, like flags."""
     centre = features.mean(axis=0, dtype=float)
-    scale = np.array([1.0 if np.isin(column, (0, 1)).all() else max(column.std(), 0.01) for column in features.T])
+    scale = np.array([1.0 if column.max() == 1 else max(column.std(), 0.01) for column in features.T])
     design = np.ones((len(features), len(centre) + 1))
     np.subtract(features, centre, out=design[:, :-1])
     design[:, :-1] /= scale
@@ -217,7 +214,7 @@ def _fit(features: np.ndarray, truths: np.ndarray, weights: np.ndarray, ridge: f
 
     coefficients = np.zeros(design.shape[1])
     for _ in range(30):
-        chances = _Logistic(coefficients, 0.0).chance(design)
+        chances = _sigmoid(design @ coefficients)
         gradient = design.T @ (weights * (chances - truths)) + ridge * coefficients
         spread, hessian = np.sqrt(weights * chances * (1 - chances))[:, None], ridge * np.eye(len(coefficients))
         for start in range(0, len(design), _ROWS_AT_ONCE):
@@ -231,7 +228,7 @@ def _fit(features: np.ndarray, truths: np.ndarray, weights: np.ndarray, ridge: f
             step /= 2
         coefficients -= step
     slopes = coefficients[:-1] / scale
-    return _Logistic(slopes, coefficients[-1] - slopes @ centre)
+    return _Logistic(slopes, coefficients[-1] - slopes @ centre, features.min(axis=0), features.max(axis=0))
 
 
 def _pseudo_labels(
@@ -270,20 +267,36 @@ def _pseudo_labels(
             yield (target, pupil), (unpack_rows(taught[pupil]), taught[name].to_numpy(), weights)
 
 
-def _calibrate(models: dict[str, _Logistic], held_out: _Views, truths: np.ndarray) -> _Classifier:
-    """Platt's scaling of each view, then a logistic model over both."""
-    ones, zeros, weights = truths.sum(), (1 - truths).sum(), np.ones(len(truths))
+def _out_of_fold(lessons: list[_Lesson]) -> np.ndarray:
+    """The log-odds of each labelled example by a model that was fitted without its fold."""
+    labelled, *taught = lessons
+    features = labelled[0]
+    folds, log_odds = np.arange(len(features)) % _FOLDS, np.zeros(len(features))
+    for fold in np.unique(folds) if len(features) > 1 else []:
+        others = tuple(part[folds != fold] for part in labelled)
+        log_odds[folds == fold] = _fit_lessons([others, *taught]).log_odds(features[folds == fold])
+    return log_odds
+
+
+def _calibrate(
+    target: str, models: dict[tuple[str, str], _Logistic], lessons: dict[tuple[str, str], list[_Lesson]]
+) -> _Classifier:
+    """Platt's scaling of each view on out-of-fold scores, then a logistic model over both."""
+    views, unseen = {}, []
+    for view in _PUPIL_OF:
+        model, (_, truths, weights) = models[target, view], lessons[target, view][0]
+        log_odds = _out_of_fold(lessons[target, view])
+        (slope,), shift, *_ = _fit(log_odds[:, None], truths, weights)
+        views[view] = model._replace(weights=slope * model.weights, bias=slope * model.bias + shift)
+        unseen.append(slope * log_odds + shift)
+    ones, zeros = truths.sum(), (1 - truths).sum()
     softened = truths * (ones + 1) / (ones + 2) + (1 - truths) / (zeros + 2)
-    views = {}
-    for view, model in models.items():
-        (slope,), shift = _fit(model.log_odds(held_out[view])[:, None], truths, weights)
-        views[view] = _Logistic(slope * model.weights, slope * model.bias + shift)
-    return _Classifier(views, _fit(_opinions(views, held_out), softened, weights))
+    return _Classifier(views, _fit(_opinions(unseen), softened, weights))
 
 
-def _opinions(views: dict[str, _Logistic], features: _Views) -> np.ndarray:
-    """Each view's log-odds, bounded so that neither can overrule the other by extrapolating."""
-    return np.column_stack([model.log_odds(features[view]) for view, model in views.items()]).clip(-4, 4)
+def _opinions(log_odds: list[np.ndarray]) -> np.ndarray:
+    """The views' log-odds, bounded so that neither can overrule the other by extrapolating."""
+    return np.column_stack(log_odds).clip(-4, 4)
 
 
 def _scores(views: DataFrame, targets: Sequence[str], classifiers: dict[str, _Classifier]) -> DataFrame:
@@ -295,7 +308,8 @@ def _scores(views: DataFrame, targets: Sequence[str], classifiers: dict[str, _Cl
             for target in targets:
                 chances = np.full((len(names[target]), len(batch)), 0.5)
                 if classifier := classifiers.get(target):
-                    chances[0] = classifier.combined.chance(_opinions(classifier.views, features))
+                    log_odds = [model.log_odds(features[view]) for view, model in classifier.views.items()]
+                    chances[0] = classifier.combined.chance(_opinions(log_odds))
                     chances[1:] = [model.chance(features[view]) for view, model in classifier.views.items()]
                 columns.update(zip(names[target], chances))
             yield pa.record_batch(columns)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from wickwork.llm.words import as_bytes, distinct, plain_words
+from wickwork.llm.words import Words, as_bytes, distinct, plain_words
 
 METADATA_COLUMNS = ("source", "lang", "n_chars")
 
@@ -27,26 +27,46 @@ _BYTE_CLASSES = (
 _CLASS_OF_BYTE = np.array([[fits(bytes([value])) for fits in _BYTE_CLASSES] for value in range(256)], float)
 # Added to the denominator of every share, so that a tiny text does not look extreme.
 _SMOOTHING_BYTES, _SMOOTHING_WORDS = 24, 4
+# A stem pools the evidence of forms that are each too rare to be learned. Any long text has most
+# stems somewhere, so one counts in full only if it begins at least one in this many words.
+_STEM_SIZES, _WORDS_PER_STEM = (4, 5, 6, 7), 200
+
+
+def term_bags(words: Words) -> list[np.ndarray]:
+    """Each text's terms as hashes: its distinct words, and the stems that count in full."""
+    bags = [[distinct(words.hashes[start:end])] for start, end in pairwise(words.bounds)]
+    for stems in map(words.stems, _STEM_SIZES):
+        for bag, word_count, (start, end) in zip(bags, np.diff(words.bounds), pairwise(stems.bounds)):
+            hashes, counts = np.unique(stems.hashes[start:end], return_counts=True)
+            bag.append(hashes[counts * _WORDS_PER_STEM >= word_count])
+    return [np.concatenate(bag).view(np.int64) for bag in bags]
 
 
 def content_view(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
-    """A row per text: shares of kinds of characters and words, then which words of ``vocabulary`` it has."""
+    """A row per text: shares of kinds of characters and words, then from 0 to 1 each term of ``vocabulary``."""
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in as_bytes(texts)])
     characters = byte_counts @ _CLASS_OF_BYTE / (byte_counts.sum(axis=1, keepdims=True) + _SMOOTHING_BYTES)
 
-    hashes, lengths, bounds = plain_words(texts)
+    words = plain_words(texts)
+    hashes, lengths, bounds, _ = words
     counts = np.diff(bounds)
     owner = np.repeat(np.arange(len(texts)), counts)
     stutters = owner[1:][(hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])]
     short, long = owner[lengths <= 3], owner[lengths > 12]
     kinds = [np.bincount(owners, minlength=len(texts)) for owners in (stutters, short, long)]
     repeats = counts - [len(distinct(hashes[start:end])) for start, end in pairwise(bounds)]
-    words = np.column_stack([*kinds, repeats]) / (counts[:, None] + _SMOOTHING_WORDS)
+    shares = np.column_stack([*kinds, repeats]) / (counts[:, None] + _SMOOTHING_WORDS)
+
+    stems = sum(_term_counts(words.stems(size), vocabulary) for size in _STEM_SIZES)
+    terms = _term_counts(words, vocabulary) + stems * _WORDS_PER_STEM / np.maximum(counts[:, None], 1)
+    return np.hstack([characters, shares, terms.clip(max=1)])
+
 
-    terms = vocabulary.get_indexer(hashes.view(np.int64))
-    present = np.zeros((len(texts), len(vocabulary)))
-    present[owner[terms >= 0], terms[terms >= 0]] = 1
-    return np.hstack([characters, words, present])
+def _term_counts(words: Words, vocabulary: pd.Index) -> np.ndarray:
+    terms = vocabulary.get_indexer(words.hashes.view(np.int64))
+    found, counts = np.flatnonzero(terms >= 0), np.zeros((len(words.bounds) - 1, len(vocabulary)), np.float32)
+    np.add.at(counts, (np.searchsorted(words.bounds, found, "right") - 1, terms[found]), 1)
+    return counts
 
 
 def metadata_view(batch: pa.RecordBatch) -> np.ndarray:

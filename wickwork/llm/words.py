@@ -23,11 +23,21 @@ _LONG_WORD_BYTES = 32
 
 
 class Words(NamedTuple):
-    """The words of several texts, end to end. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of several texts, end to end. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``.
+
+    ``heads`` holds the first eight bytes of each word as a number.
+    """
 
     hashes: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
+    heads: np.ndarray
+
+    def stems(self, size: int) -> Words:
+        """The first ``size`` bytes, at most eight, of each longer word. Their hashes are unrelated to any word's."""
+        longer = np.flatnonzero(self.lengths > size)
+        heads = self.heads[longer] & _LOW_BYTES[size]
+        return Words(scramble(heads), np.full(len(longer), size), np.searchsorted(longer, self.bounds), heads)
 
 
 def small_batches(
@@ -68,15 +78,15 @@ def split_words(texts: Sequence[bytes], alphabet: bytes = NON_SPACE) -> Words:
     bounds = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)]))
 
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    hashes = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-    hashes = scramble(hashes + lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    heads = eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = scramble(heads + lengths.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     for done in range(8, _LONG_WORD_BYTES, 8):
         longer = np.flatnonzero(lengths > done)
         more = eight_bytes_at[starts[longer] + done] & _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
         hashes[longer] = scramble(hashes[longer] ^ more)
     for word in np.flatnonzero(lengths > _LONG_WORD_BYTES):
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return Words(hashes, lengths, bounds)
+    return Words(hashes, lengths, bounds, heads)
 
 
 def plain_words(texts: pa.Array) -> Words:
