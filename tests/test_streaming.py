@@ -175,3 +175,11 @@ def test_ingested_and_compacted_days_are_never_mixed(spark, tmp_path):
     compact_trades(compacted, frame(spark, "agg_trades", [trade(1, NOON)]))
     with pytest.raises(StreamingQueryException, match="compacted days"):
         ingest.start_trade_ingest(lines, compacted.root).awaitTermination()
+
+
+def test_a_symbol_too_long_for_a_folder_is_quarantined_and_stops_no_other(spark, tmp_path):
+    line, root = {"file_date": day_of(NOON), "csv_line": trade_line(1, NOON)}, str(tmp_path / "in")
+    batch = raw_table("trade_lines", [line | {"symbol": symbol} for symbol in ("AAAUSDT", "L" * 250)])
+    ingest.start_trade_ingest(deliver(spark, tmp_path, "trade_lines", [batch]), root).awaitTermination()
+    assert rows(ingest.read_ingested_trades(spark, root), "symbol") == [("AAAUSDT",)]
+    assert rows(batches.read_quarantine(spark, root), "symbol", "status") == [("L" * 250, "key_too_long")]
