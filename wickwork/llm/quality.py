@@ -182,9 +182,11 @@ def _first_lessons(labelled: DataFrame, targets: Sequence[str]) -> dict[tuple[st
         return lessons
     views, truths = _unpack_views(table), np.array(table["truths"].to_pylist(), float)
     for target, truth in zip(targets, truths.T):
-        rows = np.flatnonzero(~np.isnan(truth))
-        if len(rows):
-            lessons |= {(target, view): [(views[view][rows], truth[rows], np.ones(len(rows)))] for view in views}
+        known = ~np.isnan(truth)
+        # A slice copies nothing, so fully labelled targets share their features.
+        rows = slice(None) if known.all() else known
+        if known.any():
+            lessons |= {(target, view): [(views[view][rows], truth[rows], np.ones(known.sum()))] for view in views}
     return lessons
 
 
@@ -204,18 +206,19 @@ def _fit(features: np.ndarray, truths: np.ndarray, weights: np.ndarray, ridge: f
     """Ridge logistic regression by damped Newton steps. Features are standardized unless they peak at 1, like flags."""
     centre = features.mean(axis=0, dtype=float)
     scale = np.array([1.0 if column.max() == 1 else max(column.std(), 0.01) for column in features.T])
-    design = np.ones((len(features), len(centre) + 1))
+    # Unlike the @ operator, einsum multiplies this with doubles without making a copy in doubles.
+    design = np.ones((len(features), len(centre) + 1), np.float32)
     np.subtract(features, centre, out=design[:, :-1])
     design[:, :-1] /= scale
 
     def loss(coefficients: np.ndarray) -> float:
-        log_odds = design @ coefficients
+        log_odds = np.einsum("ij,j", design, coefficients)
         return weights @ (np.logaddexp(0, log_odds) - truths * log_odds) + ridge / 2 * coefficients @ coefficients
 
     coefficients = np.zeros(design.shape[1])
     for _ in range(30):
-        chances = _sigmoid(design @ coefficients)
-        gradient = design.T @ (weights * (chances - truths)) + ridge * coefficients
+        chances = _sigmoid(np.einsum("ij,j", design, coefficients))
+        gradient = np.einsum("ij,i", design, weights * (chances - truths)) + ridge * coefficients
         spread, hessian = np.sqrt(weights * chances * (1 - chances))[:, None], ridge * np.eye(len(coefficients))
         for start in range(0, len(design), _ROWS_AT_ONCE):
             weighted = design[start : start + _ROWS_AT_ONCE] * spread[start : start + _ROWS_AT_ONCE]
