@@ -42,6 +42,31 @@ def test_planted_items_are_found_and_clean_documents_stay(spark, settings):
     assert kept.columns == docs.columns and kept.count() == docs.count() - len(found) - 1
 
 
+def test_every_exact_copy_is_found_among_thousands_of_short_items_of_which_one_is_hot(spark):
+    chance = random.Random(13)
+    items = [prose(chance, chance.randint(15, 20)) for _ in range(4_000)]
+    planted = [items[0]] * 600 + items[1:601]
+    texts = [f"{prose(chance, n % 80)} {item} {prose(chance, n % 77)}" for n, item in enumerate(planted)]
+    numbers = {tuple(item.split()): n for n, item in enumerate(items)}
+    expected = {
+        (doc_id, numbers[run])
+        for doc_id, words in enumerate(map(str.split, texts))
+        for start in range(len(words))
+        for length in range(15, 21)
+        if (run := tuple(words[start : start + length])) in numbers
+    }
+    leaks = find_leaks(documents(spark, enumerate(texts)), local_table(spark, SCHEMAS["benchmark"], enumerate(items)))
+    found = rows(leaks.where("coverage = 1"), "doc_id", "item_id")
+    assert len(found) == len(planted) and set(found) == expected
+
+
+def test_a_rewording_is_found_however_many_documents_repeat_it(spark):
+    chance, item = random.Random(14), WORDS[2_000:2_020]
+    reworded = " ".join(WORDS[0] if place % 5 == 2 else word for place, word in enumerate(item))
+    docs = documents(spark, [(n, f"{prose(chance, n % 50)} {reworded} {prose(chance, 40)}") for n in range(300)])
+    assert find_leaks(docs, local_table(spark, SCHEMAS["benchmark"], [(1, " ".join(item))])).count() == 300
+
+
 def test_a_scrambled_question_leaks_only_beside_its_answer(spark):
     question = WORDS[2_000:2_024]
     scrambled = " ".join(question[16:] + question[8:16] + question[:8])

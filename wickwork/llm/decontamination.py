@@ -1,8 +1,10 @@
 """Finding benchmark items in a corpus, word for word or reworded, by latent semantic retrieval.
 
 Documents and items are cut into overlapping passages and mapped into one latent space (see
-``latent_space``). Passages with a high cosine are candidates. A candidate is a leak if it has the
-item's rare words, and either much of its word order or its answer.
+``latent_space``). Passages with a high cosine are candidates. So are those that share runs of words
+with an item (see ``word_runs``), since the cosine of even an exact copy falls as the text around it
+and the benchmark grow. A candidate is a leak if it has the item's rare words, and either much of
+its word order or its answer.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from wickwork.llm.latent_space import (
     term_vectors,
     unit_rows,
 )
+from wickwork.llm.word_runs import RunIndex
 from wickwork.llm.words import Words, plain_words, small_batches
 from wickwork.session import Scratch, local_table, materialize
 
@@ -43,7 +46,8 @@ _COSINES_AT_ONCE = 1 << 18
 class LeakSettings:
     """What counts as a leak. The shares are of one passage of an item, which is 32 words or the whole item.
 
-    A candidate reaches ``min_cosine`` in a space of ``rank`` dimensions. The text around it must hold
+    A candidate reaches ``min_cosine`` in a space of ``rank`` dimensions, or has ``min_words`` of the
+    passage in runs of three words, as every word-for-word copy does. The text around it must hold
     ``min_weight`` of the passage's words by IDF. Their longest common subsequence must then cover
     ``min_coverage`` of the passage, or only ``min_answered_coverage`` if the item's answer is nearby,
     and at least ``min_words``; items shorter than that cannot be told from ordinary text.
@@ -67,6 +71,7 @@ class _Index(NamedTuple):
     terms: np.ndarray
     vectors: np.ndarray
     items: list[tuple[int | None, int, np.ndarray]]
+    runs: RunIndex
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -109,6 +114,7 @@ def _search_block(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> D
     vocabulary = context.broadcast(pd.Index(np.union1d(questions.hashes, answers.hashes)))
     questions, answers = _numbered(questions, vocabulary.value), _numbered(answers, vocabulary.value)
     queries = Passages(questions)
+    runs = RunIndex(queries.terms(slice(None)))
     facts = [
         (item_id, len(question), answer if len(answer) else question[-_CLOSING_WORDS:])
         for item_id, question, answer in zip(items["item_id"].to_pylist(), questions, answers)
@@ -128,10 +134,10 @@ def _search_block(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> D
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         texts = docs.select(identity(), F.make_valid_utf8("text").alias("text"))
         coded = scratch.store(texts.mapInArrow(encode, f"{IDENTITY}, terms binary"))
-        idf = inverse_document_frequencies(coded, len(vocabulary.value) + 1)
+        idf = inverse_document_frequencies(coded, len(vocabulary.value) + 1, runs)
         space = term_vectors(coded, queries, idf, settings.rank, settings.seed)
         vectors, passage_facts = unit_rows(queries.sums(space)), [facts[text] for text in queries.text]
-        index = context.broadcast((idf, space, queries.terms(slice(None)), vectors, passage_facts))
+        index = context.broadcast((idf, space, queries.terms(slice(None)), vectors, passage_facts, runs))
         return materialize(coded.mapInArrow(search, _LEAKS).distinct(), "leaks")
 
 
@@ -141,7 +147,7 @@ def _numbered(words: Words, vocabulary: pd.Index) -> list[np.ndarray]:
 
 
 def _candidates(passages: Passages, index: _Index, settings: LeakSettings) -> Iterator[tuple[int, int, float]]:
-    """Each passage and query with a high cosine that really have words in common."""
+    """In order, each passage and query that share runs, or have a high cosine and really words in common."""
     vectors = unit_rows(passages.sums(index.term_vectors))
     weights = index.idf[index.terms]
     # An item shorter than a stride is only a small part of any passage that holds it.
@@ -150,13 +156,17 @@ def _candidates(passages: Passages, index: _Index, settings: LeakSettings) -> It
     for start in range(0, len(vectors), step):
         cosines = vectors[start : start + step] @ index.vectors.T
         hits = np.flatnonzero(cosines >= floors)
+        found = [index.runs.overlaps(passages.terms(slice(start, start + step)), min(settings.min_words, STRIDE))]
         for part in np.array_split(hits, len(hits) // 4096 + 1):
             rows, queries = np.divmod(part, len(floors))
             wanted, shared = index.terms[queries], np.zeros((len(part), PASSAGE_WORDS), bool)
             for term in passages.terms(start + rows).T:
                 shared |= wanted == term[:, None]
             real = (weights[queries] * (shared - settings.min_weight / 2)).sum(axis=1) >= 0
-            yield from zip((start + rows[real]).tolist(), queries[real].tolist(), cosines.flat[part[real]].tolist())
+            found.append(part[real])
+        pairs = np.unique(np.concatenate(found))
+        rows, queries = np.divmod(pairs, len(floors))
+        yield from zip((start + rows).tolist(), queries.tolist(), cosines.flat[pairs].tolist())
 
 
 def _leaks_in(texts: list[np.ndarray], index: _Index, settings: LeakSettings) -> dict[tuple[int, int | None], dict]:

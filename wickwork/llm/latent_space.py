@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.llm.word_runs import RunIndex
 from wickwork.llm.words import small_batches
 
 STRIDE = 16
@@ -81,13 +82,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.sqrt(np.maximum(np.einsum("ij,ij->i", matrix, matrix), 1e-24))[:, None]
 
 
-def inverse_document_frequencies(coded: DataFrame, term_count: int) -> np.ndarray:
-    """The smoothed IDF of every term over all documents. Term 0 weighs nothing."""
+def inverse_document_frequencies(coded: DataFrame, term_count: int, quoted: RunIndex) -> np.ndarray:
+    """The smoothed IDF of every term over all documents. Term 0 weighs nothing.
+
+    Terms inside a ``quoted`` run are not counted, or the copies of a query would make its own words look common.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(term_count, np.int64)
         for batch in small_batches(batches, "terms"):
-            for terms in read_terms(batch):
+            for terms in quoted.blanked(read_terms(batch)):
                 holders[terms] += 1
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
