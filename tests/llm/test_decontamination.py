@@ -35,11 +35,14 @@ def test_planted_items_are_found_and_clean_documents_stay(spark, settings):
     benchmark = local_table(spark, SCHEMAS["benchmark"], [*enumerate(items), (0, items[0]), (900, None), (None, "one")])
 
     leaks = find_leaks(docs, benchmark, settings)
-    found, expected = rows(leaks, "doc_id", "item_id"), {(10 * n + kind, n) for n, kind, _ in planted} | {(610, 61)}
+    one_word = rows(leaks.where("item_id IS NULL"), "doc_id")
+    assert one_word == [(9004,), (9005,), (9007,)]
+    found = rows(leaks.where("item_id IS NOT NULL"), "doc_id", "item_id")
+    expected = {(10 * n + kind, n) for n, kind, _ in planted} | {(610, 61)}
     assert {pair for pair in expected if pair[0] % 10 < 2} <= set(found) <= expected
     assert len(set(found)) == len(found) >= 0.98 * len(expected)
     kept = drop_leaks(docs, leaks)
-    assert kept.columns == docs.columns and kept.count() == docs.count() - len(found) - 1
+    assert kept.columns == docs.columns and kept.count() == docs.count() - len(found) - len(one_word) - 1
 
 
 def test_every_exact_copy_is_found_among_thousands_of_short_items_of_which_one_is_hot(spark):
@@ -67,6 +70,17 @@ def test_a_rewording_is_found_however_many_documents_repeat_it(spark):
     assert find_leaks(docs, local_table(spark, SCHEMAS["benchmark"], [(1, " ".join(item))])).count() == 300
 
 
+def test_short_items_and_those_without_spaces_leak_where_they_stand_whole(spark):
+    # The questions and documents are made up for this test.
+    items = [(1, "Who rules Zorbia?", "Queen Mab"), (2, "哪座山最高，它在哪里？", None), (3, "甲、乙、丙、丁、戊、己", None)]
+    benchmark = local_table(spark, "item_id int, text string, answer string", [*items, (4, "?!", None)])
+    texts = ["Quiz: WHO rules, Zorbia? Queen Mab", "who rules zorbia who rules zorbia", "who really rules Zorbia"]
+    texts += ["who rules", "Zorbia", "请问哪座山最高,它在哪里呢", "哪座山最低，它在哪里？", "有甲、乙、丙、丁、戊、己等", items[2][1], None]
+    leaks = find_leaks(documents(spark, enumerate(texts)).coalesce(1), benchmark)
+    found = rows(leaks, "doc_id", "item_id", "word_offset", "has_answer")
+    assert found == [(0, 1, 1, True), (1, 1, 0, False), (5, 2, 2, True), (7, 3, 1, True), (8, 3, 0, True)]
+
+
 def test_a_scrambled_question_leaks_only_beside_its_answer(spark):
     question = WORDS[2_000:2_024]
     scrambled = " ".join(question[16:] + question[8:16] + question[:8])

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.documents import IDENTITY, attach, identity, unpack
@@ -32,6 +32,7 @@ from wickwork.llm.latent_space import (
     term_vectors,
     unit_rows,
 )
+from wickwork.llm.whole_items import WholeItems, answer_reach, is_unspaced
 from wickwork.llm.word_runs import RunIndex
 from wickwork.llm.words import Words, plain_words, small_batches
 from wickwork.session import Scratch, local_table, materialize
@@ -50,7 +51,7 @@ class LeakSettings:
     passage in runs of three words, as every word-for-word copy does. The text around it must hold
     ``min_weight`` of the passage's words by IDF. Their longest common subsequence must then cover
     ``min_coverage`` of the passage, or only ``min_answered_coverage`` if the item's answer is nearby,
-    and at least ``min_words``; items shorter than that cannot be told from ordinary text.
+    and at least ``min_words``. An item shorter than that leaks only where it stands whole.
     """
 
     rank: int = 128
@@ -81,6 +82,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     words stand in for it. Case and punctuation are ignored. The benchmark is broadcast in blocks of
     about ``block_bytes``, and each block is searched for in all whole documents.
 
+    Items under ``min_words``, even of one word, and items in a script without spaces are matched
+    exactly as a whole. Such a match has no ``cosine``, and its ``word_offset`` counts each character
+    of those scripts as a word.
+
     Null or empty texts and items match nothing, and none is too long. Null ids are reported as they
     are, and repeated rows once. Of equally good matches the first counts. An empty corpus or
     benchmark gives no rows, and other columns are ignored.
@@ -93,14 +98,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     )
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")))).first()[0] or 0
     blocks = math.ceil(size / settings.block_bytes)
-    found = [local_table(docs.sparkSession, _LEAKS)]
+    found, whole = [local_table(docs.sparkSession, _LEAKS)], []
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
         table = table.sort_by([(name, "ascending") for name in table.column_names])
-        table = table.filter(np.diff(plain_words(table["text"]).bounds) >= settings.min_words)
-        if len(table):
-            found.append(_search_block(docs, table, settings))
-    return reduce(DataFrame.union, found).select("identity.doc_id", "*")
+        counts = np.diff(plain_words(table["text"]).bounds)
+        long = counts >= settings.min_words
+        exact = (~long & (counts > 0)) | is_unspaced(table["text"])
+        if long.any():
+            found.append(_search_block(docs, table.filter(long), settings))
+        if exact.any():
+            whole.append(_search_whole(docs, table.filter(exact)))
+    leaks = reduce(DataFrame.union, found + whole)
+    if whole:
+        best = Window.partitionBy("identity", "item_id").orderBy(F.desc("coverage"), "word_offset", F.desc("cosine"))
+        leaks = leaks.withColumn("place", F.row_number().over(best)).where(F.col("place") == 1).drop("place")
+    return leaks.select("identity.doc_id", "*")
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -128,8 +141,7 @@ def _search_block(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> D
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "terms"):
             if leaks := _leaks_in(read_terms(batch), _Index(*index.value), settings):
-                rows = pa.RecordBatch.from_pylist(list(leaks.values()), pa.schema(_LEAK_FIELDS))
-                yield rows.add_column(0, "identity", batch["identity"].take([text for text, _ in leaks]))
+                yield _leak_rows(batch, leaks)
 
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         texts = docs.select(identity(), F.make_valid_utf8("text").alias("text"))
@@ -141,6 +153,27 @@ def _search_block(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> D
         return materialize(coded.mapInArrow(search, _LEAKS).distinct(), "leaks")
 
 
+def _search_whole(docs: DataFrame, items: pa.Table) -> DataFrame:
+    index = docs.sparkSession.sparkContext.broadcast((WholeItems(items), items["item_id"].to_pylist()))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, ids = index.value
+        for batch in small_batches(batches):
+            leaks = {}
+            for text, item, start, has_answer in wanted.copies(batch["text"]):
+                leaks.setdefault((text, ids[item]), dict(zip(_LEAK_FIELDS, (ids[item], start, None, 1.0, has_answer))))
+            if leaks:
+                yield _leak_rows(batch, leaks)
+
+    texts = docs.select(identity(), F.make_valid_utf8("text").alias("text"))
+    return materialize(texts.mapInArrow(search, _LEAKS).distinct(), "leaks")
+
+
+def _leak_rows(batch: pa.RecordBatch, leaks: dict[tuple[int, int | None], dict]) -> pa.RecordBatch:
+    rows = pa.RecordBatch.from_pylist(list(leaks.values()), pa.schema(_LEAK_FIELDS))
+    return rows.add_column(0, "identity", batch["identity"].take([text for text, _ in leaks]))
+
+
 def _numbered(words: Words, vocabulary: pd.Index) -> list[np.ndarray]:
     terms = (vocabulary.get_indexer(words.hashes) + 1).astype(np.int32)
     return [terms[start:end] for start, end in pairwise(words.bounds)]
@@ -180,7 +213,7 @@ def _leaks_in(texts: list[np.ndarray], index: _Index, settings: LeakSettings) ->
         if index.idf[list({*wanted} & {*around})].sum() < settings.min_weight * index.idf[list({*wanted})].sum():
             continue
         common = longest_common_subsequence(wanted, around)
-        reach = 2 * (item_words + len(answer)) + PASSAGE_WORDS
+        reach = answer_reach(item_words, len(answer))
         has_answer = _contains(texts[text][max(start - reach, 0) : start + reach], answer)
         coverage = common / len(wanted)
         enough = settings.min_answered_coverage if has_answer else settings.min_coverage
