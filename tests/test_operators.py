@@ -22,7 +22,7 @@ from wickwork.operators.candles import minute_prices
 from wickwork.operators.components import component_roots
 from wickwork.operators.crowding import take_census
 from wickwork.operators.medians import exact_median
-from wickwork.operators.neighbours import nearest_neighbours
+from wickwork.operators.neighbours import CELL_SIZE, nearest_neighbours
 from wickwork.operators.shaping import join_summary, prune_to_days, prune_to_keys
 from wickwork.operators.trades import TRADE_COLUMNS, distinct_trades
 from wickwork.queries.shared import read_prices, read_usable_trades
@@ -126,8 +126,8 @@ def test_probing_all_cells_is_exact_with_many_cells_and_a_crowded_one(spark, cou
     assert_allclose([distance for *_, distance in found], nearest.ravel())
 
 
-@pytest.mark.parametrize("count", [20_000, 400_000])
-def test_a_fixed_number_of_cells_holds_the_neighbours_however_many_the_candidates(spark, tmp_path, count):
+@pytest.mark.parametrize(("count", "cell_size"), [(20_000, CELL_SIZE), (400_000, CELL_SIZE), (40_000, 5)])
+def test_the_search_widens_until_its_cells_hold_the_neighbours(spark, tmp_path, count, cell_size):
     generator = np.random.default_rng(7)
     volatility = generator.lognormal(0, 0.5, (count + 100, 1))
     paths = np.cumsum(generator.standard_t(4, (count + 100, 12)), axis=1) * volatility
@@ -136,7 +136,7 @@ def test_a_fixed_number_of_cells_holds_the_neighbours_however_many_the_candidate
     candidates = spark.read.parquet(str(tmp_path / "held.parquet"))
     queries = spark.createDataFrame(pa.table({"query": np.arange(100), "vector": matrix_to_lists(asking)}))
     fifth = [np.partition(np.linalg.norm(held - path, axis=1), 4)[4] for path in asking]
-    found = rows(nearest_neighbours(queries, candidates, "vector", 5), "query", "distance")
+    found = rows(nearest_neighbours(queries, candidates, "vector", 5, cell_size), "query", "distance")
     assert len(found) == 500 and np.mean([distance <= fifth[query] + 1e-12 for query, distance in found]) >= 0.93
 
 

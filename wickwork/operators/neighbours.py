@@ -1,7 +1,8 @@
 """Approximate nearest neighbours that compare a query only with the cells around it.
 
-Every candidate is assigned to a nearby pivot, and a query searches a fixed number of the nearest
-cells. There are more pivots the more candidates there are, so a cell's size stays the same. The
+Every candidate is assigned to a nearby pivot, and a query searches the nearest cells: as many as
+a sample of the queries needs to reach its true neighbours, which are found by brute force.
+There are more pivots the more candidates there are, so a cell's size stays the same. The
 pivots are in turn grouped into districts, so that finding the nearest takes only about the square
 root of their number in comparisons. A crowded cell is split into shards and its visitors into
 batches, so a group stays bounded however many vectors are alike.
@@ -10,7 +11,7 @@ batches, so a group stays bounded however many vectors are alike.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from wickwork.session import checkpoint, local_table
 CELL_SIZE = 500
 SHARD_SIZE = 20_000
 PROBES = 12
+RECALL = 0.95
+_SAMPLED_QUERIES = 400
 # This bounds the broadcast: with twelve dimensions, to 100 MB.
 _MAX_PIVOTS = 1 << 20
 _DISTANCES_AT_ONCE = 2_000_000
@@ -38,11 +41,14 @@ def nearest_neighbours(
     cell_size: int = CELL_SIZE,
     shard_size: int = SHARD_SIZE,
     probes: int = PROBES,
+    recall: float = RECALL,
 ) -> DataFrame:
-    """Each query's ``k`` nearest candidates in ``probes`` cells, with their true ``distance`` and ``place`` from 1.
+    """Each query's ``k`` nearest candidates in the cells around it, with their true ``distance`` and ``place`` from 1.
 
     Both tables have the array column ``vector``. Their other columns name a row and must not clash.
-    With at least as many ``probes`` as cells, the search is exact.
+    The number of cells searched starts at ``probes``. It grows until, on a sample of 400 queries, the
+    share of true neighbours in those cells is two standard errors above ``recall``, if need be up to
+    all cells. The search is then exact.
     """
     query_keys, match_keys = queries.drop(vector).columns, candidates.drop(vector).columns
     distance = StructField("distance", DoubleType())
@@ -63,9 +69,15 @@ def nearest_neighbours(
     count = candidates.count()
     if not count:
         return best(local_table(queries.sparkSession, schema.toDDL()))
-    nearest_cells = _cell_finder(candidates, vector, count, min(_MAX_PIVOTS, math.ceil(count / cell_size)))
+    cell_count = min(_MAX_PIVOTS, math.ceil(count / cell_size))
+    nearest_cells = _cell_finder(candidates, vector, count, cell_count)
     placed = checkpoint(candidates.withColumn("cell", nearest_cells(1)[0]))
-    visits = checkpoint(queries.withColumn("cell", F.explode(nearest_cells(max(probes, k)))))
+    probes = max(probes, k)
+    if probes < cell_count:
+        truth = checkpoint(_true_cells(queries, placed, vector, k))
+        while probes < cell_count and _assured_recall(truth, nearest_cells(probes)) < recall:
+            probes = math.ceil(1.5 * probes)
+    visits = checkpoint(queries.withColumn("cell", F.explode(nearest_cells(probes))))
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).cast("int").alias(name))
@@ -79,6 +91,38 @@ def nearest_neighbours(
     return best(asking.groupBy(group).cogroup(held.groupBy(group)).applyInArrow(search_group, schema))
 
 
+def _true_cells(queries: DataFrame, placed: DataFrame, vector: str, k: int) -> DataFrame:
+    """A sample of the queries, each with the ``true_cells`` of its ``k`` nearest among all ``placed`` candidates."""
+    spark, schema = queries.sparkSession, f"`{vector}` array<double>, true_cells array<int>"
+    sample = queries.orderBy(F.xxhash64(*queries.columns)).limit(_SAMPLED_QUERIES).select(vector).toArrow()[0]
+    if not len(sample):
+        return local_table(spark, schema)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, distances = np.zeros((len(sample), 0), np.int32), np.zeros((len(sample), 0))
+        for batch in filter(len, batches):
+            _, columns, more = _closest(sample, batch[vector], k)
+            cells = np.hstack([cells, batch["cell"].to_numpy()[columns].reshape(len(sample), -1)])
+            distances = np.hstack([distances, more.reshape(len(sample), -1)])
+            kept = np.argsort(distances)[:, :k]
+            cells, distances = (np.take_along_axis(part, kept, axis=1) for part in (cells, distances))
+        numbers = np.repeat(np.arange(len(sample)), cells.shape[1])
+        yield pa.record_batch({"number": numbers, "distance": distances.ravel(), "cell": cells.ravel()})
+
+    found = placed.select(vector, "cell").mapInArrow(compare, "number long, distance double, cell int")
+    place = F.row_number().over(Window.partitionBy("number").orderBy("distance", "cell"))
+    found = found.withColumn("place", place).where(F.col("place") <= k).groupBy("number").agg(F.collect_list("cell"))
+    return local_table(spark, schema, [(sample[number].as_py(), cells) for number, cells in found.collect()])
+
+
+def _assured_recall(truth: DataFrame, probed: Column) -> float:
+    """The mean share of ``true_cells`` that are ``probed``, less two standard errors."""
+    hits = F.filter("true_cells", lambda cell: F.array_contains("probed", cell))
+    share = F.size(hits) / F.size("true_cells")
+    error = F.coalesce(F.stddev(share), F.lit(0.0)) / F.sqrt(F.greatest(F.count("*"), F.lit(1)))
+    return truth.withColumn("probed", probed).agg(F.coalesce(F.avg(share) - 2 * error, F.lit(1.0))).first()[0]
+
+
 def _one_of(count: Column, keys: Sequence[str]) -> Column:
     return F.pmod(F.hash(*keys), count)
 
@@ -113,15 +157,16 @@ def _cell_finder(candidates: DataFrame, vector: str, count: int, cells: int) ->
 def _nearest_pivots(points: np.ndarray, pivots: np.ndarray, districts: list[np.ndarray], wanted: int) -> np.ndarray:
     """For each point, the ``wanted`` nearest pivots of a few more than that many nearest districts."""
     near_districts, _ = _nearest(points, pivots[: len(districts)], wanted + 2)
-    shape = (*near_districts.shape, wanted)
+    shape = (len(points), min(wanted, len(pivots)))
     found, squared = np.zeros(shape, np.int32), np.full(shape, np.inf)
     for district in np.unique(near_districts):
-        rows, slots = np.nonzero(near_districts == district)
+        rows, _ = np.nonzero(near_districts == district)
         places, distances = _nearest(points[rows], pivots[districts[district]], wanted)
-        found[rows, slots, : places.shape[1]] = districts[district][places]
-        squared[rows, slots, : places.shape[1]] = np.nan_to_num(distances)
-    chosen = np.argsort(squared.reshape(len(points), -1), axis=1)[:, : min(wanted, len(pivots))]
-    return np.take_along_axis(found.reshape(len(points), -1), chosen, axis=1)
+        places = np.hstack([found[rows], districts[district][places]])
+        distances = np.hstack([squared[rows], np.nan_to_num(distances)])
+        kept = np.argpartition(distances, shape[1] - 1)[:, : shape[1]]
+        found[rows], squared[rows] = (np.take_along_axis(part, kept, axis=1) for part in (places, distances))
+    return found
 
 
 def _closest(asking: pa.ChunkedArray, held: pa.ChunkedArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
