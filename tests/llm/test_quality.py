@@ -60,6 +60,26 @@ def test_forms_of_an_insult_that_no_label_shows_are_caught_by_their_stem(spark):
     assert rows(scores.where("toxic_score > 0.5"), "doc_id") == [(n,) for n in range(0, 600, 6)]
 
 
+def test_many_signs_of_quality_do_not_crowd_out_those_of_abuse(spark):
+    chance, values, truths = random.Random(11), [], []
+    for n in range(400):
+        good, toxic = n % 2, int(n % 25 == 0)
+        words = chance.sample(WORDS[1_000:1_400] if good else WORDS[2_000:2_400], 300) + RUDE_WORDS[:toxic]
+        values.append((n, " ".join(words[-300:])))
+        truths.append((n, good, toxic))
+    labels = local_table(spark, SCHEMAS["labels"], truths[:300])
+    scores = score_documents(documents(spark, values), labels, ["quality", "toxic"], exchanges=0)
+    assert rows(scores.where("toxic_score > 0.5"), "doc_id") == [(n,) for n in range(0, 400, 25)]
+
+
+def test_the_stems_of_one_insult_leave_room_for_another(spark):
+    chance, insults = random.Random(12), {0: RUDE_WORDS[0], 1: RUDE_WORDS[0], 2: RUDE_WORDS[1]}
+    docs = documents(spark, [(n, f"{prose(chance, 100)} {insults.get(n % 10, '')}") for n in range(300)])
+    labels = local_table(spark, "doc_id long, toxic int", [(n, int(n % 10 in insults)) for n in range(200)])
+    scores = score_documents(docs, labels, ["toxic"], exchanges=0, max_terms=2)
+    assert rows(scores.where("toxic_score > 0.5"), "doc_id") == [(n,) for n in range(300) if n % 10 in insults]
+
+
 @pytest.mark.parametrize("count", [1, 2, 5])
 def test_a_few_labels_that_are_all_good_reject_nothing(spark, count):
     chance = random.Random(10)

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.documents import IDENTITY, attach, identity, unpack
-from wickwork.llm.quality_views import METADATA_COLUMNS, content_view, metadata_view, pack_rows, term_bags, unpack_rows
+from wickwork.llm.quality_views import METADATA_COLUMNS, content_views, metadata_view, pack_rows, term_bags, unpack_rows
 from wickwork.llm.words import plain_words, shingle_sets, small_batches, to_lists
 from wickwork.session import Scratch, materialize
 
+MAX_TERMS = 256
+
 _PUPIL_OF = {"content": "metadata", "metadata": "content"}
 _FOLDS = 4
-_VOCABULARY_SIZE = 256
 _MIN_TERM_EVIDENCE = 12.0
 _PSEUDO_LABEL_WEIGHT = 0.25
 _ROWS_AT_ONCE = 1_024
@@ -60,6 +61,7 @@ def score_documents(
     exchanges: int = 3,
     examples_per_exchange: int = 1_000,
     min_confidence: float = 0.98,
+    max_terms: int | None = MAX_TERMS,
 ) -> DataFrame:
     """Each row's chance that a label of ``targets`` is 1: ``<label>_score``, and ``<label>_by_<view>`` for each view.
 
@@ -69,6 +71,10 @@ def score_documents(
     ``examples_per_exchange`` pseudo-labels per model and exchange, but never more than a quarter of
     the real ones. Those are searched for among all documents.
 
+    Each target's content model reads its own ``max_terms`` most telling words and stems; a stem that
+    only repeats a chosen word takes no place. With ``None`` it reads all that pass the evidence test.
+    The fit's memory grows with their number, and its time with the square.
+
     A null text is empty, and null metadata are a value of their own; no text is too long. Labels
     that are null or have no document are ignored, and contradicting ones are averaged. A target
     without any usable label scores 0.5. Repeated rows get the same scores, no rows give none, and
@@ -77,8 +83,9 @@ def score_documents(
     rows = docs.select(identity(), _metadata_key(), F.make_valid_utf8("text").alias("text"), *METADATA_COLUMNS)
     with Scratch(docs.sparkSession, "co-training") as scratch:
         examples = scratch.store(_labelled_sample(rows, labels, targets, max_labelled, scratch))
-        views = scratch.store(_views(rows, _telling_terms(examples, len(targets))))
-        known = F.broadcast(examples.drop("terms"))
+        terms = {target: _telling_terms(examples, number, max_terms) for number, target in enumerate(targets)}
+        views = scratch.store(_views(rows, terms))
+        known = F.broadcast(examples.drop("terms", "forms"))
         labelled = views.join(known, ["identity", "metadata_key"]).dropDuplicates(["lot"])
         unlabelled = views.join(known, "identity", "left_anti")
 
@@ -94,9 +101,9 @@ def score_documents(
         return materialize(_scores(views, targets, classifiers), "scores")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, max_terms: int | None = MAX_TERMS) -> DataFrame:
     """:func:`score_documents` for ``quality`` and ``toxic``, with ``keep``: not likely to be poor or toxic."""
-    scores = score_documents(docs, labels, ["quality", "toxic"])
+    scores = score_documents(docs, labels, ["quality", "toxic"], max_terms=max_terms)
     return scores.withColumn("keep", (F.col("quality_score") >= 0.5) & (F.col("toxic_score") <= 0.5))
 
 
@@ -113,19 +120,21 @@ def _metadata_key() -> Column:
 def _labelled_sample(
     rows: DataFrame, labels: DataFrame, targets: Sequence[str], max_labelled: int, scratch: Scratch
 ) -> DataFrame:
-    """At most ``max_labelled`` documents with their ``truths``, their ``terms`` and a unique ``lot``."""
+    """At most ``max_labelled`` documents with their ``truths``, their ``terms`` and ``forms``, and a unique ``lot``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = plain_words(batch["text"])
             extremes = [runs[[0, -1]] if len(runs) else np.zeros(2, np.int64) for runs in shingle_sets(words, 5)]
-            batch = batch.drop_columns("text").append_column("terms", to_lists(term_bags(words)))
+            terms, forms = map(to_lists, term_bags(words))
+            batch = batch.drop_columns("text").append_column("terms", terms).append_column("forms", forms)
             yield batch.append_column("extremes", to_lists(extremes))
 
     truths = F.array(*(F.avg(F.when(F.col(name).isin(0, 1), F.col(name).cast("double"))) for name in targets))
     sample = labels.groupBy("doc_id").agg(truths.alias("truths")).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     texts = rows.withColumn("doc_id", F.col("identity.doc_id")).join(F.broadcast(sample), "doc_id")
-    schema = f"{IDENTITY}, metadata_key long, truths array<double>, terms array<long>, extremes array<long>"
+    lists = "truths array<double>, terms array<long>, forms array<long>, extremes array<long>"
+    schema = f"{IDENTITY}, metadata_key long, {lists}"
     examples = texts.select("identity", "metadata_key", "truths", "text").mapInArrow(read, schema)
     examples = scratch.store(examples.withColumn("lot", F.xxhash64("identity", "metadata_key")))
 
@@ -139,38 +148,46 @@ def _labelled_sample(
     return examples.dropDuplicates(["lot"]).drop("extremes")
 
 
-def _telling_terms(examples: DataFrame, target_count: int) -> list[int]:
-    """The words and stems whose presence says most about any target, by the likelihood-ratio test."""
+def _telling_terms(examples: DataFrame, number: int, max_terms: int | None) -> list[int]:
+    """The words and stems whose presence says most about the target of that ``number``, by the likelihood-ratio test."""
 
     def log_likelihood(ones: Column, rows: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / rows)).otherwise(0.0) for part in (ones, rows - ones))
 
-    truths = [F.col("truths")[number] for number in range(target_count)]
-    sums = F.array(*map(F.sum, truths)).alias("ones"), F.array(*map(F.count, truths)).alias("rows")
-    totals, evidence = examples.agg(*sums).first(), []
-    for number in range(target_count):
-        ones, rows = F.coalesce(F.col("ones")[number], F.lit(0.0)), F.col("rows")[number]
-        all_ones, all_rows = F.lit(totals.ones[number] or 0.0), F.lit(totals.rows[number])
-        apart = log_likelihood(ones, rows) + log_likelihood(all_ones - ones, all_rows - rows)
-        evidence.append(2 * (apart - log_likelihood(all_ones, all_rows)))
-    terms = examples.select("truths", F.explode("terms").alias("term")).groupBy("term").agg(*sums)
-    terms = terms.select("term", F.array_max(F.array(*evidence)).alias("evidence"))
-    best = terms.where(F.col("evidence") >= _MIN_TERM_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    return [row.term for row in best.take(_VOCABULARY_SIZE)]
-
-
-def _views(rows: DataFrame, terms: list[int]) -> DataFrame:
+    judged = examples.withColumn("truth", F.col("truths")[number]).dropna(subset="truth")
+    ones, rows = F.coalesce(F.sum("truth"), F.lit(0.0)), F.count("*")
+    all_ones, all_rows = map(F.lit, judged.agg(ones, rows).first())
+    apart = log_likelihood(ones, rows) + log_likelihood(all_ones - ones, all_rows - rows)
+    evidence = (2 * (apart - log_likelihood(all_ones, all_rows))).alias("evidence")
+    # A word and the stems that no other word of the examples has are one family, and take one place.
+    family = F.when(F.min("forms") == F.max("forms"), F.min("forms")).otherwise(F.col("term")).alias("family")
+    terms = judged.select("lot", "truth", F.inline(F.arrays_zip("terms", "forms")).alias("term", "forms"))
+    terms = terms.groupBy("term").agg(evidence, family).where(F.col("evidence") >= _MIN_TERM_EVIDENCE)
+    word_first = Window.partitionBy("family").orderBy(F.col("term") != F.col("family"), F.desc("evidence"), "term")
+    best = terms.withColumn("place", F.row_number().over(word_first)).where(F.col("place") == 1)
+    best = best.orderBy(F.desc("evidence"), "term")
+    return [row.term for row in (best.collect() if max_terms is None else best.take(max_terms))]
+
+
+def _column(target: str, view: str) -> str:
+    """The column that holds a model's features. All targets share the metadata."""
+    return f"content_{target}" if view == "content" else view
+
+
+def _views(rows: DataFrame, terms: dict[str, list[int]]) -> DataFrame:
+    names = [*(_column(target, "content") for target in terms), "metadata"]
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(terms, dtype=np.int64)
+        vocabularies = [pd.Index(own, dtype=np.int64) for own in terms.values()]
         for batch in small_batches(batches):
             keys = batch.select(["identity", "metadata_key"])
-            keys = keys.append_column("content", pack_rows(content_view(batch["text"], vocabulary)))
-            yield keys.append_column("metadata", pack_rows(metadata_view(batch)))
+            for name, features in zip(names, [*content_views(batch["text"], vocabularies), metadata_view(batch)]):
+                keys = keys.append_column(name, pack_rows(features))
+            yield keys
 
-    return rows.mapInArrow(describe, f"{IDENTITY}, metadata_key long, content binary, metadata binary")
+    return rows.mapInArrow(describe, ", ".join([IDENTITY, "metadata_key long", *(f"`{n}` binary" for n in names)]))
 
 
-_Views = dict[str, np.ndarray]
 # The features, truths and weights of some examples.
 _Lesson = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -180,18 +197,22 @@ def _first_lessons(labelled: DataFrame, targets: Sequence[str]) -> dict[tuple[st
     table, lessons = labelled.toArrow().sort_by("lot"), {}
     if not len(table):
         return lessons
-    views, truths = _unpack_views(table), np.array(table["truths"].to_pylist(), float)
+    keys = [(target, view) for target in targets for view in _PUPIL_OF]
+    views, truths = _unpack_views(table, keys), np.array(table["truths"].to_pylist(), float)
     for target, truth in zip(targets, truths.T):
         known = ~np.isnan(truth)
         # A slice copies nothing, so fully labelled targets share their features.
         rows = slice(None) if known.all() else known
         if known.any():
-            lessons |= {(target, view): [(views[view][rows], truth[rows], np.ones(known.sum()))] for view in views}
+            for view in _PUPIL_OF:
+                lessons[target, view] = [(views[target, view][rows], truth[rows], np.ones(known.sum()))]
     return lessons
 
 
-def _unpack_views(rows: pa.Table | pa.RecordBatch) -> _Views:
-    return {view: unpack_rows(rows[view]) for view in _PUPIL_OF}
+def _unpack_views(rows: pa.Table | pa.RecordBatch, keys: list[tuple[str, str]]) -> dict[tuple[str, str], np.ndarray]:
+    """The features for each target and view of ``keys``."""
+    features = {name: unpack_rows(rows[name]) for name in {_column(*key) for key in keys}}
+    return {key: features[_column(*key)] for key in keys}
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -242,11 +263,12 @@ def _pseudo_labels(
     Where both are sure and disagree, neither teaches the other.
     """
     teachers = list(models)
+    columns = sorted({_column(*key) for key in teachers})
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            features = _unpack_views(batch)
-            chances = {(target, view): model.chance(features[view]) for (target, view), model in models.items()}
+            features = _unpack_views(batch, teachers)
+            chances = {key: model.chance(features[key]) for key, model in models.items()}
             for number, (target, view) in enumerate(teachers):
                 guess = chances[target, view].round()
                 own, pupils = (1 - np.abs(chances[target, side] - guess) for side in (view, _PUPIL_OF[view]))
@@ -256,8 +278,8 @@ def _pseudo_labels(
 
     names = [f"label_{number}" for number in range(len(teachers))]
     lot = F.pmod(F.xxhash64("identity", F.lit(exchange)), F.lit(1 << 52)) / (1 << 52)
-    schema = ", ".join(["lot double, content binary, metadata binary", *(f"{name} double" for name in names)])
-    pool = unlabelled.select(lot.alias("lot"), *_PUPIL_OF)
+    schema = ", ".join(["lot double", *(f"`{name}` binary" for name in columns), *(f"{name} double" for name in names)])
+    pool = unlabelled.select(lot.alias("lot"), *columns)
     sure = pool.mapInArrow(label, schema).agg(*map(F.count, names)).first()
     rates = [quota / count if count else 0.0 for count in sure]
     drawn = F.array(*(F.col(name).isNotNull() & (F.col("lot") < rate) for name, rate in zip(names, rates)))
@@ -267,7 +289,7 @@ def _pseudo_labels(
         pupil, taught = _PUPIL_OF[view], table.filter(table[name].is_valid())[:quota]
         if len(taught):
             weights = np.full(len(taught), _PSEUDO_LABEL_WEIGHT)
-            yield (target, pupil), (unpack_rows(taught[pupil]), taught[name].to_numpy(), weights)
+            yield (target, pupil), (unpack_rows(taught[_column(target, pupil)]), taught[name].to_numpy(), weights)
 
 
 def _out_of_fold(lessons: list[_Lesson]) -> np.ndarray:
@@ -307,13 +329,14 @@ def _scores(views: DataFrame, targets: Sequence[str], classifiers: dict[str, _Cl
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            columns, features = {name: batch[name] for name in ("identity", "metadata_key")}, _unpack_views(batch)
+            columns = {name: batch[name] for name in ("identity", "metadata_key")}
+            features = _unpack_views(batch, [(target, view) for target in classifiers for view in _PUPIL_OF])
             for target in targets:
                 chances = np.full((len(names[target]), len(batch)), 0.5)
                 if classifier := classifiers.get(target):
-                    log_odds = [model.log_odds(features[view]) for view, model in classifier.views.items()]
+                    log_odds = [model.log_odds(features[target, view]) for view, model in classifier.views.items()]
                     chances[0] = classifier.combined.chance(_opinions(log_odds))
-                    chances[1:] = [model.chance(features[view]) for view, model in classifier.views.items()]
+                    chances[1:] = [model.chance(features[target, view]) for view, model in classifier.views.items()]
                 columns.update(zip(names[target], chances))
             yield pa.record_batch(columns)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -32,18 +34,30 @@ _SMOOTHING_BYTES, _SMOOTHING_WORDS = 24, 4
 _STEM_SIZES, _WORDS_PER_STEM = (4, 5, 6, 7), 200
 
 
-def term_bags(words: Words) -> list[np.ndarray]:
-    """Each text's terms as hashes: its distinct words, and the stems that count in full."""
-    bags = [[distinct(words.hashes[start:end])] for start, end in pairwise(words.bounds)]
-    for stems in map(words.stems, _STEM_SIZES):
-        for bag, word_count, (start, end) in zip(bags, np.diff(words.bounds), pairwise(stems.bounds)):
-            hashes, counts = np.unique(stems.hashes[start:end], return_counts=True)
-            bag.append(hashes[counts * _WORDS_PER_STEM >= word_count])
-    return [np.concatenate(bag).view(np.int64) for bag in bags]
-
+def term_bags(words: Words) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each text's terms as hashes: its distinct words, and the stems that count in full. Then their forms.
 
-def content_view(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
-    """A row per text: shares of kinds of characters and words, then from 0 to 1 each term of ``vocabulary``."""
+    A term's forms are the sum of the text's distinct words that have it, so a word's hash if there is only that one.
+    """
+    bags = [[distinct(words.hashes[start:end])] for start, end in pairwise(words.bounds)]
+    forms = [bag.copy() for bag in bags]
+    once = np.zeros_like(words.hashes)
+    for start, end in pairwise(words.bounds):
+        hashes, firsts = np.unique(words.hashes[start:end], return_index=True)
+        once[start + firsts] = hashes
+    for size in _STEM_SIZES:
+        stems, origins = words.stems(size), once[words.lengths > size]
+        for bag, sums, word_count, (start, end) in zip(bags, forms, np.diff(words.bounds), pairwise(stems.bounds)):
+            order = start + np.argsort(stems.hashes[start:end])
+            hashes, firsts, counts = np.unique(stems.hashes[order], return_index=True, return_counts=True)
+            full = counts * _WORDS_PER_STEM >= word_count
+            bag.append(hashes[full])
+            sums.append(np.add.reduceat(origins[order], firsts)[full])
+    return tuple([np.concatenate(parts).view(np.int64) for parts in side] for side in (bags, forms))
+
+
+def content_views(texts: pa.Array, vocabularies: Sequence[pd.Index]) -> list[np.ndarray]:
+    """For each vocabulary a row per text: shares of kinds of characters and words, then each term from 0 to 1."""
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in as_bytes(texts)])
     characters = byte_counts @ _CLASS_OF_BYTE / (byte_counts.sum(axis=1, keepdims=True) + _SMOOTHING_BYTES)
 
@@ -57,9 +71,10 @@ def content_view(texts: pa.Array, vocabulary: pd.Index) -> np.ndarray:
     repeats = counts - [len(distinct(hashes[start:end])) for start, end in pairwise(bounds)]
     shares = np.column_stack([*kinds, repeats]) / (counts[:, None] + _SMOOTHING_WORDS)
 
+    vocabulary = reduce(pd.Index.union, vocabularies, pd.Index([], dtype=np.int64))
     stems = sum(_term_counts(words.stems(size), vocabulary) for size in _STEM_SIZES)
     terms = _term_counts(words, vocabulary) + stems * _WORDS_PER_STEM / np.maximum(counts[:, None], 1)
-    return np.hstack([characters, shares, terms.clip(max=1)])
+    return [np.hstack([characters, shares, terms[:, vocabulary.get_indexer(own)].clip(max=1)]) for own in vocabularies]
 
 
 def _term_counts(words: Words, vocabulary: pd.Index) -> np.ndarray:
