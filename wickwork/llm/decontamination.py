@@ -35,7 +35,7 @@ from wickwork.llm.latent_space import (
 from wickwork.llm.whole_items import WholeItems, answer_reach, is_unspaced
 from wickwork.llm.word_runs import RunIndex
 from wickwork.llm.words import Words, plain_words, small_batches
-from wickwork.session import Scratch, local_table, materialize
+from wickwork.session import Scratch, local_table, materialize, release_memory
 
 _LEAKS = f"{IDENTITY}, item_id long, word_offset long, cosine double, coverage double, has_answer boolean"
 _LEAK_FIELDS = {"item_id": "int64", "word_offset": "int64", "cosine": "f8", "coverage": "f8", "has_answer": "bool"}
@@ -107,6 +107,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
         exact = (~long & (counts > 0)) | is_unspaced(table["text"])
         if long.any():
             found.append(_search_block(docs, table.filter(long), settings))
+            release_memory()
         if exact.any():
             whole.append(_search_whole(docs, table.filter(exact)))
     leaks = reduce(DataFrame.union, found + whole)

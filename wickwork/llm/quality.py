@@ -8,6 +8,7 @@ other, so no label is withheld from the final models.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from wickwork.llm.documents import IDENTITY, attach, identity, unpack
 from wickwork.llm.quality_views import METADATA_COLUMNS, content_views, metadata_view, pack_rows, term_bags, unpack_rows
 from wickwork.llm.words import plain_words, shingle_sets, small_batches, to_lists
-from wickwork.session import Scratch, materialize
+from wickwork.session import Scratch, materialize, release_memory
 
 MAX_TERMS = 256
 
@@ -89,8 +90,9 @@ def score_documents(
         labelled = views.join(known, ["identity", "metadata_key"]).dropDuplicates(["lot"])
         unlabelled = views.join(known, "identity", "left_anti")
 
-        lessons = _first_lessons(labelled, targets)
-        quota = min(examples_per_exchange, examples.count() // 4)
+        example_count = examples.count()
+        lessons = _first_lessons(labelled, targets, example_count)
+        quota = min(examples_per_exchange, example_count // 4)
         models = {key: _fit_lessons(lesson) for key, lesson in lessons.items()}
         for exchange in range(exchanges if models and quota else 0):
             for key, lesson in _pseudo_labels(unlabelled, models, min_confidence, quota, exchange):
@@ -98,6 +100,8 @@ def score_documents(
             models = {key: _fit_lessons(lesson) for key, lesson in lessons.items()}
 
         classifiers = {target: _calibrate(target, models, lessons) for target in {target for target, _ in models}}
+        lessons.clear()
+        release_memory()
         return materialize(_scores(views, targets, classifiers), "scores")
 
 
@@ -192,24 +196,39 @@ def _views(rows: DataFrame, terms: dict[str, list[int]]) -> DataFrame:
 _Lesson = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _first_lessons(labelled: DataFrame, targets: Sequence[str]) -> dict[tuple[str, str], list[_Lesson]]:
+def _first_lessons(labelled: DataFrame, targets: Sequence[str], at_most: int) -> dict[tuple[str, str], list[_Lesson]]:
     """For each target and view, one lesson of all labelled examples in the order of their lots."""
-    table, lessons = labelled.toArrow().sort_by("lot"), {}
-    if not len(table):
-        return lessons
-    keys = [(target, view) for target in targets for view in _PUPIL_OF]
-    views, truths = _unpack_views(table, keys), np.array(table["truths"].to_pylist(), float)
+    names = sorted({_column(target, view) for target in targets for view in _PUPIL_OF})
+    (views, truths), lessons = _fetch_examples(labelled, names, at_most), {}
     for target, truth in zip(targets, truths.T):
         known = ~np.isnan(truth)
         # A slice copies nothing, so fully labelled targets share their features.
         rows = slice(None) if known.all() else known
         if known.any():
             for view in _PUPIL_OF:
-                lessons[target, view] = [(views[target, view][rows], truth[rows], np.ones(known.sum()))]
+                lessons[target, view] = [(views[_column(target, view)][rows], truth[rows], np.ones(known.sum()))]
     return lessons
 
 
-def _unpack_views(rows: pa.Table | pa.RecordBatch, keys: list[tuple[str, str]]) -> dict[tuple[str, str], np.ndarray]:
+def _fetch_examples(labelled: DataFrame, names: list[str], at_most: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The matrix of each named column, and that of the truths, with rows in the order of their lots.
+
+    The rows arrive in small parts and go straight into place, so neither Spark nor Arrow holds a copy of them all.
+    """
+    parts = labelled.select("lot", "truths", *names).repartition(max(1, math.ceil(at_most / _ROWS_AT_ONCE)))
+    lots, truths, features = [], [], {}
+    for place, row in enumerate(parts.toLocalIterator()):
+        if not features:
+            features = {name: np.empty((at_most, len(row[name]) // 4), np.float32) for name in names}
+        for name in names:
+            features[name][place] = np.frombuffer(row[name], np.float32)
+        lots.append(row.lot)
+        truths.append(row.truths)
+    order = np.argsort(lots)
+    return {name: features.pop(name)[order] for name in list(features)}, np.array(truths, float)[order]
+
+
+def _unpack_views(rows: pa.RecordBatch, keys: list[tuple[str, str]]) -> dict[tuple[str, str], np.ndarray]:
     """The features for each target and view of ``keys``."""
     features = {name: unpack_rows(rows[name]) for name in {_column(*key) for key in keys}}
     return {key: features[_column(*key)] for key in keys}
