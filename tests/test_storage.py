@@ -13,7 +13,7 @@ from tests.building import data_files, put, read_file, rewritten
 from tests.comparing import rows
 from wickwork.operators.catalog import build_catalog
 from wickwork.session import Scratch, shared_folder
-from wickwork.sources import files
+from wickwork.sources import datasets, files
 from wickwork.sources.datasets import Dataset, Layout, Table
 
 DAYS = [date(2024, 1, day) for day in range(1, 11)]
@@ -150,3 +150,45 @@ def test_a_temporary_folder_stands_in_only_where_none_is_named(master, setting):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
     folder = shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting}))
     assert (folder == setting) if setting else os.path.isdir(folder)
+
+
+@pytest.fixture
+def staged_files(tmp_path, monkeypatch):
+    """The files in the staging folder just before they are published, with paths relative to it."""
+    found, checkpoint = [], datasets.checkpoint
+
+    def look_first(plan):
+        (staging,) = tmp_path.glob(".staging-*/*")
+        found.extend(path.relative_to(staging) for path in staging.rglob("*part-*"))
+        return checkpoint(plan)
+
+    monkeypatch.setattr(datasets, "checkpoint", look_first)
+    return found
+
+
+def test_staging_a_listed_day_takes_one_folder_and_one_file(spark, tmp_path, staged_files):
+    days = table(spark, [(symbol, day, 1) for symbol in "AB" for day in DAYS])
+    dataset = Dataset(spark, str(tmp_path), LAYOUT)
+    assert rows(dataset.replace(days, days)) == rows(dataset.read()) == rows(days)
+    assert [len(path.parts) for path in staged_files] == [2] * 20
+
+
+def test_unlisted_days_of_one_date_share_a_staging_folder(spark, tmp_path, staged_files):
+    days = table(spark, [(symbol, DAYS[0], 1) for symbol in "ABCDE"])
+    assert rows(Dataset(spark, str(tmp_path), LAYOUT).replace(days)) == rows(days)
+    assert [path.parts[0] for path in staged_files] == [f"date={DAYS[0]}"] * 5
+
+
+def test_many_folders_are_listed_by_one_wave_of_tasks(spark, tmp_path):
+    for number in range(300):
+        put(tmp_path / f"symbol={number}/date={DAYS[0]}/data.parquet", b"made up, and never opened")
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tracker, before = context.statusTracker(), spark.conf.get(setting)
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        assert len(Dataset(spark, str(tmp_path), LAYOUT).read(DAYS).inputFiles()) == 300
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+    assert spark.conf.get(setting) == before
