@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward_lake import ODD_SYMBOLS
 from tests.building import data_files, put, read_file, rewritten
 from tests.comparing import rows
+from wickwork.operators import shaping
 from wickwork.operators.catalog import build_catalog
 from wickwork.session import Scratch, shared_folder
 from wickwork.sources import datasets, files
@@ -192,3 +193,11 @@ def test_many_folders_are_listed_by_one_wave_of_tasks(spark, tmp_path):
     stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
     assert spark.conf.get(setting) == before
+
+
+def test_a_larger_source_is_written_by_more_tasks(spark, tmp_path):
+    # A made-up file of which only the size counts. It is never opened and takes no room on the disk.
+    with (tmp_path / "large.parquet").open("wb") as file:
+        file.truncate(1 << 30)
+    assert shaping.tasks_for_scan(spark.read.schema(LAYOUT.schema).parquet(str(tmp_path)).distinct()) >= 128
+    assert shaping.tasks_for_scan(table(spark, [])) == spark.sparkContext.defaultParallelism
