@@ -11,7 +11,7 @@ from wickwork.operators.catalog import with_membership
 from wickwork.operators.returns import forward_returns, observed_returns
 from wickwork.operators.shaping import join_summary
 from wickwork.operators.trades import usable_trades
-from wickwork.plans.targets import run_targets
+from wickwork.plans.targets import open_targets, run_targets, write_all_days
 from wickwork.queries import all_queries
 from wickwork.queries.shared import read_candles, read_prices
 from wickwork.sources.files import list_files
@@ -112,3 +112,14 @@ def test_the_trades_are_read_at_most_twice(spark, awkward_lake, monkeypatch, nam
     monkeypatch.setattr("wickwork.sources.tables.scan_table", scan_counting)
     all_queries()[name](spark, awkward_lake).collect()
     assert 0 < rows_read.value <= 2 * scan_table(spark, awkward_lake, "agg_trades").count()
+
+
+def test_a_task_sorts_a_bounded_number_of_return_days(spark, tmp_path, plan_of, monkeypatch):
+    def stop_with_plan(_, content, *more):
+        raise InterruptedError(plan_of(content))
+
+    monkeypatch.setattr("wickwork.sources.datasets._Partitioned._write", stop_with_plan)
+    klines = raw_table("klines", [kline(START, 1.0, f"S{number}") for number in range(2_000)])
+    with pytest.raises(InterruptedError) as stopped:
+        write_all_days(open_targets(spark, str(tmp_path)), spark.createDataFrame(klines))
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", str(stopped.value))[1]) >= 20
