@@ -183,3 +183,19 @@ def test_a_symbol_too_long_for_a_folder_is_quarantined_and_stops_no_other(spark,
     ingest.start_trade_ingest(deliver(spark, tmp_path, "trade_lines", [batch]), root).awaitTermination()
     assert rows(ingest.read_ingested_trades(spark, root), "symbol") == [("AAAUSDT",)]
     assert rows(batches.read_quarantine(spark, root), "symbol", "status") == [("L" * 250, "key_too_long")]
+
+
+@pytest.mark.parametrize("name", [name for name, (_, tables, _) in JOBS.items() if "agg_trades" in tables])
+def test_the_journal_and_the_table_take_one_shuffle_each(spark, tmp_path, monkeypatch, capsys, name):
+    write = Dataset._write
+
+    def explain_and_write(table, content, *more):
+        content.explain()
+        write(table, content, *more)
+
+    monkeypatch.setattr("wickwork.sources.datasets._Partitioned._write", explain_and_write)
+    (start, tables, _), values = JOBS[name], {"agg_trades": [trade(1, NOON)], "klines": [kline(NOON, 1.0)]}
+    streams = [deliver(spark, tmp_path, table, [raw_table(table, values[table])]) for table in tables]
+    start(*streams, str(tmp_path / "table")).awaitTermination()
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,11 +32,12 @@ FLOW_SLIDE_MS = 5 * MINUTE_MS
 BURST_GAP_MS = 5 * SECOND_MS
 MIN_BURST_TRADES = 3
 
+_PARTITION = ["bucket", "block"]
 _BURST_MEASURES = {"trade_count": F.sum, "notional": F.sum, "low": F.min, "high": F.max}
 
 
 def _by_block(columns: str, time: str) -> Layout:
-    return Layout(f"symbol string, {columns}, bucket int, block bigint", ["bucket", "block"], order=["symbol", time])
+    return Layout(f"symbol string, {columns}, bucket int, block bigint", _PARTITION, order=["symbol", time])
 
 
 _BARS = _by_block(
@@ -63,7 +64,7 @@ def start_minute_bars(
     """Maintain one-minute candles, opened and closed by trade order rather than by arrival."""
 
     def bars(journal: DataFrame) -> DataFrame:
-        minutes = journal.groupBy("block", "symbol", trade_minute())
+        minutes = journal.groupBy(trade_minute(), "symbol", *_PARTITION)
         return minutes.agg(*bar_prices(), F.sum("quantity").alias("volume"), F.count("*").alias("trade_count"))
 
     return _maintain(_in_blocks(trades, block_ms), root, _BARS, bars, block_ms, buckets, every)
@@ -91,11 +92,11 @@ def start_sliding_flow(
     def windows(journal: DataFrame) -> DataFrame:
         starts = F.sequence(F.col("pane") - overlap_ms, "pane", F.lit(FLOW_SLIDE_MS))
         return (
-            journal.groupBy("block", "symbol", floor_time("transact_time", FLOW_SLIDE_MS).alias("pane"))
+            journal.groupBy(*_PARTITION, "symbol", floor_time("transact_time", FLOW_SLIDE_MS).alias("pane"))
             .agg(*(total.alias(name) for name, total in sums.items()))
             .withColumn("window_start", F.explode(starts))
             .where(in_own_block("window_start", block_ms))
-            .groupBy("block", "symbol", "window_start")
+            .groupBy(*_PARTITION, "symbol", "window_start")
             .agg(*(F.sum(name).alias(name) for name in sums))
         )
 
@@ -117,7 +118,7 @@ def start_bursts(
     """
 
     def bursts(journal: DataFrame) -> DataFrame:
-        cells = journal.groupBy("block", "symbol", floor_time("transact_time", BURST_GAP_MS).alias("cell")).agg(
+        cells = journal.groupBy(*_PARTITION, "symbol", floor_time("transact_time", BURST_GAP_MS).alias("cell")).agg(
             F.min("transact_time").alias("start"),
             F.max("transact_time").alias("end"),
             F.count("*").alias("trade_count"),
@@ -125,7 +126,7 @@ def start_bursts(
             F.min("price").alias("low"),
             F.max("price").alias("high"),
         )
-        sessions = block_sessions(cells, ["symbol"], BURST_GAP_MS, _BURST_MEASURES, block_ms)
+        sessions = block_sessions(cells, ["symbol", "bucket"], BURST_GAP_MS, _BURST_MEASURES, block_ms)
         return sessions.where(F.col("at_edge") | (F.col("trade_count") >= MIN_BURST_TRADES))
 
     return _maintain(_in_blocks(trades, block_ms), root, _BURSTS, bursts, block_ms, buckets, every)
@@ -154,17 +155,12 @@ def start_range_alerts(
         "symbol", "row_id", "open_time", "low", "high", floor_time("open_time", block_ms).alias("block")
     )
     priced = _in_blocks(trades, block_ms).select(*TRADE, "transact_time", "price", "block", trade_minute())
-    minute, is_candle = ["block", "symbol", "open_time"], F.col("row_id").isNotNull()
+    minute, is_candle = ["open_time", "symbol", *_PARTITION], F.col("row_id").isNotNull()
 
     def alerts(journal: DataFrame) -> DataFrame:
-        ranges = (
-            journal.where(is_candle)
-            .groupBy(minute)
-            .agg(F.min_by("low", "row_id").alias("low"), F.min_by("high", "row_id").alias("high"))
-            .where(is_finite("low") & is_finite("high"))
-        )
-        traded = journal.where(~is_candle).select(priced.columns)
-        return traded.join(ranges, minute).where(~F.col("price").between(F.col("low"), F.col("high")))
+        ranges = {name: F.min_by(name, "row_id").over(Window.partitionBy(minute)) for name in ("low", "high")}
+        traded = journal.withColumns(ranges).where(~is_candle & is_finite("low") & is_finite("high"))
+        return traded.where(~F.col("price").between(F.col("low"), F.col("high")))
 
     events = priced.unionByName(candles, allowMissingColumns=True)
     return _maintain(events, root, _ALERTS, alerts, block_ms, buckets, every)
@@ -190,12 +186,15 @@ def _maintain(
     buckets: int,
     every: str | None,
 ) -> StreamingQuery:
-    """Journal ``events`` and replace each touched partition of the table with ``derive`` of its journal."""
+    """Journal ``events`` and replace each touched partition of the table with ``derive`` of its journal.
+
+    ``derive`` gets the rows shuffled by bucket and block. It has both in each grouping, so it needs no other shuffle.
+    """
     events, table = events.select("*", symbol_bucket(buckets)), Dataset(events.sparkSession, root, layout)
     journal = open_journal(events, root, "block", TRADE, block_ms=block_ms, buckets=buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = add_to_journal(journal, batch)
-        table.replace(derive(journal.read_days(touched)).select("*", symbol_bucket(buckets)), touched)
+        touched, tasks = add_to_journal(journal, batch)
+        table.replace(journal.read_days(touched), touched, derive, tasks=tasks)
 
     return start_batches(events, root, apply_batch, every)
