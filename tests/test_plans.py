@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests.building import DAY, MINUTE, at, kline, parquet_bytes, put, raw_table
-from wickwork.analytics.trades import minute_features
+from wickwork.analytics.trades import markouts, minute_features, rolling_vwap
 from wickwork.operators.catalog import with_membership
 from wickwork.operators.returns import forward_returns, observed_returns
 from wickwork.operators.shaping import join_summary
@@ -123,3 +123,10 @@ def test_a_task_sorts_a_bounded_number_of_return_days(spark, tmp_path, plan_of,
     with pytest.raises(InterruptedError) as stopped:
         write_all_days(open_targets(spark, str(tmp_path)), spark.createDataFrame(klines))
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", str(stopped.value))[1]) >= 20
+
+
+@pytest.mark.parametrize("measure", [minute_features, markouts, rolling_vwap])
+def test_a_task_sorts_a_bounded_number_of_trades(spark, plan_of, measure):
+    values = ["1d AS price", "1d AS quantity", "true AS is_buyer_maker"]
+    trades = spark.range(10_000_000).selectExpr("'A' AS symbol", "id AS agg_trade_id", "id AS transact_time", *values)
+    assert int(re.search(r"(\d+)\), REPARTITION_BY", plan_of(measure(trades)))[1]) >= 20

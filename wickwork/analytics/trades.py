@@ -17,7 +17,6 @@ from wickwork.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time,
 from wickwork.operators.crowding import (
     MAX_BLOCK_ROWS,
     in_ordered_blocks,
-    once_per_block,
     take_census,
     with_measures_of_moment,
     with_previous_in_minute,
@@ -105,6 +104,7 @@ def markouts(
 ) -> DataFrame:
     """How the price moved for each trade's taker after each delay; null beyond the last trade."""
     time, block = F.col("transact_time"), Window.partitionBy("symbol", "block")
+    census = take_census(trades, HOUR_MS, max_block_rows)
 
     def with_later_prices(ticks: DataFrame) -> DataFrame:
         """The later price is the last one in a frame that only grows, so a block takes a single pass."""
@@ -116,7 +116,7 @@ def markouts(
         }
         return (
             with_margins(ticks, "transact_time", HOUR_MS, after_ms=max(delays_ms.values()))
-            .transform(once_per_block)
+            .transform(census.once_per_block)
             .withColumn("settled", F.when(ends_millisecond, F.col("price")))
             .withColumns(later_prices)
             .where(in_own_block("transact_time", HOUR_MS))
@@ -126,7 +126,6 @@ def markouts(
         for_taker = F.when(is_buy(), 1).otherwise(-1) * simple_return("price", name)
         return F.when(time + delay <= F.col("last_time"), for_taker).alias(name)
 
-    census = take_census(trades, HOUR_MS, max_block_rows)
     priced = with_measures_of_moment(census, with_later_prices)
     return join_summary(priced, census.symbols, ["symbol"], spread_by="agg_trade_id").select(
         *TRADE, time, *(markout(name, delay) for name, delay in delays_ms.items())
@@ -145,6 +144,7 @@ def rolling_vwap(trades: DataFrame, window_ms: int = 5 * MINUTE_MS, max_block_ro
     block = Window.partitionBy("symbol", "block")
     head = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
     tail = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+    census = take_census(trades, window_ms, max_block_rows)
 
     def window_sum(value: Column) -> Column:
         return F.sum(F.when(own, value)).over(head) + F.coalesce(F.sum(F.when(~own, value)).over(tail), F.lit(0))
@@ -154,12 +154,12 @@ def rolling_vwap(trades: DataFrame, window_ms: int = 5 * MINUTE_MS, max_block_ro
         return (
             ticks.withColumn("offset", F.col("transact_time") - start)
             .withColumn("block", F.explode(F.array(start, start + window_ms)))
-            .transform(once_per_block)
+            .transform(census.once_per_block)
             .withColumns({name: window_sum(F.col(value)) for name, value in sums.items()})
             .where(own)
         )
 
-    windows = with_measures_of_moment(take_census(trades, window_ms, max_block_rows), with_window_sums)
+    windows = with_measures_of_moment(census, with_window_sums)
     vwap = (F.col("turnover") / F.col("window_volume")).alias("vwap")
     return windows.select(*TRADE, "transact_time", "window_trades", "window_volume", vwap)
 

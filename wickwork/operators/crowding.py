@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.times import MINUTE_MS, floor_time
 from wickwork.operators.sequences import with_running_sums
-from wickwork.operators.shaping import distinct_values
+from wickwork.operators.shaping import distinct_values, tasks_for_rows
 from wickwork.operators.trades import TRADE_ORDER, notional, trade_minute
 from wickwork.session import checkpoint, materialize
 
@@ -36,6 +36,14 @@ class Census(NamedTuple):
     symbols: DataFrame
     crowded: list[str]
     max_rows: int
+    tasks: int
+
+    def once_per_block(self, rows: DataFrame, block: str = "block") -> DataFrame:
+        """Shuffle by symbol and ``block`` and drop the replays there. A window over these needs no other shuffle.
+
+        The ``tasks`` grow in number with the trades, so what each holds in memory does not.
+        """
+        return rows.repartition(self.tasks, "symbol", block).distinct()
 
     def route(self, short_way: Step, long_way: Step) -> DataFrame:
         if not self.crowded:
@@ -49,20 +57,18 @@ def take_census(trades: DataFrame, block_ms: int, max_rows: int = MAX_BLOCK_ROWS
     """Count the blocks in one pass. At most one symbol per ``max_rows`` trades can be crowded."""
     blocks = trades.groupBy("symbol", floor_time("transact_time", block_ms))
     blocks = blocks.agg(F.count("*").alias("rows"), F.max("transact_time").alias("last_time"))
-    symbols = checkpoint(blocks.groupBy("symbol").agg(*(F.max(name).alias(name) for name in ("rows", "last_time"))))
+    greatest = (F.max(name).alias(name) for name in ("rows", "last_time"))
+    symbols = checkpoint(blocks.groupBy("symbol").agg(*greatest, F.sum("rows").alias("all_rows")))
+    tasks = tasks_for_rows(trades.sparkSession, symbols.agg(F.sum("all_rows")).first()[0] or 0)
     crowded = distinct_values(symbols.where(F.col("rows") > max_rows), "symbol")
-    return Census(trades, symbols.drop("rows"), crowded, max_rows)
-
-
-def once_per_block(rows: DataFrame, block: str = "block") -> DataFrame:
-    """Shuffle by symbol and ``block`` and drop the replays there. A window over these needs no other shuffle."""
-    return rows.repartition("symbol", block).distinct()
+    return Census(trades, symbols.drop("rows", "all_rows"), crowded, max_rows, tasks)
 
 
 def in_ordered_blocks(trades: DataFrame, block_ms: int, then: Step, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Apply ``then`` to distinct trades whose ``block`` ascends in trade order and holds at most ``max_rows``."""
-    return take_census(trades, block_ms, max_rows).route(
-        lambda calm: then(once_per_block(calm.withColumn("block", floor_time("transact_time", block_ms)))),
+    census = take_census(trades, block_ms, max_rows)
+    return census.route(
+        lambda calm: then(census.once_per_block(calm.withColumn("block", floor_time("transact_time", block_ms)))),
         lambda crowded: then(_in_blocks_by_rank(crowded, max_rows)),
     )
 
@@ -70,24 +76,25 @@ def in_ordered_blocks(trades: DataFrame, block_ms: int, then: Step, max_rows: in
 def with_previous_in_minute(trades: DataFrame, max_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Add each distinct trade's ``open_time``, an ascending ``position``, and the minute's ``previous`` trade."""
     minute, trade = ["symbol", "open_time"], F.struct("transact_time", "price")
+    census = take_census(trades.select("*", trade_minute()), MINUTE_MS, max_rows)
 
     def by_window(calm: DataFrame) -> DataFrame:
         in_order = Window.partitionBy(*minute).orderBy(*TRADE_ORDER)
         position, previous = F.row_number().over(in_order), F.lag(trade).over(in_order)
-        return once_per_block(calm, "open_time").withColumns({"position": position, "previous": previous})
+        return census.once_per_block(calm, "open_time").withColumns({"position": position, "previous": previous})
 
     def by_join(crowded: DataFrame) -> DataFrame:
         numbered = with_running_sums(_in_blocks_by_rank(crowded, max_rows), minute, TRADE_ORDER, position=F.lit(1))
         shifted = numbered.select(*minute, (F.col("position") + 1).alias("position"), trade.alias("previous"))
         return numbered.join(shifted, [*minute, "position"], "left")
 
-    return take_census(trades.select("*", trade_minute()), MINUTE_MS, max_rows).route(by_window, by_join)
+    return census.route(by_window, by_join)
 
 
 def with_measures_of_moment(census: Census, measure: Step) -> DataFrame:
     """Add the columns that ``measure`` adds, which may depend only on a trade's symbol and time.
 
-    ``measure`` works on ticks in the census's blocks, and must take each :func:`once_per_block`. A
+    ``measure`` works on ticks in the census's blocks, and must take each :meth:`Census.once_per_block`. A
     tick has a ``trade_count``, ``quantity`` and ``notional``, and the time, number and price of its
     last trade. Usually every trade is a tick. A crowded symbol's trades of one millisecond are
     summed up first, and joined back after.
