@@ -24,6 +24,7 @@ from tests.building import (
 from tests.comparing import assert_same_table, defined, rows
 from wickwork.plans.corrections import compact_trades, merge_trade_lines
 from wickwork.plans.targets import read_returns
+from wickwork.queries.streams import stream_sliding_flow
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import TARGETS, TRADES
 from wickwork.sources.tables import SCHEMAS, table_path
@@ -199,3 +200,18 @@ def test_the_journal_and_the_table_take_one_shuffle_each(spark, tmp_path, monkey
     start(*streams, str(tmp_path / "table")).awaitTermination()
     plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
     assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+
+
+@pytest.mark.parametrize(("row_count", "buckets"), [(0, 1), (100_000, 1), (4_000_000, 40)])
+def test_the_buckets_follow_the_rows_of_a_day(spark, row_count, buckets):
+    two_days = spark.range(row_count).selectExpr("date_from_unix_date(int(id % 2)) AS file_date")
+    assert batches.buckets_for_days(two_days) == max(buckets, spark.sparkContext.defaultParallelism)
+
+
+def test_a_busy_day_of_history_is_cut_into_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_ROWS_PER_BUCKET", 2)
+    cores = spark.sparkContext.defaultParallelism
+    history = raw_table("agg_trades", [trade(number, NOON, symbol=f"S{number}") for number in range(8 * cores)])
+    pq.write_table(history, tmp_path / "agg_trades.parquet")
+    flow = stream_sliding_flow(spark, str(tmp_path))
+    assert flow.count() == 3 * len(history) and len(flow.inputFiles()) > cores
