@@ -130,3 +130,17 @@ def test_a_task_sorts_a_bounded_number_of_trades(spark, plan_of, measure):
     values = ["1d AS price", "1d AS quantity", "true AS is_buyer_maker"]
     trades = spark.range(10_000_000).selectExpr("'A' AS symbol", "id AS agg_trade_id", "id AS transact_time", *values)
     assert int(re.search(r"(\d+)\), REPARTITION_BY", plan_of(measure(trades)))[1]) >= 20
+
+
+def test_return_days_are_built_in_time_order_without_sorting_their_candles(spark, tmp_path, plan_of, monkeypatch):
+    def stop_with_content(_, content, *more):
+        raise InterruptedError(content)
+
+    monkeypatch.setattr("wickwork.sources.datasets._Partitioned._write", stop_with_content)
+    klines = raw_table("klines", [kline(START + minute * MINUTE, 2.0**minute) for minute in range(49, -1, -1)])
+    with pytest.raises(InterruptedError) as stopped:
+        write_all_days(open_targets(spark, str(tmp_path)), spark.createDataFrame(klines))
+    (content,) = stopped.value.args
+    assert "Sort" not in plan_of(content)
+    expected = [(START + minute * MINUTE, float(minute < 49)) for minute in range(50)]
+    assert [(row.open_time, row.return_1m) for row in content.collect()] == expected
