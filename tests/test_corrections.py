@@ -5,7 +5,7 @@ from datetime import datetime
 from tests.building import DAY, MINUTE, at, data_files, day_of, frame, kline, read_file, rewritten, trade, trade_line
 from tests.comparing import rows
 from wickwork.operators.candles import clean_candles
-from wickwork.plans.corrections import apply_candle_fixes, compact_trades, merge_trade_lines
+from wickwork.plans.corrections import apply_candle_fixes, compact_trades, merge_trade_lines, with_changes
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import CANDLES, TRADES
 
@@ -77,3 +77,30 @@ def test_a_merge_reads_only_the_days_that_may_hold_its_numbers(spark, tmp_path):
     old_day.write_bytes(b"PAR1" + b"\xff" * 20 + old_day.read_bytes()[24:])
     line = {"symbol": "AAAUSDT", "file_date": day_of(START + DAY), "csv_line": trade_line(9, START + DAY)}
     assert rows(merge_trade_lines(dataset, frame(spark, "trade_lines", [line])), "change") == [("updated",)]
+
+
+def test_replays_are_dropped_in_the_shuffle_to_their_file(spark, tmp_path, monkeypatch, capsys):
+    write = Dataset._write
+
+    def explain_and_write(table, content, *more):
+        content.explain()
+        write(table, content, *more)
+
+    monkeypatch.setattr("wickwork.sources.datasets._Partitioned._write", explain_and_write)
+    dataset, trades = Dataset(spark, str(tmp_path), TRADES), [trade(1, START), trade(2, START + DAY)]
+    dataset.replace(frame(spark, "agg_trades", 3 * trades), distinct=True)
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert rows(dataset.read(), "agg_trade_id") == [(1,), (2,)]
+
+
+def test_only_the_dates_that_changed_are_joined_to_get_their_labels(spark, tmp_path, capsys):
+    dataset = Dataset(spark, str(tmp_path), TRADES)
+    dataset.replace(frame(spark, "agg_trades", [trade(1, START), trade(2, START), trade(3, START + DAY)]))
+    moved = {"symbol": "AAAUSDT", "file_date": day_of(START + DAY), "csv_line": trade_line(2, START + DAY)}
+    changes = merge_trade_lines(dataset, frame(spark, "trade_lines", [moved]))
+
+    labelled = with_changes(dataset.read(), changes, ["symbol", "agg_trade_id"])
+    labelled.explain()
+    assert "PartitionFilters: [isnotnull(date" in capsys.readouterr().out
+    assert rows(labelled, "agg_trade_id", "change") == [(1, "kept"), (2, "updated"), (3, "kept")]
+    assert rows(with_changes(dataset.read(), changes.limit(0), ["symbol", "agg_trade_id"]), "change") == [("kept",)] * 3

@@ -66,8 +66,13 @@ def merge_trade_lines(dataset: Dataset, lines: DataFrame) -> DataFrame:
 
 
 def with_changes(rows: DataFrame, changes: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Label each row of a merged table ``inserted``, ``updated`` or ``kept``."""
-    labelled = rows.join(changes.select(*identity, "change"), list(identity), "left")
+    """Label each row of a merged table ``inserted``, ``updated`` or ``kept``.
+
+    A changed row lies on the date of its change, so the rows of all other dates need no join.
+    """
+    on_changed_date = DaySet(changes.select("file_date")).has_date()
+    labelled = rows.where(on_changed_date).join(changes.select(*identity, "change"), list(identity), "left")
+    labelled = labelled.unionByName(rows.where(~on_changed_date), allowMissingColumns=True)
     return labelled.select(*rows.columns, F.coalesce("change", F.lit("kept")).alias("change"))
 
 

@@ -37,7 +37,7 @@ def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_trade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trades after merging the captured lines, each with what happened to it."""
     dataset = new_dataset(spark, "trades", TRADES)
-    dataset.replace(read_trades(spark, data_dir))
+    dataset.replace(read_usable_trades(spark, data_dir), distinct=True)
     changes = corrections.merge_trade_lines(dataset, read_table(spark, data_dir, "trade_lines"))
     return corrections.with_changes(dataset.read(), changes, TRADE)
 
