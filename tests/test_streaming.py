@@ -215,3 +215,11 @@ def test_a_busy_day_of_history_is_cut_into_more_files(spark, tmp_path, monkeypat
     pq.write_table(history, tmp_path / "agg_trades.parquet")
     flow = stream_sliding_flow(spark, str(tmp_path))
     assert flow.count() == 3 * len(history) and len(flow.inputFiles()) > cores
+
+
+def test_a_trade_that_serves_one_block_needs_no_list_of_blocks(spark, capsys):
+    traded = frame(spark, "agg_trades", [trade(1, NOON - 1), trade(2, NOON)])
+    placed = trades._in_blocks(traded, **HALF_HOURS)
+    placed.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert rows(placed, "agg_trade_id", "block") == [(1, NOON - 30 * MINUTE), (2, NOON)]

@@ -174,7 +174,10 @@ def read_range_alerts(spark: SparkSession, root: str) -> DataFrame:
 def _in_blocks(trades: DataFrame, block_ms: int, after_ms: int = 0) -> DataFrame:
     if block_ms <= 0 or block_ms % FLOW_SLIDE_MS:
         raise ValueError("block_ms must be a positive multiple of five minutes")
-    return with_margins(usable_trades(trades).drop("file_date"), "transact_time", block_ms, after_ms=after_ms)
+    usable = usable_trades(trades).drop("file_date")
+    if not after_ms:
+        return usable.withColumn("block", floor_time("transact_time", block_ms))
+    return with_margins(usable, "transact_time", block_ms, after_ms=after_ms)
 
 
 def _maintain(
