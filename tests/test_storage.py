@@ -201,3 +201,15 @@ def test_a_larger_source_is_written_by_more_tasks(spark, tmp_path):
         file.truncate(1 << 30)
     assert shaping.tasks_for_scan(spark.read.schema(LAYOUT.schema).parquet(str(tmp_path)).distinct()) >= 128
     assert shaping.tasks_for_scan(table(spark, [])) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("listed", [False, True])
+def test_a_layout_chooses_how_hard_its_files_are_compressed(spark, tmp_path, listed):
+    values, sizes = table(spark, [("A", DAYS[0], n * n) for n in range(5_000)]), []
+    for level in ("-20", "9"):
+        layout = Layout(LAYOUT.schema, LAYOUT.keys, LAYOUT.order, {"parquet.compression.codec.zstd.level": level})
+        dataset = Dataset(spark, str(tmp_path / level), layout)
+        dataset.replace(values, values if listed else None)
+        assert rows(dataset.read()) == rows(values)
+        sizes += [path.stat().st_size for path in (tmp_path / level).rglob("data.parquet")]
+    assert sizes[0] > sizes[1]

@@ -217,3 +217,10 @@ def test_late_days_report_the_bad_rows_of_the_days_they_publish(spark, tmp_path)
     run = add_late_days(Dataset(spark, str(tmp_path), TARGETS), frame(spark, "klines", KLINES[:4]))
     report = rows(run.report, "file_date", "status", "row_count", "off_minute_rows")
     assert report == [(DAYS[0], "added", 2, 0), (DAYS[1], "added", 1, 1)] and rows(run.quarantine, "row_id") == [(4,)]
+
+
+def test_the_footer_of_a_day_holds_the_range_of_its_times_and_no_other(spark, source, tmp_path):
+    (stored,) = data_files(run_targets(spark, source, str(tmp_path)).dataset.root)[folder(DAYS[0])]
+    times, *returns = map(pq.read_metadata(stored.path).row_group(0).column, range(121))
+    assert (times.statistics.min, times.statistics.max) == (MIDNIGHT - 2 * MINUTE, MIDNIGHT - MINUTE)
+    assert not any(column.is_stats_set for column in returns)
