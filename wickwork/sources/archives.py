@@ -161,17 +161,32 @@ def unpack_archives(archives: DataFrame, staging_path: str) -> Unpacked:
 
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per chunk. Those of small archives share a batch, which ends once it holds a chunk's worth of text."""
     for batch in batches:
+        chunks, held = [], 0
         for index, content in enumerate(batch["zip_bytes"]):
-            archive, lines_before = batch.select(ARCHIVE).slice(index, 1), 0
+            lines_before = 0
             for fault, members, lines in _read_chunks(content.as_py() or b""):
-                yield (
-                    archive.append_column("fault", pa.array([fault], pa.string()))
-                    .append_column("csv_members", pa.array([members], pa.list_(pa.string())))
-                    .append_column("lines_before", pa.array([lines_before], pa.int64()))
-                    .append_column("lines", pa.array([lines], pa.list_(pa.string())))
-                )
+                chunks.append((index, fault, members, lines_before, lines))
                 lines_before += len(lines)
+                held += sum(map(len, lines))
+                if held >= _CHUNK_BYTES:
+                    yield _chunk_batch(batch, chunks)
+                    chunks, held = [], 0
+        if chunks:
+            yield _chunk_batch(batch, chunks)
+
+
+def _chunk_batch(archives: pa.RecordBatch, chunks: list[tuple]) -> pa.RecordBatch:
+    indexes, faults, members, lines_before, lines = zip(*chunks)
+    return (
+        archives.select(ARCHIVE)
+        .take(pa.array(indexes))
+        .append_column("fault", pa.array(faults, pa.string()))
+        .append_column("csv_members", pa.array(members, pa.list_(pa.string())))
+        .append_column("lines_before", pa.array(lines_before, pa.int64()))
+        .append_column("lines", pa.array(lines, pa.list_(pa.string())))
+    )
 
 
 def _read_chunks(content: bytes) -> Iterator[tuple[str | None, list[str] | None, list[str]]]:
