@@ -213,3 +213,16 @@ def test_a_layout_chooses_how_hard_its_files_are_compressed(spark, tmp_path, lis
         assert rows(dataset.read()) == rows(values)
         sizes += [path.stat().st_size for path in (tmp_path / level).rglob("data.parquet")]
     assert sizes[0] > sizes[1]
+
+
+def test_staging_on_a_disk_starts_no_process_per_day(spark, tmp_path):
+    days = table(spark, [(str(symbol), day, 1) for symbol in range(40) for day in DAYS])
+    # Hadoop starts a thread to watch each process.
+    threads = spark._jvm.java.lang.management.ManagementFactory.getThreadMXBean()
+    before = threads.getTotalStartedThreadCount()
+    Dataset(spark, str(tmp_path / "days"), LAYOUT).replace(days, days, tasks=2)
+    assert threads.getTotalStartedThreadCount() - before < 400
+
+    days.coalesce(1).write.parquet(str(tmp_path / "plain"))
+    (plain,) = (tmp_path / "plain").glob("*.parquet")
+    assert [path.stat().st_mode for path in (tmp_path / "days").rglob("data.parquet")] == [plain.stat().st_mode] * 400
