@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameWriter
 
 from tests.building import (
     DAY,
@@ -25,7 +26,14 @@ from tests.comparing import assert_same_table, rows
 from wickwork.operators.candles import clean_candles
 from wickwork.operators.returns import forward_returns, stored_day
 from wickwork.operators.shaping import prune_to_days
-from wickwork.plans.targets import add_late_days, read_returns, refresh_after_fixes, run_targets, run_totals
+from wickwork.plans.targets import (
+    add_late_days,
+    read_returns,
+    refresh_after_fixes,
+    run_targets,
+    run_totals,
+    write_all_days,
+)
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import TARGETS
 
@@ -224,3 +232,17 @@ def test_the_footer_of_a_day_holds_the_range_of_its_times_and_no_other(spark, so
     times, *returns = map(pq.read_metadata(stored.path).row_group(0).column, range(121))
     assert (times.statistics.min, times.statistics.max) == (MIDNIGHT - 2 * MINUTE, MIDNIGHT - MINUTE)
     assert not any(column.is_stats_set for column in returns)
+
+
+def test_sorted_returns_reach_the_writer_without_another_copy(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    start, dataset = at("2024-01-01"), Dataset(spark, str(tmp_path), TARGETS)
+    write_all_days(dataset, frame(spark, "klines", [kline(start + MINUTE, 3.0), kline(start, 2.0)]))
+    assert "Project" not in capsys.readouterr().out.partition("Sort ")[0]
+    assert [read_file(paths)["return_1m"].to_pylist() for paths in data_files(tmp_path).values()] == [[0.5, 0.0]]
