@@ -223,3 +223,32 @@ def test_a_trade_that_serves_one_block_needs_no_list_of_blocks(spark, capsys):
     placed.explain()
     assert "Generate" not in capsys.readouterr().out
     assert rows(placed, "agg_trade_id", "block") == [(1, NOON - 30 * MINUTE), (2, NOON)]
+
+
+def test_a_large_journal_is_not_rewritten_and_a_replay_still_counts_once(spark, tmp_path):
+    def feed(numbers):
+        batch = raw_table("agg_trades", [trade(number, NOON, float(number + 1)) for number in numbers])
+        stream = deliver(spark, tmp_path, "agg_trades", [batch])
+        trades.start_minute_bars(stream, str(tmp_path / "bars")).awaitTermination()
+        return {path: path.read_bytes() for path in (tmp_path / "bars/_stream").rglob("data.parquet")}
+
+    before = feed(range(1, 60_000))
+    assert before.items() < feed([0, 7, 60_000]).items()
+    assert len(feed([0, 8, 60_001])) == 2
+    bars = trades.read_minute_bars(spark, str(tmp_path / "bars"))
+    assert rows(bars, "open", "close", "trade_count") == [(1.0, 60_002.0, 60_002)]
+
+
+@pytest.mark.parametrize("name", ["stream_minute_bars", "stream_trades_outside_candle", "stream_forward_returns"])
+def test_overlapping_batches_in_several_volumes_give_the_batch_result(spark, awkward_lake, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(batches, "_VOLUMES", 2)
+    monkeypatch.setattr(batches, "_CHEAP_REWRITE_ROWS", 0)
+    (start, tables, read), root, streams = JOBS[name], tmp_path / "table", []
+    for table in tables:
+        history = pq.read_table(table_path(awkward_lake, table))
+        streams.append(deliver(spark, tmp_path, table, [history[::2], history[::3], history[1::2]]))
+    start(*streams, str(root)).awaitTermination()
+
+    expected = defined(name, awkward_lake)
+    assert_same_table(read(spark, str(root)).select(expected.column_names), expected)
+    assert len(list(root.glob("_stream/journal*"))) == 2

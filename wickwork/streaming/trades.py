@@ -1,7 +1,7 @@
 """Live tables over the trade stream: minute bars, sliding turnover, bursts and price alerts.
 
 All four work the same way. Time is cut into blocks and symbols are hashed into buckets. Arriving
-rows are merged into a journal with one file per bucket and block, and each such partition that a
+rows are merged into a journal with a few files per bucket and block, and each such partition that a
 batch touches is derived afresh. So a late trade costs one bucket of one block, however long the
 history and however many the symbols are.
 
@@ -197,7 +197,8 @@ def _maintain(
     journal = open_journal(events, root, "block", TRADE, block_ms=block_ms, buckets=buckets)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched, tasks = add_to_journal(journal, batch)
-        table.replace(journal.read_days(touched), touched, derive, tasks=tasks)
+        touched = add_to_journal(journal, batch)
+        build = (lambda rows: derive(rows.distinct())) if touched.may_repeat else derive
+        table.replace(touched.events, touched.partitions, build, tasks=touched.tasks)
 
     return start_batches(events, root, apply_batch, every)
