@@ -114,6 +114,25 @@ def test_the_trades_are_read_at_most_twice(spark, awkward_lake, monkeypatch, nam
     assert 0 < rows_read.value <= 2 * scan_table(spark, awkward_lake, "agg_trades").count()
 
 
+def test_fixes_and_candles_are_each_cleaned_once(spark, awkward_lake, monkeypatch):
+    rows_read = {table: spark.sparkContext.accumulator(0) for table in ("klines", "kline_fixes")}
+
+    def scan_counting(session, data_dir, table):
+        def count(batches):
+            for batch in batches:
+                rows_read[table].add(len(batch))
+                yield batch
+
+        scan = scan_table(session, data_dir, table)
+        return scan.mapInArrow(count, scan.schema)
+
+    monkeypatch.setattr("wickwork.sources.tables.scan_table", scan_counting)
+    all_queries()["targets_after_fixes"](spark, awkward_lake).count()
+    passes = {table: read.value / scan_table(spark, awkward_lake, table).count() for table, read in rows_read.items()}
+    # The other pass over the candles lists their days.
+    assert passes == {"klines": 2, "kline_fixes": 1}
+
+
 def test_a_task_sorts_a_bounded_number_of_return_days(spark, tmp_path, plan_of, monkeypatch):
     def stop_with_plan(_, content, *more):
         raise InterruptedError(plan_of(content))

@@ -25,7 +25,7 @@ from tests.building import (
 from tests.comparing import assert_same_table, rows
 from wickwork.operators.candles import clean_candles
 from wickwork.operators.returns import forward_returns, stored_day
-from wickwork.operators.shaping import prune_to_days
+from wickwork.operators.shaping import DaySet, prune_to_days
 from wickwork.plans.targets import (
     add_late_days,
     read_returns,
@@ -34,6 +34,7 @@ from wickwork.plans.targets import (
     run_totals,
     write_all_days,
 )
+from wickwork.queries.targets import targets_after_fixes
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import TARGETS
 
@@ -203,6 +204,33 @@ def test_fixes_rewrite_only_the_days_whose_returns_change(spark, tmp_path):
     assert_same_table(read_returns(dataset), forward_returns(corrected))
 
 
+def test_a_fix_without_a_series_affects_no_day(spark, tmp_path):
+    fixed = frame(spark, "klines", [kline(MIDNIGHT, 4.0, None), kline(MIDNIGHT, 4.0, bar_interval=None)])
+    assert refresh_after_fixes(Dataset(spark, str(tmp_path), TARGETS), fixed, fixed).isEmpty()
+
+
+@pytest.mark.parametrize("max_listed", [0, 20_000])
+def test_a_day_that_is_only_looked_into_gets_no_returns(spark, max_listed):
+    candles = clean_candles(frame(spark, "klines", KLINES))
+    first_day = f"file_date = '{DAYS[0]}'"
+    days = DaySet(candles.where(first_day).select("symbol", "bar_interval", "file_date"), max_listed)
+    assert_same_table(forward_returns(candles, only=days), forward_returns(candles).where(first_day))
+
+
+@pytest.mark.parametrize(("fixed_times", "returns"), [([], []), ([MIDNIGHT, MIDNIGHT, MIDNIGHT + 1, None], [0.0, 1.0])])
+def test_null_repeated_or_absent_rows_do_not_disturb_a_refresh(spark, tmp_path, fixed_times, returns):
+    null_first = [kline(MIDNIGHT - 2 * MINUTE, None), kline(MIDNIGHT - 2 * MINUTE, 1.0)]
+    unusable = [kline(MIDNIGHT, 1.0, None), kline(None, 1.0, file_date=DAYS[2])]
+    klines = [*null_first, *[kline(MIDNIGHT - MINUTE, 2.0, row_id=9)] * 2, kline(MIDNIGHT, 3.0), *unusable]
+    fixes = [kline(time, 4.0, fix_id=1, file_date=DAYS[1]) for time in fixed_times]
+    for name, values in (("klines", klines), ("kline_fixes", fixes)):
+        pq.write_table(raw_table(name, values), tmp_path / f"{name}.parquet")
+
+    refreshed = rows(targets_after_fixes(spark, str(tmp_path)), "open_time", "horizon_returns")
+    assert [horizons[0] for _, horizons in refreshed] == returns
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 @pytest.mark.parametrize("max_listed", [1, 20_000])
 def test_the_quarantine_does_not_depend_on_the_size_of_the_run(spark, tmp_path, monkeypatch, max_listed):
     klines = [kline(MIDNIGHT, 1.0), kline(MIDNIGHT + 1, 1.0, "PENDING"), kline(MIDNIGHT + 1, 1.0, "DONE")]

@@ -21,7 +21,7 @@ from wickwork.queries.shared import (
     read_minute_candles,
     read_trades,
 )
-from wickwork.session import local_table, materialize
+from wickwork.session import kept_on_disk, local_table, materialize
 from wickwork.sources.layouts import FEATURES, TARGETS
 from wickwork.sources.tables import read_table, table_path
 
@@ -105,9 +105,11 @@ def targets_late_day_refresh(spark: SparkSession, data_dir: str, known_until: da
 def targets_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return days that candle corrections affect, as stored after rewriting just those."""
     dataset = new_dataset(spark, TARGETS_PREFIX, TARGETS)
-    targets.write_all_days(dataset, read_table(spark, data_dir, "klines"))
+    candles = read_candles(spark, data_dir)
     fixed = latest_fixes(read_table(spark, data_dir, "kline_fixes"))
-    affected = targets.refresh_after_fixes(dataset, overlay_fixes(read_candles(spark, data_dir), fixed), fixed)
+    with kept_on_disk(candles.select(fixed.columns)) as closes, kept_on_disk(fixed):
+        targets.write_all_days(dataset, read_table(spark, data_dir, "klines"), closes)
+        affected = targets.refresh_after_fixes(dataset, overlay_fixes(closes, fixed), fixed)
     return targets.read_returns(dataset, affected)
 
 
