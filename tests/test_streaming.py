@@ -252,3 +252,46 @@ def test_overlapping_batches_in_several_volumes_give_the_batch_result(spark, awk
     expected = defined(name, awkward_lake)
     assert_same_table(read(spark, str(root)).select(expected.column_names), expected)
     assert len(list(root.glob("_stream/journal*"))) == 2
+
+
+def test_a_large_batch_is_read_once_while_a_volume_is_unused(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            rows_read.add(len(part))
+            yield part
+
+    monkeypatch.setattr(batches, "_VOLUMES", 2)
+    twice_each = spark.range(100_000).selectExpr("id div 2 AS number", "0 AS bucket", "id div 50000 AS block")
+    events = twice_each.mapInArrow(count, twice_each.schema)
+    journal = batches.open_journal(events, str(tmp_path), "block", ["number"], buckets=1)
+    for passes, copies in [(1, 1), (1, 2), (2, 2)]:
+        rows_read.value = 0
+        touched = batches.add_to_journal(journal, events)
+        assert rows_read.value == passes * 100_000
+        assert rows(touched.partitions.keys) == [(0, 0), (0, 1)]
+        assert (touched.events.count(), touched.may_repeat) == (copies * 50_000, copies > 1)
+
+
+def test_a_batch_of_unknown_size_is_counted_and_merged(spark, tmp_path):
+    events = spark.createDataFrame(spark.sparkContext.parallelize([(1, 0, 0)], 1), "number int, bucket int, block int")
+    journal = batches.open_journal(events, str(tmp_path), "block", ["number"], buckets=1)
+    for _ in range(2):
+        assert rows(batches.add_to_journal(journal, events).events) == [(1, 0, 0)]
+    partitions = spark.range(2).selectExpr("0 AS bucket", "int(id) AS block")
+    assert rows(journal.volumes[0].row_counts(partitions)) == [(0, 0, 1), (0, 1, 0)]
+
+
+def test_replays_nulls_and_an_empty_batch_in_several_volumes_give_one_alert(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_CHEAP_REWRITE_ROWS", 0)
+    traded = [*[trade(1, NOON, 5.0)] * 2, trade(2, NOON, 2.0), trade(3, NOON, None), trade(4, NOON, 5.0, None)]
+    candles = [kline(NOON, None, symbol, low=1.0, high=4.0) for symbol in ("AAAUSDT", None)]
+    streams = [
+        deliver(spark, tmp_path, name, [raw_table(name, part) for part in ([], values, values)])
+        for name, values in (("agg_trades", traded), ("klines", candles))
+    ]
+    query = trades.start_range_alerts(*streams, str(tmp_path / "alerts"))
+    query.awaitTermination()
+    assert rows(trades.read_range_alerts(spark, str(tmp_path / "alerts"))) == [("AAAUSDT", 1, NOON, 5.0, 1.0, 4.0)]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * len(traded + candles)

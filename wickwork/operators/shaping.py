stream_trades_outside_candle: go over each event fewer times

Symptom: The query read 33,038,834 rows for 6,991,405 trades and candles.
Evidence: 7.0 million rows were read only to count each batch and 2.5 million only to count the journal. Events that the journal had already made distinct were all hashed again before the alerts were derived.
Fix: Drop those passes. A large batch goes straight to an unused journal volume and is counted by that write, stored rows are counted from file footers, and repeats between volumes are dropped from the alerts. Small batches, and all batches once the four volumes are in use, are still counted first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1316 -> 1259 s, shuffle 4.31 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.08 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 503 -> 252 MB; at 6 GB of input CPU 4326 -> 3848 s, shuffle 25.62 -> 25.61 GB, spill 0.82 -> 0.82 GB, read 17.81 -> 12.25 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 1261 -> 1285 s, shuffle 4.30 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.08 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 503 -> 252 MB.

@@ -16,6 +16,8 @@ _SALTS = 64
 _MAX_LISTED_DAYS = 20_000
 _ROWS_PER_TASK = 500_000
 _STORED_BYTES_PER_ROW = 16
+# Spark puts a source whose size it does not know at exabytes.
+_UNKNOWN_BYTES = 1 << 50
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -38,6 +40,12 @@ def tasks_for_scan(rows: DataFrame) -> int:
     return tasks_for_rows(rows.sparkSession, stored_bytes // _STORED_BYTES_PER_ROW)
 
 
+def estimated_rows(rows: DataFrame) -> int | None:
+    """A rough count from Spark's statistics, which a micro-batch has too; ``None`` for a source without any."""
+    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    return size // _STORED_BYTES_PER_ROW if size < _UNKNOWN_BYTES else None
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

@@ -192,6 +192,24 @@ class Dataset(_Partitioned):
             plan.mapInArrow(publisher.publish, schema).write.save(format="noop", mode="append")
         return plan.select(*self.keys, "row_count")
 
+    def row_counts(self, partitions: DataFrame) -> DataFrame:
+        """Each of ``partitions`` with the ``row_count`` in its footer, or 0 if it is not stored."""
+        folder, keys = files.open_folder(self.spark, self.root), self.keys
+
+        def count(name: str) -> int:
+            try:
+                with folder.open(f"{name}/{DATA_FILE}") as file:
+                    return pq.read_metadata(file).num_rows
+            except FileNotFoundError:
+                return 0
+
+        def with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("row_count", pa.array(map(count, _folders_of(batch, keys)), pa.int64()))
+
+        spread = partitions.select(keys).repartition(task_count(self.spark), *keys)
+        return spread.mapInArrow(with_counts, f"{spread.schema.toNullable().toDDL()}, row_count bigint")
+
     def value_ranges(self, partitions: DataFrame, column: str) -> DataFrame:
         """Add the ``lowest`` and ``highest`` value of a bigint column to stored ``partitions``, from their footers."""
         folder, keys = files.open_folder(self.spark, self.root), self.keys

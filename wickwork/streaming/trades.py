@@ -163,7 +163,7 @@ def start_range_alerts(
         return traded.where(~F.col("price").between(F.col("low"), F.col("high")))
 
     events = priced.unionByName(candles, allowMissingColumns=True)
-    return _maintain(events, root, _ALERTS, alerts, block_ms, buckets, every)
+    return _maintain(events, root, _ALERTS, alerts, block_ms, buckets, every, sums_events=False)
 
 
 def read_range_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -188,17 +188,22 @@ def _maintain(
     block_ms: int,
     buckets: int,
     every: str | None,
+    sums_events: bool = True,
 ) -> StreamingQuery:
     """Journal ``events`` and replace each touched partition of the table with ``derive`` of its journal.
 
     ``derive`` gets the rows shuffled by bucket and block. It has both in each grouping, so it needs no other shuffle.
+    Unless it ``sums_events``, an event that two volumes share can only repeat a derived row, and is dropped there.
     """
     events, table = events.select("*", symbol_bucket(buckets)), Dataset(events.sparkSession, root, layout)
     journal = open_journal(events, root, "block", TRADE, block_ms=block_ms, buckets=buckets)
 
+    def derive_without_repeats(rows: DataFrame) -> DataFrame:
+        return derive(rows.distinct()) if sums_events else derive(rows).distinct()
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         touched = add_to_journal(journal, batch)
-        build = (lambda rows: derive(rows.distinct())) if touched.may_repeat else derive
+        build = derive_without_repeats if touched.may_repeat else derive
         table.replace(touched.events, touched.partitions, build, tasks=touched.tasks)
 
     return start_batches(events, root, apply_batch, every)
