@@ -163,3 +163,21 @@ def test_return_days_are_built_in_time_order_without_sorting_their_candles(spark
     assert "Sort" not in plan_of(content)
     expected = [(START + minute * MINUTE, float(minute < 49)) for minute in range(50)]
     assert [(row.open_time, row.return_1m) for row in content.collect()] == expected
+
+
+def test_features_are_written_by_the_tasks_that_make_their_returns(spark, awkward_lake, plan_of, monkeypatch):
+    def stop_with_plan(_, content, *more):
+        # Spark keeps a shuffle that ends a plan, so a step that takes all rows stands in for the writer.
+        raise InterruptedError(plan_of(content.mapInArrow(lambda batches: batches, content.schema)))
+
+    def day_tasks(bytes_per_row):
+        monkeypatch.setattr("wickwork.operators.shaping._STORED_BYTES_PER_ROW", bytes_per_row)
+        with pytest.raises(InterruptedError) as stopped:
+            all_queries()["features_with_targets"](spark, awkward_lake)
+        shuffled = re.findall(r"\) Exchange\nInput .*", str(stopped.value))
+        assert shuffled and not any("return_" in columns for columns in shuffled)
+        (tasks,) = re.findall(r"(\d+)\), REPARTITION_BY_NUM", str(stopped.value))
+        return int(tasks)
+
+    monkeypatch.setattr("wickwork.sources.datasets._Partitioned._write", stop_with_plan)
+    assert day_tasks(bytes_per_row=16) < day_tasks(bytes_per_row=0.0001)

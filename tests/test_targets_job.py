@@ -21,6 +21,7 @@ from tests.building import (
     raw_table,
     read_file,
     rewritten,
+    trade,
 )
 from tests.comparing import assert_same_table, rows
 from wickwork.operators.candles import clean_candles
@@ -34,7 +35,7 @@ from wickwork.plans.targets import (
     run_totals,
     write_all_days,
 )
-from wickwork.queries.targets import targets_after_fixes
+from wickwork.queries.targets import features_with_targets, targets_after_fixes
 from wickwork.sources.datasets import Dataset
 from wickwork.sources.layouts import TARGETS
 
@@ -274,3 +275,24 @@ def test_sorted_returns_reach_the_writer_without_another_copy(spark, tmp_path, m
     write_all_days(dataset, frame(spark, "klines", [kline(start + MINUTE, 3.0), kline(start, 2.0)]))
     assert "Project" not in capsys.readouterr().out.partition("Sort ")[0]
     assert [read_file(paths)["return_1m"].to_pylist() for paths in data_files(tmp_path).values()] == [[0.5, 0.0]]
+
+
+@pytest.mark.parametrize("replays", [0, 2])
+def test_features_of_null_repeated_or_absent_rows_are_stored_in_sorted_days(spark, tmp_path, monkeypatch, replays):
+    null_first = [kline(MIDNIGHT + MINUTE, None), kline(MIDNIGHT + MINUTE, 5.0)]
+    klines = [*KLINES[:5], *null_first, kline(MIDNIGHT, 1.0, None)]
+    trades = [trade(1, MIDNIGHT - 1, 2.0), trade(2, MIDNIGHT, None), trade(3, MIDNIGHT, 1.0, None)] * replays
+    for name, values in (("klines", klines), ("agg_trades", trades)):
+        pq.write_table(raw_table(name, values), tmp_path / f"{name}.parquet")
+    monkeypatch.setattr("wickwork.queries.shared.new_folder", lambda _, prefix: str(tmp_path / prefix))
+
+    features = features_with_targets(spark, str(tmp_path))
+    times = [MIDNIGHT + minute * MINUTE for minute in range(-2, 2)]
+    assert rows(features, "open_time", "return_1m", "trade_count", "vwap") == [
+        (times[0], 1.0, 0, None),
+        (times[1], 0.5, 1, 2.0) if replays else (times[1], 0.5, 0, None),
+        (times[2], 0.0, 0, None),
+        (times[3], 0.0, 0, None),
+    ]
+    stored = data_files(tmp_path / "features").values()
+    assert [read_file(day)["open_time"].to_pylist() for day in stored] == [times[:2], times[2:]]

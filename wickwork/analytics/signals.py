@@ -9,13 +9,18 @@ from wickwork.analytics.trades import activity
 from wickwork.functions.keys import SYMBOL_DAY
 from wickwork.functions.numbers import pearson, safe_return, simple_return, slope
 from wickwork.operators.returns import FEATURE_HORIZONS, HORIZONS, MAX_HORIZON, return_column, with_each_return
+from wickwork.operators.shaping import tasks_for_scan
 from wickwork.operators.timeline import close_at, with_nearby_closes
 from wickwork.operators.trades import is_buy, notional, trade_minute
 
 
 def features_with_targets(candles: DataFrame, trades: DataFrame) -> DataFrame:
-    """Each one-minute candle's trade activity beside its returns, as a model would train on them."""
-    nearby = with_nearby_closes(_with_activity(candles, trades), after=max(FEATURE_HORIZONS))
+    """Each one-minute candle's trade activity beside its returns, as a model would train on them.
+
+    The rows come partitioned by symbol and day, in as many tasks as a dataset takes to write them.
+    """
+    minutes = _with_activity(candles, trades)
+    nearby = with_nearby_closes(minutes, after=max(FEATURE_HORIZONS), tasks=tasks_for_scan(minutes))
     return nearby.select(
         *SYMBOL_DAY,
         "open_time",

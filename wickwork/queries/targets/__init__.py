@@ -133,5 +133,7 @@ def repair_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_with_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of each candle's trade activity beside five of its forward returns."""
     dataset = new_dataset(spark, "features", FEATURES)
-    dataset.replace(signals.features_with_targets(read_minute_candles(spark, data_dir), read_trades(spark, data_dir)))
+    features = signals.features_with_targets(read_minute_candles(spark, data_dir), read_trades(spark, data_dir))
+    # A build step gets its rows by symbol and day. The features already lie that way, so Spark skips the shuffle.
+    dataset.replace(features, build=lambda days: days)
     return dataset.read()
